@@ -1,0 +1,91 @@
+"""Whether predicted probabilities match the outcomes that follow, and corrections when they do not."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pregame.functions.predictions import is_counted
+from pregame.functions.results import score
+from pregame.models.newton import Newton
+from pregame.schemas import ELO_FEATURE, LABELS
+
+_CLIP = 1e-6
+
+# Clipped log-odds lie within +-14, so a run and label fill at most about 57,000 cells.
+_CELLS_PER_UNIT = 1024
+
+
+def _by_label(predictions: DataFrame) -> DataFrame:
+    """One row per prediction and label: the probability `p` given to it, and whether it `came_true`."""
+    pairs = ", ".join(f"struct('{label}' AS label, proba_{label} AS p)" for label in LABELS)
+    return (
+        predictions.where(is_counted())
+        .selectExpr("run_id", "y_true", f"inline(array({pairs}))")
+        .where("p IS NOT NULL AND NOT isnan(p)")
+        .withColumn("came_true", F.expr("y_true = label"))
+    )
+
+
+def calibration_table(predictions: DataFrame, n_bins: int = 10) -> DataFrame:
+    """Per run, label and bin of probability: the mean probability, and how often the label came true."""
+    return (
+        _by_label(predictions)
+        .where("p BETWEEN 0 AND 1")
+        .groupBy("run_id", "label", F.expr(f"least(floor({n_bins} * p), {n_bins - 1}) AS bin"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg("p").alias("mean_proba"),
+            F.expr("avg(int(came_true)) AS observed_share"),
+        )
+    )
+
+
+def _fit_sigmoid(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+    x = np.concatenate([cells["mean"] - cells["deviation"], cells["mean"] + cells["deviation"]])
+    inputs = np.stack([x, np.ones_like(x)])
+    target, weight = np.tile(cells["came_true"].to_numpy(float), 2), np.tile(cells["n"] / 2, 2)
+
+    def summed_loss(margin: np.ndarray) -> float:
+        return weight @ np.logaddexp(0, (1 - 2 * target) * margin)
+
+    fit = Newton(np.zeros(2), penalty=np.ones(2))
+    while not fit.done:
+        margin = fit.point @ inputs
+        p = np.exp(-np.logaddexp(0, -margin))
+        curvature = (inputs * weight * p * (1 - p)) @ inputs.T
+        fit.advance(summed_loss(margin), inputs @ (weight * (p - target)), curvature)
+    n = int(cells["n"].sum())
+    return pd.DataFrame([(*key, n, *fit.point, summed_loss(x) / n, summed_loss(fit.point @ inputs) / n)])
+
+
+def platt_scaling(predictions: DataFrame) -> DataFrame:
+    """Per run and label, the `slope` and `intercept` on the log-odds that best correct its probability.
+
+    Both carry an L2 penalty of 1. Instead of one pass per Newton step, a single pass sums the rows up
+    in narrow cells of log-odds. Two points with a cell's mean and variance then stand for its rows,
+    which gives the smooth loss to about nine digits.
+    """
+    clipped = f"least(greatest(p, {_CLIP}D), 1 - {_CLIP}D)"
+    cells = (
+        _by_label(predictions)
+        .withColumn("x", F.expr(f"ln({clipped} / (1 - {clipped}))"))
+        .groupBy("run_id", "label", "came_true", F.expr(f"floor(x * {_CELLS_PER_UNIT}) AS cell"))
+        .agg(F.count("*").alias("n"), F.avg("x").alias("mean"), F.stddev_pop("x").alias("deviation"))
+    )
+    fitted = "n_rows bigint, slope double, intercept double, loss_before double, loss_after double"
+    run_id = dict(predictions.dtypes)["run_id"]
+    return cells.groupBy("run_id", "label").applyInPandas(
+        _fit_sigmoid, f"run_id {run_id}, label string, {fitted}"
+    )
+
+
+def fit_score_curve(train: DataFrame) -> IsotonicRegressionModel:
+    """The non-decreasing curve from the Elo expectation to White's score; it adds `calibrated_score`."""
+    points = train.groupBy(ELO_FEATURE).agg(F.avg(score("label")).alias("score"), F.count("*").alias("n"))
+    return IsotonicRegression(
+        featuresCol=ELO_FEATURE, labelCol="score", weightCol="n", predictionCol="calibrated_score"
+    ).fit(points)

@@ -1,0 +1,107 @@
+"""Paths on any file system that Spark can reach, and the shared folder for intermediate results."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at `path`."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the folders directly under `parent` that Spark has finished writing."""
+    file_system, pattern = _resolve(spark, f"{parent}/*/_SUCCESS")
+    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ()]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small text file, creating its folders."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read one small text file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share, as named by `spark.checkpoint.dir`.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+    if folder is None:
+        if context.master.partition("[")[0] not in ("local", "local-cluster"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+        folder = tempfile.mkdtemp(prefix="pregame-")
+    if in_use is None:
+        context.setCheckpointDir(folder)
+    return qualified(spark, folder)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same in every process."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and cut their lineage, in a way that survives the loss of executors."""
+    if rows.sparkSession.sparkContext.getCheckpointDir() is None:
+        shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def _written(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like `checkpointed`, but as Parquet: readers skip what they do not need, and Spark knows the size."""
+    return _written(rows, work_folder(rows.sparkSession, "staged"), *partition_by)
+
+
+class LoopState:
+    """The `rows` that a loop keeps rewriting, staged in a folder of their own, one generation at a time."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._path = work_folder(rows.sparkSession, "loop")
+        self.rows = _written(rows, self._path)
+
+    def advance(self, rows: DataFrame) -> None:
+        """Write the next generation, then remove the one that this object wrote before."""
+        earlier, self._path = self._path, work_folder(rows.sparkSession, "loop")
+        self.rows = _written(rows, self._path)
+        file_system, location = _resolve(rows.sparkSession, earlier)
+        file_system.delete(location, True)

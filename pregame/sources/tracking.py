@@ -1,0 +1,94 @@
+"""Experiment tracking in plain tables, which Spark can query like any other data.
+
+    <folder>/<experiment>/records/                        parameters and metrics, as Parquet
+    <folder>/<experiment>/predictions/run_id=<id>/        test predictions, as CSV
+    <folder>/<experiment>/confusion_matrices/run_id=<id>/ as CSV
+    <folder>/<experiment>/models/<id>/                    the fitted model
+
+Runs are only ever added. One job at a time may add to an experiment.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pregame.models.base import Model
+from pregame.models.persistence import load_model, save_model
+from pregame.schemas import PREDICTIONS, ddl
+from pregame.sources.datasets import csv_writer, read_csv
+from pregame.sources.tables import small_table
+
+DEFAULT_EXPERIMENT = "game-outcomes"
+
+_RECORDS = (
+    "experiment string, run_id string, run_name string, kind string, entry string, "
+    "entry_value double, entry_text string"
+)
+
+
+def export_artifacts(predictions: DataFrame, matrices: DataFrame, folder: str) -> None:
+    """Add each run's predictions and confusion matrix to `folder`, as CSV in subfolders of its own."""
+    csv_writer(predictions).save(f"{folder}/predictions", mode="append", partitionBy="run_id")
+    csv_writer(matrices).save(f"{folder}/confusion_matrices", mode="append", partitionBy="run_id")
+
+
+@dataclass(frozen=True)
+class RunRecord:
+    """What is kept about one run beside its predictions."""
+
+    run_id: str
+    name: str
+    model: Model
+    params: Mapping[str, Any]
+    metrics: Mapping[str, float | None]
+
+
+def _number_or_text(value: Any) -> tuple[float | None, str | None]:
+    if value is None or isinstance(value, str):
+        return None, value
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
+        return float(value), None
+    return None, json.dumps(value, default=str)
+
+
+class Tracker:
+    """The runs of one experiment. It comes into being with its first run."""
+
+    def __init__(self, spark: SparkSession, folder: str, experiment: str = DEFAULT_EXPERIMENT) -> None:
+        if not experiment.strip("."):
+            raise ValueError(f"{experiment!r} cannot name an experiment.")
+        self.spark = spark
+        self.experiment = experiment
+        self.folder = f"{folder}/{quote(experiment, safe='')}"
+
+    def add(self, runs: Sequence[RunRecord], predictions: DataFrame, matrices: DataFrame) -> None:
+        """Add runs with their artifacts. The records come last, so a recorded run lacks nothing."""
+        export_artifacts(predictions, matrices, self.folder)
+        for run in runs:
+            save_model(self.spark, run.model, f"{self.folder}/models/{run.run_id}")
+        entries = [
+            (self.experiment, run.run_id, run.name, kind, entry, *_number_or_text(value))
+            for run in runs
+            for kind, values in (("param", run.params), ("metric", run.metrics))
+            for entry, value in values.items()
+        ]
+        records = small_table(self.spark, entries, _RECORDS).coalesce(1)
+        records.write.parquet(f"{self.folder}/records", mode="append")
+
+    def records(self) -> DataFrame:
+        """One row per run and `entry`, of `kind` param or metric, as `entry_value` or `entry_text`."""
+        return self.spark.read.schema(_RECORDS).parquet(f"{self.folder}/records")
+
+    def predictions(self) -> DataFrame:
+        """The test predictions of all runs; filtering by `run_id` reads only that run's files."""
+        return read_csv(self.spark, f"{self.folder}/predictions", f"{ddl(PREDICTIONS)}, run_id string")
+
+    def model(self, run_id: str, *own_kinds: type[Model]) -> Model:
+        """The fitted model of a run."""
+        return load_model(self.spark, f"{self.folder}/models/{run_id}", *own_kinds)
