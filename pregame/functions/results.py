@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pregame.functions import as_column
-
 # The source's result codes, by what they mean for the side that carries them. Case-sensitive.
 WIN_CODES = ("win",)
 DRAW_CODES = ("agreed", "repetition", "stalemate", "insufficient", "50move", "timevsinsufficient")
@@ -20,28 +20,28 @@ LOSS_CODES = (
     "threecheck",
     "bughousepartnerlose",
 )
+_CODES = {"win": WIN_CODES, "draw": DRAW_CODES, "loss": LOSS_CODES}
+_SCORES = {"win": 1.0, "draw": 0.5, "loss": 0.0}
+
+
+def _looked_up(key: Column | str, table: Mapping[str, object]) -> Column:
+    entries = ", ".join(f"{name!r}, {value!r}" for name, value in table.items())
+    return F.try_element_at(F.expr(f"map({entries})"), key)
 
 
 def outcome(code: Column | str) -> Column:
     """`win`, `draw` or `loss` for one side's result code; null for an unknown code."""
-    code = as_column(code)
-    return (
-        F.when(code.isin(*WIN_CODES), "win")
-        .when(code.isin(*DRAW_CODES), "draw")
-        .when(code.isin(*LOSS_CODES), "loss")
-    )
+    return _looked_up(code, {known: result for result, codes in _CODES.items() for known in codes})
 
 
 def score(result: Column | str) -> Column:
     """1, 0.5 or 0 points for an outcome or a label; null for anything else."""
-    result = as_column(result)
-    return F.when(result == "win", 1.0).when(result == "draw", 0.5).when(result == "loss", 0.0)
+    return _looked_up(result, _SCORES).cast("double")
 
 
 def game_label(
     white_code: Column | str = "white_result", black_code: Column | str = "black_result"
 ) -> Column:
-    """White's outcome, unless Black's is known and contradicts it."""
-    white, black = outcome(white_code), outcome(black_code)
-    agrees = F.concat(white, F.lit("/"), black).isin("win/loss", "draw/draw", "loss/win")
-    return F.when(black.isNull() | agrees, white)
+    """White's outcome, unless Black's is known and the two do not share exactly one point."""
+    white = outcome(white_code)
+    return F.when(F.coalesce(score(white) + score(outcome(black_code)), F.lit(1.0)) == 1, white)

@@ -24,7 +24,7 @@ from pregame.sources.storage import shared_folder
 # No process adds up more partial results than this.
 _FAN_IN = 32
 # Fewer rows than this do not pay for a task of their own.
-_MIN_TASK_ROWS = 4096
+_MIN_TASK_ROWS = 10_000
 _UPDATES_PER_CHECKPOINT = 10
 
 

@@ -33,25 +33,25 @@ class LinearModel(Model):
     weights: list[list[float]]
 
     def with_probabilities(self, rows: DataFrame, column: str) -> DataFrame:
-        inputs = list(map(standardized, self.features, self.mean, self.scale))
-        terms = [f"{column}[{place}]" for place in range(len(inputs))] + ["1"]
-        margins = [" + ".join(f"{weight!r}D * {term}" for weight, term in zip(row, terms)) for row in self.weights]
-        for values in (inputs, margins, self._link([f"{column}[{place}]" for place in range(len(margins))])):
-            rows = rows.withColumn(column, F.expr(f"array({', '.join(values)})"))
-        return rows
+        inputs = [*map(standardized, self.features, self.mean, self.scale), "1"]
+        margins = (" + ".join(f"{weight!r}D * {z}" for weight, z in zip(row, inputs)) for row in self.weights)
+        rows = rows.withColumn(column, F.expr(f"array({', '.join(margins)})"))
+        return rows.withColumn(column, F.expr(self._link(column)))
 
-    def _link(self, margins: list[str]) -> list[str]:
-        # Written with differences, an extreme margin gives 0 or 1 instead of an overflow.
-        return ["1 / (" + " + ".join(f"exp({other} - {own})" for other in margins) + ")" for own in margins]
+    def _link(self, margins: str) -> str:
+        # Written with differences, an extreme margin gives 0 or 1 instead of an overflow. The lambda also
+        # ends the stage of generated code, which several models in a row would make too long to compile.
+        total = " + ".join(f"exp({margins}[{place}] - own)" for place in range(len(self.labels)))
+        return f"transform({margins}, own -> 1 / ({total}))"
 
 
 @dataclass(eq=False)
 class TwoStageModel(LinearModel):
     """Two margins: the log-odds of a draw, and those of a win in a game that is not drawn."""
 
-    def _link(self, margins: list[str]) -> list[str]:
-        draw, win = (f"(1 / (1 + exp(-{margin})))" for margin in margins)
-        return [draw, f"(1 - {draw}) * (1 - {win})", f"(1 - {draw}) * {win}"]
+    def _link(self, margins: str) -> str:
+        draw, win = (f"(1 / (1 + exp(-{margins}[{stage}])))" for stage in (0, 1))
+        return f"array({draw}, (1 - {draw}) * (1 - {win}), (1 - {draw}) * {win})"
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pregame.functions import quoted
+from pregame.operators.matrix import feature_values
 from pregame.operators.splits import SplitError, per_condition
 from pregame.schemas import LABELS
 
@@ -56,25 +57,24 @@ def describe_training(
     rows: DataFrame, conditions: Sequence[Column], features: Sequence[str] = ()
 ) -> list[TrainingSet]:
     """Describe the complete `rows` that meet each of `conditions`, all in one pass."""
-    counts = [f"count_if(label = '{label}')" for label in sorted(LABELS)]
-    columns = [quoted(name) for name in features]
-    # Rounding gives a constant column a tiny deviation, so constants are recognised by their range.
-    means = [f"if(min({name}) = max({name}), min({name}), avg({name}))" for name in columns]
-    scales = [f"if(min({name}) = max({name}), 1D, stddev_pop({name}))" for name in columns]
+    labels = sorted(LABELS)
     found = (
-        per_condition(rows, conditions, "_set")
-        .groupBy("_set")
-        .agg(*(F.expr(f"array({', '.join(values)})") for values in (counts, means, scales)))
+        feature_values(per_condition(rows, conditions, "_set"), features, "_set", "label")
+        .groupBy("_set", "slot")
+        .agg(
+            # Rounding gives a constant column a tiny deviation, so constants are told by their range.
+            F.expr("if(min(value) = max(value), min(value), avg(value)) AS mean"),
+            F.expr("if(min(value) = max(value), 1D, stddev_pop(value)) AS scale"),
+            *(F.expr(f"count_if(label = '{label}') AS {label}") for label in labels),
+        )
         .collect()
     )
-    if len(found) < len(conditions):
-        raise SplitError("A split has no rows to train on.")
-    return [
-        TrainingSet(
-            conditions[number],
-            {label: count for label, count in zip(sorted(LABELS), label_counts) if count},
-            dict(zip(features, mean)),
-            dict(zip(features, scale)),
-        )
-        for number, label_counts, mean, scale in sorted(found)
-    ]
+    described = []
+    for number, condition in enumerate(conditions):
+        by_feature = sorted(row for row in found if row["_set"] == number)
+        if not by_feature:
+            raise SplitError("A split has no rows to train on.")
+        counts = {label: by_feature[0][label] for label in labels if by_feature[0][label]}
+        mean, scale = ({name: row[kind] for name, row in zip(features, by_feature)} for kind in ("mean", "scale"))
+        described.append(TrainingSet(condition, counts, mean, scale))
+    return described

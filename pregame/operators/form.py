@@ -30,6 +30,9 @@ _FEATURE_NAMES = {
 }
 _STRETCH = ["event", "player", "round_number", "stretch"]
 
+# The hash only speeds up sorting. As a column, it lets successive windows share one shuffle and one sort.
+_ENTRANT = ["entrant_hash", "event", "player"]
+
 
 def _stretch(games: DataFrame) -> Column:
     """A coarse `seq` with the same order: 65,536 deliveries, or the games of 256 documents."""
@@ -41,15 +44,16 @@ def _stretch(games: DataFrame) -> Column:
 
 
 def _stretch_summaries(sides: DataFrame, recent_games: int) -> DataFrame:
-    backwards = Window.partitionBy(*_STRETCH).orderBy(F.desc("seq"), F.desc("is_black"))
+    backwards = Window.partitionBy("stretch_hash", *_STRETCH).orderBy(F.desc("seq"), F.desc("is_black"))
     from_end = F.count("score").over(backwards.rowsBetween(Window.unboundedPreceding, 0))
     last_half_points = ", ".join(
         f"max(CASE WHEN from_end = {place} THEN int(2 * score) END)" for place in range(recent_games, 0, -1)
     )
     return (
         sides.withColumn("stretch", _stretch(sides))
+        .withColumn("stretch_hash", F.xxhash64(*_STRETCH))
         .withColumn("from_end", from_end)
-        .groupBy(*_STRETCH)
+        .groupBy("stretch_hash", *_STRETCH)
         .agg(
             F.expr("count(score) AS games"),
             F.expr("sum(score) AS gained"),
@@ -57,12 +61,13 @@ def _stretch_summaries(sides: DataFrame, recent_games: int) -> DataFrame:
             F.expr("min(CASE WHEN score > 0 THEN from_end - 1 END) AS closing_losses"),
             F.expr(f"nullif(concat_ws('', {last_half_points}), '') AS last_digits"),
         )
+        .withColumn("entrant_hash", F.xxhash64("event", "player"))
     )
 
 
 def _form_after_stretches(sides: DataFrame, recent_games: int) -> DataFrame:
     """Each stretch with the struct `form` after it. A later form sorts above an earlier one."""
-    in_order = Window.partitionBy("event", "player").orderBy("round_number", "stretch")
+    in_order = Window.partitionBy(*_ENTRANT).orderBy("round_number", "stretch")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     earlier_digits = [
         F.expr(f"lag(last_digits, {back}) IGNORE NULLS").over(in_order) for back in range(recent_games, 0, -1)
@@ -85,12 +90,12 @@ def _form_after_stretches(sides: DataFrame, recent_games: int) -> DataFrame:
         (last_not_lost - last_not_won).alias("streak"),
         F.expr(f"try_divide({half_points}, 2 * length(digits)) AS recent_score"),
     )
-    return totals.select(*_STRETCH, form.alias("form"))
+    return totals.select("entrant_hash", *_STRETCH, form.alias("form"))
 
 
 def _form_before_rounds(games: DataFrame, recent_games: int) -> DataFrame:
     """Each stretch with the struct `form` as it stood before the stretch's round."""
-    by_round = Window.partitionBy("event", "player").orderBy("round_number")
+    by_round = Window.partitionBy(*_ENTRANT).orderBy("round_number")
     before = F.max("form").over(by_round.rangeBetween(Window.unboundedPreceding, -1))
     return _form_after_stretches(appearances(games), recent_games).withColumn("form", before)
 
@@ -106,23 +111,23 @@ def pre_round_form(games: DataFrame, recent_games: int = RECENT_GAMES) -> DataFr
     is the mean of the last `recent_games` scores. Missed rounds and unscored games change nothing.
     """
     form = _form_before_rounds(games, recent_games).withColumns(_parts("form"))
-    return form.select("event", "round_number", "player", *NO_FORM).distinct()
+    return form.drop("stretch", "form").distinct().select("event", "round_number", "player", *NO_FORM)
 
 
 def current_form(sides: DataFrame, recent_games: int = RECENT_GAMES) -> DataFrame:
     """From rows of `appearances`: per event and player, `last_round` and the form after all their games."""
     return (
         _form_after_stretches(sides, recent_games)
-        .groupBy("event", "player")
+        .groupBy(*_ENTRANT)
         .agg(F.max("round_number").alias("last_round"), F.max("form").alias("form"))
         .withColumns(_parts("form"))
-        .drop("form")
+        .drop("entrant_hash", "form")
     )
 
 
 def attach_form(games: DataFrame, recent_games: int = RECENT_GAMES) -> DataFrame:
     """Add both players' pre-round form to every game, as the nine `in_tourn_` columns."""
-    before = _form_before_rounds(games, recent_games)
+    before = _form_before_rounds(games, recent_games).drop("entrant_hash")
     joined = with_players(games).withColumn("stretch", _stretch(games))
     features = {}
     for colour in COLOURS:

@@ -27,7 +27,7 @@ from pregame.operators.running import (
 )
 from pregame.operators.skew import lookup
 from pregame.schemas import COLOURS, SIDE_FIELDS
-from pregame.sources.storage import checkpointed
+from pregame.sources.storage import checkpointed, staged
 
 _TIME_ORDER = ["moment", "is_fact", "seq"]
 
@@ -35,9 +35,10 @@ _TIME_ORDER = ["moment", "is_fact", "seq"]
 _IS_EARLY = "end_time < event_start"
 
 
-def _with_event_start(games: DataFrame, *extra: str) -> DataFrame:
-    games = checkpointed(games.select("seq", "event", "start_time", "end_time", *SIDE_FIELDS, *extra))
-    return lookup(games, games.groupBy("event").agg(F.min("start_time").alias("event_start")), ["event"])
+def _with_event_start(games: DataFrame, *columns: Column | str) -> DataFrame:
+    games = checkpointed(games.select("seq", "event", "start_time", "end_time", *columns))
+    starts = staged(games.groupBy("event").agg(F.min("start_time").alias("event_start")))
+    return lookup(games, starts, ["event"])
 
 
 def _timeline(facts: DataFrame, known_at: str, questions: DataFrame, asked_at: str) -> DataFrame:
@@ -68,7 +69,7 @@ def _in_other_events(tallies: Mapping[str, str]) -> dict[str, Column]:
 def player_history(games: DataFrame, recent_games: int = RECENT_GAMES) -> DataFrame:
     """Per event and entrant: earlier scored games, mean score, shares of draws and timeouts, recent score."""
     tallies = {"n": "1", "points": "score", "draws": "int(score = 0.5)", "timeouts": "int(result = 'timeout')"}
-    sides = appearances(_with_event_start(games))
+    sides = appearances(_with_event_start(games, *SIDE_FIELDS))
     facts = sides.where("score IS NOT NULL").selectExpr(
         "player",
         "event",
@@ -89,7 +90,7 @@ def player_history(games: DataFrame, recent_games: int = RECENT_GAMES) -> DataFr
     )
     # Each of the last games from other events lies just before the start or just before an early game.
     # The entrant's own row, which has no game, goes first among these candidates.
-    latest_first = Window.partitionBy("event", "player").orderBy(F.desc_nulls_first("game"))
+    latest_first = Window.partitionBy("player", "event").orderBy(F.desc_nulls_first("game"))
     candidates = (
         scanned.where("NOT is_fact OR is_early")
         .withColumns(_in_other_events(tallies))
@@ -119,13 +120,12 @@ def head_to_head(games: DataFrame) -> DataFrame:
     # A pair is kept in text order, and its meetings are tallied from the view of the first player.
     tallies = {"n": "1", "wins": "int(first_score = 1)", "losses": "int(first_score = 0)"}
     white_score, white_is_first = score(game_label()), F.expr("white_player < black_player")
-    paired = with_players(_with_event_start(games)).withColumns(
-        {
-            "first": F.least("white_player", "black_player"),
-            "second": F.greatest("white_player", "black_player"),
-            "white_is_first": white_is_first,
-            "first_score": F.when(white_is_first, white_score).otherwise(1 - white_score),
-        }
+    paired = _with_event_start(
+        with_players(games),
+        F.least("white_player", "black_player").alias("first"),
+        F.greatest("white_player", "black_player").alias("second"),
+        white_is_first.alias("white_is_first"),
+        F.when(white_is_first, white_score).otherwise(1 - white_score).alias("first_score"),
     )
     pair = ["first", "second"]
     meetings = paired.where("first != second AND first_score IS NOT NULL")
@@ -153,7 +153,7 @@ def head_to_head(games: DataFrame) -> DataFrame:
 def opening_repertoire(games: DataFrame) -> DataFrame:
     """Per event, entrant and colour: earlier games with an opening code, distinct openings and the favourite."""
     side, entry = ["player", "colour"], ["event", "player", "colour"]
-    sides = appearances(_with_event_start(games, "eco"))
+    sides = appearances(_with_event_start(games, *SIDE_FIELDS, "eco"))
     played = sides.where("eco != ''")
     entrants = sides.select(*entry, "event_start").distinct()
 

@@ -39,7 +39,7 @@ def live_ratings(games: DataFrame, k_factor: float = 32.0) -> DataFrame:
             "if(is_black, 1 - white_score, white_score) AS score",
         )
     )
-    large = checkpointed(sides.groupBy("event").count().where(F.col("count") > task_rows(games.sparkSession)))
+    large = staged(sides.groupBy("event").count().where(F.col("count") > task_rows(games.sparkSession)))
     if large.isEmpty():
         return _replay_in_tasks(sides, k_factor)
     by_task = _replay_in_tasks(lookup(sides, large, ["event"], "left_anti"), k_factor)
@@ -71,7 +71,7 @@ def _replay_in_tasks(sides: DataFrame, k_factor: float) -> DataFrame:
 def _replay_by_joins(sides: DataFrame, k_factor: float) -> DataFrame:
     spark, entry = sides.sparkSession, ["event", "player"]
     step = F.row_number().over(Window.partitionBy("event").orderBy("round_number"))
-    rounds = checkpointed(sides.select("event", "round_number").distinct().withColumn("step", step))
+    rounds = staged(sides.select("event", "round_number").distinct().withColumn("step", step))
     by_step = staged(lookup(sides, rounds, ["event", "round_number"]), "step")
     live = LoopState(sides.groupBy(*entry).agg(F.min_by("rating", F.struct("round_number", "seq")).alias("live")))
     results = work_folder(spark, "live-ratings")

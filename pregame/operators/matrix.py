@@ -51,13 +51,10 @@ def with_row_ids(dataset: DataFrame) -> DataFrame:
     return staged(with_place(dataset, [quoted(name) for name in dataset.columns], "row_id"))
 
 
-def feature_values(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """The long form of `rows`: `columns`, then one `feature` name and its `value` per row."""
-    pairs = (
-        F.struct(F.lit(name).alias("feature"), F.expr(f"double({quoted(name)}) AS value"))
-        for name in feature_columns(rows)
-    )
-    return rows.select(*columns, F.inline(F.array(*pairs)))
+def feature_values(rows: DataFrame, features: Sequence[str], *columns: Column | str) -> DataFrame:
+    """The long form of `rows`: `columns`, then one `value` and the `slot` of its name in `features`."""
+    values = ", ".join(f"double({quoted(name)})" for name in features)
+    return rows.select(*columns, F.expr(f"posexplode_outer(array({values})) AS (slot, value)"))
 
 
 def feature_matrix(dataset: DataFrame, family: str | None = None) -> DataFrame:

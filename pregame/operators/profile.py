@@ -102,35 +102,40 @@ def violations(dataset: DataFrame) -> DataFrame:
     return within_rows.union(repeats.select("row_id", F.lit("repeated_url")))
 
 
+def _feature_name(rows: DataFrame) -> Column:
+    return F.get(F.lit(feature_columns(rows)), "slot").alias("feature")
+
+
 def feature_quantiles(
     rows: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99), accuracy: int = 5_000
 ) -> DataFrame:
     """Quantiles of every feature per label, from sketches whose rank error is at most `1 / accuracy`."""
     sketched = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
     return (
-        feature_values(rows, "label")
-        .groupBy("label", "feature")
+        feature_values(rows, feature_columns(rows), "label")
+        .groupBy("label", "slot")
         .agg(F.count("*").alias("n_rows"), sketched.alias("quantile_value"))
         .withColumn("percent", F.lit(list(percents)).cast("array<bigint>"))
-        .select("label", "feature", "n_rows", F.inline(F.arrays_zip("percent", "quantile_value")))
+        .select("label", _feature_name(rows), "n_rows", F.inline(F.arrays_zip("percent", "quantile_value")))
         .select("label", "feature", "percent", "n_rows", "quantile_value")
     )
 
 
 def feature_drift(rows: DataFrame, split: Split) -> DataFrame:
     """Each feature's mean on both sides of a split, and the exact Kolmogorov-Smirnov distance."""
+    sides = split.is_train.alias("is_train"), split.is_test.alias("is_test")
     counts = checkpointed(
-        feature_values(rows, split.is_train.alias("is_train"), split.is_test.alias("is_test"))
-        .groupBy("feature", "value")
+        feature_values(rows, feature_columns(rows), *sides)
+        .groupBy("slot", "value")
         .agg(F.count_if("is_train").alias("train"), F.count_if("is_test").alias("test"))
     )
-    sizes = counts.groupBy("feature").agg(F.sum("train").alias("n_train"), F.sum("test").alias("n_test"))
+    sizes = counts.groupBy("slot").agg(F.sum("train").alias("n_train"), F.sum("test").alias("n_test"))
     cumulative = with_running(
-        counts, ["feature"], ["value"], train_so_far=running_sum("train"), test_so_far=running_sum("test")
+        counts, ["slot"], ["value"], train_so_far=running_sum("train"), test_so_far=running_sum("test")
     )
     return (
-        cumulative.join(F.broadcast(sizes), "feature")  # One row per column of the dataset.
-        .groupBy("feature")
+        cumulative.join(F.broadcast(sizes), "slot")  # One row per column of the dataset.
+        .groupBy(_feature_name(rows))
         .agg(
             F.expr("sum(value * (train / n_train)) AS train_mean"),
             F.expr("sum(value * (test / n_test)) AS test_mean"),

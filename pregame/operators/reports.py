@@ -11,7 +11,7 @@ from pregame.functions.ratings import expected_score
 from pregame.operators.appearances import appearances, with_players
 from pregame.operators.dedup import distinct_games
 from pregame.operators.filters import BLITZ_CHESS, GameFormat, distinct_accounts
-from pregame.operators.skew import lookup
+from pregame.operators.skew import lookup, window_by
 from pregame.schemas import COLOURS
 from pregame.sources.storage import checkpointed
 
@@ -50,10 +50,10 @@ def rating_timing(games: DataFrame) -> DataFrame:
     side = F.struct("seq", "is_black", "score", "rating")
     rounds = (
         appearances(games)
-        .groupBy("event", "player", "round_number")
+        .groupBy("player", "event", "round_number")
         .agg(F.min(side).alias("first"), F.max(side).alias("last"))
     )
-    by_round = Window.partitionBy("event", "player").orderBy("round_number")
+    by_round = window_by("event", "player").orderBy("round_number")
     follows_earlier_game = F.expr("(first.rating > earlier.rating) = (earlier.score = 1)")
     return (
         rounds.withColumn("earlier", F.lag(F.struct("round_number", "last.score", "last.rating")).over(by_round))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pregame.operators.skew import window_by
 from pregame.session import shuffle_partitions, task_rows
 from pregame.sources.storage import checkpointed
 
@@ -68,7 +69,7 @@ def with_running(
     """Add each of `totals` as a column, taken within `keys` by `order`, up to and including the row."""
     if _has_crowded_group(rows, keys):
         return _in_slices(rows, keys, order, totals)
-    window = Window.partitionBy(*keys).orderBy(*order)
+    window = window_by(*keys).orderBy(*order)
     return rows.withColumns({name: total.over(total.column, window) for name, total in totals.items()})
 
 
@@ -79,9 +80,11 @@ def with_place(rows: DataFrame, order: Sequence[Column | str], name: str = "plac
 
 
 def _has_crowded_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    spark = rows.sparkSession
-    largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    return bool(total) and largest > max(task_rows(spark), total / shuffle_partitions(spark))
+    # No group is larger than its hash bucket, and a few buckets per partition are far cheaper to count.
+    partitions = shuffle_partitions(rows.sparkSession)
+    buckets = rows.groupBy(F.pmod(F.xxhash64(F.lit(0), *keys), 16 * partitions)).count()
+    largest, total = buckets.agg(F.max("count"), F.sum("count")).first()
+    return bool(total) and largest > max(task_rows(rows.sparkSession), total / partitions)
 
 
 def _in_slices(
@@ -90,7 +93,7 @@ def _in_slices(
     # Slice boundaries come from a sample, so they are fixed in storage before two plans rely on them.
     ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
     sliced = checkpointed(ranges.withColumn(_SLICE, F.spark_partition_id()))
-    within = Window.partitionBy(*keys, _SLICE).orderBy(*order)
+    within = window_by(*keys, _SLICE).orderBy(*order)
     local = {name: total.over(total.column, within) for name, total in totals.items()}
 
     # Only the last group of a slice can go on in the next one.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
@@ -25,6 +25,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return joined.drop(_KEY_HASH)
 
 
+def window_by(*keys: Column | str) -> WindowSpec:
+    """A window over `keys`, led by their hash.
+
+    Spark sorts by the first eight bytes of the first key before it compares whole rows, and event names
+    or URLs all begin alike.
+    """
+    return Window.partitionBy(F.xxhash64(*keys), *keys) if keys else Window.partitionBy()
+
+
 def first_per_key(rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key by `order`.
 

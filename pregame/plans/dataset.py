@@ -40,8 +40,7 @@ class Dataset:
 
         Features come before the filters, because a dropped game still counts toward its players' form.
         """
-        judged = with_verdict(apply_blocks(self.games, self.blocks), self.removals, self.game_format)
-        return judged.where(F.col("verdict") == KEPT).select("seq", *self.columns)
+        return apply_blocks(self.judged, self.blocks).where(F.col("verdict") == KEPT).select("seq", *self.columns)
 
     @property
     def judged(self) -> DataFrame:

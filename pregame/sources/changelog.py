@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pregame.operators.skew import first_per_key, lookup
-from pregame.sources.storage import finished_folders
-from pregame.sources.tables import small_table
+from pregame.sources.storage import entries
 
 SIGN = "_sign"
+_SIGN_FOLDER = "change_sign"
 _VERSION = "_version"
 _MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -59,36 +59,42 @@ class ChangeLog:
     @property
     def version(self) -> int:
         """The number of the latest change set; 0 for a table that was never written."""
-        return max(self._versions("changes"), default=0)
+        return max(self._finished("changes"), default=0)
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        start = max(self._versions("snapshots"), default=0)
-        log = self._scan("changes", after=start)
-        if start:
-            log = log.unionByName(self._scan("snapshots", after=start - 1))
-        rows, gone = log.where(f"{SIGN} = 1").alias("kept"), log.where(f"{SIGN} = -1").alias("gone")
-        same_key = " AND ".join(f"kept.{name} = gone.{name}" for name in self.key)
-        left_later = F.expr(f"{same_key} AND gone.{_VERSION} > kept.{_VERSION}")
-        return rows.join(gone, left_later, "left_anti").select(*self.columns)
+        """The current rows.
+
+        Leaving rows are scanned by themselves, so that Spark knows their size. While they are few, the
+        table is read without a shuffle.
+        """
+        snapshots = self._finished("snapshots")
+        start = max(snapshots, default=0)
+        folders = [*snapshots.get(start, ()), *self._change_folders(after=start)]
+        leaving = [folder for folder in folders if folder.endswith("=-1")]
+        rows = self._scan([folder for folder in folders if folder not in leaving])
+        if leaving:
+            same_key = " AND ".join(f"kept.{name} = gone.{name}" for name in self.key)
+            left_later = F.expr(f"{same_key} AND gone.{_VERSION} > kept.{_VERSION}")
+            rows = rows.alias("kept").join(self._scan(leaving).alias("gone"), left_later, "left_anti")
+        return rows.selectExpr(*self.columns)
 
     def matching(self, scope: DataFrame) -> DataFrame:
         """The current rows that agree with some row of `scope` in all of its columns."""
-        return lookup(self.read(), scope, scope.columns, "left_semi").select(*self.columns)
+        return lookup(self.read(), scope, scope.columns, "left_semi").selectExpr(*self.columns)
 
     def changes(self, after: int) -> DataFrame:
         """All change sets numbered above `after`, together."""
-        return self._scan("changes", after).select(*self.columns, SIGN)
+        return self._scan(self._change_folders(after)).drop(_VERSION)
 
     def commit(self, changes: DataFrame, version: int | None = None) -> None:
         """Write a change set as the next version, or as `version` to keep step with another table."""
-        written = self._versions("changes")
+        written = self._finished("changes")
         latest = max(written, default=0)
         version = latest + 1 if version is None else version
         if version <= latest:
             raise ValueError(f"{self.path} is at version {latest}; version {version} cannot follow it.")
         self._write("changes", version, changes)
-        start = max(self._versions("snapshots"), default=0)
+        start = max(self._finished("snapshots"), default=0)
         if 1 + sum(number > start for number in written) >= self.snapshot_every:
             self._write("snapshots", version, added(self.read()))
 
@@ -102,7 +108,7 @@ class ChangeLog:
         The stored row wins a tie, so offering the same rows again changes nothing, and the final table
         does not depend on how the offers were batched.
         """
-        best = first_per_key(offers.select(*self.columns), self.key, order)
+        best = first_per_key(offers.selectExpr(*self.columns), self.key, order)
         if not self.version:
             self.commit(added(best), version)
             return
@@ -111,21 +117,22 @@ class ChangeLog:
         contest = added(best).unionByName(holders).withColumn("_wins", place == 1)
         self.commit(contest.where(F.col("_wins") == (F.col(SIGN) == 1)), version)
 
-    def _versions(self, area: str) -> list[int]:
-        names = finished_folders(self.spark, f"{self.path}/{area}")
-        return [int(name.removeprefix(f"{_VERSION}=")) for name in names]
+    def _finished(self, area: str) -> dict[int, list[str]]:
+        """The folders with rows of every version that Spark has finished writing."""
+        found = entries(self.spark, f"{self.path}/{area}", depth=2)
+        folders = {version: [] for version, name in found if name == "_SUCCESS"}
+        for version, name in found:
+            if version in folders and name.startswith(f"{_SIGN_FOLDER}="):
+                folders[version].append(f"{self.path}/{area}/{version}/{name}")
+        return {int(version): paths for version, paths in folders.items()}
+
+    def _change_folders(self, after: int) -> list[str]:
+        return [path for version, paths in self._finished("changes").items() if version > after for path in paths]
 
-    def _scan(self, area: str, after: int) -> DataFrame:
-        base, schema = f"{self.path}/{area}", f"{self.schema}, {_VERSION} int, {SIGN} int"
-        folders = [f"{base}/{_VERSION}={number}" for number in self._versions(area) if number > after]
-        if not folders:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*folders)
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, {SIGN} int, {_VERSION} int").parquet(*folders)
 
     def _write(self, area: str, version: int, changes: DataFrame) -> None:
-        # Leaving rows get a folder of their own: Spark then knows their size, and while they are few it
-        # reads the table without shuffling it.
-        writer = changes.select(*self.columns, SIGN).write.partitionBy(SIGN).mode("overwrite")
-        writer.options(**_MARK_FINISHED, partitionOverwriteMode="static").parquet(
-            f"{self.path}/{area}/{_VERSION}={version}"
-        )
+        rows = changes.selectExpr(*self.columns, SIGN, f"{version} AS {_VERSION}", f"{SIGN} AS {_SIGN_FOLDER}")
+        writer = rows.write.options(**_MARK_FINISHED, partitionOverwriteMode="static")
+        writer.parquet(f"{self.path}/{area}/{version}", mode="overwrite", partitionBy=_SIGN_FOLDER)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -11,7 +12,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -21,10 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the folders directly under `parent` that Spark has finished writing."""
-    file_system, pattern = _resolve(spark, f"{parent}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ()]
+def entries(spark: SparkSession, folder: str, depth: int) -> list[tuple[str, ...]]:
+    """Everything that lies `depth` levels below `folder`, each as the names that lead to it."""
+    file_system, pattern = _resolve(spark, re.sub(r"([][{}*?])", r"\\\1", folder) + "/*" * depth)
+    paths = (status.getPath().toString() for status in file_system.globStatus(pattern) or ())
+    return [tuple(path.split("/")[-depth:]) for path in paths]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
