@@ -26,15 +26,18 @@ def feature_families(features: Sequence[str]) -> dict[str, list[str]]:
     return {family: names for family, names in families.items() if names}
 
 
+def has_finite_values(dataset: DataFrame, columns: Sequence[str]) -> Column:
+    """Whether none of `columns` is null, NaN or infinite."""
+    fractional = {name for name, kind in dataset.dtypes if kind in ("double", "float")}
+    checks = [f"{quoted(name)} IS NOT NULL" for name in columns]
+    checks += [f"abs({quoted(name)}) < double('inf')" for name in columns if name in fractional]
+    return F.expr(" AND ".join(checks or ["true"]))
+
+
 def is_complete(dataset: DataFrame) -> Column:
     """Whether a row has a known label and only finite features."""
-    types = dict(dataset.dtypes)
-    finite = [
-        f"{quoted(name)} IS NOT NULL"
-        + (f" AND abs({quoted(name)}) < double('inf')" if types[name] in ("double", "float") else "")
-        for name in feature_columns(dataset)
-    ]
-    return F.expr(" AND ".join(["label IS NOT NULL", f"label IN {LABELS}", *finite]))
+    labelled = F.expr(f"label IS NOT NULL AND label IN {LABELS}")
+    return labelled & has_finite_values(dataset, feature_columns(dataset))
 
 
 def complete_rows(dataset: DataFrame) -> DataFrame:
