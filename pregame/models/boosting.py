@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from types import SimpleNamespace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -63,25 +63,6 @@ def _label_shares(job: FitJob) -> np.ndarray:
     return start
 
 
-class _Growing(NamedTuple):
-    """A round whose trees have `level` levels so far, with its samples of columns and rows."""
-
-    level: int
-    feature: np.ndarray
-    cut: np.ndarray
-    columns: np.ndarray
-    row_salt: np.uint64
-
-
-class _Request(NamedTuple):
-    """What one pass must know about one model."""
-
-    newer_rounds: tuple[np.ndarray, np.ndarray, np.ndarray]
-    growing: list[_Growing]
-    n_bins: int
-    row_sample: float
-
-
 def _binned(setups: list[tuple[Examples, list, np.ndarray]], columns: dict[str, np.ndarray]) -> list[dict]:
     block = []
     for examples, edges, start in setups:
@@ -98,7 +79,7 @@ def _caught_up(all_rounds: list[tuple], block: list[dict]) -> list[dict]:
     ]
 
 
-def _histograms(requests: list[_Request], block: list[dict]) -> list[np.ndarray]:
+def _histograms(requests: list[SimpleNamespace], block: list[dict]) -> list[np.ndarray]:
     """For every growing round: sums of gradient and curvature by class, sampled column, node and bin."""
     histograms = []
     for rows, request in zip(block, requests):
@@ -159,12 +140,16 @@ class _Forest:
         rounds, self._rounds_cached = self._newer_rounds(), self.finished_rounds
         return rounds
 
-    def request(self) -> _Request:
+    def request(self) -> SimpleNamespace:
+        """What the next pass must know. A growing round comes with its level, splits and samples."""
+        model, settings = self.model, self.settings
         growing = [
-            _Growing(self._passes - r, self.model.feature[r], self.model.cut[r], self._columns[r], self._row_salts[r])
+            (self._passes - r, model.feature[r], model.cut[r], self._columns[r], self._row_salts[r])
             for r in self.growing_rounds
         ]
-        return _Request(self._newer_rounds(), growing, self.settings.bins, self.settings.row_sample)
+        return SimpleNamespace(
+            newer_rounds=self._newer_rounds(), growing=growing, n_bins=settings.bins, row_sample=settings.row_sample
+        )
 
     def grow(self, histograms: Sequence[np.ndarray]) -> None:
         """Add one level to every growing round."""

@@ -107,7 +107,7 @@ def _feature_name(rows: DataFrame) -> Column:
 
 
 def feature_quantiles(
-    rows: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99), accuracy: int = 5_000
+    rows: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99), accuracy: int = 2_000
 ) -> DataFrame:
     """Quantiles of every feature per label, from sketches whose rank error is at most `1 / accuracy`."""
     sketched = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
@@ -148,7 +148,7 @@ def elo_fit_by_gap(rows: DataFrame, gap_step: int = 100, level_step: int = 200)
     """White's actual and expected score, and the share of draws, by band of rating gap and of level."""
     return rows.groupBy(
         F.expr(f"rating_diff - pmod(rating_diff, {gap_step}) AS gap_band"),
-        F.expr(f"floor(mean_rating / {level_step}) * {level_step} AS level_band"),
+        F.expr(f"try_multiply(floor(mean_rating / {level_step}), {level_step}) AS level_band"),
     ).agg(
         F.count("*").alias("n_games"),
         F.expr("avg(int(label = 'draw')) AS draw_share"),

@@ -43,8 +43,12 @@ def first_per_key(rows: DataFrame, key: Sequence[Column | str], order: Sequence[
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def spread(rows: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Deal a scan out over all cores, or over `tasks` of them, if it has fewer partitions than that."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    wanted = min(cores, tasks or cores)
-    return rows.repartition(wanted) if rows.rdd.getNumPartitions() < wanted else rows
+def spread(rows: DataFrame, max_tasks: int | None = None) -> DataFrame:
+    """Give costly per-row work at least one task per core, but no more than `max_tasks`.
+
+    A large scan already has enough partitions, and is not shuffled.
+    """
+    current = rows.rdd.getNumPartitions()
+    wanted = max(current, rows.sparkSession.sparkContext.defaultParallelism)
+    wanted = min(wanted, max_tasks or wanted)
+    return rows if wanted == current else rows.repartition(wanted)

@@ -48,7 +48,7 @@ def label_quotas(label_counts: Mapping[str, int], test_size: float) -> dict[str,
     """Share `ceil(n * test_size)` test places among the labels by largest remainder."""
     if not 0 < test_size < 1:
         raise SplitError(f"The test size must lie between 0 and 1, not at {test_size}.")
-    if min(label_counts.values(), default=0) < 2:
+    if 1 in label_counts.values():
         raise SplitError(f"Stratifying needs at least two rows of each label; found {dict(label_counts)}.")
     total = sum(label_counts.values())
     places = math.ceil(total * Fraction(str(test_size)))

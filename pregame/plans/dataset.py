@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ class Dataset:
         """
         return apply_blocks(self.judged, self.blocks).where(F.col("verdict") == KEPT).select("seq", *self.columns)
 
-    @property
+    @cached_property
     def judged(self) -> DataFrame:
         """Every game with its `label` and `verdict`, without features."""
         return with_verdict(self.games, self.removals, self.game_format)
@@ -64,6 +65,6 @@ def build_dataset(
 
 
 def write_by_verdict(judged: DataFrame, path: str) -> DataFrame:
-    """Write kept games to `path/verdict=kept` and dropped ones to a folder per reason; read them back."""
-    judged.write.parquet(path, mode="overwrite", partitionBy="verdict")
+    """Fill the new folder `path` with the kept games and, apart and by reason, the dropped; read all back."""
+    judged.write.parquet(path, partitionBy="verdict")
     return judged.sparkSession.read.schema(judged.schema).parquet(path)

@@ -8,7 +8,7 @@ a stop at any point the delivery is simply applied again. Deliveries may come in
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +19,28 @@ from pregame.operators.filters import BLITZ_CHESS, GameFormat, account_of, disti
 from pregame.operators.skew import lookup
 from pregame.plans.dataset import Dataset
 from pregame.schemas import COLOURS, DATASET, ddl
-from pregame.sources.changelog import SIGN, ChangeLog, added, difference, net
+from pregame.sources.changelog import SIGN, ChangeLog, added, net, replaced
 from pregame.sources.storage import staged
 
 _PLACE = {"seq": "bigint", "event": "string", "round_number": "bigint", "group_number": "bigint"}
 _OPTIONAL = {**GAME_FIELDS, "game_key": "string", "end_time": "timestamp_ntz"}
 
+_MAX_NAMED_EVENTS = 256
+
+
+def only_events_of(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts any table down to the events of `rows`.
+
+    A few events become a filter, by which a scan skips the files of all others. Many become a join.
+    """
+    events = rows.select("event").distinct()
+    names = [row.event for row in events.take(_MAX_NAMED_EVENTS + 1)]
+    if len(names) <= _MAX_NAMED_EVENTS:
+        is_named = F.col("event").isin(names)
+        return lambda table: table.where(is_named)
+    listed = staged(events)
+    return lambda table: lookup(table, listed, ["event"], "left_semi")
+
 
 class GameLedger(ChangeLog):
     """Of each game, the delivery with the lowest `seq` so far: its place and the chosen `fields`."""
@@ -92,8 +108,8 @@ class IncrementalDataset(GameView):
             entries = self.ledger.read().select("event", names)
             newly_removed = lookup(entries, self.accounts.changes(version), ["username"], "left_semi")
             events = events.union(newly_removed.select("event"))
-        events = staged(events.distinct())
-        return difference(self.table.matching(events), self._rows_of(self.ledger.matching(events)))
+        touched = only_events_of(events)
+        return net(replaced(touched(self.table.read()), self._rows_of(touched(self.ledger.read()))))
 
     def _rows_of(self, games: DataFrame) -> DataFrame:
         return Dataset(games, self.accounts.read(), game_format=self.game_format).rows

@@ -17,6 +17,7 @@ from pregame.operators.filters import BLITZ_CHESS, KEPT, GameFormat, audit
 from pregame.operators.skew import first_per_key
 from pregame.operators.traversal import POSITION, Walk
 from pregame.plans.dataset import Dataset
+from pregame.session import side_by_side
 from pregame.sources.datasets import dataset_format, write_dataset
 from pregame.sources.responses import ResponseStore, as_responses, successful_attempts, valid_responses
 from pregame.sources.storage import checkpointed
@@ -71,6 +72,15 @@ class MiningReport:
         return "\n".join(f"{title}: {', '.join(items) or 'none'}" for title, items in sections.items())
 
 
+def _missing_documents(walk: Walk, options: MiningOptions) -> tuple[DataFrame, dict[str, int]]:
+    missing = checkpointed(walk.missing)
+    counts = dict(sorted(missing.groupBy("doc_level").count().collect()))
+    if "tournament" in counts and not options.skip_missing_events:
+        example = missing.where("doc_level = 'tournament'").agg(F.min("url")).first()[0]
+        raise MissingTournamentError(f"{counts['tournament']} tournament(s) are not stored, such as {example}.")
+    return missing, counts
+
+
 def mine_dataset(
     events: DataFrame, store: DataFrame | str, out: str, options: MiningOptions = DEFAULT_OPTIONS
 ) -> MiningReport:
@@ -81,23 +91,18 @@ def mine_dataset(
     unless the options say to skip the event.
     """
     dataset_format(out)
-    documents = parse_documents(as_responses(events.sparkSession, store), options.extra_fields)
-    walk = Walk(events, documents, options.base_url)
-    missing = checkpointed(walk.missing)
-    missing_counts = dict(sorted(missing.groupBy("doc_level").count().collect()))
-    if "tournament" in missing_counts and not options.skip_missing_events:
-        example = missing.where("doc_level = 'tournament'").agg(F.min("url")).first()[0]
-        raise MissingTournamentError(
-            f"{missing_counts['tournament']} tournament document(s) are not stored, such as {example}."
-        )
-
-    games = checkpointed(distinct_games(walk.games.drop(*POSITION)))
-    removals = checkpointed(walk.removals) if options.drop_removed_accounts else None
+    spark = events.sparkSession
+    walk = Walk(events, parse_documents(as_responses(spark, store), options.extra_fields), options.base_url)
+    games, removals, (missing, missing_counts) = side_by_side(
+        spark,
+        lambda: checkpointed(distinct_games(walk.games.drop(*POSITION))),
+        lambda: checkpointed(walk.removals) if options.drop_removed_accounts else None,
+        lambda: _missing_documents(walk, options),
+    )
     dataset = Dataset(games, removals, options.blocks, options.game_format)
-    write_dataset(dataset.rows.drop("seq"), out)
-
     by_label = audit(dataset.judged, "label")
-    counts = sorted(by_label.collect(), key=lambda row: -row[KEPT])
+    counts, _ = side_by_side(spark, by_label.collect, lambda: write_dataset(dataset.rows.drop("seq"), out))
+    counts.sort(key=lambda row: -row[KEPT])
     report = MiningReport(
         path=out,
         features=dataset.features,

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 TASK_ROWS_SETTING = "spark.pregame.taskRows"
@@ -16,13 +19,30 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs build many wide plans. These spare a look at the Python stack for every column expression,
+    # and compiling the same code again for every batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Loopback TCP can add 40 ms to a Python task. Clusters may have paths too long for Unix sockets.
+_LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("pregame").config(map={**_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("pregame").config(map=_DEFAULTS)
+    if master:
+        builder = builder.master(master).config(map=_LOCAL_DEFAULTS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that one's jobs use the cores that another's leave idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
 
 
 def task_rows(spark: SparkSession) -> int:

@@ -1,21 +1,22 @@
 """Parquet tables that are kept current by appending their changes.
 
 A change set is a DataFrame with a `SIGN` column: +1 on rows that enter the table, -1 on rows that
-leave it, and one of each for an update. Every change set is written once, to a numbered folder, and
+leave it, and one of each for an update. Every change set is written once, to a new numbered folder, and
 counts only when Spark has marked that folder finished. So a stopped write is invisible, and the bytes
 written follow the size of the change, not of the table. One job at a time may write a table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pregame.operators.skew import first_per_key, lookup
-from pregame.sources.storage import entries
+from pregame.sources.storage import checkpointed, entries
 
 SIGN = "_sign"
 _SIGN_FOLDER = "change_sign"
@@ -25,25 +26,25 @@ _MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 def added(rows: DataFrame) -> DataFrame:
     """The change set that adds `rows`."""
-    return rows.withColumn(SIGN, F.lit(1))
+    return rows.selectExpr("*", f"1 AS {SIGN}")
+
+
+def replaced(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The change set that takes out all of `old` and puts in all of `new`."""
+    return added(new).unionByName(old.selectExpr("*", f"-1 AS {SIGN}"))
 
 
 def net(changes: DataFrame) -> DataFrame:
     """Cancel the rows that both enter and leave."""
     values = [name for name in changes.columns if name != SIGN]
-    return changes.groupBy(*values).agg(F.sum(SIGN).cast("int").alias(SIGN)).where(F.col(SIGN) != 0)
-
-
-def difference(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The change set that turns `old` into `new`."""
-    return net(added(new).unionByName(old.withColumn(SIGN, F.lit(-1))))
+    return changes.groupBy(*values).agg(F.expr(f"int(sum({SIGN})) AS {SIGN}")).where(f"{SIGN} != 0")
 
 
 class ChangeLog:
     """A table at `path` whose rows are unique in the non-null columns `key`.
 
     Every `snapshot_every` versions the current rows are written out whole, which bounds the number of
-    folders that a read opens. Nothing is ever deleted.
+    folders that a read opens. Nothing is ever deleted or overwritten.
     """
 
     def __init__(
@@ -62,25 +63,12 @@ class ChangeLog:
         return max(self._finished("changes"), default=0)
 
     def read(self) -> DataFrame:
-        """The current rows.
-
-        Leaving rows are scanned by themselves, so that Spark knows their size. While they are few, the
-        table is read without a shuffle.
-        """
-        snapshots = self._finished("snapshots")
-        start = max(snapshots, default=0)
-        folders = [*snapshots.get(start, ()), *self._change_folders(after=start)]
-        leaving = [folder for folder in folders if folder.endswith("=-1")]
-        rows = self._scan([folder for folder in folders if folder not in leaving])
-        if leaving:
-            same_key = " AND ".join(f"kept.{name} = gone.{name}" for name in self.key)
-            left_later = F.expr(f"{same_key} AND gone.{_VERSION} > kept.{_VERSION}")
-            rows = rows.alias("kept").join(self._scan(leaving).alias("gone"), left_later, "left_anti")
-        return rows.selectExpr(*self.columns)
+        """The current rows."""
+        return self._current().drop(SIGN, _VERSION)
 
-    def matching(self, scope: DataFrame) -> DataFrame:
-        """The current rows that agree with some row of `scope` in all of its columns."""
-        return lookup(self.read(), scope, scope.columns, "left_semi").selectExpr(*self.columns)
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows that have the key of one of `rows`."""
+        return lookup(self.read(), rows.select(*self.key), self.key, "left_semi")
 
     def changes(self, after: int) -> DataFrame:
         """All change sets numbered above `after`, together."""
@@ -100,31 +88,50 @@ class ChangeLog:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, replacing those with the same key."""
-        self.commit(difference(self.matching(rows.select(*self.key)), rows))
+        self.commit(replaced(self.matching(rows), rows))
 
     def keep_first(self, offers: DataFrame, order: Sequence[str], version: int | None = None) -> None:
         """Keep for each key the row that sorts first by `order`, among the stored and the offered.
 
         The stored row wins a tie, so offering the same rows again changes nothing, and the final table
-        does not depend on how the offers were batched.
+        does not depend on how the offers were batched. The contest reads only the key and order
+        columns. Whole rows are read only from versions that lose one.
         """
         best = first_per_key(offers.selectExpr(*self.columns), self.key, order)
         if not self.version:
             self.commit(added(best), version)
             return
-        holders = self.matching(offers.select(*self.key).distinct()).withColumn(SIGN, F.lit(-1))
-        place = F.row_number().over(Window.partitionBy(*self.key).orderBy(*order, SIGN))
-        contest = added(best).unionByName(holders).withColumn("_wins", place == 1)
-        self.commit(contest.where(F.col("_wins") == (F.col(SIGN) == 1)), version)
+        current, rank = self._current(), f"struct({', '.join(order)})"
+        holders = current.selectExpr(*self.key, f"{rank} AS _to_beat", _VERSION)
+        holders = lookup(holders, offers.select(*self.key).distinct(), self.key, "left_semi")
+        winners = checkpointed(lookup(best, holders, self.key).where(f"_to_beat IS NULL OR {rank} < _to_beat"))
+        displacing = winners.where("_to_beat IS NOT NULL").select(*self.key, _VERSION)
+        losing_versions = displacing.agg(F.collect_set(_VERSION)).first()[0]
+        losers = lookup(current.where(F.col(_VERSION).isin(losing_versions)), displacing, self.key, "left_semi")
+        self.commit(replaced(losers.selectExpr(*self.columns), winners.selectExpr(*self.columns)), version)
+
+    def _current(self) -> DataFrame:
+        # Leaving rows are scanned by themselves, so that Spark knows their size. While they are few, the
+        # table is read without a shuffle.
+        snapshots = self._finished("snapshots")
+        start = max(snapshots, default=0)
+        folders = [*snapshots.get(start, ()), *self._change_folders(after=start)]
+        leaving = [folder for folder in folders if folder.endswith("=-1")]
+        rows = self._scan([folder for folder in folders if folder not in leaving])
+        if not leaving:
+            return rows
+        same_key = " AND ".join(f"kept.{name} = gone.{name}" for name in self.key)
+        left_later = F.expr(f"{same_key} AND gone.{_VERSION} > kept.{_VERSION}")
+        return rows.alias("kept").join(self._scan(leaving).alias("gone"), left_later, "left_anti")
 
     def _finished(self, area: str) -> dict[int, list[str]]:
-        """The folders with rows of every version that Spark has finished writing."""
+        """For every version that Spark has finished writing, the folders that hold its rows."""
         found = entries(self.spark, f"{self.path}/{area}", depth=2)
-        folders = {version: [] for version, name in found if name == "_SUCCESS"}
-        for version, name in found:
-            if version in folders and name.startswith(f"{_SIGN_FOLDER}="):
-                folders[version].append(f"{self.path}/{area}/{version}/{name}")
-        return {int(version): paths for version, paths in folders.items()}
+        writes = {write: [] for write, name in found if name == "_SUCCESS"}
+        for write, name in found:
+            if write in writes and name.startswith(f"{_SIGN_FOLDER}="):
+                writes[write].append(f"{self.path}/{area}/{write}/{name}")
+        return {int(write.partition("-")[0]): folders for write, folders in writes.items()}
 
     def _change_folders(self, after: int) -> list[str]:
         return [path for version, paths in self._finished("changes").items() if version > after for path in paths]
@@ -134,5 +141,5 @@ class ChangeLog:
 
     def _write(self, area: str, version: int, changes: DataFrame) -> None:
         rows = changes.selectExpr(*self.columns, SIGN, f"{version} AS {_VERSION}", f"{SIGN} AS {_SIGN_FOLDER}")
-        writer = rows.write.options(**_MARK_FINISHED, partitionOverwriteMode="static")
-        writer.parquet(f"{self.path}/{area}/{version}", mode="overwrite", partitionBy=_SIGN_FOLDER)
+        folder = f"{self.path}/{area}/{version}-{uuid.uuid4().hex[:8]}"
+        rows.write.options(**_MARK_FINISHED).parquet(folder, partitionBy=_SIGN_FOLDER)

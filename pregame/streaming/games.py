@@ -14,16 +14,15 @@ from pregame.operators.appearances import appearances
 from pregame.operators.filters import BLITZ_CHESS, GameFormat, audit_conditions, with_verdict
 from pregame.operators.form import current_form
 from pregame.operators.skew import lookup
-from pregame.plans.incremental import GameView
+from pregame.plans.incremental import GameView, only_events_of
 from pregame.schemas import LABELS, SIDE_FIELDS, ddl
-from pregame.sources.changelog import SIGN, added, difference
-from pregame.sources.storage import checkpointed
+from pregame.sources.changelog import SIGN, added, replaced
 
 
 class RunningCounts(GameView):
     """Counts of distinct games per `key`. A new game adds to them, and a displaced copy is taken back.
 
-    `conditions` names each count and says which games it covers. The first must cover all.
+    `conditions` names each count and says which games it covers. A key whose counts all fall to 0 leaves.
     """
 
     def __init__(
@@ -42,16 +41,12 @@ class RunningCounts(GameView):
         """Add the columns that the key and the conditions need."""
 
     def changes_since(self, version: int) -> DataFrame:
-        steps = (
-            F.sum(F.when(condition, F.col(SIGN)).otherwise(0)).alias(name)
-            for name, condition in self.conditions.items()
-        )
-        deltas = self.prepare(self.ledger.changes(version)).groupBy(*self.table.key).agg(*steps)
-        deltas = checkpointed(deltas) if version else deltas
-        old = self.table.matching(deltas.select(*self.table.key))
-        sums = (F.sum(name).alias(name) for name in self.conditions)
-        new = old.unionByName(deltas).groupBy(*self.table.key).agg(*sums)
-        return difference(old, new.where(F.col(next(iter(self.conditions))) > 0))
+        steps = (F.when(applies, F.col(SIGN)).otherwise(0).alias(name) for name, applies in self.conditions.items())
+        changes = self.prepare(self.ledger.changes(version))
+        old = self.table.matching(changes.select(*self.table.key).distinct())
+        terms = old.unionByName(changes.select(*self.table.key, *steps))
+        new = terms.groupBy(*self.table.key).agg(*(F.sum(name).alias(name) for name in self.conditions))
+        return replaced(old, new.where(F.greatest(*self.conditions) > 0))
 
 
 class EventAudit(RunningCounts):
@@ -98,9 +93,12 @@ class PlayerForm(GameView):
         super().__init__(spark, folder, SIDE_FIELDS, self.SCHEMA, ["event", "player"])
 
     def changes_since(self, version: int) -> DataFrame:
-        sides = appearances(self.ledger.read())
         if not version:
-            return added(current_form(sides))
-        touched = appearances(self.ledger.changes(version)).select(*self.table.key).distinct()
-        fresh = current_form(lookup(sides, touched, self.table.key, "left_semi"))
-        return difference(self.table.matching(touched), fresh)
+            return added(current_form(appearances(self.ledger.read())))
+        changes, key = self.ledger.changes(version), self.table.key
+        in_changed_events, players = only_events_of(changes), appearances(changes).select(*key).distinct()
+        old, sides = (
+            lookup(in_changed_events(rows), players, key, "left_semi")
+            for rows in (self.table.read(), appearances(self.ledger.read()))
+        )
+        return replaced(old, current_form(sides))

@@ -31,8 +31,9 @@ def test_a_game_is_charged_to_the_first_rule_it_fails(spark, tmp_path):
     games = make_games(spark, *({k: v for flaw in flaws[n:] for k, v in flaw.items()} for n in range(6)), DRAW)
     dataset = build_dataset(games, accounts(spark, "Cheat", "cheat", None))
     verdicts = ["wrong_rules", "not_blitz", "unrated", "fair_play", "unlabelable", "kept", "kept"]
-    assert tuples(write_by_verdict(dataset.judged, str(tmp_path)), "seq", "verdict") == list(enumerate(verdicts, 1))
-    assert spark.read.parquet(str(tmp_path / "verdict=kept")).count() == 2
+    written = write_by_verdict(dataset.judged, str(tmp_path / "games"))
+    assert tuples(written, "seq", "verdict") == list(enumerate(verdicts, 1))
+    assert spark.read.parquet(str(tmp_path / "games" / "verdict=kept")).count() == 2
     assert tuples(dataset.audit) == [(7, 1, 1, 1, 1, 1, 2)]
     assert tuples(dataset.rows, "seq", "label") == [(6, "win"), (7, "draw")]
 

@@ -27,9 +27,10 @@ def test_leftover_places_go_to_the_largest_remainders():
     assert label_quotas({"win": 100, "draw": 100, "loss": 100}, 0.25) == {"win": 25, "draw": 25, "loss": 25}
     assert label_quotas({"win": 2, "draw": 2, "loss": 2}, 0.25) == {"win": 0, "draw": 1, "loss": 1}
     assert label_quotas({"win": 97, "draw": 3}, 0.07) == {"win": 7, "draw": 0}
+    assert label_quotas({}, 0.25) == {}
 
 
-@pytest.mark.parametrize(("counts", "size"), [({"win": 9, "draw": 1}, 0.25), ({}, 0.25), ({"win": 9}, 1.0)])
+@pytest.mark.parametrize(("counts", "size"), [({"win": 9, "draw": 1}, 0.25), ({"win": 9}, 1.0)])
 def test_impossible_stratification_is_refused(counts, size):
     with pytest.raises(SplitError):
         label_quotas(counts, size)
