@@ -28,9 +28,3 @@ def row_loss() -> Column:
     of_truth = " ".join(f"WHEN '{label}' THEN {value}" for label, value in clipped.items())
     total = " + ".join(clipped.values())
     return F.expr(f"CASE WHEN {known} THEN -ln(CASE y_true {of_truth} END / ({total})) END")
-
-
-def most_likely_label() -> Column:
-    """The label with the greatest probability; ties go to the first in the alphabet."""
-    cases = " ".join(f"WHEN proba_{label} THEN '{label}'" for label in sorted(LABELS))
-    return F.expr(f"CASE greatest({', '.join(PROBABILITIES)}) {cases} END")

@@ -10,9 +10,8 @@ from typing import Any, ClassVar, Self
 
 from pyspark.sql import DataFrame
 
-from pregame.functions.predictions import most_likely_label
 from pregame.models.training_set import TrainingSet
-from pregame.schemas import LABELS
+from pregame.schemas import LABELS, PROBABILITIES
 
 
 @dataclass(eq=False)
@@ -26,15 +25,26 @@ class Model(ABC):
     def with_probabilities(self, rows: DataFrame, column: str) -> DataFrame:
         """Add `column`, an array with one probability for each of `labels`."""
 
+    @property
+    def gives_probabilities(self) -> bool:
+        """False for a model whose array only marks the predicted label."""
+        return True
+
     def aligned(self, column: str) -> list[str]:
-        """SQL that unpacks that array into `proba_win`, `proba_draw` and `proba_loss`; 0 if unseen."""
+        """SQL that unpacks that array into `y_pred`, `proba_win`, `proba_draw` and `proba_loss`.
+
+        Ties go to the first label in the alphabet, and a label unseen in training gets probability 0.
+        """
+        names = ", ".join(f"'{label}'" for label in self.labels)
+        likeliest = f"element_at(array({names}), int(array_position({column}, array_max({column}))))"
         seen = {label: f"{column}[{place}]" for place, label in enumerate(self.labels)}
-        return [f"{seen.get(label, '0D')} AS proba_{label}" for label in LABELS]
+        shares = (seen.get(label, "0D") if self.gives_probabilities else "double(NULL)" for label in LABELS)
+        return [f"{likeliest} AS y_pred", *(f"{share} AS {name}" for share, name in zip(shares, PROBABILITIES))]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the three probabilities and `y_pred` to a table or a stream whose features are all known."""
-        scored = self.with_probabilities(rows, "_probabilities").selectExpr("*", *self.aligned("_probabilities"))
-        return scored.withColumn("y_pred", most_likely_label()).drop("_probabilities")
+        """Add `y_pred` and the three probabilities to a table or a stream whose features are all known."""
+        column = "_probabilities"
+        return self.with_probabilities(rows, column).selectExpr(f"* EXCEPT ({column})", *self.aligned(column))
 
     def export(self, folder: str) -> dict[str, Any]:
         """The fields to save as JSON. Whatever does not fit there is written into `folder`."""

@@ -1,4 +1,4 @@
-"""Any probabilistic MLlib classifier as a model of game outcomes."""
+"""Any MLlib classifier as a model of game outcomes. One without probabilities gets no log loss."""
 
 from __future__ import annotations
 
@@ -6,8 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any, Self
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import ProbabilisticClassifier
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -31,10 +30,18 @@ class MllibModel(Model):
 
     pipeline: PipelineModel
 
+    @property
+    def gives_probabilities(self) -> bool:
+        return self.pipeline.stages[-1].hasParam("probabilityCol")
+
     def with_probabilities(self, rows: DataFrame, column: str) -> DataFrame:
+        if self.gives_probabilities:
+            by_label = vector_to_array(_COLUMNS["probabilityCol"])
+        else:
+            by_label = F.array(*(F.col(_COLUMNS["predictionCol"]) == code for code in range(len(self.labels))))
         scored = self.pipeline.transform(rows)
         working_columns = [name for name in scored.columns if name not in rows.columns]
-        return scored.withColumn(column, vector_to_array(_COLUMNS["probabilityCol"])).drop(*working_columns)
+        return scored.withColumn(column, by_label).drop(*working_columns)
 
     def export(self, folder: str) -> dict[str, Any]:
         self.pipeline.save(f"{folder}/stages")
@@ -49,7 +56,7 @@ class MllibModel(Model):
 class Mllib(Learner):
     """Fit `classifier`, such as a `RandomForestClassifier`, on the standardized features."""
 
-    classifier: ProbabilisticClassifier
+    classifier: Estimator
 
     standardizes = True
 
@@ -70,10 +77,11 @@ class Mllib(Learner):
             for place, name in enumerate(job.features)
         }
         selection = ", ".join(f"{value} AS {name}" for name, value in scaled.items())
+        wiring = {param: _COLUMNS[param.name] for param in self.classifier.params if param.name in _COLUMNS}
         stages = [
             SQLTransformer(statement=f"SELECT *, {selection} FROM __THIS__"),
             VectorAssembler(inputCols=list(scaled), outputCol=_COLUMNS["featuresCol"]),
-            self.classifier.copy({self.classifier.getParam(name): value for name, value in _COLUMNS.items()}),
+            self.classifier.copy(wiring),
         ]
         code = F.array_position(F.lit(training.labels), F.col("label")) - 1
         examples = rows.where(training.condition).withColumn(_COLUMNS["labelCol"], code)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pregame.functions.identity import player_key
 from pregame.functions.results import game_label, outcome, score

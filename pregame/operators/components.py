@@ -50,8 +50,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges, steps = checkpointed(_simple(edges)), []
     while edges.count() > task_rows(edges.sparkSession):
-        lower = F.expr(f"least(struct(xxhash64({len(steps)}, a), a AS name), struct(xxhash64({len(steps)}, b), b AS name))")
-        offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("offer"))
+        ends = (F.struct(F.xxhash64(F.lit(len(steps)), end).alias("hash"), F.col(end).alias("name")) for end in "ab")
+        offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
         steps.append(staged(offers.groupBy("node").agg(F.min("offer")["name"].alias("component"))))
         edges = staged(_simple(_relabel(_relabel(edges, "a", steps[-1]), "b", steps[-1])))
     kind = edges.schema["a"].dataType.simpleString()

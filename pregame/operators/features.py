@@ -13,9 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pregame.functions.ratings import expected_score, rating_comparison
+from pregame.operators.appearances import with_players
 from pregame.operators.form import attach_form
+from pregame.operators.history import head_to_head, player_history
 from pregame.operators.skew import lookup
-from pregame.schemas import ELO_FEATURE, FORM_FEATURES, NON_FEATURES, RATING_FEATURES
+from pregame.schemas import COLOURS, ELO_FEATURE, FORM_FEATURES, NON_FEATURES, RATING_FEATURES
+from pregame.sources.storage import staged
+
+# What a model is told about a player without earlier games.
+_NO_HISTORY = {"prior_games": 0, "mean_score": 0.5, "draw_share": 0.0, "timeout_share": 0.0, "recent_score": 0.5}
 
 
 @dataclass(frozen=True)
@@ -44,6 +50,19 @@ def _elo(games: DataFrame) -> DataFrame:
     return games.withColumn(ELO_FEATURE, expected_score("white_rating", "black_rating"))
 
 
+def _history(games: DataFrame) -> DataFrame:
+    entrants, joined = staged(player_history(games)), with_players(games)
+    for colour in COLOURS:
+        side = entrants.withColumnsRenamed({name: f"{colour}_{name}" for name in ("player", *_NO_HISTORY)})
+        neutral = {f"{colour}_{name}": value for name, value in _NO_HISTORY.items()}
+        joined = lookup(joined, side, ["event", f"{colour}_player"]).fillna(neutral)
+    return joined
+
+
+def _head_to_head(games: DataFrame) -> DataFrame:
+    return games.join(head_to_head(games), "seq")
+
+
 RATINGS = FeatureBlock("ratings", tuple(RATING_FEATURES), _ratings)
 ELO = FeatureBlock("elo", (ELO_FEATURE,), _elo)
 ROUND = FeatureBlock("round", ("round_number",), lambda games: games)
@@ -51,6 +70,10 @@ FORM = FeatureBlock("form", tuple(FORM_FEATURES), attach_form)
 
 DEFAULT_BLOCKS = (RATINGS, ELO, ROUND, FORM)
 
+# Optional blocks that look at earlier events. They need the games' `start_time` and `end_time`.
+HISTORY = FeatureBlock("history", tuple(f"{colour}_{name}" for name in _NO_HISTORY for colour in COLOURS), _history)
+HEAD_TO_HEAD = FeatureBlock("head_to_head", ("h2h_games", "h2h_wins", "h2h_draws", "h2h_losses"), _head_to_head)
+
 
 def declared_features(blocks: Sequence[FeatureBlock]) -> list[str]:
     """The blocks' columns in order of first declaration."""

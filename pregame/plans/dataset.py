@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pregame.functions import quoted
 from pregame.operators import filters
 from pregame.operators.dedup import distinct_games
 from pregame.operators.features import DEFAULT_BLOCKS, FeatureBlock, apply_blocks, declared_features
@@ -37,11 +38,18 @@ class Dataset:
 
     @property
     def rows(self) -> DataFrame:
-        """`seq` and `columns` of every kept game.
+        """`seq` and `columns` of every kept game."""
+        return self._featured.where(F.col("verdict") == KEPT).selectExpr("seq", *map(quoted, self.columns))
 
-        Features come before the filters, because a dropped game still counts toward its players' form.
-        """
-        return apply_blocks(self.judged, self.blocks).where(F.col("verdict") == KEPT).select("seq", *self.columns)
+    @property
+    def upcoming(self) -> DataFrame:
+        """The pairings that have no result yet but would pass all other filters, with their features."""
+        return self._featured.where("verdict = 'unlabelable' AND white_result IS NULL AND black_result IS NULL")
+
+    @cached_property
+    def _featured(self) -> DataFrame:
+        # Features come before the filters, because a dropped game still counts toward its players' form.
+        return apply_blocks(self.judged, self.blocks)
 
     @cached_property
     def judged(self) -> DataFrame:

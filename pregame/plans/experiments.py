@@ -10,7 +10,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pregame.functions.predictions import most_likely_label
 from pregame.models.base import FitJob, Model
 from pregame.models.specs import ModelSpec
 from pregame.models.training_set import describe_training
@@ -64,8 +63,7 @@ def predict_runs(rows: DataFrame, runs: Sequence[Run], on_training_rows: bool =
             scored = run.model.with_probabilities(scored, column)
             answers.append(f"struct('{run.run_id}' AS run_id, {', '.join(run.model.aligned(column))})")
         parts.append(scored.selectExpr("row_id", "label AS y_true", f"inline(array({', '.join(answers)}))"))
-    stacked = reduce(DataFrame.unionByName, parts)
-    return stacked.withColumn("y_pred", most_likely_label()).select("run_id", *PREDICTIONS)
+    return reduce(DataFrame.unionByName, parts).select("run_id", *PREDICTIONS)
 
 
 def compare_runs(runs: Sequence[Run], predictions: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pregame.functions.urls import TOURNAMENT_URL, url_key
+from pregame.functions.urls import TOURNAMENT_URL
 from pregame.operators.dedup import distinct_games
 from pregame.operators.documents import parse_documents
 from pregame.operators.features import DEFAULT_BLOCKS, FeatureBlock
@@ -19,7 +19,7 @@ from pregame.operators.traversal import POSITION, Walk
 from pregame.plans.dataset import Dataset
 from pregame.session import side_by_side
 from pregame.sources.datasets import dataset_format, write_dataset
-from pregame.sources.responses import ResponseStore, as_responses, successful_attempts, valid_responses
+from pregame.sources.responses import FETCH_ORDER, ResponseStore, as_responses, valid_answers
 from pregame.sources.storage import checkpointed
 
 log = logging.getLogger(__name__)
@@ -135,6 +135,5 @@ def resume_mining(
         filled.merge(attempts)
         responses = filled.read()
     else:
-        answers = valid_responses(successful_attempts(attempts)).withColumn("url_key", url_key("url"))
-        responses = first_per_key(answers, ["url_key"], ["fetched_at", "attempt_id"])
+        responses = first_per_key(valid_answers(attempts), ["url_key"], FETCH_ORDER)
     return mine_dataset(events, responses, out, options)

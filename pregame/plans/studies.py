@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import dataclasses
 import itertools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from pregame.models.boosting import BoostedTrees
 from pregame.models.logistic import Logistic
 from pregame.models.specs import ModelSpec, standard_specs
+from pregame.operators.features import FeatureBlock, declared_features
 from pregame.operators.matrix import feature_columns, feature_families
 from pregame.operators.metrics import evaluate
 from pregame.operators.splits import Split, growing_splits, rolling_splits
@@ -32,6 +33,19 @@ def feature_ablation(rows: DataFrame, split: Split) -> DataFrame:
     features = feature_columns(rows)
     sets = feature_families(features)
     sets |= {"without_form": [name for name in features if name not in sets.get("form", ())], "all": features}
+    return compare_feature_sets(rows, split, sets)
+
+
+def block_trial(rows: DataFrame, split: Split, blocks: Sequence[FeatureBlock]) -> DataFrame:
+    """The logistic model without the columns of `blocks` (`base`), with each block's, and with all."""
+    features, on_trial = feature_columns(rows), declared_features(blocks)
+    base = [name for name in features if name not in on_trial]
+    with_each = {f"with_{block.name}": [*base, *block.columns] for block in blocks}
+    return compare_feature_sets(rows, split, {"base": base, **with_each, "all": features})
+
+
+def compare_feature_sets(rows: DataFrame, split: Split, sets: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The test log loss and accuracy of the logistic model on each named set of features."""
     sizes = [(name, len(members)) for name, members in sets.items()]
     return (
         run_experiment(rows, [ModelSpec(name, Logistic(), members) for name, members in sets.items()], [split])

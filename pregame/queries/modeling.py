@@ -18,14 +18,15 @@ from pregame.models.mllib import Mllib
 from pregame.models.persistence import load_model, save_model
 from pregame.models.specs import ModelSpec, standard_specs
 from pregame.operators.calibration import fit_score_curve
-from pregame.operators.matrix import complete_rows, feature_columns
+from pregame.operators.features import DEFAULT_BLOCKS, HEAD_TO_HEAD, HISTORY, FeatureBlock
+from pregame.operators.matrix import complete_rows, feature_columns, with_row_ids
 from pregame.operators.splits import DEFAULT_SEED, Split, SplitError, temporal_split
 from pregame.plans import studies, training
-from pregame.plans.dataset import build_dataset
+from pregame.plans.dataset import Dataset, build_dataset
 from pregame.plans.experiments import fit_model, fit_runs, predict_runs
 from pregame.plans.mining import MiningOptions, mine_dataset
 from pregame.schemas import ELO_FEATURE, LABELS, PREDICTIONS, PROBABILITIES
-from pregame.sources.storage import work_folder
+from pregame.sources.storage import staged, work_folder
 from pregame.sources.tables import DATASET_TABLE, read_dataset, read_games, read_table, table_path
 from pregame.sources.tracking import Tracker
 
@@ -99,15 +100,36 @@ def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_score_curve(rows.where(split.is_train)).transform(held_out)
 
 
-def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions for the delivered games from a logistic model of the whole dataset, saved and loaded."""
+def _season(spark: SparkSession, data_dir: str, *extra_blocks: FeatureBlock) -> Dataset:
+    removals = read_table(spark, data_dir, "fair_play_removals")
+    return build_dataset(read_games(spark, data_dir), removals, [*extra_blocks, *DEFAULT_BLOCKS])
+
+
+def _score_with_saved_model(spark: SparkSession, data_dir: str, games: DataFrame) -> DataFrame:
     rows, folder = complete_rows(read_dataset(spark, data_dir)), work_folder(spark, "model")
     save_model(spark, fit_model(rows, *standard_specs(feature_columns(rows), "logistic")), folder)
-    season = build_dataset(read_games(spark, data_dir), read_table(spark, data_dir, "fair_play_removals"))
-    scored = load_model(spark, folder).predict(season.rows.dropna(subset=["white_rating", "black_rating"]))
+    return load_model(spark, folder).predict(games.dropna(subset=["white_rating", "black_rating"]))
+
+
+def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions for the delivered games from a logistic model of the whole dataset, saved and loaded."""
+    scored = _score_with_saved_model(spark, data_dir, _season(spark, data_dir).rows)
     return scored.selectExpr("seq", "event", "label AS y_true", "y_pred", *PROBABILITIES)
 
 
+def upcoming_game_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That model's predictions for the pairings that have no result yet."""
+    scored = _score_with_saved_model(spark, data_dir, _season(spark, data_dir).upcoming)
+    return scored.select("seq", "event", "round_number", "white_username", "black_username", "y_pred", *PROBABILITIES)
+
+
+def history_feature_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether player history and head-to-head records improve the logistic model of the delivered games."""
+    blocks = [HISTORY, HEAD_TO_HEAD]
+    rows = complete_rows(with_row_ids(staged(_season(spark, data_dir, *blocks).rows)))
+    return studies.block_trial(rows, temporal_split(rows), blocks)
+
+
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much one standard deviation of each feature moves the odds of each outcome."""
     rows, split = _holdout(spark, data_dir)

@@ -18,15 +18,18 @@ from pyspark.sql import functions as F
 from pregame.functions.json_values import is_valid_body
 from pregame.functions.urls import url_key
 from pregame.sources.changelog import ChangeLog, added
-from pregame.sources.storage import qualified
+from pregame.sources.storage import qualified, staged
 
 _ENDING = ".json"
 
+# Of several answers for one URL, the first in this order counts.
+FETCH_ORDER = ("fetched_at", "attempt_id")
+
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     """The finished, non-empty files of a folder as `(file_name, body)`."""
     files = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{_ENDING}")
-    return files.selectExpr("_metadata.file_name AS file_name", "value AS body")
+    return files.selectExpr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "value AS body")
 
 
 def _arrow_location(folder: str) -> tuple[FileSystem, str]:
@@ -84,6 +87,11 @@ def successful_attempts(attempts: DataFrame) -> DataFrame:
     return attempts.where("http_status = 200")
 
 
+def valid_answers(attempts: DataFrame) -> DataFrame:
+    """The rows of a request log that brought a valid body, each with its `url_key`."""
+    return valid_responses(successful_attempts(attempts)).withColumn("url_key", url_key("url"))
+
+
 class ResponseStore:
     """A writable store that holds one valid body per URL, as a Parquet table."""
 
@@ -93,22 +101,23 @@ class ResponseStore:
         self._table = ChangeLog(spark, path, self.SCHEMA, key=["url_key"])
 
     def seed(self, store: DataFrame | str) -> None:
-        """Start from the valid entries of a downloader's store. Does nothing once this one is written."""
-        if self._table.version:
-            return
+        """Take over the valid entries of a downloader's store, unless that was done for them before."""
         entries = valid_responses(as_responses(self._table.spark, store)).selectExpr(
             "*", "'stored' AS origin", "CAST(NULL AS timestamp_ntz) AS fetched_at", "bigint(NULL) AS attempt_id"
         )
-        self._table.commit(added(entries))
+        if not self._table.version:
+            self._table.commit(added(entries))
+            return
+        taken = self.read().where("origin = 'stored'")
+        new_keys = staged(entries.select("url_key").join(taken, "url_key", "left_anti"))
+        self._table.keep_first(entries.join(new_keys, "url_key", "left_semi"), FETCH_ORDER)
 
     def merge(self, attempts: DataFrame) -> None:
         """Fill the gaps from a request log, each with the earliest valid answer for its URL.
 
         Seeded entries have no fetch time, which sorts first, so they always stay.
         """
-        answers = valid_responses(successful_attempts(attempts))
-        offers = answers.withColumns({"url_key": url_key("url"), "origin": F.lit("fetched")})
-        self._table.keep_first(offers, order=["fetched_at", "attempt_id"])
+        self._table.keep_first(valid_answers(attempts).withColumn("origin", F.lit("fetched")), FETCH_ORDER)
 
     def read(self) -> DataFrame:
         """`(url_key, origin, body)`, where the origin is `stored` or `fetched`."""

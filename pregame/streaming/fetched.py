@@ -9,7 +9,7 @@ from pregame.functions.urls import TOURNAMENT_URL, trailing_number, without_trai
 from pregame.operators.documents import GAME_FIELDS, explode_games, parse_documents
 from pregame.schemas import ddl
 from pregame.sources.changelog import SIGN, ChangeLog, net
-from pregame.sources.responses import successful_attempts
+from pregame.sources.responses import FETCH_ORDER, successful_attempts
 
 
 class FetchedGames:
@@ -32,7 +32,7 @@ class FetchedGames:
         path = without_trailing_slashes(F.substr("group_url", F.lit(len(self.base_url) + 1)))
         is_group = F.col("group_url").startswith(self.base_url) & path.rlike(r"\A[^/]+/[^/]+/[^/]+\z")
         groups = successful_attempts(attempts).withColumnRenamed("url", "group_url").where(is_group)
-        self.answers.keep_first(parse_documents(groups).where("is_valid"), ["fetched_at", "attempt_id"])
+        self.answers.keep_first(parse_documents(groups).where("is_valid"), FETCH_ORDER)
 
         place = {
             "slug": F.substring_index(path, "/", 1),

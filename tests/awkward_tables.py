@@ -28,6 +28,7 @@ _RESULTS = [("win", "resigned"), ("win", "timeout"), ("timeout", "win"), ("check
     ("win", "mystery"),
     ("Win", "resigned"),
     (None, "win"),
+    (None, None),
 ]
 _TEXTS = ["", " padded ", 'a,"b"', "two\nlines", "cr\r\nlf", "back\\slash", "#hash", "naïve 😀", "NULL"]
 _BAD_BODIES = [None, "", "null", " null\n", "<html>busy</html>", '{"games": [', "{} {}", '{"rounds": []} x']
@@ -189,7 +190,8 @@ def write_awkward_tables(folder, seed=7):
     listed = [3, 0, 1, 2, 0, 4, 5, 9]
     tables = {
         "tournaments": [
-            {"event_pos": 20 - pos, "event": f"event-{pos % 7}", "slug": f"cup-{slug}"} for pos, slug in enumerate(listed)
+            {"event_pos": 20 - pos, "event": f"event-{pos % 7}", "slug": f"cup-{slug}"}
+            for pos, slug in enumerate(listed)
         ],
         "stored_responses": _stored_responses(dice, documents),
         "fetch_attempts": _fetch_attempts(dice, documents),

@@ -1,7 +1,6 @@
 """Calibration curves, resampling and sketches, against exact computations on the awkward tables."""
 
 import numpy as np
-import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 

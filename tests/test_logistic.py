@@ -14,10 +14,18 @@ from pregame.models.newton import Newton
 from pregame.models.specs import ModelSpec
 from pregame.operators.matrix import complete_rows
 from pregame.plans.experiments import fit_model
-from pregame.queries import games_sql, modeling, streams
+from pregame.queries import games_sql, modeling, players_sql, streams
 from pregame.schemas import ELO_FEATURE, LABELS
 from pregame.sources.tables import read_dataset
-from tests.brute_force import FEATURES, Regression, hold_out_latest, load_complete, log_loss, probabilities_of
+from tests.brute_force import (
+    FEATURES,
+    Regression,
+    complete,
+    hold_out_latest,
+    load_complete,
+    log_loss,
+    probabilities_of,
+)
 from tests.support import assert_same_rows, make_dataset, run_sql
 
 
@@ -75,6 +83,30 @@ def test_a_saved_model_scores_a_new_season(spark, awkward_dir, rows):
     assert_predicts(scored, "seq", season.seq, Regression(rows).predict(season))
 
 
+def test_pairings_without_a_result_are_predicted(spark, awkward_dir, rows):
+    unplayed = "verdict = 'unlabelable' AND coalesce(white_result, black_result) IS NULL AND rating_diff IS NOT NULL"
+    games = run_sql(awkward_dir, f"{games_sql.WITH_GAMES} FROM judged JOIN game_form USING (seq) WHERE {unplayed}")
+    games = games.to_pandas().sort_values("seq")
+    assert len(games) > 5
+    predictions = modeling.upcoming_game_predictions(spark, awkward_dir)
+    assert_predicts(predictions, "seq", games.seq, Regression(rows).predict(games))
+
+
+def test_history_blocks_on_trial(spark, awkward_dir):
+    neutral = {"prior_games": 0, "mean_score": 0.5, "draw_share": 0, "timeout_share": 0, "recent_score": 0.5}
+    history = {f"{side}_{name}": f"coalesce({side}.{name}, {neutral[name]})" for name in neutral for side in "wb"}
+    statement = f"""{games_sql.WITH_GAMES}, history AS ({players_sql.PLAYER_HISTORY})
+        SELECT dataset.*, h.* EXCLUDE (seq), {", ".join(f"{value} AS {name}" for name, value in history.items())}
+        FROM dataset JOIN games USING (seq, event) JOIN ({players_sql.HEAD_TO_HEAD}) h USING (seq)
+        LEFT JOIN history w ON w.event = games.event AND w.player = white_player
+        LEFT JOIN history b ON b.event = games.event AND b.player = black_player"""
+    train, test = hold_out_latest(complete(run_sql(awkward_dir, statement).to_pandas()))
+    meetings = [name for name in train if name.startswith("h2h")]
+    extras = {"base": [], "with_history": [*history], "with_head_to_head": meetings, "all": [*history, *meetings]}
+    actual = {row.feature_set: row.log_loss for row in modeling.history_feature_trial(spark, awkward_dir).collect()}
+    assert actual == pytest.approx({name: Regression(train, FEATURES + extras[name]).loss(test) for name in extras})
+
+
 def test_a_saved_model_scores_a_stream(spark, awkward_dir, rows):
     games = run_sql(awkward_dir, games_sql.RATING_FEATURES).to_pandas().dropna().sort_values("seq")
     scored = streams.stream_score_games(spark, awkward_dir)

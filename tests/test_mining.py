@@ -138,6 +138,10 @@ def test_bodies_survive_the_way_to_files_and_into_the_store(spark, tmp_path):
     packed.seed(folder)
     assert tuples(packed.read()) == [("a", "stored", bodies["a.json"])]
 
+    (tmp_path / "my files" / "new + 100%.json").write_text("[]")
+    packed.seed(folder)
+    assert tuples(packed.read(), "url_key") == [("a",), ("new + 100%",)]
+
 
 def test_a_file_name_cannot_leave_its_folder(spark, tmp_path):
     files = small_table(spark, [("../escaped.json", "{}")], "file_name string, body string")

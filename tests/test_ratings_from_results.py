@@ -22,7 +22,8 @@ def contests(awkward_dir):
 
 
 def assert_optimal(fitted, games):
-    sides = pd.get_dummies(games.white_player, dtype=int).sub(pd.get_dummies(games.black_player, dtype=int), fill_value=0)
+    white, black = (pd.get_dummies(side, dtype=int) for side in (games.white_player, games.black_player))
+    sides = white.sub(black, fill_value=0)
     design, scores = sides.to_numpy(), games.white_score.to_numpy()
     strength = find_zero(lambda s: design.T @ (1 / (1 + math.e ** (-design @ s)) - scores) + s, len(sides.columns))
     fitted = fitted.toPandas().set_index("player")
@@ -36,7 +37,8 @@ def test_strengths_are_the_optimum(spark, awkward_dir, contests):
 
 def test_strengths_of_too_many_players_to_broadcast(spark, tiny_tasks):
     results = [("a", "b", 1), ("a", "b", 1), ("b", "a", 0.5), ("b", "c", 1), ("d", "c", 1), ("e", "f", 1)]
-    games = make_games(spark, *({"white_username": w, "black_username": b, **(DRAW if s < 1 else {})} for w, b, s in results))
+    changes = ({"white_username": w, "black_username": b, **(DRAW if score < 1 else {})} for w, b, score in results)
+    games = make_games(spark, *changes)
     assert_optimal(fit_strengths(games), pd.DataFrame(results, columns=["white_player", "black_player", "white_score"]))
 
 

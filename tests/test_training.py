@@ -4,7 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
 
 from pregame.models.baselines import Majority, Prior
 from pregame.models.boosting import BoostedTrees
@@ -14,7 +14,8 @@ from pregame.models.persistence import load_model, save_model
 from pregame.models.specs import ModelSpec, standard_specs
 from pregame.operators.matrix import complete_rows
 from pregame.operators.metrics import HEADLINE_METRICS, METRICS, evaluate
-from pregame.plans.experiments import fit_model
+from pregame.operators.splits import temporal_split
+from pregame.plans.experiments import fit_model, run_experiment
 from pregame.plans.training import model_report, train_and_track
 from pregame.queries import mining_sql, modeling
 from pregame.schemas import PROBABILITIES
@@ -91,10 +92,19 @@ def test_a_loaded_model_scores_exactly_like_the_fitted_one(spark, awkward_dir, t
     model = fit_model(rows, ModelSpec("m", learner, FEATURES))
     save_model(spark, model, str(tmp_path))
     reordered, columns = rows.select(*reversed(rows.columns)), ["row_id", "y_pred", *PROBABILITIES]
-    assert tuples(load_model(spark, str(tmp_path)).predict(reordered), *columns) == tuples(model.predict(rows), *columns)
+    loaded = load_model(spark, str(tmp_path))
+    assert tuples(loaded.predict(reordered), *columns) == tuples(model.predict(rows), *columns)
     json.dumps(learner.params)
 
 
+def test_a_classifier_without_probabilities_has_no_log_loss_and_ranks_last(spark, awkward_dir):
+    rows = complete_rows(read_dataset(spark, awkward_dir)).where("label != 'draw'")
+    specs = [ModelSpec("margin", Mllib(LinearSVC(maxIter=5)), ["rating_diff"]), ModelSpec("prior", Prior(), [])]
+    prior, margin = run_experiment(rows, specs, [temporal_split(rows)]).orderBy("place").collect()
+    assert (margin.model, margin.log_loss) == ("margin", None)
+    assert margin.accuracy > prior.accuracy
+
+
 @pytest.mark.parametrize("learner", [Majority(), Prior()])
 def test_baselines_break_ties_alphabetically(spark, learner):
     rows = make_dataset(spark, {"label": "win"}, {"label": "loss"})
