@@ -13,11 +13,11 @@ from pregame.models.persistence import load_model
 from pregame.operators.matrix import has_finite_values
 from pregame.operators.splits import DEFAULT_SEED, DEFAULT_TEST_SIZE
 from pregame.plans.mining import MiningOptions, mine_dataset, resume_mining
+from pregame.plans.tracking import DEFAULT_EXPERIMENT
 from pregame.plans.training import model_report, train_and_track
 from pregame.schemas import INPUT_TABLES
 from pregame.session import build_session
 from pregame.sources.datasets import dataset_format, load_dataset, read_csv, write_dataset
-from pregame.sources.tracking import DEFAULT_EXPERIMENT
 
 
 def _read_input(spark: SparkSession, path: str, table: str) -> DataFrame:

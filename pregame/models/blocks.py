@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from pregame.operators.skew import spread
-from pregame.sources.storage import shared_folder
+from pregame.storage import shared_folder
 
 # No process adds up more partial results than this.
 _FAN_IN = 32

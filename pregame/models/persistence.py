@@ -12,7 +12,7 @@ from pregame.models.baselines import ConstantModel
 from pregame.models.logistic import LinearModel, TwoStageModel
 from pregame.models.mllib import MllibModel
 from pregame.models.trees import BoostedModel
-from pregame.sources.storage import read_text, write_text
+from pregame.storage import read_text, write_text
 
 _BUILT_IN = (ConstantModel, LinearModel, TwoStageModel, BoostedModel, MllibModel)
 

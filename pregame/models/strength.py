@@ -24,7 +24,7 @@ from pregame.models.blocks import Blocks
 from pregame.operators.appearances import contests
 from pregame.operators.skew import lookup
 from pregame.session import task_rows
-from pregame.sources.storage import LoopState, checkpointed
+from pregame.storage import LoopState, checkpointed
 
 MEAN_RATING = 2500.0
 

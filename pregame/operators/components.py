@@ -14,7 +14,7 @@ from pregame.functions.identity import game_key
 from pregame.operators.appearances import with_players
 from pregame.operators.skew import first_per_key, lookup
 from pregame.session import task_rows
-from pregame.sources.storage import checkpointed, staged
+from pregame.storage import checkpointed, staged
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pregame.functions.json_values import STRICT_JSON, is_valid_body, json_type, seal
 from pregame.functions.ratings import lenient_rating
 from pregame.schemas import COLOURS, ddl
-from pregame.sources.storage import checkpointed
+from pregame.storage import checkpointed
 
 GAME_FIELDS = {
     "uuid": "string",

@@ -18,7 +18,7 @@ from pregame.operators.form import attach_form
 from pregame.operators.history import head_to_head, player_history
 from pregame.operators.skew import lookup
 from pregame.schemas import COLOURS, ELO_FEATURE, FORM_FEATURES, NON_FEATURES, RATING_FEATURES
-from pregame.sources.storage import staged
+from pregame.storage import staged
 
 # What a model is told about a player without earlier games.
 _NO_HISTORY = {"prior_games": 0, "mean_score": 0.5, "draw_share": 0.0, "timeout_share": 0.0, "recent_score": 0.5}

@@ -27,7 +27,7 @@ from pregame.operators.running import (
 )
 from pregame.operators.skew import lookup
 from pregame.schemas import COLOURS, SIDE_FIELDS
-from pregame.sources.storage import checkpointed, staged
+from pregame.storage import checkpointed, staged
 
 _TIME_ORDER = ["moment", "is_fact", "seq"]
 

@@ -16,7 +16,7 @@ from pregame.functions.ratings import ELO_SCALE, expected_score
 from pregame.operators.appearances import appearances, contests
 from pregame.operators.skew import lookup
 from pregame.session import task_rows
-from pregame.sources.storage import LoopState, checkpointed, staged, work_folder
+from pregame.storage import LoopState, checkpointed, staged, work_folder
 
 _RESULT = "event string, round_number bigint, player string, rating_before double, rating_after double"
 

@@ -11,7 +11,7 @@ from pregame.functions import quoted
 from pregame.operators.features import DEFAULT_BLOCKS
 from pregame.operators.running import with_place
 from pregame.schemas import LABELS, NON_FEATURES
-from pregame.sources.storage import staged
+from pregame.storage import staged
 
 
 def feature_columns(dataset: DataFrame) -> list[str]:

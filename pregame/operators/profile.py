@@ -14,7 +14,7 @@ from pregame.operators.running import running_sum, with_place, with_running
 from pregame.operators.skew import lookup
 from pregame.operators.splits import Split
 from pregame.schemas import COLOURS, ELO_FEATURE, LABELS
-from pregame.sources.storage import checkpointed
+from pregame.storage import checkpointed
 
 _TOLERANCE = 1e-9
 

@@ -13,7 +13,7 @@ from pregame.operators.dedup import distinct_games
 from pregame.operators.filters import BLITZ_CHESS, GameFormat, distinct_accounts
 from pregame.operators.skew import lookup, window_by
 from pregame.schemas import COLOURS
-from pregame.sources.storage import checkpointed
+from pregame.storage import checkpointed
 
 
 def event_standings(games: DataFrame) -> DataFrame:

@@ -1,23 +1,25 @@
 """Running totals over groups of any size.
 
-A window function sorts each group in one task. That is the fastest plan while groups are small, so
-it is used whenever a count shows that they are. Otherwise the sorted rows are cut into even slices,
-each slice is totalled by itself, and one row per slice carries the total on to the next.
+A window function sorts each group in one task. That is the fastest plan for ordinary groups, so they
+get it. The rows of groups that a count shows to be crowded are instead sorted into even slices. Each
+slice is totalled by itself, and one row per slice carries the total on to the next.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pregame.functions import quoted
 from pregame.operators.skew import window_by
 from pregame.session import shuffle_partitions, task_rows
-from pregame.sources.storage import checkpointed
+from pregame.storage import checkpointed
 
 _SLICE = "_slice"
+_BUCKETS_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -67,10 +69,12 @@ def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Running
 ) -> DataFrame:
     """Add each of `totals` as a column, taken within `keys` by `order`, up to and including the row."""
-    if _has_crowded_group(rows, keys):
-        return _in_slices(rows, keys, order, totals)
-    window = window_by(*keys).orderBy(*order)
-    return rows.withColumns({name: total.over(total.column, window) for name, total in totals.items()})
+    is_crowded = _crowded_rows(rows, keys)
+    ordinary = rows if is_crowded is None else rows.where(~is_crowded)
+    totalled = ordinary.withColumns(_over(totals, window_by(*keys).orderBy(*order)))
+    if is_crowded is None:
+        return totalled
+    return totalled.unionByName(_in_slices(rows.where(is_crowded), keys, order, totals))
 
 
 def with_place(rows: DataFrame, order: Sequence[Column | str], name: str = "place") -> DataFrame:
@@ -79,28 +83,37 @@ def with_place(rows: DataFrame, order: Sequence[Column | str], name: str = "plac
     return with_running(counted, [], order, **{name: running_sum(name)})
 
 
-def _has_crowded_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+def _over(totals: Mapping[str, Running], window: WindowSpec) -> dict[str, Column]:
+    return {name: total.over(total.column, window) for name, total in totals.items()}
+
+
+def _crowded_rows(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that covers every group larger than a task's fair share; None if there is none."""
     # No group is larger than its hash bucket, and a few buckets per partition are far cheaper to count.
     partitions = shuffle_partitions(rows.sparkSession)
-    buckets = rows.groupBy(F.pmod(F.xxhash64(F.lit(0), *keys), 16 * partitions)).count()
-    largest, total = buckets.agg(F.max("count"), F.sum("count")).first()
-    return bool(total) and largest > max(task_rows(rows.sparkSession), total / partitions)
+    bucket = f"pmod(xxhash64({', '.join(['0', *map(quoted, keys)])}), {_BUCKETS_PER_PARTITION * partitions})"
+    sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
+    fair_share = max(task_rows(rows.sparkSession), sum(sizes.values()) / partitions)
+    crowded = [str(number) for number, size in sizes.items() if size > fair_share]
+    return F.expr(f"{bucket} IN ({', '.join(crowded)})") if crowded else None
 
 
 def _in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: dict[str, Running]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, Running]
 ) -> DataFrame:
-    # Slice boundaries come from a sample, so they are fixed in storage before two plans rely on them.
     ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-    sliced = checkpointed(ranges.withColumn(_SLICE, F.spark_partition_id()))
     within = window_by(*keys, _SLICE).orderBy(*order)
-    local = {name: total.over(total.column, within) for name, total in totals.items()}
+    # Slice boundaries come from a sample, so they are fixed in storage before two plans rely on them.
+    sliced = checkpointed(
+        ranges.withColumn(_SLICE, F.spark_partition_id()).withColumns(
+            {**_over(totals, within), "_is_last": F.lead(_SLICE).over(within).isNull()}
+        )
+    )
 
-    # Only the last group of a slice can go on in the next one.
+    # Only the last group of a slice can go on in the next one. As a struct, null keys are equal too.
     group = F.struct(F.lit(0), *keys)
     slice_ends = (
-        sliced.withColumns({**local, "_followed": F.lead(_SLICE).over(within)})
-        .where("_followed IS NULL")
+        sliced.where("_is_last")
         .groupBy(_SLICE)
         .agg(F.max_by(F.struct(*keys, *totals), group).alias("last"))
         .select(_SLICE, "last.*")
@@ -114,8 +127,7 @@ def _in_slices(
     goes_on = (F.col(_SLICE) == F.col("_into")) & (group == F.col("_group"))
     whole = {name: total.continued(F.col(f"_carried_{name}"), F.col(name)) for name, total in totals.items()}
     return (
-        sliced.withColumns(local)
-        .join(F.broadcast(carried), goes_on, "left")  # At most one row per slice.
+        sliced.join(F.broadcast(carried), goes_on, "left")  # At most one row per slice.
         .withColumns(whole)
-        .drop(_SLICE, *carried.columns)
+        .drop(_SLICE, "_is_last", *carried.columns)
     )

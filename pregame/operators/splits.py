@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pregame.operators.matrix import complete_rows
 from pregame.operators.running import with_place
 from pregame.schemas import LABELS
-from pregame.sources.storage import checkpointed
+from pregame.storage import checkpointed
 
 DEFAULT_TEST_SIZE = 0.25
 DEFAULT_SEED = 42

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pregame.functions.urls import TOURNAMENT_URL, trailing_number, url_key
 from pregame.operators.documents import explode_games
 from pregame.operators.skew import lookup
-from pregame.sources.storage import staged
+from pregame.storage import staged
 
 POSITION = ("event_pos", "round_pos", "group_pos", "game_pos")
 _ROUND = ("event_pos", "round_pos", "event", "round_number")

@@ -20,7 +20,7 @@ from pregame.operators.skew import lookup
 from pregame.plans.dataset import Dataset
 from pregame.schemas import COLOURS, DATASET, ddl
 from pregame.sources.changelog import SIGN, ChangeLog, added, net, replaced
-from pregame.sources.storage import staged
+from pregame.storage import staged
 
 _PLACE = {"seq": "bigint", "event": "string", "round_number": "bigint", "group_number": "bigint"}
 _OPTIONAL = {**GAME_FIELDS, "game_key": "string", "end_time": "timestamp_ntz"}

@@ -20,7 +20,7 @@ from pregame.plans.dataset import Dataset
 from pregame.session import side_by_side
 from pregame.sources.datasets import dataset_format, write_dataset
 from pregame.sources.responses import FETCH_ORDER, ResponseStore, as_responses, valid_answers
-from pregame.sources.storage import checkpointed
+from pregame.storage import checkpointed
 
 log = logging.getLogger(__name__)
 

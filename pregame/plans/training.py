@@ -21,10 +21,10 @@ from pregame.operators.splits import (
     temporal_split,
 )
 from pregame.plans.experiments import compare_runs, fit_runs, predict_runs, run_experiment
+from pregame.plans.tracking import DEFAULT_EXPERIMENT, RunRecord, Tracker
 from pregame.schemas import LABELS
 from pregame.sources.datasets import load_dataset
-from pregame.sources.storage import checkpointed
-from pregame.sources.tracking import DEFAULT_EXPERIMENT, RunRecord, Tracker
+from pregame.storage import checkpointed
 
 # Given a dataset's features, the models to try on it.
 SpecFactory = Callable[[list[str]], Sequence[ModelSpec]]

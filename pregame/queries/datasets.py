@@ -8,8 +8,8 @@ from pregame.models.training_set import describe_training
 from pregame.operators import matrix, profile, splits
 from pregame.operators.matrix import complete_rows, feature_columns
 from pregame.sources.datasets import load_dataset, write_dataset
-from pregame.sources.storage import work_folder
 from pregame.sources.tables import read_dataset, small_table
+from pregame.storage import work_folder
 
 
 def _complete(spark: SparkSession, data_dir: str) -> DataFrame:

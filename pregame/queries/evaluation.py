@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pregame.operators import calibration, comparison, metrics
+from pregame.models import calibration
+from pregame.operators import comparison, metrics
 from pregame.operators.skew import lookup
+from pregame.plans.tracking import export_artifacts
 from pregame.schemas import PREDICTIONS
 from pregame.sources.datasets import read_csv
-from pregame.sources.storage import work_folder
 from pregame.sources.tables import read_dataset, read_table
-from pregame.sources.tracking import export_artifacts
+from pregame.storage import work_folder
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:

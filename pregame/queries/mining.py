@@ -12,8 +12,8 @@ from pregame.operators.traversal import POSITION, Walk
 from pregame.plans import mining
 from pregame.sources.datasets import load_dataset
 from pregame.sources.responses import ResponseStore, as_responses, write_response_files
-from pregame.sources.storage import work_folder
 from pregame.sources.tables import read_table
+from pregame.storage import work_folder
 
 LENIENT = mining.MiningOptions(skip_missing_events=True)
 

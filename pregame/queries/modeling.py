@@ -13,11 +13,11 @@ from pregame.functions.results import score
 from pregame.models import explain
 from pregame.models.base import Learner
 from pregame.models.boosting import BoostedTrees
+from pregame.models.calibration import fit_score_curve
 from pregame.models.logistic import Logistic
 from pregame.models.mllib import Mllib
 from pregame.models.persistence import load_model, save_model
 from pregame.models.specs import ModelSpec, standard_specs
-from pregame.operators.calibration import fit_score_curve
 from pregame.operators.features import DEFAULT_BLOCKS, HEAD_TO_HEAD, HISTORY, FeatureBlock
 from pregame.operators.matrix import complete_rows, feature_columns, with_row_ids
 from pregame.operators.splits import DEFAULT_SEED, Split, SplitError, temporal_split
@@ -25,10 +25,10 @@ from pregame.plans import studies, training
 from pregame.plans.dataset import Dataset, build_dataset
 from pregame.plans.experiments import fit_model, fit_runs, predict_runs
 from pregame.plans.mining import MiningOptions, mine_dataset
+from pregame.plans.tracking import Tracker
 from pregame.schemas import ELO_FEATURE, LABELS, PREDICTIONS, PROBABILITIES
-from pregame.sources.storage import staged, work_folder
 from pregame.sources.tables import DATASET_TABLE, read_dataset, read_games, read_table, table_path
-from pregame.sources.tracking import Tracker
+from pregame.storage import staged, work_folder
 
 log = logging.getLogger(__name__)
 
@@ -188,8 +188,7 @@ def run_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each of the six standard models goes wrong on both splits. The whole report is logged."""
     report = training.model_report(read_dataset(spark, data_dir))
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s", report.render())
+    log.info("%s", report.render())
     return report.errors
 
 

@@ -12,8 +12,8 @@ from pregame.operators.matrix import complete_rows, feature_columns
 from pregame.plans.experiments import fit_model
 from pregame.plans.incremental import GameLedger, GameView, IncrementalDataset
 from pregame.sources.responses import ResponseStore
-from pregame.sources.storage import work_folder
 from pregame.sources.tables import read_dataset, read_games, read_table
+from pregame.storage import work_folder
 from pregame.streaming.feeds import maintain, replay
 from pregame.streaming.fetched import FetchedGames
 from pregame.streaming.games import EventAudit, HourlyOutcomes, PlayerForm

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pregame.operators.skew import first_per_key, lookup
-from pregame.sources.storage import checkpointed, entries
+from pregame.session import task_rows
+from pregame.storage import checkpointed, entries
 
 SIGN = "_sign"
 _SIGN_FOLDER = "change_sign"
@@ -106,7 +107,9 @@ class ChangeLog:
         holders = lookup(holders, offers.select(*self.key).distinct(), self.key, "left_semi")
         winners = checkpointed(lookup(best, holders, self.key).where(f"_to_beat IS NULL OR {rank} < _to_beat"))
         displacing = winners.where("_to_beat IS NOT NULL").select(*self.key, _VERSION)
-        losing_versions = displacing.agg(F.collect_set(_VERSION)).first()[0]
+        n_displacing, losing_versions = displacing.agg(F.count("*"), F.collect_set(_VERSION)).first()
+        if n_displacing <= task_rows(self.spark):
+            displacing = F.broadcast(displacing)
         losers = lookup(current.where(F.col(_VERSION).isin(losing_versions)), displacing, self.key, "left_semi")
         self.commit(replaced(losers.selectExpr(*self.columns), winners.selectExpr(*self.columns)), version)
 

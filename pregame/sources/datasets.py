@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from pregame.functions import quoted
 from pregame.schemas import DATASET
-from pregame.sources.storage import exists
+from pregame.storage import exists
 
 _FORMATS = {".parquet": "parquet", ".pq": "parquet", ".csv": "csv"}
 _KNOWN_TYPES = {"row_id": "bigint", "seq": "bigint", **DATASET}

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pregame.functions.json_values import is_valid_body
 from pregame.functions.urls import url_key
 from pregame.sources.changelog import ChangeLog, added
-from pregame.sources.storage import qualified, staged
+from pregame.storage import qualified, size_in_bytes, staged
 
 _ENDING = ".json"
+_BYTES_PER_TASK = 64 * 2**20
 
 # Of several answers for one URL, the first in this order counts.
 FETCH_ORDER = ("fetched_at", "attempt_id")
@@ -28,8 +29,10 @@ FETCH_ORDER = ("fetched_at", "attempt_id")
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     """The finished, non-empty files of a folder as `(file_name, body)`."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{_ENDING}")
-    return files.selectExpr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "value AS body")
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=f"*{_ENDING}")
+    # Spark gives a task only a few dozen files, however small, and would write as many small parts again.
+    tasks = max(spark.sparkContext.defaultParallelism, size_in_bytes(spark, folder) // _BYTES_PER_TASK)
+    return files.coalesce(tasks).selectExpr("substring_index(path, '/', -1) AS file_name", "string(content) AS body")
 
 
 def _arrow_location(folder: str) -> tuple[FileSystem, str]:

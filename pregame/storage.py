@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files at or under `path`."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def entries(spark: SparkSession, folder: str, depth: int) -> list[tuple[str, ...]]:
     """Everything that lies `depth` levels below `folder`, each as the names that lead to it."""
     file_system, pattern = _resolve(spark, re.sub(r"([][{}*?])", r"\\\1", folder) + "/*" * depth)

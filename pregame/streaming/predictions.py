@@ -10,7 +10,7 @@ from pregame.operators.features import ELO, RATINGS, apply_blocks
 from pregame.operators.metrics import METRICS, evaluate
 from pregame.schemas import PROBABILITIES, ddl
 from pregame.sources.changelog import ChangeLog
-from pregame.sources.storage import checkpointed
+from pregame.storage import checkpointed
 from pregame.streaming.feeds import maintain, start
 
 

@@ -88,6 +88,20 @@ def test_trees_depend_on_the_seed_but_not_on_partitions_or_test_rows(rows):
     assert not np.array_equal(second.value, first.value)
 
 
+def test_losing_the_cached_blocks_changes_nothing(spark, rows, monkeypatch):
+    monkeypatch.setattr(boosting, "_PASSES_PER_UPDATE", 2)
+    spec, intact_sum = ModelSpec("m", BoostedTrees(rounds=5, depth=2), FEATURES), blocks.Blocks.sum
+    undisturbed = fit_model(rows, spec)
+
+    def sum_after_loss(self, measure):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return intact_sum(self, measure)
+
+    monkeypatch.setattr(blocks.Blocks, "sum", sum_after_loss)
+    assert_array_equal(fit_model(rows, spec).value, undisturbed.value)
+
+
 def test_importance_finds_the_interaction_and_adds_up_to_the_lift(rows):
     split = temporal_split(rows)
     linear, trees = explain.boost_from_linear(rows, split, BoostedTrees(20, 2, 0.3, column_sample=1))

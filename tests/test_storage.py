@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from pregame.sources.storage import CHECKPOINT_SETTING, LoopState, shared_folder, staged
+from pregame.storage import CHECKPOINT_SETTING, LoopState, shared_folder, staged
 
 
 def test_staged_tables_lie_in_the_configured_folder(spark):

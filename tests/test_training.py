@@ -16,11 +16,11 @@ from pregame.operators.matrix import complete_rows
 from pregame.operators.metrics import HEADLINE_METRICS, METRICS, evaluate
 from pregame.operators.splits import temporal_split
 from pregame.plans.experiments import fit_model, run_experiment
+from pregame.plans.tracking import Tracker
 from pregame.plans.training import model_report, train_and_track
 from pregame.queries import mining_sql, modeling
 from pregame.schemas import PROBABILITIES
 from pregame.sources.tables import DATASET_TABLE, read_dataset, table_path
-from pregame.sources.tracking import Tracker
 from tests.brute_force import FEATURES, Regression, complete, hold_out_latest, load_complete
 from tests.support import assert_same_rows, make_dataset, run_sql, tuples
 
