@@ -3,7 +3,8 @@
 One account can play a large share of all games, even within one round, so no step gathers a player's
 games in one task. They are first summed up in *stretches*: the player's games of one round that were
 delivered close together. Only those summaries pass through the player's window, and games find their
-form again by joining on the stretch, which spreads a busy player over many tasks.
+form again by joining on the stretch, which spreads a busy player over many tasks. Results are right for
+any `seq`; the spreading works best when its values are close to consecutive.
 """
 
 from __future__ import annotations
@@ -44,10 +45,16 @@ def _stretch(games: DataFrame) -> Column:
 
 
 def _stretch_summaries(sides: DataFrame, recent_games: int) -> DataFrame:
+    """Per stretch: scored `games`, points `gained`, and how it ends.
+
+    `ending` spells its last results, as in `WDL`. `closing_wins` counts the wins after its last other
+    result and is null if there is no other; likewise `closing_losses`.
+    """
     backwards = Window.partitionBy("stretch_hash", *_STRETCH).orderBy(F.desc("seq"), F.desc("is_black"))
     from_end = F.count("score").over(backwards.rowsBetween(Window.unboundedPreceding, 0))
-    last_half_points = ", ".join(
-        f"max(CASE WHEN from_end = {place} THEN int(2 * score) END)" for place in range(recent_games, 0, -1)
+    last_letters = ", ".join(
+        f"substr('LDW', max(CASE WHEN from_end = {place} THEN int(1 + 2 * score) END), 1)"
+        for place in range(recent_games, 0, -1)
     )
     return (
         sides.withColumn("stretch", _stretch(sides))
@@ -59,7 +66,7 @@ def _stretch_summaries(sides: DataFrame, recent_games: int) -> DataFrame:
             F.expr("sum(score) AS gained"),
             F.expr("min(CASE WHEN score < 1 THEN from_end - 1 END) AS closing_wins"),
             F.expr("min(CASE WHEN score > 0 THEN from_end - 1 END) AS closing_losses"),
-            F.expr(f"nullif(concat_ws('', {last_half_points}), '') AS last_digits"),
+            F.expr(f"nullif(concat_ws('', {last_letters}), '') AS ending"),
         )
         .withColumn("entrant_hash", F.xxhash64("event", "player"))
     )
@@ -69,26 +76,24 @@ def _form_after_stretches(sides: DataFrame, recent_games: int) -> DataFrame:
     """Each stretch with the struct `form` after it. A later form sorts above an earlier one."""
     in_order = Window.partitionBy(*_ENTRANT).orderBy("round_number", "stretch")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    earlier_digits = [
-        F.expr(f"lag(last_digits, {back}) IGNORE NULLS").over(in_order) for back in range(recent_games, 0, -1)
-    ]
+    earlier_endings = [F.expr(f"lag(ending, {n}) IGNORE NULLS").over(in_order) for n in range(recent_games, 0, -1)]
     totals = _stretch_summaries(sides, recent_games).withColumns(
         {
             "games_played": F.sum("games").over(so_far),
             "points": F.sum("gained").over(so_far),
-            "digits": F.right(F.concat_ws("", *earlier_digits, "last_digits"), F.lit(recent_games)),
+            "recent": F.right(F.concat_ws("", *earlier_endings, "ending"), F.lit(recent_games)),
         }
     )
     # Of the last game not lost and the last game not won, one is the latest game, and the other lies
-    # just before the streak. Their distance is the streak, with its sign.
+    # just before the streak. The distance between their numbers is the streak, with its sign.
     last_not_lost = F.expr("max(coalesce(games_played - closing_losses, 0))").over(so_far)
     last_not_won = F.expr("max(coalesce(games_played - closing_wins, 0))").over(so_far)
-    half_points = "length(replace(replace(digits, '0'), '2', '11'))"
+    recent_points = "regexp_count(recent, 'W') + regexp_count(recent, 'D') / 2"
     form = F.struct(
         "games_played",
         "points",
         (last_not_lost - last_not_won).alias("streak"),
-        F.expr(f"try_divide({half_points}, 2 * length(digits)) AS recent_score"),
+        F.expr(f"try_divide({recent_points}, length(recent)) AS recent_score"),
     )
     return totals.select("entrant_hash", *_STRETCH, form.alias("form"))
 

@@ -1,14 +1,12 @@
-"""Features from before an event or a game: results, meetings, openings and profiles.
+"""Features from before an event or a game: results, meetings and profiles.
 
 An event starts with its earliest `start_time`. Its entrants' history is their games in *other* events
-that ended strictly before then. Joining each entry to all its earlier games would be quadratic for a
-regular, so games and questions about them are put on one timeline and answered by running totals.
-A question sorts before the games of its instant, and one without a time sorts before everything.
+that ended strictly before then.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,129 +15,112 @@ from pregame.functions.identity import player_key
 from pregame.functions.results import game_label, score
 from pregame.operators.appearances import appearances, with_players
 from pregame.operators.form import RECENT_GAMES
-from pregame.operators.running import (
-    Running,
-    running_last,
-    running_min,
-    running_sum,
-    running_tail,
-    with_running,
-)
+from pregame.operators.running import Running, running_last, running_sum, running_tail
 from pregame.operators.skew import lookup
+from pregame.operators.timeline import IS_EARLY, timeline, totals_over_time, with_event_start
 from pregame.schemas import COLOURS, SIDE_FIELDS
-from pregame.storage import checkpointed, staged
+from pregame.storage import checkpointed
 
-_TIME_ORDER = ["moment", "is_fact", "seq"]
 
-# A game with faulty times can end before its own event starts. It is history for other events only.
-_IS_EARLY = "end_time < event_start"
+class _Tallies:
+    """Named sums over history: all that ended before an event starts, less the event's own early games."""
 
+    def __init__(self, **amounts: str) -> None:
+        self.amounts = amounts
 
-def _with_event_start(games: DataFrame, *columns: Column | str) -> DataFrame:
-    games = checkpointed(games.select("seq", "event", "start_time", "end_time", *columns))
-    starts = staged(games.groupBy("event").agg(F.min("start_time").alias("event_start")))
-    return lookup(games, starts, ["event"])
+    def of_game(self) -> list[str]:
+        return [f"{amount} AS {name}" for name, amount in self.amounts.items()]
 
+    def so_far(self) -> dict[str, Running]:
+        return {f"all_{name}": running_sum(name) for name in self.amounts}
 
-def _timeline(facts: DataFrame, known_at: str, questions: DataFrame, asked_at: str) -> DataFrame:
-    facts = facts.withColumnRenamed(known_at, "moment").where("moment IS NOT NULL")
-    questions = questions.withColumnRenamed(asked_at, "moment").withColumn("is_fact", F.lit(False))
-    return facts.withColumn("is_fact", F.lit(True)).unionByName(questions, allowMissingColumns=True)
+    def of_early_games(self) -> list[Column]:
+        counts = f"{IS_EARLY} AND score IS NOT NULL"
+        return [F.expr(f"sum(if({counts}, {amount}, 0)) AS early_{name}") for name, amount in self.amounts.items()]
 
+    def in_other_events(self) -> dict[str, Column]:
+        return {name: F.expr(f"coalesce(all_{name}, 0) - coalesce(early_{name}, 0)") for name in self.amounts}
 
-def _amounts(tallies: Mapping[str, str]) -> list[str]:
-    return [f"{amount} AS {name}" for name, amount in tallies.items()]
 
-
-def _early_amounts(tallies: Mapping[str, str], counts: str) -> list[Column]:
-    return [
-        F.expr(f"sum(if({counts} AND {_IS_EARLY}, {amount}, 0)) AS early_{name}")
-        for name, amount in tallies.items()
-    ]
-
-
-def _running_amounts(tallies: Mapping[str, str]) -> dict[str, Running]:
-    return {f"all_{name}": running_sum(name) for name in tallies}
-
-
-def _in_other_events(tallies: Mapping[str, str]) -> dict[str, Column]:
-    return {name: F.expr(f"coalesce(all_{name}, 0) - coalesce(early_{name}, 0)") for name in tallies}
+_RESULTS = _Tallies(n="1", points="score", draws="int(score = 0.5)", timeouts="int(result = 'timeout')")
+_MEETINGS = _Tallies(n="1", wins="int(score = 1)", losses="int(score = 0)")
 
 
 def player_history(games: DataFrame, recent_games: int = RECENT_GAMES) -> DataFrame:
     """Per event and entrant: earlier scored games, mean score, shares of draws and timeouts, recent score."""
-    tallies = {"n": "1", "points": "score", "draws": "int(score = 0.5)", "timeouts": "int(result = 'timeout')"}
-    sides = appearances(_with_event_start(games, *SIDE_FIELDS))
-    facts = sides.where("score IS NOT NULL").selectExpr(
-        "player",
-        "event",
-        "end_time",
-        "seq",
-        "is_black",
-        f"{_IS_EARLY} AS is_early",
+    sides = appearances(with_event_start(games, *SIDE_FIELDS))
+    results = sides.where("score IS NOT NULL").selectExpr(
+        *("player", "event", "end_time", "seq", "is_black"),
+        f"{IS_EARLY} AS is_early",
         "array(struct(end_time, seq, is_black, event, score)) AS game",
-        *_amounts(tallies),
+        *_RESULTS.of_game(),
     )
-    entrants = sides.groupBy("player", "event", "event_start").agg(*_early_amounts(tallies, "score IS NOT NULL"))
-    scanned = with_running(
-        _timeline(facts, "end_time", entrants, "event_start"),
-        ["player"],
-        [*_TIME_ORDER, "is_black"],
+    entrants = sides.groupBy("player", "event", "event_start").agg(*_RESULTS.of_early_games())
+    totalled = totals_over_time(
+        timeline(results, "end_time", entrants, "event_start"),
+        keys=["player"],
+        tie_break=["seq", "is_black"],
         latest=running_tail("game", recent_games + 1),
-        **_running_amounts(tallies),
+        **_RESULTS.so_far(),
     )
-    # Each of the last games from other events lies just before the start or just before an early game.
-    # The entrant's own row, which has no game, goes first among these candidates.
-    latest_first = Window.partitionBy("player", "event").orderBy(F.desc_nulls_first("game"))
+    return _with_recent_points(totalled.withColumns(_RESULTS.in_other_events()), recent_games).selectExpr(
+        "event",
+        "player",
+        "n AS prior_games",
+        "try_divide(points, n) AS mean_score",
+        "try_divide(draws, n) AS draw_share",
+        "try_divide(timeouts, n) AS timeout_share",
+        f"try_divide(recent_points, least(n, {recent_games})) AS recent_score",
+    )
+
+
+def _with_recent_points(totalled: DataFrame, recent_games: int) -> DataFrame:
+    """Each entrant's tallies, with the `recent_points` of their last games in other events.
+
+    Only the event's own early games can come between those games and its start. So each of them is
+    among the `latest` as seen from the start or from one of the early games.
+    """
+    # The null stands for the entrant's own row, which takes place 1 and brings the tallies.
     candidates = (
-        scanned.where("NOT is_fact OR is_early")
-        .withColumns(_in_other_events(tallies))
+        totalled.where("NOT is_fact OR is_early")
         .withColumn("game", F.expr("explode(concat(array(NULL), coalesce(latest, array())))"))
         .where("if(game IS NULL, NOT is_fact, game.event != event)")
-        .select("event", "player", "game", *tallies, F.dense_rank().over(latest_first).alias("place"))
-        .where(F.col("place") <= recent_games + 1)
     )
-    recent = " + ".join(f"max(if(place = {back + 2}, game.score, 0))" for back in range(recent_games))
+    latest_first = Window.partitionBy("player", "event").orderBy(F.desc_nulls_first("game"))
+    places = range(2, recent_games + 2)
+    points = " + ".join(f"max(if(place = {place}, game.score, 0))" for place in places)
     return (
-        candidates.groupBy("event", "player")
-        .agg(F.expr(recent).alias("recent_points"), *(F.min_by(name, "place").alias(name) for name in tallies))
-        .selectExpr(
-            "event",
-            "player",
-            "n AS prior_games",
-            "try_divide(points, n) AS mean_score",
-            "try_divide(draws, n) AS draw_share",
-            "try_divide(timeouts, n) AS timeout_share",
-            f"try_divide(recent_points, least(n, {recent_games})) AS recent_score",
-        )
+        candidates.withColumn("place", F.dense_rank().over(latest_first))
+        .where(F.col("place") <= places[-1])
+        .groupBy("event", "player")
+        .agg(F.expr(f"{points} AS recent_points"), *(F.min_by(name, "place").alias(name) for name in _RESULTS.amounts))
     )
 
 
 def head_to_head(games: DataFrame) -> DataFrame:
     """Per game: the two players' labelled meetings before the event, and how they ended for its White."""
-    # A pair is kept in text order, and its meetings are tallied from the view of the first player.
-    tallies = {"n": "1", "wins": "int(first_score = 1)", "losses": "int(first_score = 0)"}
+    # A pair is kept in text order, and its meetings are scored from the view of the first player.
+    pair = ["first", "second"]
     white_score, white_is_first = score(game_label()), F.expr("white_player < black_player")
-    paired = _with_event_start(
+    paired = with_event_start(
         with_players(games),
         F.least("white_player", "black_player").alias("first"),
         F.greatest("white_player", "black_player").alias("second"),
         white_is_first.alias("white_is_first"),
-        F.when(white_is_first, white_score).otherwise(1 - white_score).alias("first_score"),
+        F.when(white_is_first, white_score).otherwise(1 - white_score).alias("score"),
     )
-    pair = ["first", "second"]
-    meetings = paired.where("first != second AND first_score IS NOT NULL")
-    timeline = _timeline(
-        meetings.selectExpr(*pair, "seq", "end_time", *_amounts(tallies)),
+    meetings = paired.where("first != second AND score IS NOT NULL")
+    rows = timeline(
+        meetings.selectExpr(*pair, "seq", "end_time", *_MEETINGS.of_game()),
         "end_time",
         paired.select(*pair, "seq", "event", "event_start", "white_is_first"),
         "event_start",
     )
-    answers = with_running(timeline, pair, _TIME_ORDER, **_running_amounts(tallies)).where("NOT is_fact")
-    early = meetings.where(_IS_EARLY).groupBy(*pair, "event").agg(*_early_amounts(tallies, "true"))
+    answers = totals_over_time(rows, pair, **_MEETINGS.so_far()).where("NOT is_fact")
+    early = meetings.where(IS_EARLY).groupBy(*pair, "event").agg(*_MEETINGS.of_early_games())
     return (
         lookup(answers, early, [*pair, "event"])
-        .withColumns(_in_other_events(tallies))
+        .withColumns(_MEETINGS.in_other_events())
         .selectExpr(
             "seq",
             "n AS h2h_games",
@@ -150,56 +131,6 @@ def head_to_head(games: DataFrame) -> DataFrame:
     )
 
 
-def opening_repertoire(games: DataFrame) -> DataFrame:
-    """Per event, entrant and colour: earlier games with an opening code, distinct openings and the favourite."""
-    side, entry = ["player", "colour"], ["event", "player", "colour"]
-    sides = appearances(_with_event_start(games, *SIDE_FIELDS, "eco"))
-    played = sides.where("eco != ''")
-    entrants = sides.select(*entry, "event_start").distinct()
-
-    # A running favourite cannot forget an event's own early games. The few entrants who have any
-    # therefore ask about each of their openings separately.
-    early = played.where(_IS_EARLY).groupBy(*entry, "event_start", "eco").agg(F.count("*").alias("n_early"))
-    early = checkpointed(early)
-    irregular = early.select(*entry, "event_start").distinct()
-    by_opening = _timeline(
-        played.select(*side, "eco", "seq", "end_time"),
-        "end_time",
-        lookup(irregular, played.select(*side, "eco").distinct(), side, "inner"),
-        "event_start",
-    ).withColumn("n", F.expr("int(is_fact)"))
-    by_opening = checkpointed(with_running(by_opening, [*side, "eco"], _TIME_ORDER, times=running_sum("n")))
-    ranked_opening = "struct(-times AS minus_times, eco)"
-    asked_separately = (
-        lookup(by_opening.where("NOT is_fact"), early, [*entry, "eco"])
-        .withColumn("times", F.expr("times - coalesce(n_early, 0)"))
-        .groupBy(*entry)
-        .agg(
-            F.expr("sum(times) AS prior_games"),
-            F.expr("count_if(times > 0) AS n_openings"),
-            F.expr(f"min(if(times > 0, {ranked_opening}, NULL)) AS top"),
-        )
-    )
-
-    # Counts only grow, so the favourite at any time is the best count that any game had reached by then.
-    timeline = _timeline(
-        by_opening.where("is_fact").selectExpr(
-            *side, "moment", "seq", "n", "int(times = 1) AS is_new", f"{ranked_opening} AS opening"
-        ),
-        "moment",
-        lookup(entrants, irregular.drop("event_start"), entry, "left_anti"),
-        "event_start",
-    )
-    totals = {"prior_games": running_sum("n"), "n_openings": running_sum("is_new"), "top": running_min("opening")}
-    asked_once = with_running(timeline, side, _TIME_ORDER, **totals).where("NOT is_fact")
-    return (
-        asked_once.select(*entry, *totals)
-        .unionByName(asked_separately)
-        .fillna({"prior_games": 0, "n_openings": 0})
-        .selectExpr("* EXCEPT (top)", "top.eco AS top_eco", "-top.minus_times / prior_games AS top_share")
-    )
-
-
 def profiles_before_games(
     games: DataFrame, snapshots: DataFrame, fields: Sequence[str] = ("title", "rapid_rating", "bullet_rating")
 ) -> DataFrame:
@@ -207,21 +138,17 @@ def profiles_before_games(
 
     Of two snapshots at one instant the higher `snapshot_id` counts. Its nulls stay null.
     """
-    facts = snapshots.select(
-        player_key("username").alias("player"),
-        "fetched_at",
-        F.col("snapshot_id").alias("seq"),
-        F.struct(*fields).alias("profile"),
-    ).where("player IS NOT NULL")
+    profiles = snapshots.select(
+        player_key("username").alias("player"), "fetched_at", "snapshot_id", F.struct(*fields).alias("profile")
+    )
     sides = with_players(games).selectExpr(
         "seq", "start_time", "posexplode(array(white_player, black_player)) AS (side, player)"
     )
-    timeline = checkpointed(_timeline(facts, "fetched_at", sides, "start_time"))
-    answers = with_running(timeline, ["player"], _TIME_ORDER, known=running_last("profile")).where("NOT is_fact")
-    return answers.groupBy("seq").agg(
-        *(
-            F.expr(f"max(if(side = {side}, known.{field}, NULL)) AS {colour}_{field}")
-            for side, colour in enumerate(COLOURS)
-            for field in fields
-        )
+    rows = checkpointed(timeline(profiles.where("player IS NOT NULL"), "fetched_at", sides, "start_time"))
+    answers = totals_over_time(rows, ["player"], ["snapshot_id"], known=running_last("profile"))
+    by_colour = (
+        F.expr(f"max(if(side = {side}, known.{field}, NULL)) AS {colour}_{field}")
+        for side, colour in enumerate(COLOURS)
+        for field in fields
     )
+    return answers.where("NOT is_fact").groupBy("seq").agg(*by_colour)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pregame.models.strength import fit_strengths
-from pregame.operators import components, history, reports
+from pregame.operators import components, history, openings, reports
 from pregame.operators.dedup import distinct_games
 from pregame.operators.live_ratings import live_ratings
 from pregame.sources.tables import read_games, read_table
@@ -27,7 +27,7 @@ def head_to_head_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opening_repertoire(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entrant's openings with each colour before the event."""
-    return history.opening_repertoire(_games(spark, data_dir))
+    return openings.opening_repertoire(_games(spark, data_dir))
 
 
 def profile_features_asof(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,9 @@ from pregame.streaming.games import EventAudit, HourlyOutcomes, PlayerForm
 from pregame.streaming.predictions import RunMonitor, append_to_table, score_games
 
 
-def _catch_up(table: DataFrame, row_key: str, apply: Callable[[DataFrame], None]) -> None:
+def _catch_up(table: DataFrame, order: str, apply: Callable[[DataFrame], None]) -> None:
     folder = work_folder(table.sparkSession, "stream")
-    maintain(replay(table, row_key, f"{folder}/inbox"), apply, f"{folder}/checkpoint").awaitTermination()
+    maintain(replay(table, order, f"{folder}/inbox"), apply, f"{folder}/checkpoint").awaitTermination()
 
 
 def _games_with(spark: SparkSession, data_dir: str, columns: Iterable[str]) -> DataFrame:

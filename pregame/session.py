@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,7 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The jobs build many wide plans. These spare a look at the Python stack for every column expression,
     # and compiling the same code again for every batch.
@@ -30,12 +32,28 @@ _DEFAULTS = {
 _LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"}
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("pregame").config(map=_DEFAULTS)
     if master:
         builder = builder.master(master).config(map=_LOCAL_DEFAULTS if master.startswith("local") else {})
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map=dict(overrides or {})).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
+    """Session settings that hold within a `with` block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

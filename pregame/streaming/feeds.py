@@ -6,7 +6,6 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -14,20 +13,20 @@ from pyspark.sql.types import StructType
 def read_inbox(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that appear anywhere under `folder`, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    """The Parquet files that appear in `folder`, as a stream."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
-def replay(table: DataFrame, row_key: str, folder: str, batches: int = 3) -> DataFrame:
+def replay(table: DataFrame, order: str, folder: str, batches: int = 3) -> DataFrame:
     """All rows of a stored table as a stream of about `batches` batches, for a backfill.
 
-    The rows are dealt into files under `folder` by a hash of `row_key`, so they arrive out of order.
+    The table is cut by its column `order` into files under `folder`, which may then arrive in any order.
     """
     spark = table.sparkSession
-    table.withColumn("_lot", F.pmod(F.xxhash64(row_key), batches)).write.parquet(folder, partitionBy="_lot")
+    table.repartitionByRange(batches * max(table.rdd.getNumPartitions(), 1), order).write.parquet(folder)
     files = spark.read.schema(table.schema).parquet(folder).inputFiles()
     return read_inbox(spark, folder, table.schema, math.ceil(len(files) / batches))
 

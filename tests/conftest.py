@@ -4,9 +4,8 @@ import os
 
 import pytest
 
-from pregame.session import TASK_ROWS_SETTING, build_session
+from pregame.session import TASK_ROWS_SETTING, build_session, settings
 from tests.awkward_tables import write_awkward_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,5 @@
 """Building small inputs and comparing results."""
 
-import contextlib
 import json
 from datetime import datetime
 from pathlib import Path
@@ -97,16 +96,3 @@ def final_plan(table):
     """The physical plan that a table ends up with after running."""
     table.collect()
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
-@contextlib.contextmanager
-def settings(spark, values):
-    """Session settings that hold within a `with` block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

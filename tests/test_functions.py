@@ -12,8 +12,9 @@ from pregame.functions.json_values import is_valid_body, json_type
 from pregame.functions.ratings import expected_score, lenient_rating, rating_comparison
 from pregame.operators.documents import parse_documents
 from pregame.schemas import PREDICTIONS, ddl
+from pregame.session import settings
 from pregame.sources.tables import small_table
-from tests.support import make_games, settings, values_of
+from tests.support import make_games, values_of
 
 # Bodies made up for the test, the second kind corrupt on purpose.
 VALID_BODIES = ["{}", ' {"a": 1}\n', '{"a": 1, "a": 2}', "[1]", "0", "false", '"null"', '{"games": 5}']

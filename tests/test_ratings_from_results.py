@@ -10,9 +10,9 @@ from numpy.testing import assert_allclose
 from pregame.models.strength import fit_strengths
 from pregame.operators.live_ratings import live_ratings
 from pregame.queries import games_sql, players
-from pregame.session import TASK_ROWS_SETTING
+from pregame.session import TASK_ROWS_SETTING, settings
 from tests.brute_force import find_zero
-from tests.support import DRAW, make_games, run_sql, settings, tuples
+from tests.support import DRAW, make_games, run_sql, tuples
 
 
 @pytest.fixture(scope="module")

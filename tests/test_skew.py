@@ -9,8 +9,8 @@ from pregame.operators import running
 from pregame.operators.components import connected_components
 from pregame.operators.skew import lookup
 from pregame.queries import datasets, evaluation, games, mining, players
-from pregame.session import TASK_ROWS_SETTING
-from tests.support import final_plan, settings, tuples
+from pregame.session import TASK_ROWS_SETTING, settings
+from tests.support import final_plan, tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
