@@ -9,10 +9,11 @@ any `seq`; the spreading works best when its values are close to consecutive.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pregame.functions import quoted
 from pregame.operators.appearances import appearances, with_players
 from pregame.operators.skew import lookup
 from pregame.schemas import COLOURS
@@ -29,19 +30,25 @@ _FEATURE_NAMES = {
     "streak": "streak",
     "recent_score": "recent_winrate",
 }
-_STRETCH = ["event", "player", "round_number", "stretch"]
 
-# The hash only speeds up sorting. As a column, it lets successive windows share one shuffle and one sort.
+# The hashes only speed up sorting. As columns, they let successive steps share one shuffle and one sort.
+_STRETCH = ["stretch_hash", "event", "player", "round_number", "stretch"]
 _ENTRANT = ["entrant_hash", "event", "player"]
 
+_BACKWARDS = f"PARTITION BY {', '.join(_STRETCH)} ORDER BY seq DESC, is_black DESC ROWS UNBOUNDED PRECEDING"
+_BY_ROUND = f"PARTITION BY {', '.join(_ENTRANT)} ORDER BY round_number"
+_IN_ORDER = f"{_BY_ROUND}, stretch"
+_SO_FAR = f"{_IN_ORDER} ROWS UNBOUNDED PRECEDING"
+_EARLIER_ROUNDS = f"{_BY_ROUND} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-def _stretch(games: DataFrame) -> Column:
-    """A coarse `seq` with the same order: 65,536 deliveries, or the games of 256 documents."""
+
+def _with_stretch(games: DataFrame) -> DataFrame:
+    """Add a coarse `seq` with the same order: 65,536 deliveries, or the games of 256 documents."""
     seq_type = games.schema["seq"].dataType
     if not isinstance(seq_type, StructType):
-        return F.shiftright("seq", 16)
-    *outer, document, _ = (F.col("seq")[name] for name in seq_type.names)
-    return F.array(*outer, F.shiftright(document, 8))
+        return games.selectExpr("*", "shiftright(seq, 16) AS stretch")
+    *outer, document, _ = (f"seq.{name}" for name in seq_type.names)
+    return games.selectExpr("*", f"array({', '.join([*outer, f'shiftright({document}, 8)'])}) AS stretch")
 
 
 def _stretch_summaries(sides: DataFrame, recent_games: int) -> DataFrame:
@@ -50,17 +57,15 @@ def _stretch_summaries(sides: DataFrame, recent_games: int) -> DataFrame:
     `ending` spells its last results, as in `WDL`. `closing_wins` counts the wins after its last other
     result and is null if there is no other; likewise `closing_losses`.
     """
-    backwards = Window.partitionBy("stretch_hash", *_STRETCH).orderBy(F.desc("seq"), F.desc("is_black"))
-    from_end = F.count("score").over(backwards.rowsBetween(Window.unboundedPreceding, 0))
     last_letters = ", ".join(
         f"substr('LDW', max(CASE WHEN from_end = {place} THEN int(1 + 2 * score) END), 1)"
         for place in range(recent_games, 0, -1)
     )
     return (
-        sides.withColumn("stretch", _stretch(sides))
-        .withColumn("stretch_hash", F.xxhash64(*_STRETCH))
-        .withColumn("from_end", from_end)
-        .groupBy("stretch_hash", *_STRETCH)
+        _with_stretch(sides)
+        .selectExpr("*", "xxhash64(event, player, round_number, stretch) AS stretch_hash")
+        .selectExpr("*", f"count(score) OVER ({_BACKWARDS}) AS from_end")
+        .groupBy(*_STRETCH)
         .agg(
             F.expr("count(score) AS games"),
             F.expr("sum(score) AS gained"),
@@ -68,45 +73,42 @@ def _stretch_summaries(sides: DataFrame, recent_games: int) -> DataFrame:
             F.expr("min(CASE WHEN score > 0 THEN from_end - 1 END) AS closing_losses"),
             F.expr(f"nullif(concat_ws('', {last_letters}), '') AS ending"),
         )
-        .withColumn("entrant_hash", F.xxhash64("event", "player"))
+        .selectExpr("*", "xxhash64(event, player) AS entrant_hash")
     )
 
 
 def _form_after_stretches(sides: DataFrame, recent_games: int) -> DataFrame:
     """Each stretch with the struct `form` after it. A later form sorts above an earlier one."""
-    in_order = Window.partitionBy(*_ENTRANT).orderBy("round_number", "stretch")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    earlier_endings = [F.expr(f"lag(ending, {n}) IGNORE NULLS").over(in_order) for n in range(recent_games, 0, -1)]
-    totals = _stretch_summaries(sides, recent_games).withColumns(
-        {
-            "games_played": F.sum("games").over(so_far),
-            "points": F.sum("gained").over(so_far),
-            "recent": F.right(F.concat_ws("", *earlier_endings, "ending"), F.lit(recent_games)),
-        }
+    earlier = ", ".join(f"lag(ending, {back}) IGNORE NULLS OVER ({_IN_ORDER})" for back in range(recent_games, 0, -1))
+    totals = _stretch_summaries(sides, recent_games).selectExpr(
+        "*",
+        f"sum(games) OVER ({_SO_FAR}) AS games_played",
+        f"sum(gained) OVER ({_SO_FAR}) AS points",
+        f"right(concat_ws('', {earlier}, ending), {recent_games}) AS recent",
     )
     # Of the last game not lost and the last game not won, one is the latest game, and the other lies
     # just before the streak. The distance between their numbers is the streak, with its sign.
-    last_not_lost = F.expr("max(coalesce(games_played - closing_losses, 0))").over(so_far)
-    last_not_won = F.expr("max(coalesce(games_played - closing_wins, 0))").over(so_far)
-    recent_points = "regexp_count(recent, 'W') + regexp_count(recent, 'D') / 2"
-    form = F.struct(
-        "games_played",
-        "points",
-        (last_not_lost - last_not_won).alias("streak"),
-        F.expr(f"try_divide({recent_points}, length(recent)) AS recent_score"),
-    )
-    return totals.select("entrant_hash", *_STRETCH, form.alias("form"))
+    form = f"""struct(
+        games_played,
+        points,
+        max(coalesce(games_played - closing_losses, 0)) OVER ({_SO_FAR})
+            - max(coalesce(games_played - closing_wins, 0)) OVER ({_SO_FAR}) AS streak,
+        try_divide(regexp_count(recent, 'W') + regexp_count(recent, 'D') / 2, length(recent)) AS recent_score
+    )"""
+    return totals.selectExpr(*_ENTRANT, "round_number", "stretch", f"{form} AS form")
 
 
 def _form_before_rounds(games: DataFrame, recent_games: int) -> DataFrame:
     """Each stretch with the struct `form` as it stood before the stretch's round."""
-    by_round = Window.partitionBy(*_ENTRANT).orderBy("round_number")
-    before = F.max("form").over(by_round.rangeBetween(Window.unboundedPreceding, -1))
-    return _form_after_stretches(appearances(games), recent_games).withColumn("form", before)
+    after = _form_after_stretches(appearances(games), recent_games)
+    return after.selectExpr("* EXCEPT (form)", f"max(form) OVER ({_EARLIER_ROUNDS}) AS form")
+
 
+def _part(form: str, part: str) -> str:
+    return f"coalesce({form}.{part}, {NO_FORM[part]})"
 
-def _parts(form: str) -> dict[str, Column]:
-    return {part: F.coalesce(f"{form}.{part}", F.lit(default)) for part, default in NO_FORM.items()}
+
+_ALL_PARTS = [f"{_part('form', part)} AS {part}" for part in NO_FORM]
 
 
 def pre_round_form(games: DataFrame, recent_games: int = RECENT_GAMES) -> DataFrame:
@@ -115,8 +117,8 @@ def pre_round_form(games: DataFrame, recent_games: int = RECENT_GAMES) -> DataFr
     `streak` is n after n straight wins, -n after n straight losses and 0 after a draw. `recent_score`
     is the mean of the last `recent_games` scores. Missed rounds and unscored games change nothing.
     """
-    form = _form_before_rounds(games, recent_games).withColumns(_parts("form"))
-    return form.drop("stretch", "form").distinct().select("event", "round_number", "player", *NO_FORM)
+    per_round = _form_before_rounds(games, recent_games).selectExpr(*_ENTRANT, "round_number", *_ALL_PARTS).distinct()
+    return per_round.selectExpr("event", "round_number", "player", *NO_FORM)
 
 
 def current_form(sides: DataFrame, recent_games: int = RECENT_GAMES) -> DataFrame:
@@ -125,22 +127,19 @@ def current_form(sides: DataFrame, recent_games: int = RECENT_GAMES) -> DataFram
         _form_after_stretches(sides, recent_games)
         .groupBy(*_ENTRANT)
         .agg(F.max("round_number").alias("last_round"), F.max("form").alias("form"))
-        .withColumns(_parts("form"))
-        .drop("entrant_hash", "form")
+        .selectExpr("event", "player", "last_round", *_ALL_PARTS)
     )
 
 
 def attach_form(games: DataFrame, recent_games: int = RECENT_GAMES) -> DataFrame:
     """Add both players' pre-round form to every game, as the nine `in_tourn_` columns."""
-    before = _form_before_rounds(games, recent_games).drop("entrant_hash")
-    joined = with_players(games).withColumn("stretch", _stretch(games))
-    features = {}
+    before = _form_before_rounds(games, recent_games)
+    joined, features = _with_stretch(with_players(games)), {}
     for colour in COLOURS:
         player, form = f"{colour}_player", f"{colour}_form"
-        side = before.withColumnsRenamed({"player": player, "form": form})
+        side = before.selectExpr("event", f"player AS {player}", "round_number", "stretch", f"form AS {form}")
         joined = lookup(joined, side, ["event", player, "round_number", "stretch"])
-        features |= {f"in_tourn_{colour}_{_FEATURE_NAMES[part]}": value for part, value in _parts(form).items()}
-    features["in_tourn_points_diff_pre"] = (
-        features["in_tourn_white_points_pre"] - features["in_tourn_black_points_pre"]
-    )
-    return joined.withColumns(features).select(*dict.fromkeys([*games.columns, *features]))
+        features |= {f"in_tourn_{colour}_{name}": _part(form, part) for part, name in _FEATURE_NAMES.items()}
+    features["in_tourn_points_diff_pre"] = f"{_part('white_form', 'points')} - {_part('black_form', 'points')}"
+    kept = (quoted(name) for name in games.columns if name not in features)
+    return joined.selectExpr(*kept, *(f"{value} AS {name}" for name, value in features.items()))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pregame.functions import quoted
+
 _KEY_HASH = "_key_hash"
 
 
@@ -18,10 +20,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     fresh from `groupBy(*on)` does not. Joining on a hash of the key as well guarantees that shape,
     and gives the sort a cheap prefix. The key columns must have the same types on both sides.
     """
-    key_hash = F.xxhash64(*on)
-    joined = rows.withColumn(_KEY_HASH, key_hash).join(
-        table.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *on], how
-    )
+    key_hash = f"xxhash64({', '.join(map(quoted, on))}) AS {_KEY_HASH}"
+    joined = rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), [_KEY_HASH, *on], how)
     return joined.drop(_KEY_HASH)
 
 
