@@ -29,8 +29,8 @@ from pregame.models.trees import NO_SPLIT, BoostedModel, add_rounds, descend, le
 # Cached margins are brought up to date this often; in between, each pass adds the newer trees itself.
 _PASSES_PER_UPDATE = 20
 
-# Gradients are rounded to multiples of this, so that their sums are exact in any order and the trees do
-# not depend on how the rows are partitioned.
+# Gradients are rounded to multiples of this, so that their sums are exact in any order, and rounding
+# cannot break a tie between two splits differently from one run to the next.
 _GRAIN = 2.0**-20
 
 
@@ -58,12 +58,14 @@ class BoostedTrees(Learner):
 
 
 def _label_shares(job: FitJob) -> np.ndarray:
+    """Starting margins that predict each label's share, whatever the features."""
     start = np.zeros((len(job.training.labels), len(job.features) + 1))
     start[:, -1] = np.log([count / job.training.size for count in job.training.label_counts.values()])
     return start
 
 
 def _binned(setups: list[tuple[Examples, list, np.ndarray]], columns: dict[str, np.ndarray]) -> list[dict]:
+    """A block: for each model, the bins, label codes, hashes and margins of its training rows."""
     block = []
     for examples, edges, start in setups:
         x, codes = examples.take(columns)
@@ -89,6 +91,7 @@ def _histograms(requests: list[SimpleNamespace], block: list[dict]) -> list[np.n
         # All classes step at once, so each takes twice its own curvature, which bounds the joint one.
         moments = np.rint(np.stack([gradient, 2 * p * (1 - p)]) / _GRAIN) * _GRAIN
         for level, feature, cut, columns, row_salt in request.growing:
+            # A row's hash times the round's odd salt is uniform again, and the same in any retry.
             sampled = moments * (rows["hashes"] * row_salt <= request.row_sample * 2.0**64)
             first_cell = descend(bins, feature, cut, level).astype(np.intp) * request.n_bins
             sums = np.empty((2, *columns.shape, 2**level * request.n_bins))
@@ -198,8 +201,9 @@ def boost(rows: DataFrame, jobs: Sequence[FitJob], starts: Sequence[np.ndarray])
     edges = _bin_edges(rows, jobs)
     forests = list(map(_Forest, jobs, edges, starts))
     setups = list(zip(views, edges, starts))
+    n_passes = max(job.learner.rounds + job.learner.depth - 1 for job in jobs)
     with Blocks(columns, sum(job.training.size for job in jobs), partial(_binned, setups)) as blocks:
-        for done in range(1, max(job.learner.rounds + job.learner.depth for job in jobs)):
+        for done in range(1, n_passes + 1):
             histograms = iter(blocks.sum(partial(_histograms, [forest.request() for forest in forests])))
             for forest in forests:
                 forest.grow([next(histograms) for _ in forest.growing_rounds])

@@ -71,7 +71,7 @@ class _Loss:
         truth, row_weight = self.class_of[codes] == np.arange(len(weights))[:, None], self.weight_of[codes]
         log_p = log_softmax(weights @ inputs)
         p = np.exp(log_p)
-        hessian = np.empty(weights.shape * 2)
+        hessian = np.empty((*weights.shape, *weights.shape))
         for a, b in itertools.combinations_with_replacement(range(len(weights)), 2):
             hessian[a, :, b] = hessian[b, :, a] = (inputs * (row_weight * p[a] * ((a == b) - p[b]))) @ inputs.T
         return [-np.sum(row_weight * truth * log_p), (row_weight * (p - truth)) @ inputs.T, hessian]
@@ -100,7 +100,8 @@ class _Regression:
         # Only differences between margins matter, so the first intercept stays at 0. With two classes
         # the whole first margin does, which gives the ordinary binary regression.
         self._free = np.ones(start.shape, bool)
-        self._free[0, -1 if len(classes) > 2 else slice(None)] = False
+        self._free[0] = len(classes) > 2
+        self._free[0, -1] = False
         self.newton = Newton(start[self._free], penalty[self._free], learner.max_iter)
 
     @property
@@ -133,6 +134,7 @@ class Logistic(Learner):
     standardizes = True
 
     def _stages(self, labels: list[str]) -> list[list[list[str]]]:
+        """For each regression to fit, its classes, each as the labels that it covers."""
         # With fewer than three labels, one stage is certain and the other is the whole model.
         if self.two_stage and len(labels) == 3:
             return [[["loss", "win"], ["draw"]], [["loss"], ["win"]]]

@@ -25,6 +25,8 @@ class Newton:
     def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
         """Move on, given the unpenalized loss and its derivatives at `point`."""
         value = loss + self._penalty @ self.point**2 / 2
+        if np.isnan(value):
+            raise ArithmeticError("The loss is not a number; some input is too large to compute with.")
         self._steps_left -= 1
         self.done = self._steps_left <= 0
         if value > self._best_value * (1 + _NOISE):

@@ -107,6 +107,7 @@ class ChangeLog:
         holders = lookup(holders, offers.select(*self.key).distinct(), self.key, "left_semi")
         winners = checkpointed(lookup(best, holders, self.key).where(f"_to_beat IS NULL OR {rank} < _to_beat"))
         displacing = winners.where("_to_beat IS NOT NULL").select(*self.key, _VERSION)
+        # The current rows come from at most `snapshot_every` versions.
         n_displacing, losing_versions = displacing.agg(F.count("*"), F.collect_set(_VERSION)).first()
         if n_displacing <= task_rows(self.spark):
             displacing = F.broadcast(displacing)
