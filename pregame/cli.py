@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pregame.functions.urls import TOURNAMENT_URL
 from pregame.models.persistence import load_model
 from pregame.operators.matrix import has_finite_values
-from pregame.operators.splits import DEFAULT_SEED, DEFAULT_TEST_SIZE
-from pregame.plans.mining import MiningOptions, mine_dataset, resume_mining
+from pregame.operators.splits import DEFAULT_SEED, DEFAULT_TEST_SIZE, SplitError
+from pregame.plans.mining import MiningOptions, MissingTournamentError, mine_dataset, resume_mining
 from pregame.plans.tracking import DEFAULT_EXPERIMENT
 from pregame.plans.training import model_report, train_and_track
 from pregame.schemas import INPUT_TABLES
 from pregame.session import build_session
-from pregame.sources.datasets import dataset_format, load_dataset, read_csv, write_dataset
+from pregame.sources.datasets import UnknownFormatError, dataset_format, load_dataset, read_csv, write_dataset
 
 
 def _read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -105,4 +105,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig()
     logging.getLogger("pregame").setLevel(args.log_level)
-    print(args.job(build_session(args.master), args))
+    try:
+        print(args.job(build_session(args.master), args))
+    except (FileNotFoundError, UnknownFormatError, MissingTournamentError, SplitError) as problem:
+        raise SystemExit(f"pregame: {problem}") from problem

@@ -42,7 +42,8 @@ def train_and_track(
     """Fit every model on the default splits of a dataset file, record the runs and return their ranking.
 
     `test_size` and `seed` shape the stratified split. Each run is added to `experiment` with its
-    parameters, provenance, metrics, test predictions, confusion matrix and fitted model.
+    parameters, provenance, metrics, test predictions, confusion matrix and fitted model. Predictions
+    name their rows as `with_row_ids` numbers them.
     """
     tracker = Tracker(spark, tracking_folder, experiment)
     dataset = with_row_ids(load_dataset(spark, dataset_path))

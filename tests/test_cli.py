@@ -1,5 +1,7 @@
 """The jobs as they are run from the command line."""
 
+import pytest
+
 from pregame.cli import main
 from pregame.queries import mining_sql
 from pregame.sources.datasets import load_dataset
@@ -33,3 +35,8 @@ def test_resume_train_and_predict(spark, awkward_dir, tmp_path, capsys):
     run("predict", model=models[0], dataset=dataset, out=tmp_path / "scored.parquet")
     scored = load_dataset(spark, str(tmp_path / "scored.parquet"))
     assert scored.dropna(subset="y_pred").count() == scored.count() >= mined.dropna(subset="rating_diff").count()
+
+
+def test_a_mistake_ends_with_a_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no dataset at"):
+        main(["report", f"--dataset={tmp_path}/nothing.csv"])
