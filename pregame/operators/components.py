@@ -99,4 +99,10 @@ def linked_copies(games: DataFrame) -> DataFrame:
             F.count_if("survives").alias("n_survivors"),
         )
     )
-    return lookup(members, clusters, ["cluster"]).select("seq", "first_seq", "cluster_size", "n_survivors")
+    # Nearly every row is a cluster by itself, and needs no entry in the table that is joined back.
+    return lookup(members, clusters.where("cluster_size > 1 OR n_survivors = 0"), ["cluster"]).selectExpr(
+        "seq",
+        "coalesce(first_seq, seq) AS first_seq",
+        "coalesce(cluster_size, 1) AS cluster_size",
+        "coalesce(n_survivors, 1) AS n_survivors",
+    )

@@ -147,7 +147,7 @@ def feature_drift(rows: DataFrame, split: Split) -> DataFrame:
 def elo_fit_by_gap(rows: DataFrame, gap_step: int = 100, level_step: int = 200) -> DataFrame:
     """White's actual and expected score, and the share of draws, by band of rating gap and of level."""
     return rows.groupBy(
-        F.expr(f"rating_diff - pmod(rating_diff, {gap_step}) AS gap_band"),
+        F.expr(f"try_subtract(rating_diff, pmod(rating_diff, {gap_step})) AS gap_band"),
         F.expr(f"try_multiply(floor(mean_rating / {level_step}), {level_step}) AS level_band"),
     ).agg(
         F.count("*").alias("n_games"),

@@ -31,6 +31,8 @@ _RESULTS = [("win", "resigned"), ("win", "timeout"), ("timeout", "win"), ("check
     (None, None),
 ]
 _TEXTS = ["", " padded ", 'a,"b"', "two\nlines", "cr\r\nlf", "back\\slash", "#hash", "naïve 😀", "NULL"]
+# The last two sort differently by code point than in UTF-16.
+_EVENTS = ["2024-01", "2024-02", "2024-03", "2024-04", "2024-10", "é", "", "\uffee", "😀"]
 _BAD_BODIES = [None, "", "null", " null\n", "<html>busy</html>", '{"games": [', "{} {}", '{"rounds": []} x']
 
 
@@ -143,7 +145,7 @@ def _labeled_games(dice):
         expected = 1 / (1 + 10 ** ((black - white) / 400))
         row = {name: dice.randrange(3) for name in DATASET} | {
             "row_id": row_id,
-            "event": dice.choice(["2024-01", "2024-02", "2024-03", "2024-04", "2024-10", "é", "", "￮", "😀"]),
+            "event": dice.choice(_EVENTS),
             "game_url": dice.sometimes(0.1, dice.choice(_TEXTS), f"url{dice.randrange(3000)}"),
             "label": dice.sometimes(0.12, "draw", dice.sometimes(expected, "win", "loss")),
             "white_rating": white,

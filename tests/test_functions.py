@@ -20,7 +20,7 @@ from tests.support import make_games, values_of
 VALID_BODIES = ["{}", ' {"a": 1}\n', '{"a": 1, "a": 2}', "[1]", "0", "false", '"null"', '{"games": 5}']
 CORRUPT_BODIES = [
     *(None, "", " ", "null", "\tnull\n", "<html>", '{"a": ', "{}{}", "{} junk", "{}, {}", "1] junk", "{'a': 1}"),
-    *('{"a": NaN}', '{"a": 1,}', '{"games": [{"rated": tru}]}', '{}],"x":[{}', '{},{"_seal":1}]}', "﻿{}"),
+    *('{"a": NaN}', '{"a": 1,}', '{"games": [{"rated": tru}]}', '{}],"x":[{}', '{},{"_seal":1}]}', "\ufeff{}"),
 ]
 
 
