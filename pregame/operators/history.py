@@ -50,7 +50,11 @@ def player_history(games: DataFrame, recent_games: int = RECENT_GAMES) -> DataFr
     """Per event and entrant: earlier scored games, mean score, shares of draws and timeouts, recent score."""
     sides = appearances(with_event_start(games, *SIDE_FIELDS))
     results = sides.where("score IS NOT NULL").selectExpr(
-        *("player", "event", "end_time", "seq", "is_black"),
+        "player",
+        "event",
+        "end_time",
+        "seq",
+        "is_black",
         f"{IS_EARLY} AS is_early",
         "array(struct(end_time, seq, is_black, event, score)) AS game",
         *_RESULTS.of_game(),

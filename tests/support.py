@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -81,6 +82,15 @@ def run_sql(data_dir, statement):
         return connection.sql(statement).to_arrow_table()
 
 
+def run_together(spark, folders):
+    """For each query in `{query: data folder}`, a finished future of its result as an Arrow table.
+
+    On small tables a query mostly waits for job after job, so several can share the session.
+    """
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(lambda q: q(spark, folders[q]).toArrow(), query) for query in folders}
+
+
 def _in_order(table):
     frame = (table if isinstance(table, pa.Table) else table.toArrow()).to_pandas()
     exact_first = sorted(frame.columns, key=lambda name: frame[name].dtype == float)

@@ -12,8 +12,7 @@ from pregame.models.trees import NO_SPLIT
 from pregame.operators.splits import temporal_split
 from pregame.plans import studies
 from pregame.plans.experiments import fit_model, fit_runs, run_experiment
-from pregame.queries import modeling
-from tests.brute_force import Regression, hold_out_latest, load_complete, log_loss, probabilities_of
+from tests.brute_force import log_loss, probabilities_of
 
 FEATURES = ["a", "b", "noise"]
 
@@ -124,28 +123,3 @@ def test_a_search_result_equals_a_fit_of_its_own(rows):
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError):
         BoostedTrees(depth=9)
-
-
-@pytest.mark.parametrize("query", [modeling.model_boosted_trees, modeling.model_random_forest])
-def test_tree_models_beat_the_baselines_on_the_held_out_event(spark, sample_dir, query):
-    train, test = hold_out_latest(load_complete(sample_dir))
-    predicted = query(spark, sample_dir).orderBy("row_id").toPandas()
-    assert list(predicted.row_id) == list(test.row_id)
-    assert_allclose(probabilities_of(predicted).sum(axis=1), 1)
-    assert (predicted.y_pred == predicted.y_true).mean() > (test.label == train.label.mode()[0]).mean() + 0.05
-    assert log_loss(predicted.y_true, probabilities_of(predicted)) < Regression(train, []).loss(test)
-
-
-def test_importance_on_awkward_tables_ranks_terms_of_varying_features(spark, awkward_dir):
-    terms = modeling.boosted_tree_importance(spark, awkward_dir).orderBy("place").toPandas()
-    assert terms.holdout_lift.is_monotonic_decreasing and terms.gain_share.sum() == pytest.approx(1)
-    assert not terms.duplicated(["feature", "with_feature"]).any()
-    varying = load_complete(awkward_dir).nunique().loc[lambda n: n > 1]
-    assert {*terms.feature, *terms.with_feature.dropna()} <= set(varying.index)
-
-
-def test_the_search_on_awkward_tables_finds_a_setting_better_than_the_label_shares(spark, awkward_dir):
-    train, test = hold_out_latest(load_complete(awkward_dir))
-    grid = modeling.boosted_tree_search(spark, awkward_dir).orderBy("place").toPandas()
-    assert len(grid) == 20 and set(zip(grid.n_train, grid.n_test)) == {(len(train), len(test))}
-    assert grid.log_loss[0] < Regression(train, []).loss(test)

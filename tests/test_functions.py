@@ -9,19 +9,18 @@ from pyspark.sql import functions as F
 from pregame.functions import clocks, predictions, results, urls
 from pregame.functions.identity import game_key, player_key
 from pregame.functions.json_values import is_valid_body, json_type
-from pregame.functions.ratings import expected_score, lenient_rating, rating_comparison
+from pregame.functions.ratings import expected_score, rating_comparison
 from pregame.operators.documents import parse_documents
 from pregame.schemas import PREDICTIONS, ddl
 from pregame.session import settings
 from pregame.sources.tables import small_table
 from tests.support import make_games, values_of
 
-# Bodies made up for the test, the second kind corrupt on purpose.
-VALID_BODIES = ["{}", ' {"a": 1}\n', '{"a": 1, "a": 2}', "[1]", "0", "false", '"null"', '{"games": 5}']
-CORRUPT_BODIES = [
-    *(None, "", " ", "null", "\tnull\n", "<html>", '{"a": ', "{}{}", "{} junk", "{}, {}", "1] junk", "{'a': 1}"),
-    *('{"a": NaN}', '{"a": 1,}', '{"games": [{"rated": tru}]}', '{}],"x":[{}', '{},{"_seal":1}]}', "\ufeff{}"),
-]
+# Bodies made up for the test, all but the first kind corrupt on purpose.
+VALID_BODIES = ["{}", ' {"a": 1}\n', '{"a": 1, "a": 2}', '{"games": 5}', '[{"games": []}]', "0", "false", '"null"']
+CORRUPT_BODIES = [None, "", " ", "null", "\tnull\n", "<html>", '{"a": ', "\ufeff{}", '{"games": [{"rated": tru}]}']
+NOT_QUITE_JSON = ["{'a': 1}", '{"a": NaN}', '{"a": 1,}']
+MORE_THAN_ONE_VALUE = ["{}{}", "{} junk", "{}, {}", "1] junk", '{}],"x":[{}', '{},{"_seal":1}]}']
 
 
 def test_result_codes_are_matched_exactly(spark):
@@ -60,10 +59,25 @@ def test_rating_features(spark):
     assert [tuple(row) for row in rows] == [pytest.approx(values, abs=1e-12) for values in expected.values()]
 
 
-def test_ratings_of_any_json_type(spark):
-    ratings = {"2500.9": 2500, "-3.7": -3, "2.5e3": 2500, '" +12\\n"': 12, "true": 1, "false": 0}
-    ratings |= dict.fromkeys(['"2500.9"', '"1_0"', '"true"', '""', "[1]", "{}", "null", "1e40"])
-    assert values_of(spark, lambda text: lenient_rating(F.parse_json(text)), ratings) == list(ratings.values())
+def parsed_games(spark, *games):
+    """Each game's JSON text, parsed within a document in which a plain game follows it."""
+    bodies = [(f'{{"games": [{game}, {{"url": "next"}}], "fair_play_removals": ["x"]}}',) for game in games]
+    documents = parse_documents(small_table(spark, bodies, "body string")).collect()
+    assert [(row.games[1].game_url, row.fair_play_removals) for row in documents] == [("next", ["x"])] * len(games)
+    return [row.games[0] for row in documents]
+
+
+def test_ratings_of_any_json_type_harm_no_other_field(spark):
+    ratings = {"2500.9": 2500, "-3.7": -3, "-0.5": 0, "2.5e3": 2500, '" +12\\n"': 12, "true": 1, "false": 0}
+    ratings |= dict.fromkeys(['"2500.9"', '"1_0"', '"true"', '""', "null", "1e40", "1e400", "9" * 50])
+    ratings |= dict.fromkeys(["[]", "[[1]]", "{}", '{"a": 1, "a": 2}'])
+    games = parsed_games(spark, *(f'{{"white": {{"rating": {text}, "result": "win"}}}}' for text in ratings))
+    assert [(game.white_rating, game.white_result) for game in games] == [(value, "win") for value in ratings.values()]
+
+
+def test_a_member_of_the_wrong_type_is_null_by_itself(spark):
+    games = parsed_games(spark, '{"rated": "yes", "url": "a"}', '{"white": [1], "url": "a"}')
+    assert [(game.rated, game.white_username, game.game_url) for game in games] == [(None, None, "a")] * 2
 
 
 def test_json_types(spark):
@@ -72,7 +86,7 @@ def test_json_types(spark):
 
 
 def test_a_valid_body_is_exactly_one_json_value(spark):
-    bodies = VALID_BODIES + CORRUPT_BODIES
+    bodies = VALID_BODIES + CORRUPT_BODIES + NOT_QUITE_JSON + MORE_THAN_ONE_VALUE
     expected = [body in VALID_BODIES for body in bodies]
     assert values_of(spark, is_valid_body, bodies) == expected
     parsed = parse_documents(small_table(spark, [(body,) for body in bodies], "body string")).collect()

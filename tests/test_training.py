@@ -18,11 +18,10 @@ from pregame.operators.splits import temporal_split
 from pregame.plans.experiments import fit_model, run_experiment
 from pregame.plans.tracking import Tracker
 from pregame.plans.training import model_report, train_and_track
-from pregame.queries import mining_sql, modeling
-from pregame.schemas import ELO_FEATURE, PROBABILITIES
+from pregame.schemas import PROBABILITIES
 from pregame.sources.tables import DATASET_TABLE, read_dataset, table_path
-from tests.brute_force import FEATURES, Regression, complete, hold_out_latest, load_complete
-from tests.support import assert_same_rows, make_dataset, run_sql, tuples
+from tests.brute_force import FEATURES, Regression, hold_out_latest, load_complete
+from tests.support import assert_same_rows, make_dataset, tuples
 
 
 def two_models(features):
@@ -69,29 +68,6 @@ def test_the_report_shows_the_dataset_and_each_models_errors(spark, awkward_dir)
     assert all(part in text for part in ("elo features: elo_expected_white", "2024-10", "n_train", "First rows"))
 
 
-@pytest.mark.parametrize(("query", "rows_per_run"), [(modeling.train_and_track, 1), (modeling.model_report, 3)])
-def test_all_standard_models_are_ranked_on_both_splits(spark, awkward_dir, query, rows_per_run):
-    results = query(spark, awkward_dir).orderBy("split", "log_loss").toPandas()
-    runs = results.drop_duplicates(["split", "model"])
-    assert len(results) == 12 * rows_per_run and list(runs.place) == [1, 2, 3, 4, 5, 6] * 2
-    train, test = hold_out_latest(load_complete(awkward_dir))
-    temporal = runs[6:].set_index("model")
-    floor = (test.label == train.label.mode()[0]).mean()
-    assert temporal.accuracy["majority"] == temporal.accuracy["prior"] == pytest.approx(floor)
-    assert temporal.accuracy["boosted_trees"] > floor
-    assert temporal.log_loss["elo"] == pytest.approx(Regression(train, [ELO_FEATURE]).loss(test))
-
-
-def test_from_responses_to_the_ranking_of_all_standard_models(spark, awkward_dir):
-    ranking = modeling.responses_to_leaderboard(spark, awkward_dir).orderBy("split", "log_loss").toPandas()
-    train, test = hold_out_latest(complete(run_sql(awkward_dir, mining_sql.MINED_DATASET).to_pandas()))
-    assert list(ranking.place) == [1, 2, 3, 4, 5, 6] * 2
-    assert set(ranking.n_train + ranking.n_test) == {len(train) + len(test)}
-    losses = ranking.set_index(["split", "model"]).log_loss[f"temporal_holdout__test_{test.event.max()}"]
-    assert losses["logistic"] == pytest.approx(Regression(train).loss(test))
-    assert losses["logistic_balanced"] == pytest.approx(Regression(train, balanced=True).loss(test))
-
-
 @pytest.mark.parametrize("kind", ["prior", "logistic", "two stages", "trees", "mllib"])
 def test_a_loaded_model_scores_exactly_like_the_fitted_one(spark, awkward_dir, tmp_path, kind):
     learner = {
