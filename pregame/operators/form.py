@@ -132,7 +132,10 @@ def current_form(sides: DataFrame, recent_games: int = RECENT_GAMES) -> DataFram
 
 
 def attach_form(games: DataFrame, recent_games: int = RECENT_GAMES) -> DataFrame:
-    """Add both players' pre-round form to every game, as the nine `in_tourn_` columns."""
+    """Add both players' pre-round form to every game, as the nine `in_tourn_` columns.
+
+    Form is computed once: both joins shuffle it by the same key, so Spark reuses the exchange.
+    """
     before = _form_before_rounds(games, recent_games)
     joined, features = _with_stretch(with_players(games)), {}
     for colour in COLOURS:
