@@ -7,7 +7,6 @@ as a table `(file_name, body)`. Either becomes a table of *responses*, `(url_key
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -44,7 +43,8 @@ def _arrow_location(folder: str) -> tuple[FileSystem, str]:
 def write_response_files(files: DataFrame, folder: str) -> int:
     """Lay `(file_name, body)` rows out as a folder, for tools that expect one file per URL.
 
-    A null body gives an empty file. Each file appears whole or not at all. Returns their number.
+    A null body gives an empty file. A document cut short by a lost task reads as corrupt until the
+    task's retry writes it again. Returns the number of files.
     """
     folder = qualified(files.sparkSession, folder)
 
@@ -54,10 +54,8 @@ def write_response_files(files: DataFrame, folder: str) -> int:
             for name, body in zip(batch["file_name"].to_pylist(), batch["body"].to_pylist()):
                 if "/" in name or name in ("", ".", ".."):
                     raise ValueError(f"{name!r} is not a plain file name.")
-                draft = f"{root}/.{uuid.uuid4().hex}.tmp"
-                with file_system.open_output_stream(draft) as stream:
+                with file_system.open_output_stream(f"{root}/{name}", compression=None) as stream:
                     stream.write(body or b"")
-                file_system.move(draft, f"{root}/{name}")
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
     file_system, root = _arrow_location(folder)
