@@ -12,52 +12,74 @@ from pyspark.sql import functions as F
 from pregame.functions import non_empty
 from pregame.functions.identity import game_key
 from pregame.operators.appearances import with_players
-from pregame.operators.skew import first_per_key, lookup
+from pregame.operators.skew import first_per_key, lookup, salted_lookup, salts_needed
 from pregame.session import task_rows
 from pregame.storage import checkpointed, staged
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, salts: Column | None) -> DataFrame:
     """Replace the nodes in `column` by their `component` in `labels`, where they have one."""
-    found = lookup(rows, labels.selectExpr(f"node AS {column}", "component AS _label"), [column])
+    found = lookup(rows, labels.selectExpr(f"node AS {column}", "component AS _label"), [column], salts=salts)
     return found.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
-    edges, root = ends.indices.to_numpy().reshape(2, -1), np.arange(len(ends.dictionary))
-    while np.ptp(linked := root[edges], axis=0).any():
-        np.minimum.at(root, linked.max(axis=0), linked.min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
+def with_component(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in `column` of stored `rows` by their component; nodes without `labels` stay."""
+    return _relabel(rows, column, labels, salts_needed(rows, [column]))
+
+
+def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Offer each node the first by `(rank, name)` of the nodes that one batch of edges connects it to."""
+    for batch in batches:
+        ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+        ranks = np.empty(len(ends.dictionary), np.int64)
+        ranks[ends.indices] = np.concatenate([batch["a_rank"], batch["b_rank"]])
+        nodes = pa.record_batch({"rank": ranks, "name": ends.dictionary, "code": np.arange(len(ranks))})
+        nodes = nodes.sort_by([("rank", "ascending"), ("name", "ascending")])
+        edges, root = np.argsort(nodes["code"].to_numpy())[ends.indices].reshape(2, -1), np.arange(len(ranks))
+        while np.ptp(linked := root[edges], axis=0).any():
+            np.minimum.at(root, linked.max(axis=0), linked.min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        first = nodes.take(root)
+        yield pa.record_batch({"node": nodes["name"], "rank": first["rank"], "name": first["name"]})
+
+
+def _contraction(edges: DataFrame, step: int) -> DataFrame:
+    """A new name, `component`, for every node of `edges`."""
+    # Each order serves two steps, which is enough to collapse a star. The first is that of the names.
+    ranks = {f"{end}_rank": F.xxhash64(F.lit(step // 2), end) if step > 1 else F.lit(0) for end in "ab"}
+    kind = edges.schema["a"].dataType.simpleString()
+    offers = edges.withColumns(ranks).mapInArrow(_merge_batches, f"node {kind}, rank bigint, name {kind}")
+    return offers.groupBy("node").agg(F.min(F.struct("rank", "name"))["name"].alias("component"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`(node, component)` for every node that `edges` `(a, b)` link to another. A component is named by a member.
 
-    The graph shrinks by randomized contraction (Bögeholz, Brand and Todor, 2020): each node takes the
-    name of whichever of itself and its neighbours has the lowest hash. That is an aggregate, so hubs
-    cost no more than other nodes, and even a long chain needs only logarithmically many steps. The
-    remainder is labelled in one task as soon as a count shows that it fits there.
+    The graph shrinks by randomized contraction (Bögeholz, Brand and Todor, 2020) until no edge is left:
+    each node takes the name of the nearby node that comes first in a random order. Nearby are its
+    neighbours and all that a batch of edges connects them to. That is an aggregate, so hubs cost no more
+    than other nodes, and even a long chain needs only logarithmically many steps.
     """
-    edges, steps = checkpointed(_simple(edges)), []
-    while edges.count() > task_rows(edges.sparkSession):
-        ends = (F.struct(F.xxhash64(F.lit(len(steps)), end).alias("hash"), F.col(end).alias("name")) for end in "ab")
-        offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-        steps.append(staged(offers.groupBy("node").agg(F.min("offer")["name"].alias("component"))))
-        edges = staged(_simple(_relabel(_relabel(edges, "a", steps[-1]), "b", steps[-1])))
-    kind = edges.schema["a"].dataType.simpleString()
-    labels = edges.coalesce(1).mapInArrow(_label_remainder, f"node {kind}, component {kind}")
-    for step in reversed(steps):
-        labels = _relabel(step, "component", labels)
+
+    def salts(rows: DataFrame, column: str, n_edges: int) -> Column | None:
+        return salts_needed(rows, [column]) if n_edges > task_rows(rows.sparkSession) else None
+
+    steps = []
+    while True:
+        edges = staged(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        n_edges = edges.count()
+        if not n_edges:
+            break
+        names = staged(_contraction(edges, len(steps)))
+        steps.append((names, n_edges))
+        a_salts, b_salts = (salts(edges, end, n_edges) for end in "ab")
+        edges = _relabel(_relabel(edges, "a", names, a_salts), "b", names, b_salts)
+
+    labels = steps.pop()[0] if steps else edges.toDF("node", "component")
+    for names, n_edges in reversed(steps):
+        labels = _relabel(names, "component", labels, salts(names, "component", n_edges))
     return labels.select("node", "component")
 
 
@@ -65,10 +87,10 @@ def player_pools(games: DataFrame) -> DataFrame:
     """Each player's `pool`, the players linked to them by chains of games, named by its first member."""
     pairs = checkpointed(with_players(games).selectExpr("white_player AS a", "black_player AS b"))
     players = pairs.select(F.explode(F.array("a", "b")).alias("player")).dropna().distinct()
-    members = _relabel(players.withColumn("component", F.col("player")), "component", connected_components(pairs))
-    members = checkpointed(members)
+    alone = players.withColumn("component", F.col("player"))
+    members = checkpointed(_relabel(alone, "component", connected_components(pairs), salts=None))
     pools = members.groupBy("component").agg(F.min("player").alias("pool"), F.count("*").alias("pool_size"))
-    return lookup(members, pools, ["component"]).select("player", "pool", "pool_size")
+    return salted_lookup(members, pools, ["component"]).select("player", "pool", "pool_size")
 
 
 def linked_copies(games: DataFrame) -> DataFrame:
@@ -82,11 +104,11 @@ def linked_copies(games: DataFrame) -> DataFrame:
         F.concat(F.lit("url "), non_empty("game_url")),
         F.concat(F.lit("seq "), F.col("seq")),
     )
-    rows = games.select("seq", "game_url", game_key().alias("game_key"), node.alias("cluster"))
-    uses = rows.where("game_url != ''").selectExpr("game_url", "cluster AS a")
+    rows = staged(games.select("seq", "game_url", game_key().alias("game_key"), node.alias("cluster")))
+    uses = rows.where("game_url != ''").selectExpr("seq", "game_url", "cluster AS a")
     shared = uses.groupBy("game_url").agg(F.min("a").alias("b"), F.max("a").alias("other")).where("b != other")
-    components = connected_components(lookup(uses, shared, ["game_url"], "inner"))
-    members = checkpointed(_relabel(rows.drop("game_url"), "cluster", components))
+    components = connected_components(salted_lookup(uses, shared, ["game_url"], "inner"))
+    members = checkpointed(with_component(rows.drop("game_url"), "cluster", components))
 
     survivors = first_per_key(members, ["game_key", F.expr("if(game_key IS NULL, seq, NULL)")], ["seq"])
     clusters = (
@@ -100,7 +122,7 @@ def linked_copies(games: DataFrame) -> DataFrame:
         )
     )
     # Nearly every row is a cluster by itself, and needs no entry in the table that is joined back.
-    return lookup(members, clusters.where("cluster_size > 1 OR n_survivors = 0"), ["cluster"]).selectExpr(
+    return salted_lookup(members, clusters.where("cluster_size > 1 OR n_survivors = 0"), ["cluster"]).selectExpr(
         "seq",
         "coalesce(first_seq, seq) AS first_seq",
         "coalesce(cluster_size, 1) AS cluster_size",

@@ -13,13 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pregame.functions import quoted
-from pregame.operators.skew import window_by
-from pregame.session import shuffle_partitions, task_rows
+from pregame.operators.skew import salts_needed, window_by
+from pregame.session import shuffle_partitions
 from pregame.storage import checkpointed
 
 _SLICE = "_slice"
-_BUCKETS_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -66,15 +64,22 @@ def running_tail(column: str, length: int) -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    sized_like: DataFrame | None = None,
+    **totals: Running,
 ) -> DataFrame:
-    """Add each of `totals` as a column, taken within `keys` by `order`, up to and including the row."""
-    is_crowded = _crowded_rows(rows, keys)
-    ordinary = rows if is_crowded is None else rows.where(~is_crowded)
+    """Add each of `totals` as a column, taken within `keys` by `order`, up to and including the row.
+
+    Crowded keys are found by counting `rows`, or a cheaper table `sized_like` them.
+    """
+    salts = salts_needed(rows if sized_like is None else sized_like, keys)
+    ordinary = rows if salts is None else rows.where(salts == 1)
     totalled = ordinary.withColumns(_over(totals, window_by(*keys).orderBy(*order)))
-    if is_crowded is None:
+    if salts is None:
         return totalled
-    return totalled.unionByName(_in_slices(rows.where(is_crowded), keys, order, totals))
+    return totalled.unionByName(_in_slices(rows.where(salts > 1), keys, order, totals))
 
 
 def with_place(rows: DataFrame, order: Sequence[Column | str], name: str = "place") -> DataFrame:
@@ -87,17 +92,6 @@ def _over(totals: Mapping[str, Running], window: WindowSpec) -> dict[str, Column
     return {name: total.over(total.column, window) for name, total in totals.items()}
 
 
-def _crowded_rows(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that covers every group larger than a task's fair share; None if there is none."""
-    # No group is larger than its hash bucket, and a few buckets per partition are far cheaper to count.
-    partitions = shuffle_partitions(rows.sparkSession)
-    bucket = f"pmod(xxhash64({', '.join(['0', *map(quoted, keys)])}), {_BUCKETS_PER_PARTITION * partitions})"
-    sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
-    fair_share = max(task_rows(rows.sparkSession), sum(sizes.values()) / partitions)
-    crowded = [str(number) for number, size in sizes.items() if size > fair_share]
-    return F.expr(f"{bucket} IN ({', '.join(crowded)})") if crowded else None
-
-
 def _in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, Running]
 ) -> DataFrame:

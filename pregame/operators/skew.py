@@ -8,21 +8,58 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pregame.functions import quoted
+from pregame.session import shuffle_partitions, task_rows
 
 _KEY_HASH = "_key_hash"
+_BUCKETS_PER_PARTITION = 8
+_SALTS_PER_SHARE = 8
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.expr(f"xxhash64({', '.join(['0', *map(quoted, keys)])})")
+
+
+def salts_needed(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts to split a row's key: 1 unless it holds more than a task's fair share of `rows`.
+
+    This counts `rows`, and gives None if no key needs splitting.
+    """
+    # No group is larger than its hash bucket, and a few buckets per partition are far cheaper to count.
+    partitions = shuffle_partitions(rows.sparkSession)
+    bucket = F.pmod(_key_hash(keys), F.lit(_BUCKETS_PER_PARTITION * partitions)).cast("int")
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    fair_share = max(task_rows(rows.sparkSession), sum(sizes.values()) // partitions)
+    crowded = {number: _SALTS_PER_SHARE * size // fair_share for number, size in sizes.items() if size > fair_share}
+    if not crowded:
+        return None
+    salts = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))
+    return F.coalesce(F.try_element_at(salts, bucket), F.lit(1))
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", salts: Column | None = None, by: str = "*"
+) -> DataFrame:
     """Join `rows`, in which any key may be hot, to a `table` with few rows per key.
 
-    Spark broadcasts the table if it measures it as small. Otherwise adaptive execution splits the hot
-    partitions, but only if both sides reach the join through shuffles of their own, which a table
+    With `salts` from `salts_needed`, the rows of a hot key are dealt out by the hash of their column `by`,
+    and each part meets a copy of the key's table rows.
+
+    Without, Spark broadcasts the table if it measures it as small, or else splits the hot partitions
+    adaptively. It does so only if both sides reach the join through shuffles of their own, which a table
     fresh from `groupBy(*on)` does not. Joining on a hash of the key as well guarantees that shape,
     and gives the sort a cheap prefix. The key columns must have the same types on both sides.
     """
-    key_hash = f"xxhash64({', '.join(map(quoted, on))}) AS {_KEY_HASH}"
-    joined = rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), [_KEY_HASH, *on], how)
-    return joined.drop(_KEY_HASH)
+    left = right = _key_hash(on)
+    if salts is not None:
+        left = F.xxhash64(left, F.pmod(F.hash(by), salts))
+        right = F.explode(F.transform(F.sequence(F.lit(0), salts - 1), lambda salt: F.xxhash64(_key_hash(on), salt)))
+    rows, table = rows.select("*", left.alias(_KEY_HASH)), table.select("*", right.alias(_KEY_HASH))
+    return rows.join(table, [_KEY_HASH, *on], how).drop(_KEY_HASH)
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", by: str = "*") -> DataFrame:
+    """`lookup` with every hot key salted. It reads `rows` twice, so they should be stored or cheap."""
+    return lookup(rows, table, on, how, salts_needed(rows, on), by)
 
 
 def window_by(*keys: Column | str) -> WindowSpec:
