@@ -17,7 +17,8 @@ FEATURES = (
     "is_paragraph",
     "is_title",
     "in_furniture",
-    "in_main_container",
+    "in_article",
+    "depth_in_main",
 )
 
 _HIDDEN = "script|style|title|textarea|noscript|template|select|svg|iframe|button"
@@ -36,11 +37,11 @@ _OVERLONG_REFERENCE = re.compile("&#[0-9]{20,};?")
 # Kinds of HTML elements.
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
-    "sub sup time tt u var wbr".split()
+    "sub sup svg time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr input link meta param source track".split())
 _PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th caption figcaption".split())
-_GROUPS = frozenset("ul ol dl table thead tbody tfoot tr figure hgroup".split())
+_NO_CONTAINERS = _PARAGRAPHS | frozenset("ul ol dl table thead tbody tfoot tr figure hgroup".split())
 _ENDED_BY_SIBLING = frozenset("li dt dd td th tr".split())
 _FURNITURE = frozenset("nav header footer aside form menu dialog address".split())
 
@@ -52,6 +53,8 @@ _FURNITURE_WORDS = frozenset(
     "replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
     "widget".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_OUTSIDE_MAIN = 100
 
 
 @dataclass(eq=False)
@@ -67,6 +70,7 @@ class _Element:
     in_furniture: bool = False
     article: _Element | None = None
     container: _Element | None = None
+    depth: int = 0
     words: int = 0
 
 
@@ -131,6 +135,20 @@ def _read(source: str) -> _Page:
     return page
 
 
+def _is_furniture(element: _Element, titled: set[_Element], page_words: int) -> bool:
+    """Whether the tag or names mark an element as furniture. `titled` are the elements around a title or `main`."""
+    marks = (element.names & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE)
+    if not marks or element.tag in ("html", "body", "main") or (element.tag == "article" and element in titled):
+        return False
+    if marks == {"header"} and element in titled and (element.parent.article or element.names & _ARTICLE_WORDS):
+        return False
+    if element.tag in _FURNITURE and element.tag != "form":
+        return True
+    # Forms, and names such as "has-sidebar", may wrap a whole page.
+    least_share = 0.5 if element in titled else 1 if titled else 0.9
+    return element.words <= least_share * page_words
+
+
 def _mark_furniture(page: _Page) -> None:
     """Pass down from each element whether it is furniture, and which article and container it lies in."""
     titled = set()
@@ -145,16 +163,11 @@ def _mark_furniture(page: _Page) -> None:
     root.container = root
     for element in page.elements[1:]:
         parent, tag = element.parent, element.tag
-        marks = (element.names & _FURNITURE_WORDS) | ({tag} & _FURNITURE)
-        # Names such as "has-sidebar", and forms, may wrap a whole page. An article's header holds its title.
-        wraps = tag in ("html", "body") or (
-            tag not in _FURNITURE - {"form"} and element in titled and 2 * element.words > root.words
-        )
-        heads_article = marks == {"header"} and parent.article and element in titled
-        element.in_furniture = parent.in_furniture or element.invisible or bool(marks and not wraps and not heads_article)
+        element.in_furniture = parent.in_furniture or element.invisible or _is_furniture(element, titled, root.words)
         element.article = element if tag == "article" else parent.article
         is_layout_cell = tag == "td" and element.end - element.first > 1
-        element.container = parent.container if tag in _PARAGRAPHS | _GROUPS and not is_layout_cell else element
+        element.container = parent.container if tag in _NO_CONTAINERS and not is_layout_cell else element
+        element.depth = parent.depth + (element.container is element)
 
 
 def _main_container(page: _Page) -> _Element:
@@ -162,7 +175,7 @@ def _main_container(page: _Page) -> _Element:
     held, titled = Counter(), set()
     for owner, words, linked in zip(page.owners, page.words, page.linked):
         container = None if owner.in_furniture else owner.container
-        for weight in (1, 0.7, 0.5):
+        for weight in (1, 0.7, 0.3):
             if container:
                 held[container] += weight * (words - linked)
                 if owner.tag == "h1" and words > linked:
@@ -194,7 +207,8 @@ def measured_blocks(source: str) -> tuple[list[str], list[tuple[float, ...]]]:
             owner.tag in _PARAGRAPHS or owner is main,
             owner.tag == "h1",
             owner.in_furniture,
-            main.first <= place < main.end,
+            owner.article is main,
+            max(0, owner.depth - main.depth) if main.first <= place < main.end else _OUTSIDE_MAIN,
         )
         for place, owner in enumerate(page.owners)
     ]

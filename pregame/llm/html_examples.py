@@ -64,7 +64,19 @@ class _PageWriter:
             (1, lambda: f"<{paragraph}>{self._words(0, 2)} {self._link(5, 10)}</{paragraph}>"),
         )
         weights, writers = zip(*kinds)
-        body = self._main("h1", 2, 12) + self._several(1, 12, lambda: self._random.choices(writers, weights)[0]())
+
+        def blocks() -> str:
+            return self._several(1, 10, lambda: self._random.choices(writers, weights)[0]())
+
+        title = self._main("h1", 2, 12) if self._random.random() < 0.9 else ""
+        layouts = (
+            blocks,
+            blocks,
+            lambda: f"<div>{blocks()}</div>",
+            lambda: self._several(2, 3, lambda: f"<section>{blocks()}</section>"),
+            lambda: self._part("section", "body", f"<div>{blocks()}</div>") if self._style == "elements" else blocks(),
+        )
+        body = title + self._random.choice(layouts)()
         share = self._part("div", "share", self._several(2, 4, lambda: self._link(1, 2) + " "))
         related = self._part("aside", "related", f"<h3>{self._words(1, 3)}</h3>{self._link_list(4, 10)}")
         return self._part("article", "post", body + self._maybe(0.4, share) + self._maybe(0.3, related))
@@ -83,13 +95,14 @@ class _PageWriter:
         sidebar = self._part("aside", "sidebar", f"<h3>{self._words(1, 3)}</h3>{about}{self._link_list(2, 9)}")
         form = self._part("form", "newsletter", f"<p>{self._words(5, 20)}</p><input><button>Send</button>")
         footer = self._part("footer", "footer", f"{self._maybe(0.5, self._link_list(1, 3))}<p>{self._words(4, 30)}</p>")
-        before = "".join(self._maybe(0.7, part) for part in (notice, header, menu, self._advert()))
-        column = self._part("main", "content", self._article() + self._maybe(0.6, comments))
-        after = "".join(self._maybe(0.7, part) for part in (sidebar, self._advert(), form, footer))
+        chance = self._random.choice((0.1, 0.6, 0.9))
+        before = "".join(self._maybe(chance, part) for part in (notice, header, menu, self._advert()))
+        column = self._part("main", "content", self._article() + self._maybe(chance, comments))
+        after = "".join(self._maybe(chance, part) for part in (sidebar, self._advert(), form, footer))
         return f"<html><body>{before}{column}{after}</body></html>"
 
 
-def example_pages(spark: SparkSession, seeds: range = range(300)) -> DataFrame:
+def example_pages(spark: SparkSession, seeds: range = range(500)) -> DataFrame:
     """One labelled page `(html, text)` for each of `seeds`."""
     rows = [(writer.page(), "\n".join(writer.main_blocks)) for writer in map(_PageWriter, seeds)]
     return small_table(spark, rows, "html string, text string")

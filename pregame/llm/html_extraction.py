@@ -45,38 +45,41 @@ def _with_blocks(pages: DataFrame) -> DataFrame:
     return pages.mapInArrow(cut, pages.drop("html").withColumn("blocks", F.lit(None).cast(_BLOCKS)).schema)
 
 
-def _grow(matrix: np.ndarray, is_main: np.ndarray, depth: int, min_leaf: int) -> Split | bool:
-    """A tree in which every split lowers the Gini impurity as far as possible."""
+def _grow(matrix: np.ndarray, is_main: np.ndarray, depth: int, min_gain: float) -> Split | bool:
+    """A tree in which every split lowers the Gini impurity as far as possible, and by more than `min_gain` rows."""
 
     def impurity(positive: np.ndarray, size: np.ndarray) -> np.ndarray:
         return positive * (size - positive) / np.maximum(size, 1)
 
     n_rows, n_main = len(is_main), is_main.sum()
-    least, best = impurity(n_main, n_rows), None
+    least, best = impurity(n_main, n_rows) - min_gain, None
     for feature, column in enumerate(matrix.T if depth else ()):
         values, places = np.unique(column, return_inverse=True)
         size, positive = np.bincount(places).cumsum()[:-1], np.bincount(places, is_main).cumsum()[:-1]
         after = impurity(positive, size) + impurity(n_main - positive, n_rows - size)
-        after = np.where(np.minimum(size, n_rows - size) >= min_leaf, after, np.inf)
-        if len(after) and after.min() < least - 1e-9:
+        if len(after) and after.min() < least:
             least, best = after.min(), (feature, float(values[after.argmin() :][:2].mean()))
     if best is None:
         return bool(2 * n_main >= n_rows)
     is_low = matrix[:, best[0]] <= best[1]
-    low, high = (_grow(matrix[side], is_main[side], depth - 1, min_leaf) for side in (is_low, ~is_low))
+    low, high = (_grow(matrix[side], is_main[side], depth - 1, min_gain) for side in (is_low, ~is_low))
     return low if low == high else Split(FEATURES[best[0]], best[1], low, high)
 
 
-def train_block_tree(labelled: DataFrame, max_pages: int = 2_000, depth: int = 6, min_leaf: int = 12) -> Split | bool:
+def train_block_tree(
+    labelled: DataFrame, max_pages: int = 2_000, depth: int = 7, min_gain: float = 0.001
+) -> Split | bool:
     """Learn which blocks are main text from pages `(html, text)`, where `text` has one such block per line.
 
     At most `max_pages` pages are used, those with the least hashes. A null text marks no block as main text.
-    A tie, such as an empty table, is decided in favour of main text.
+    A split must gain `min_gain` per block of the sample, which keeps the tree from learning accidents. A tie, such
+    as an empty table, is decided in favour of main text.
     """
     sample = labelled.select("html", "text").orderBy(F.xxhash64("html", "text")).limit(max_pages)
     blocks = _with_blocks(sample).select(F.split("text", "\n").alias("lines"), F.inline("blocks"))
     rows = blocks.select(*FEATURES, F.array_contains("lines", F.col("text")).eqNullSafe(True).alias("is_main")).toArrow()
-    return _grow(np.column_stack([rows[name] for name in FEATURES]), np.array(rows["is_main"], bool), depth, min_leaf)
+    matrix = np.column_stack([rows[name] for name in FEATURES])
+    return _grow(matrix, np.array(rows["is_main"], bool), depth, min_gain * len(rows))
 
 
 def _verdict(tree: Split | bool, block: Column) -> Column:
