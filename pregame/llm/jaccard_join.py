@@ -110,10 +110,11 @@ class _Join:
                     component[component == name] = least
         return pa.table({"a": before, "b": component}).filter(before != component)
 
-    def components(self, placed: DataFrame, sets: DataFrame) -> DataFrame:
-        """The labels that result from joining within each tile of `placed` rows `(tile, set_id, component)`."""
-        tiles = lookup(placed, sets, ["set_id"], "inner").groupBy("tile")
-        return connected_components(tiles.applyInArrow(lambda tile: self.link_tile(tile), "a bigint, b bigint"))
+
+def _joined_in_tiles(placed: DataFrame, sets: DataFrame, join: _Join) -> DataFrame:
+    """The labels that result from joining within each tile of `placed` rows `(tile, set_id, component)`."""
+    tiles = lookup(placed, sets, ["set_id"], "inner").groupBy("tile")
+    return connected_components(tiles.applyInArrow(lambda tile: join.link_tile(tile), "a bigint, b bigint"))
 
 
 def cheapest_boundary(sets: DataFrame, percent: int) -> int:
@@ -189,13 +190,13 @@ def _labellings(sets: DataFrame, join: _Join, tile_shingles: int) -> Iterator[Da
     n_tiles = max(total // tile_shingles, shuffle_partitions(sets.sparkSession))
     tiles = (F.pmod(F.xxhash64("pivot", _part("parts", deal)), F.lit(n_tiles)) for deal in range(2))
     placed = members.select(F.explode(F.array_distinct(F.array(*tiles))).alias("tile"), "set_id", "component")
-    labels = join.components(placed, sets)
+    labels = _joined_in_tiles(placed, sets, join)
     yield labels
     if largest > tile_shingles:
         cut_up = staged(with_component(members.where("parts > 1"), "component", labels))
         placed = staged(_stray_tiles(cut_up, tile_shingles))
         if not placed.isEmpty():
-            yield join.components(placed, sets)
+            yield _joined_in_tiles(placed, sets, join)
 
 
 def near_duplicate_groups(
