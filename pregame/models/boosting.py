@@ -4,10 +4,8 @@ MLlib's boosted trees handle two classes only and cannot penalize leaf values, s
 the second-order method of Chen and Guestrin (2016) instead. Tasks add up gradients per node, feature
 and bin; the splits are read off those sums, whose size does not depend on the number of rows.
 
-Growing a tree takes one pass per level. To need one pass per *round*, consecutive rounds overlap like
-an assembly line: the pass that finishes round `r` also adds a level to each of the next `depth - 1`.
-Leaf values and last splits always see the gradients left by all earlier rounds. Only the upper splits
-are chosen a few rounds early.
+Every level of a round is grown on that round's own gradients, in a pass of its own. A pass adds up only the
+lighter child of each node, because its sibling's sums are the rest of their parent's.
 """
 
 from __future__ import annotations
@@ -26,8 +24,9 @@ from pregame.models.blocks import Blocks
 from pregame.models.examples import ROW_HASH, Examples, log_softmax, shared_columns
 from pregame.models.trees import NO_SPLIT, BoostedModel, add_rounds, descend, level_nodes, start_margins, to_bins
 
-# Cached margins are brought up to date this often; in between, each pass adds the newer trees itself.
-_PASSES_PER_UPDATE = 20
+# Cached margins are brought up to date this often. In between, each pass adds the few newer trees itself,
+# which costs less than storing the margins again.
+_PASSES_PER_UPDATE = 16
 
 # Gradients are rounded to multiples of this, so that their sums are exact in any order, and rounding
 # cannot break a tie between two splits differently from one run to the next.
@@ -65,42 +64,45 @@ def _label_shares(job: FitJob) -> np.ndarray:
 
 
 def _binned(setups: list[tuple[Examples, list, np.ndarray]], columns: dict[str, np.ndarray]) -> list[dict]:
-    """A block: for each model, the bins, label codes, hashes and margins of its training rows."""
+    """A block: for each model, the bins, label codes, hashes and starting margins of its training rows."""
     block = []
     for examples, edges, start in setups:
         x, codes = examples.take(columns)
         hashes = columns[ROW_HASH][examples.chosen(columns)].view(np.uint64)
-        block.append({"bins": to_bins(x, edges), "codes": codes, "hashes": hashes, "margins": start_margins(start, x)})
+        margins = start_margins(start, x) if start[:, :-1].any() else start[:, -1:]
+        block.append({"bins": to_bins(x, edges), "codes": codes.astype(np.uint8), "hashes": hashes, "start": margins})
     return block
 
 
-def _caught_up(all_rounds: list[tuple], block: list[dict]) -> list[dict]:
-    return [
-        {**rows, "margins": add_rounds(rows["margins"], rows["bins"], *rounds)}
-        for rows, rounds in zip(block, all_rounds)
-    ]
+def _margins(all_rounds: Sequence[tuple], block: list[dict], cached: list | None = None) -> list[np.ndarray]:
+    """Each model's margins for a block: the `cached` ones, plus the rounds that have been finished since."""
+    cached = cached or [rows["start"] + np.zeros(len(rows["codes"])) for rows in block]
+    return [add_rounds(margins, rows["bins"], *rounds) for rows, margins, rounds in zip(block, cached, all_rounds)]
 
 
-def _histograms(requests: list[SimpleNamespace], block: list[dict]) -> list[np.ndarray]:
-    """For every growing round: sums of gradient and curvature by class, sampled column, node and bin."""
-    histograms = []
-    for rows, request in zip(block, requests):
-        bins = rows["bins"]
-        p = np.exp(log_softmax(add_rounds(rows["margins"], bins, *request.newer_rounds)))
-        gradient = p - (rows["codes"] == np.arange(len(p))[:, None])
+def _histogram(rows: dict, margins: np.ndarray, request: SimpleNamespace) -> np.ndarray:
+    """Sums of gradient and curvature by class, sampled column, wanted node and bin."""
+    p, n_bins = np.exp(log_softmax(margins)), request.n_bins
+    places = descend(rows["bins"], request.feature, request.cut, request.level)
+    # A row's hash times the round's odd salt is uniform again, and the same in any retry.
+    is_sampled = rows["hashes"] * request.row_salt <= request.row_sample * 2.0**64
+    sums = np.empty((2, *request.columns.shape, max(1, 2**request.level // 2) * n_bins))
+    for label, (columns, wanted, place) in enumerate(zip(request.columns, request.wanted, places)):
+        chosen = np.flatnonzero(is_sampled & wanted.take(place))
+        chance, is_label = p[label].take(chosen), rows["codes"].take(chosen) == label
         # All classes step at once, so each takes twice its own curvature, which bounds the joint one.
-        moments = np.rint(np.stack([gradient, 2 * p * (1 - p)]) / _GRAIN) * _GRAIN
-        for level, feature, cut, columns, row_salt in request.growing:
-            # A row's hash times the round's odd salt is uniform again, and the same in any retry.
-            sampled = moments * (rows["hashes"] * row_salt <= request.row_sample * 2.0**64)
-            first_cell = descend(bins, feature, cut, level).astype(np.intp) * request.n_bins
-            sums = np.empty((2, *columns.shape, 2**level * request.n_bins))
-            for (label, slot), column in np.ndenumerate(columns):
-                cell = first_cell[label] + bins[column]
-                sums[0, label, slot] = np.bincount(cell, sampled[0, label], sums.shape[-1])
-                sums[1, label, slot] = np.bincount(cell, sampled[1, label], sums.shape[-1])
-            histograms.append(sums.reshape(2, *columns.shape, 2**level, request.n_bins))
-    return histograms
+        moments = np.rint(np.stack([chance - is_label, 2 * chance * (1 - chance)]) / _GRAIN) * _GRAIN
+        first_cell = (place.take(chosen) >> 1).astype(np.intp) * n_bins
+        for slot, column in enumerate(columns):
+            cell = first_cell + rows["bins"][column].take(chosen)
+            sums[0, label, slot] = np.bincount(cell, moments[0], sums.shape[-1])
+            sums[1, label, slot] = np.bincount(cell, moments[1], sums.shape[-1])
+    return sums.reshape(2, *request.columns.shape, -1, n_bins)
+
+
+def _histograms(all_rounds: Sequence[tuple], requests: Sequence, block: list[dict], *cached: list) -> list[np.ndarray]:
+    growing = zip(block, _margins(all_rounds, block, *cached), requests)
+    return [_histogram(rows, margins, request) for rows, margins, request in growing if request]
 
 
 class _Forest:
@@ -125,40 +127,49 @@ class _Forest:
         self._columns = np.sort(for_columns.random((*shape, n_features)).argsort()[..., :n_columns])
         self._row_salts = for_rows.integers(2**64, size=settings.rounds, dtype=np.uint64) | np.uint64(1)
         self._passes = self._rounds_cached = 0
+        self._parents = self._right_is_lighter = None
 
     @property
-    def finished_rounds(self) -> int:
-        return min(max(self._passes - self.settings.depth + 1, 0), self.settings.rounds)
-
-    @property
-    def growing_rounds(self) -> range:
-        return range(self.finished_rounds, min(self._passes + 1, self.settings.rounds))
+    def is_growing(self) -> bool:
+        return self._passes < self.settings.rounds * self.settings.depth
 
-    def _newer_rounds(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        newer = slice(self._rounds_cached, self.finished_rounds)
+    def newer_rounds(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The finished rounds that the cached margins lack."""
+        newer = slice(self._rounds_cached, self._passes // self.settings.depth)
         return self.model.feature[newer], self.model.cut[newer], self.model.value[newer]
 
     def hand_over(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The finished rounds that the cached margins lack. The caller must add them."""
-        rounds, self._rounds_cached = self._newer_rounds(), self.finished_rounds
+        """`newer_rounds`, which the caller must add to the cached margins."""
+        rounds, self._rounds_cached = self.newer_rounds(), self._passes // self.settings.depth
         return rounds
 
-    def request(self) -> SimpleNamespace:
-        """What the next pass must know. A growing round comes with its level, splits and samples."""
-        model, settings = self.model, self.settings
-        growing = [
-            (self._passes - r, model.feature[r], model.cut[r], self._columns[r], self._row_salts[r])
-            for r in self.growing_rounds
-        ]
+    def request(self) -> SimpleNamespace | None:
+        """What the next pass must know: the round's splits so far, its samples and the nodes that are `wanted`."""
+        if not self.is_growing:
+            return None
+        (number, level), model = divmod(self._passes, self.settings.depth), self.model
+        wanted = np.ones((len(model.labels), 1), bool)
+        if level:
+            wanted = np.stack([~self._right_is_lighter, self._right_is_lighter], axis=-1).reshape(len(wanted), -1)
         return SimpleNamespace(
-            newer_rounds=self._newer_rounds(), growing=growing, n_bins=settings.bins, row_sample=settings.row_sample
+            level=level,
+            wanted=wanted,
+            feature=model.feature[number],
+            cut=model.cut[number],
+            columns=self._columns[number],
+            row_salt=self._row_salts[number],
+            row_sample=self.settings.row_sample,
+            n_bins=self.settings.bins,
         )
 
-    def grow(self, histograms: Sequence[np.ndarray]) -> None:
-        """Add one level to every growing round."""
-        for number, histogram in zip(self.growing_rounds, histograms, strict=True):
-            self._split_level(number, self._passes - number, histogram)
-        self._passes += 1
+    def grow(self, histogram: np.ndarray) -> None:
+        """Add a level to the current round, from the sums that `request` asked for."""
+        number, level = divmod(self._passes, self.settings.depth)
+        if level:
+            left = np.where(self._right_is_lighter[:, None, :, None], self._parents - histogram, histogram)
+            histogram = np.stack([left, self._parents - left], axis=-2).reshape(*left.shape[:3], 2**level, -1)
+        self._split_level(number, level, histogram)
+        self._parents, self._passes = histogram, self._passes + 1
 
     def _split_level(self, number: int, level: int, histogram: np.ndarray) -> None:
         settings, model, nodes = self.settings, self.model, level_nodes(level)
@@ -177,8 +188,9 @@ class _Forest:
         model.feature[number, :, nodes] = np.take_along_axis(self._columns[number], slot, axis=1)
         model.cut[number, :, nodes] = np.where(gain > 0, cut, NO_SPLIT)
         model.gain[number, :, nodes] = gain
+        goes_left = np.where(gain[..., None] > 0, np.take_along_axis(left, best[None, ..., None], -1), whole)
+        self._right_is_lighter = 2 * goes_left[1, ..., 0] > whole[1, ..., 0]
         if level == settings.depth - 1:
-            goes_left = np.where(gain[..., None] > 0, np.take_along_axis(left, best[None, ..., None], -1), whole)
             leaves = np.concatenate([goes_left, whole - goes_left], axis=-1).reshape(2, len(model.labels), -1)
             model.value[number] = -settings.learning_rate * leaves[0] / (leaves[1] + settings.l2)
 
@@ -201,12 +213,13 @@ def boost(rows: DataFrame, jobs: Sequence[FitJob], starts: Sequence[np.ndarray])
     edges = _bin_edges(rows, jobs)
     forests = list(map(_Forest, jobs, edges, starts))
     setups = list(zip(views, edges, starts))
-    n_passes = max(job.learner.rounds + job.learner.depth - 1 for job in jobs)
+    n_passes = max(job.learner.rounds * job.learner.depth for job in jobs)
     with Blocks(columns, sum(job.training.size for job in jobs), partial(_binned, setups)) as blocks:
         for done in range(1, n_passes + 1):
-            histograms = iter(blocks.sum(partial(_histograms, [forest.request() for forest in forests])))
-            for forest in forests:
-                forest.grow([next(histograms) for _ in forest.growing_rounds])
+            rounds, requests = zip(*((forest.newer_rounds(), forest.request()) for forest in forests))
+            growing = [forest for forest in forests if forest.is_growing]
+            for forest, histogram in zip(growing, blocks.sum(partial(_histograms, rounds, requests)), strict=True):
+                forest.grow(histogram)
             if done % _PASSES_PER_UPDATE == 0:
-                blocks.update(partial(_caught_up, [forest.hand_over() for forest in forests]))
+                blocks.update(partial(_margins, [forest.hand_over() for forest in forests]))
     return [forest.model for forest in forests]

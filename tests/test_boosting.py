@@ -62,8 +62,7 @@ def test_every_split_and_leaf_is_the_best_for_its_gradients(rows, monkeypatch):
         for label in range(3):
             members = [np.arange(len(x))]
             for node, (feature, cut) in enumerate(zip(model.feature[number, label], model.cut[number, label])):
-                levels_below = settings.depth - (node + 1).bit_length()
-                p, here = softmax(margins[max(number - levels_below, 0)])[:, label], members[node]
+                p, here = softmax(margins[number])[:, label], members[node]
                 gradient, curvature = p - truth[:, label], 2 * p * (1 - p)
                 gain = best_gain(x[here], gradient[here], curvature[here], settings)
                 assert model.gain[number, label, node] == pytest.approx(gain, abs=2e-3)

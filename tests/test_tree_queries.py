@@ -1,5 +1,7 @@
 """The queries that fit full-size tree models, judged by their quality on held-out rows."""
 
+from pathlib import Path
+
 import pytest
 from numpy.testing import assert_allclose
 
@@ -34,6 +36,14 @@ def test_tree_models_beat_the_baselines_on_the_held_out_event(result_of, sample_
     assert log_loss(predicted.y_true, probabilities_of(predicted)) < Regression(train, []).loss(test)
 
 
+def test_with_enough_rows_the_trees_are_about_as_good_as_the_logistic_model(spark, sample_dir):
+    large_dir = str(Path(sample_dir).with_name("sf0.1"))
+    train, test = hold_out_latest(load_complete(large_dir))
+    predicted = modeling.model_boosted_trees(spark, large_dir).toPandas()
+    assert len(train) >= 30_000
+    assert log_loss(predicted.y_true, probabilities_of(predicted)) <= 1.03 * Regression(train).loss(test)
+
+
 def test_importance_ranks_terms_of_varying_features(result_of, awkward_dir):
     terms = result_of(modeling.boosted_tree_importance, "place")
     assert terms.holdout_lift.is_monotonic_decreasing and terms.gain_share.sum() == pytest.approx(1)
