@@ -1,38 +1,34 @@
 """Every player's strength from all results at once: a Bradley-Terry model with an L2 penalty.
 
-There is one parameter per player, so the optimizer must not need them in one place. It is L-BFGS
-written in terms of the gradients seen so far (after Chen, Wang and Zhou, 2014): a point is a list of
-weights on those gradients, and only their inner products come back. The gradients themselves are
-arrays sent to the tasks while a count shows the players to be few, and a table joined to the games
-beyond that.
+There is one parameter per player, so the optimizer must not need them in one place. It is L-BFGS in its
+vector-free form (Chen, Wang and Zhou, 2014). Each player's row holds their part of the last few steps and
+gradients, the next step is a list of weights on those, and only their inner products come back.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pregame.functions.ratings import ELO_SCALE
-from pregame.models.blocks import Blocks
 from pregame.operators.appearances import contests
-from pregame.operators.skew import lookup
-from pregame.session import task_rows
-from pregame.storage import LoopState, checkpointed
+from pregame.operators.skew import salts_needed
+from pregame.schemas import COLOURS
+from pregame.storage import LoopState, staged
 
 MEAN_RATING = 2500.0
 
-_MAX_PASSES = 500
+_MAX_PASSES = 2000
+# A player's history is this many numbers: steps, each followed by the gradient after it, oldest first.
+_HISTORY = 24
 
-# Evaluates the objective at a point, keeps the gradient there, and returns the objective with that
-# gradient's inner products with all gradients so far, itself last.
-_Evaluate = Callable[[np.ndarray], tuple[float, np.ndarray]]
+# Takes a step given as weights on the history, which then drops its oldest step and gradient. Returns the
+# objective, and the inner products of the new step and of the new gradient with the whole new history.
+_Move = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
 def fit_strengths(games: DataFrame, tolerance: float = 1e-8) -> DataFrame:
@@ -40,45 +36,60 @@ def fit_strengths(games: DataFrame, tolerance: float = 1e-8) -> DataFrame:
 
     The fit stops when the gradient has shrunk by the factor `tolerance`.
     """
-    pairings = checkpointed(
+    pairings = staged(
         contests(games)
         .groupBy(F.col("white_player").alias("white"), F.col("black_player").alias("black"))
         .agg(F.count("*").alias("n"), F.sum("score").alias("points"))
     )
-    # Dividing gradients by a guess at the curvature puts regulars and one-time players on one scale.
-    players = checkpointed(
-        pairings.select(F.explode(F.array("white", "black")).alias("player"), "n")
+    # Steps are in units of a guess at the curvature, which puts regulars and one-time players on one scale.
+    state = LoopState(
+        pairings.select(F.explode(F.array(*COLOURS)).alias("player"), "n")
         .groupBy("player")
-        .agg(F.sum("n").alias("n_games"), F.expr("1 + sum(n) / 5 AS curvature"))
+        .agg(F.sum("n").alias("n_games"), F.expr("pow(1 + sum(n) / 5, -0.5) AS unit"))
+        .withColumns({"strength": F.lit(0.0), "history": F.array_repeat(F.lit(0.0), _HISTORY)})
     )
-    fit = _fit_with_arrays if 0 < players.count() <= task_rows(games.sparkSession) else _fit_with_joins
+    # Only the players are shuffled for the first join of a pass, since the pairings are kept dealt out for it.
+    salts = {colour: _salts(pairings, colour) for colour in COLOURS}
+    salted = pairings.withColumns({f"{colour}_salt": F.pmod(F.hash(*COLOURS), salts[colour]) for colour in COLOURS})
+    salted = salted.repartition("white", "white_salt").sortWithinPartitions("white", "white_salt").persist()
+    try:
+        _minimize(lambda weights: _move(state, salted, salts, weights), tolerance)
+    finally:
+        salted.unpersist()
     rating = MEAN_RATING + F.col("strength") * (ELO_SCALE / math.log(10))
-    return fit(pairings, players, tolerance).select("player", "n_games", rating.alias("fitted_rating"))
-
-
-def _minimize(evaluate: _Evaluate, tolerance: float) -> np.ndarray:
-    """The minimum, as weights on the gradients that `evaluate` has kept."""
-    products = np.zeros((_MAX_PASSES, _MAX_PASSES))
-    point = step = gradient = np.zeros(_MAX_PASSES)
-    best, history = np.inf, []
-    for count, new_gradient in enumerate(np.eye(_MAX_PASSES)):
-        value, latest = evaluate((point + step)[:count])
-        products[count, : count + 1] = products[: count + 1, count] = latest
-        if latest[-1] <= tolerance**2 * max(products[0, 0], 1.0):
-            return (point + step)[: count + 1]
+    return state.rows.select("player", "n_games", rating.alias("fitted_rating"))
+
+
+def _salts(pairings: DataFrame, colour: str) -> Column:
+    salts = salts_needed(pairings, [colour])
+    return F.lit(1) if salts is None else salts
+
+
+def _minimize(move: _Move, tolerance: float) -> None:
+    basis, products = np.eye(_HISTORY), np.zeros((_HISTORY, _HISTORY))
+    steps, gradients = basis[::2], basis[1::2]
+    weights, best, was_too_long = np.zeros(_HISTORY), np.inf, False
+    for count in range(_MAX_PASSES):
+        value, latest = move(weights)
+        products = np.roll(products, -2, axis=(0, 1))
+        products[-2:], products[:, -2:] = latest, latest.T
+        if not count:
+            target = tolerance**2 * max(products[-1, -1], 1.0)
+        if products[-1, -1] <= target:
+            return
         if value > best * (1 + 1e-12):
-            step = step / 2
-            continue
-        if count:
-            history.append((step, new_gradient - gradient))
-        point, gradient, best = point + step, new_gradient, value
-        step = -_inverse_hessian_times(gradient, history, products[: count + 1, : count + 1])
+            # Go half of the way back to the best point. If the last step did that too, half of it is left.
+            weights, was_too_long = steps[-1] * (0.5 if was_too_long else -0.5), True
+        else:
+            pairs = zip(steps[1:], np.diff(gradients, axis=0))
+            history = [(step, change) for step, change in pairs if step @ products @ change > 0]
+            weights, best, was_too_long = -_inverse_hessian_times(gradients[-1], history, products), value, False
     raise RuntimeError(f"The strengths did not converge in {_MAX_PASSES} passes.")
 
 
 def _inverse_hessian_times(vector: np.ndarray, history: list[tuple], products: np.ndarray) -> np.ndarray:
     def dot(a: np.ndarray, b: np.ndarray) -> float:
-        return a[: len(products)] @ products @ b[: len(products)]
+        return a @ products @ b
 
     shares = []
     for step, change in reversed(history):
@@ -89,68 +100,34 @@ def _inverse_hessian_times(vector: np.ndarray, history: list[tuple], products: n
     return vector
 
 
-def _numbered(names: pa.Array, columns: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
-    white, black = (pc.index_in(pa.array(columns[side]), names).to_numpy() for side in ("white", "black"))
-    return white, black, columns["n"], columns["points"]
-
-
-def _loss_and_gradient(strength: np.ndarray, block: tuple[np.ndarray, ...]) -> list[np.ndarray]:
-    white, black, n, points = block
-    lead = strength[white] - strength[black]
-    softplus = np.logaddexp(0, lead)
-    excess = n * np.exp(lead - softplus) - points
-    gradient = np.bincount(white, excess, len(strength)) - np.bincount(black, excess, len(strength))
-    return [np.sum(n * softplus - points * lead), gradient]
-
-
-def _fit_with_arrays(pairings: DataFrame, players: DataFrame, tolerance: float) -> DataFrame:
-    table = players.toArrow()
-    curvature, gradients = table["curvature"].to_numpy(), np.empty((0, len(table)))
-
-    def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        nonlocal gradients
-        strength = weights @ gradients / curvature
-        loss, gradient = blocks.sum(partial(_loss_and_gradient, strength))
-        gradients = np.vstack([gradients, gradient + strength])
-        return loss + strength @ strength / 2, gradients @ (gradients[-1] / curvature)
-
-    n_games = pc.sum(table["n_games"]).as_py() // 2
-    with Blocks(pairings, n_games, partial(_numbered, table["player"].combine_chunks())) as blocks:
-        weights = _minimize(evaluate, tolerance)
-    return players.sparkSession.createDataFrame(table.append_column("strength", [weights @ gradients / curvature]))
-
-
-def _fit_with_joins(pairings: DataFrame, players: DataFrame, tolerance: float) -> DataFrame:
-    state = LoopState(players.withColumn("gradients", F.array().cast("array<double>")))
-
-    def strength_at(weights: np.ndarray) -> Column:
-        terms = (f" + {weight!r}D * gradients[{place}]" for place, weight in enumerate(weights.tolist()))
-        return F.expr(f"(0D{''.join(terms)}) / curvature")
-
-    def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        current = state.rows.select(*players.columns, "gradients", strength_at(weights).alias("strength"))
-        rated = pairings
-        for side in ("white", "black"):
-            rated = lookup(rated, current.selectExpr(f"player AS {side}", f"strength AS {side}_strength"), [side])
-        sums = (
-            rated.withColumn("lead", F.expr("white_strength - black_strength"))
-            .withColumn("excess", F.expr("n / (1 + exp(-lead)) - points"))
-            .withColumn("loss", F.expr("n * (greatest(lead, 0) + log1p(exp(-abs(lead)))) - points * lead"))
-            .selectExpr("stack(2, white, excess, loss, black, -excess, 0D) AS (player, excess, loss)")
-            .groupBy("player")
-            .agg(F.sum("excess").alias("excess"), F.sum("loss").alias("loss"))
+def _move(
+    state: LoopState, pairings: DataFrame, salts: dict[str, Column], weights: np.ndarray
+) -> tuple[float, np.ndarray]:
+    terms = f"zip_with(array({', '.join(f'{weight!r}D' for weight in weights.tolist())}), history, (w, h) -> w * h)"
+    moved = state.rows.selectExpr("*", f"aggregate({terms}, 0D, (total, term) -> total + term) AS step")
+    moved = moved.withColumn("strength", F.expr("strength + step * unit"))
+    for colour in COLOURS:
+        side = moved.selectExpr(f"player AS {colour}", f"strength AS {colour}_strength")
+        side = side.withColumn(f"{colour}_salt", F.explode(F.sequence(F.lit(0), salts[colour] - 1)))
+        pairings = pairings.join(side, [colour, f"{colour}_salt"])
+    sums = (
+        pairings.selectExpr(
+            *COLOURS,
+            "white_strength - black_strength AS lead",
+            "n / (1 + exp(-lead)) - points AS excess",
+            "n * (greatest(lead, 0) + log1p(exp(-abs(lead)))) - points * lead AS loss",
         )
-        state.advance(
-            current.join(sums, "player").selectExpr(
-                *players.columns,
-                "array_append(gradients, excess + strength) AS gradients",
-                "loss + strength * strength / 2 AS objective",
-            )
+        .selectExpr("stack(2, white, excess, loss, black, -excess, 0D) AS (player, excess, loss)")
+        .groupBy("player")
+        .agg(F.sum("excess").alias("excess"), F.sum("loss").alias("loss"))
+    )
+    state.advance(
+        moved.join(sums, "player").selectExpr(
+            *("player", "n_games", "unit", "strength"),
+            f"concat(slice(history, 3, {_HISTORY}), array(step, (excess + strength) * unit)) AS history",
+            "loss + strength * strength / 2 AS objective",
         )
-        newest = len(weights)
-        products = (f"sum(gradients[{place}] * gradients[{newest}] / curvature)" for place in range(newest + 1))
-        value, *latest = (total or 0.0 for total in state.rows.selectExpr("sum(objective)", *products).first())
-        return value, np.array(latest)
-
-    weights = _minimize(evaluate, tolerance)
-    return state.rows.withColumn("strength", strength_at(weights))
+    )
+    products = (f"sum(history[{new}] * history[{old}])" for new in range(_HISTORY)[-2:] for old in range(_HISTORY))
+    value, *latest = (total or 0.0 for total in state.rows.selectExpr("sum(objective)", *products).first())
+    return value, np.reshape(latest, (2, _HISTORY))

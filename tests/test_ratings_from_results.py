@@ -1,4 +1,4 @@
-"""Fitted strengths and live ratings, on both of their paths."""
+"""Fitted strengths and live ratings against brute force."""
 
 import math
 from collections import defaultdict
@@ -35,11 +35,14 @@ def test_strengths_are_the_optimum(spark, awkward_dir, contests):
     assert_optimal(players.fitted_player_strength(spark, awkward_dir), contests)
 
 
-def test_strengths_of_too_many_players_to_broadcast(spark, tiny_tasks):
+def test_strengths_with_a_hot_player_and_without_broadcasts(spark, tiny_tasks):
     results = [("a", "b", 1), ("a", "b", 1), ("b", "a", 0.5), ("b", "c", 1), ("d", "c", 1), ("e", "f", 1)]
+    results += [("a", f"guest {number}", 1) for number in range(8)]
     changes = ({"white_username": w, "black_username": b, **(DRAW if score < 1 else {})} for w, b, score in results)
     games = make_games(spark, *changes)
-    assert_optimal(fit_strengths(games), pd.DataFrame(results, columns=["white_player", "black_player", "white_score"]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        fitted = fit_strengths(games)
+    assert_optimal(fitted, pd.DataFrame(results, columns=["white_player", "black_player", "white_score"]))
 
 
 @pytest.mark.parametrize("task_rows", [200_000, 200, 5], ids=["all events small", "one large", "all large"])
