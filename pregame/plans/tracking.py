@@ -34,8 +34,8 @@ _RECORDS = (
 
 def export_artifacts(predictions: DataFrame, matrices: DataFrame, folder: str) -> None:
     """Add each run's predictions and confusion matrix to `folder`, as CSV in subfolders of its own."""
-    csv_writer(predictions).save(f"{folder}/predictions", mode="append", partitionBy="run_id")
-    csv_writer(matrices).save(f"{folder}/confusion_matrices", mode="append", partitionBy="run_id")
+    for name, rows in {"predictions": predictions, "confusion_matrices": matrices}.items():
+        csv_writer(rows.hint("rebalance", "run_id")).save(f"{folder}/{name}", mode="append", partitionBy="run_id")
 
 
 @dataclass(frozen=True)

@@ -23,8 +23,8 @@ from pregame.operators.splits import (
 from pregame.plans.experiments import compare_runs, fit_runs, predict_runs, run_experiment
 from pregame.plans.tracking import DEFAULT_EXPERIMENT, RunRecord, Tracker
 from pregame.schemas import LABELS
-from pregame.sources.datasets import load_dataset
-from pregame.storage import checkpointed
+from pregame.sources.datasets import csv_writer, load_dataset
+from pregame.storage import checkpointed, write_text
 
 # Given a dataset's features, the models to try on it.
 SpecFactory = Callable[[list[str]], Sequence[ModelSpec]]
@@ -74,6 +74,7 @@ def train_and_track(
 class ModelReport:
     """A dataset at a glance, and where each model goes wrong on it."""
 
+    n_rows: int
     families: dict[str, list[str]]
     events: DataFrame
     labels: DataFrame
@@ -81,19 +82,33 @@ class ModelReport:
     splits: DataFrame
     errors: DataFrame
 
-    def render(self, max_rows: int = 100) -> str:
-        """The report as text, showing up to `max_rows` rows of each table."""
-        sections = [f"{family} features: {', '.join(names)}" for family, names in self.families.items()]
-        tables = {
-            "Events": self.events.orderBy("event_rank"),
+    def write(self, folder: str) -> None:
+        """Fill the new `folder` with `report.txt`, and with every table, whole, as CSV."""
+        tables = {**self._summaries(), "Events": self.events.orderBy("event_rank")}
+        for title, table in tables.items():
+            csv_writer(table).save(f"{folder}/{title.lower().replace(' ', '_')}.csv")
+        write_text(self.errors.sparkSession, f"{folder}/report.txt", f"{self._overview()}\n\nEvents: see events.csv\n")
+
+    def render(self) -> str:
+        """The whole report as text, with a line for every event. Use `write` if those are very many."""
+        return f"{self._overview()}\n{_section('Events', self.events.orderBy('event_rank'))}"
+
+    def _summaries(self) -> dict[str, DataFrame]:
+        return {
             "Labels": self.labels.orderBy("place"),
             "First rows": self.first_rows,
             "Splits": self.splits,
             "Models": self.errors.orderBy("split", "place", "true_label"),
         }
-        for title, table in tables.items():
-            sections.append(f"\n{title}\n{table.limit(max_rows).toPandas().to_string(index=False)}")
-        return "\n".join(sections)
+
+    def _overview(self) -> str:
+        lines = [f"rows: {self.n_rows}", f"features: {sum(map(len, self.families.values()))}"]
+        lines += [f"{family} features: {', '.join(names)}" for family, names in self.families.items()]
+        return "\n".join([*lines, *(_section(title, table) for title, table in self._summaries().items())])
+
+
+def _section(title: str, table: DataFrame) -> str:
+    return f"\n{title}\n{table.toPandas().to_string(index=False)}"
 
 
 def model_report(
@@ -119,6 +134,7 @@ def model_report(
         "place",
     )
     return ModelReport(
+        n_rows=dataset.count(),
         families=feature_families(features),
         events=event_profile(dataset),
         labels=label_distribution(dataset),

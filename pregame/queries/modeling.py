@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -30,8 +29,6 @@ from pregame.schemas import ELO_FEATURE, LABELS, PREDICTIONS, PROBABILITIES
 from pregame.sources.tables import DATASET_TABLE, read_dataset, read_games, read_table, table_path
 from pregame.storage import staged, work_folder
 
-log = logging.getLogger(__name__)
-
 
 def _holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Split]:
     rows = complete_rows(read_dataset(spark, data_dir))
@@ -186,9 +183,9 @@ def run_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each of the six standard models goes wrong on both splits. The whole report is logged."""
+    """Where each of the six standard models goes wrong on both splits. The whole report is written to a folder."""
     report = training.model_report(read_dataset(spark, data_dir))
-    log.info("%s", report.render())
+    report.write(work_folder(spark, "report"))
     return report.errors
 
 

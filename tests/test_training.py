@@ -68,6 +68,16 @@ def test_the_report_shows_the_dataset_and_each_models_errors(spark, awkward_dir)
     assert all(part in text for part in ("elo features: elo_expected_white", "2024-10", "n_train", "First rows"))
 
 
+def test_the_report_lists_every_one_of_many_events(spark, tmp_path):
+    names = [f"event-{number:03}" for number in range(150)]
+    dataset = make_dataset(spark, *({"event": name, "label": label} for name in names for label in ("win", "loss")))
+    report = model_report(dataset, make_specs=lambda features: standard_specs(features, "prior"))
+    report.write(str(tmp_path))
+    text, events = report.render(), spark.read.csv(str(tmp_path / "events.csv"), header=True)
+    assert all(name in text for name in names) and tuples(events, "event") == [(name,) for name in names]
+    assert (tmp_path / "report.txt").read_text().startswith("rows: 300\nfeatures: 16\n")
+
+
 @pytest.mark.parametrize("kind", ["prior", "logistic", "two stages", "trees", "mllib"])
 def test_a_loaded_model_scores_exactly_like_the_fitted_one(spark, awkward_dir, tmp_path, kind):
     learner = {
