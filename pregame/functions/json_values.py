@@ -27,11 +27,23 @@ def is_valid_body(body: Column | str) -> Column:
     return after_first.eqNullSafe(F.array(seal(body))) & ~as_column(body).rlike(r"^\s*null\s*$")
 
 
+def without_string_values(text: Column | str) -> Column:
+    """Valid JSON text with every string emptied that is not a member's name."""
+    inside = r'(?:[^"\\]++|\\.)*+'
+    return F.regexp_replace(text, rf'"(?:({inside})"(?=\s*+:)|{inside}")', '"$1"')
+
+
 def json_type(value: Column | str) -> Column:
-    """The JSON type of a variant: string, number, boolean, array, object or null."""
-    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return (
-        F.when(kind.isin("string", "boolean", "array", "object"), kind)
-        .when(kind == "void", "null")
-        .when(kind.isNotNull(), "number")
+    """The JSON type of a member that was read as text from the result of `without_string_values`."""
+    first = F.left(value, F.lit(1))
+    kinds = {"": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+    known = (F.when(first == start, kind) for start, kind in kinds.items())
+    return F.coalesce(*known, F.when(first.isNull(), "null").otherwise("number"))
+
+
+def last_members(members: Column) -> Column:
+    """The `(key, value)` entries of an object that was read as a map. Of those with one name, the last counts."""
+    names = F.map_keys(members)
+    return F.filter(
+        F.map_entries(members), lambda entry, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), entry["key"])
     )

@@ -11,7 +11,14 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pregame.functions.json_values import STRICT_JSON, is_valid_body, json_type, seal
+from pregame.functions.json_values import (
+    STRICT_JSON,
+    is_valid_body,
+    json_type,
+    last_members,
+    seal,
+    without_string_values,
+)
 from pregame.functions.ratings import lenient_rating
 from pregame.schemas import COLOURS, ddl
 from pregame.storage import checkpointed
@@ -117,21 +124,27 @@ def document_kinds(responses: DataFrame) -> DataFrame:
 
 
 def game_field_profile(responses: DataFrame) -> DataFrame:
-    """How many raw games carry each field, such as `eco` or `white.rating`, in each JSON type."""
-    games = with_members(responses, {"games": "array<map<string, variant>>"}).select(
-        F.explode("games").alias("game")
-    )
-    # The leading null of each list stands for its owner, so one pass counts games and fields alike.
-    members = games.selectExpr("inline(concat(array(NULL), map_entries(game))) AS (member, value)")
-    inner = "map_entries(try_variant_get(value, '$', 'map<string, variant>'))"
-    fields = members.selectExpr(
-        "*", f"inline_outer(concat(array(NULL), {inner})) AS (inner_member, inner_value)"
-    ).selectExpr(
-        "coalesce(concat(member, '.', inner_member), member) AS field",
-        "if(inner_member IS NULL, value, inner_value) AS value",
-    )
-    counts = checkpointed(
-        fields.groupBy("field", json_type("value").alias("json_type")).agg(F.count("*").alias("n_games"))
-    )
+    """How many raw games carry each field, such as `eco` or `white.rating`, in each JSON type.
+
+    A name that an object repeats counts once, with its last value.
+    """
+
+    def described(name: Column, value: Column) -> Column:
+        return F.struct(name.alias("field"), json_type(value).alias("json_type"))
+
+    def with_inner_fields(member: Column) -> Column:
+        name, value = member["key"], member["value"]
+        members = F.when(value.startswith("{"), F.from_json(value, "map<string, string>"))
+        inner = F.transform(F.array(members), last_members)  # As an item of a list, the map is parsed only once.
+        fields = F.transform(inner[0], lambda entry: described(F.concat_ws(".", name, entry["key"]), entry["value"]))
+        return F.concat(F.array(described(name, value)), F.coalesce(fields, F.array()))
+
+    # Members are read as text, because a variant cannot hold an object with a repeated name.
+    document = F.from_json(without_string_values("body"), "games array<map<string, string>>")
+    games = responses.where(is_valid_body("body")).select(F.explode(document["games"]).alias("game"))
+    fields = F.array_distinct(F.flatten(F.transform(last_members(F.col("game")), with_inner_fields)))
+    # The leading null stands for the game itself, so one pass counts games and fields alike.
+    fields = games.select(F.inline(F.concat(F.array(F.lit(None)), fields)))
+    counts = checkpointed(fields.groupBy("field", "json_type").agg(F.count("*").alias("n_games")))
     all_games = counts.where("field IS NULL").select(F.sum("n_games")).scalar()
     return counts.where("field IS NOT NULL").withColumn("share", F.col("n_games") / all_games)

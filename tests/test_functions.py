@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pregame.functions import clocks, predictions, results, urls
 from pregame.functions.identity import game_key, player_key
-from pregame.functions.json_values import is_valid_body, json_type
+from pregame.functions.json_values import is_valid_body, json_type, without_string_values
 from pregame.functions.ratings import expected_score, rating_comparison
 from pregame.operators.documents import parse_documents
 from pregame.schemas import PREDICTIONS, ddl
@@ -82,7 +82,12 @@ def test_a_member_of_the_wrong_type_is_null_by_itself(spark):
 
 def test_json_types(spark):
     types = {'"1"': "string", "1": "number", "1.5": "number", "true": "boolean", "[]": "array", "null": "null"}
-    assert values_of(spark, lambda text: json_type(F.parse_json(text)), types) == list(types.values())
+    types |= {'"{\\": "': "string", '{"a": "b"}': "object", "-1e400": "number", "false": "boolean"}
+
+    def type_of_member(document):
+        return json_type(F.from_json(without_string_values(document), "map<string, string>")["a"])
+
+    assert values_of(spark, type_of_member, [f'{{"a" : {text}}}' for text in types]) == list(types.values())
 
 
 def test_a_valid_body_is_exactly_one_json_value(spark):
