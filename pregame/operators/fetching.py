@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pregame.functions.json_values import is_valid_body
 from pregame.operators.skew import lookup
 
+_GONE = (404, 410)
+
+# The shapes of HTTP dates after their weekday, and how to read each once a zone is appended.
+_HTTP_DATES = {
+    r"\d\d? [A-Za-z]{3} \d{4} \d\d:\d\d:\d\d": "d MMM yyyy HH:mm:ss X",
+    r"\d\d-[A-Za-z]{3}-\d\d \d\d:\d\d:\d\d": "dd-MMM-yy HH:mm:ss X",
+    r"[A-Za-z]{3} \d\d? \d\d:\d\d:\d\d \d{4}": "MMM d HH:mm:ss yyyy X",
+}
+
 # A success with a corrupt body is as worth repeating as a lost connection, a rate limit or a server error.
-_FETCH_STATE = """
+_FETCH_STATE = f"""
     CASE WHEN n_attempts = 0 THEN 'untried'
          WHEN answered THEN 'fetched'
-         WHEN last.http_status IN (404, 410) THEN 'gone'
+         WHEN last.http_status IN {_GONE} THEN 'gone'
          WHEN last.http_status IS NULL OR last.http_status IN (200, 429) OR last.http_status >= 500
              THEN 'retry'
          ELSE 'refused' END
@@ -41,18 +50,47 @@ def with_fetch_state(urls: DataFrame, attempts: DataFrame) -> DataFrame:
     return _with_history(urls, attempts).select(*urls.columns, "n_attempts", "fetch_state")
 
 
-def refetch_schedule(urls: DataFrame, attempts: DataFrame, backoff_seconds: float = 1.0) -> DataFrame:
+def with_is_gone(urls: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Add `is_gone` to each `url`: whether its last try was answered with 404 or 410."""
+    last_status = F.max_by("http_status", F.struct("fetched_at", "attempt_id"))
+    return lookup(urls, attempts.groupBy("url").agg(last_status.isin(*_GONE).alias("is_gone")), ["url"]).fillna(
+        {"is_gone": False}
+    )
+
+
+def _http_date(text: Column) -> Column:
+    """The time in any of the three formats of RFC 9110; null for other text."""
+    after_weekday = F.regexp_replace(F.regexp_extract(text, r"^\s*[A-Za-z]+,? +(.*?)(?: GMT)?\s*$", 1), " +", " ")
+    with_zone = F.concat(after_weekday, F.lit(" Z"))
+    times = (
+        F.when(after_weekday.rlike(f"^{shape}$"), F.try_to_timestamp(with_zone, F.lit(layout)))
+        for shape, layout in _HTTP_DATES.items()
+    )
+    return F.timestamp_add("SECOND", F.unix_seconds(F.coalesce(*times)), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+
+
+def refetch_schedule(
+    urls: DataFrame, attempts: DataFrame, backoff_seconds: float = 1.0, max_retries: int = 5
+) -> DataFrame:
     """The URLs worth requesting, each with the time `not_before` which a polite client waits.
 
-    The wait after a transient failure is the server's Retry-After in seconds, or else
-    `backoff_seconds` doubled for every earlier try of that request, and at most a day. Untried URLs
-    have no time.
+    After a transient failure that is what the server's Retry-After says, in seconds or as a date. Without a
+    readable one, the wait is `backoff_seconds` doubled for every earlier try of that request. A time is never
+    before the failure, nor after the last that a timestamp can hold. Untried URLs have no time.
+    `retries_exhausted` marks the requests that have failed again on retry number `max_retries` or later.
     """
-    asked = F.regexp_extract("last.retry_after", r"^\s*([0-9]+(?:\.[0-9]+)?)\s*$", 1).try_cast("double")
-    wait = F.least(F.coalesce(asked, backoff_seconds * F.pow(2.0, "last.attempt")), F.lit(86_400.0))
-    not_before = F.col("last.fetched_at") + F.make_dt_interval(secs=wait.cast("decimal(18, 6)"))
+    header, failed_at = F.col("last.retry_after"), F.col("last.fetched_at")
+    asked = F.regexp_extract(header, r"^\s*([0-9]+(?:\.[0-9]+)?)\s*$", 1).try_cast("double")
+    wait = F.coalesce(asked, backoff_seconds * F.pow(2.0, "last.attempt"))
+    wait = F.least(wait, F.timestamp_diff("SECOND", failed_at, F.expr("TIMESTAMP_NTZ '9999-12-31'")))
+    waited = failed_at + F.make_dt_interval(secs=wait.cast("decimal(18, 6)"))
     return (
         _with_history(urls, attempts)
         .where("fetch_state IN ('untried', 'retry')")
-        .select(*urls.columns, "n_attempts", not_before.alias("not_before"))
+        .select(
+            *urls.columns,
+            "n_attempts",
+            F.greatest(F.coalesce(_http_date(header), waited), failed_at).alias("not_before"),
+            (F.col("last.attempt") >= max_retries).eqNullSafe(True).alias("retries_exhausted"),
+        )
     )

@@ -119,7 +119,12 @@ waits AS (
     SELECT *, CASE WHEN regexp_full_match(trim(retry_after), '[0-9]+([.][0-9]+)?') THEN retry_after::DOUBLE
                    ELSE pow(2, attempt) END AS seconds
     FROM missing WHERE fetch_state IN ('untried', 'retry'))
-SELECT url, doc_level, n_attempts, fetched_at + to_seconds(least(seconds, 86400)) AS not_before FROM waits"""
+SELECT url, doc_level, n_attempts,
+       greatest(coalesce(try_strptime(trim(retry_after), '%a, %d %b %Y %H:%M:%S GMT'),
+                         fetched_at + to_seconds(seconds)),
+                fetched_at) AS not_before,
+       coalesce(attempt >= 5, false) AS retries_exhausted
+FROM waits"""
 
 REMOVED_ACCOUNTS = f"""WITH {_STORED_WALK}
 SELECT lower(username) AS username, count(DISTINCT event) AS n_events, min(event) AS first_event
