@@ -5,7 +5,8 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pregame.functions import quoted
@@ -14,6 +15,8 @@ from pregame.storage import exists
 
 _FORMATS = {".parquet": "parquet", ".pq": "parquet", ".csv": "csv"}
 _KNOWN_TYPES = {"row_id": "bigint", "seq": "bigint", **DATASET}
+# How other tools spell a missing number, in lower case.
+_MISSING_NUMBERS = ("", "na", "n/a", "#n/a", "<na>", "nan", "null", "none")
 
 # RFC 4180 quoting, with white space kept as it is.
 _CSV_DIALECT = {
@@ -45,19 +48,30 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.selectExpr(*cells).write.format("csv").options(**_CSV_DIALECT, emptyValue="", lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read what `csv_writer` wrote. Without a schema every column is text."""
-    return spark.read.csv(path, schema=schema, multiLine=True, **_CSV_DIALECT)
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, line_breaks: bool = True
+) -> DataFrame:
+    """Read what `csv_writer` wrote. Without a schema every column is text.
+
+    A file whose cells may hold `line_breaks` must be read by one task. Any other is split among many.
+    """
+    return spark.read.csv(path, schema=schema, multiLine=line_breaks, **_CSV_DIALECT)
 
 
 def _typed_by_name(cells: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    def typed(name: str) -> str:
-        cell, kind = quoted(name), types.get(name, "double")
-        # Tools without nullable integers write 2500 as 2500.0.
-        text = f"regexp_replace({cell}, '[.]0*$', '')" if kind == "bigint" else cell
-        return f"try_cast({text} AS {kind}) AS {cell}"
+    def typed(name: str) -> Column:
+        cell, kind = F.col(quoted(name)), types.get(name, "double")
+        if kind == "string":
+            return cell
+        value = cell.try_cast(kind)
+        if kind == "bigint":
+            # Tools without nullable integers write 2500 as 2500.0 or 2.5e3.
+            exact = cell.try_cast("decimal(38, 18)")
+            value = F.coalesce(value, F.when(exact % 1 == 0, exact.try_cast(kind)))
+        problem = F.raise_error(F.concat(F.lit(f"Column {name} must hold {kind} values, but holds: "), cell))
+        return F.when(~F.lower(F.trim(cell)).isin(*_MISSING_NUMBERS), F.coalesce(value, problem)).alias(name)
 
-    return cells.selectExpr(*map(typed, cells.columns))
+    return cells.select(*map(typed, cells.columns))
 
 
 def write_dataset(rows: DataFrame, path: str) -> None:
@@ -66,14 +80,15 @@ def write_dataset(rows: DataFrame, path: str) -> None:
     writer.save(path, mode="overwrite")
 
 
-def load_dataset(spark: SparkSession, path: str) -> DataFrame:
+def load_dataset(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Load a dataset from a file or a folder of parts.
 
-    CSV columns are typed by their names, and unknown ones load as numeric features. A missing path
+    CSV columns are typed by their names, and unknown ones load as numeric features. A cell that is neither
+    missing nor of its column's type fails the job that reads it. For `line_breaks`, see `read_csv`. A missing path
     raises `FileNotFoundError`; one that exists under another extension, `UnknownFormatError`.
     """
     if not exists(spark, path):
         raise FileNotFoundError(f"There is no dataset at {path}.")
     if dataset_format(path) == "csv":
-        return _typed_by_name(read_csv(spark, path), _KNOWN_TYPES)
+        return _typed_by_name(read_csv(spark, path, line_breaks=line_breaks), _KNOWN_TYPES)
     return spark.read.parquet(path)

@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from pregame.session import settings
 from pregame.sources.datasets import UnknownFormatError, load_dataset, write_dataset
 from tests.support import make_dataset, tuples
 
@@ -33,6 +34,27 @@ def test_csv_from_other_tools_is_typed_by_header(spark, tmp_path):
     assert tuples(loaded) == [(None, None, "1.0", "draw"), (2500, 3.0, "007", "win")]
 
 
+def test_whole_numbers_load_in_any_spelling(spark, tmp_path):
+    (tmp_path / "d.csv").write_text("row_id,white_rating\n1,2.5e3\n2, 2500.00\n3,+2500\n4,NaN\n5,NA\n")
+    loaded = load_dataset(spark, str(tmp_path / "d.csv"))
+    assert tuples(loaded) == [(1, 2500), (2, 2500), (3, 2500), (4, None), (5, None)]
+
+
+@pytest.mark.parametrize(("column", "cell"), [("white_rating", "2500.5"), ("row_id", "1e30"), ("novel", "high")])
+def test_an_unreadable_cell_fails_the_job(spark, tmp_path, column, cell):
+    (tmp_path / "d.csv").write_text(f"{column}\n1\n{cell}\n")
+    with pytest.raises(Exception, match=f"Column {column} must hold .* but holds: {cell}"):
+        load_dataset(spark, str(tmp_path / "d.csv")).collect()
+
+
+def test_a_file_without_line_breaks_in_its_cells_is_split_among_tasks(spark, tmp_path):
+    (tmp_path / "d.csv").write_text("row_id,event\n" + "".join(f'{number},"a,b"\n' for number in range(1000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        loaded = load_dataset(spark, str(tmp_path / "d.csv"), line_breaks=False)
+        assert loaded.rdd.getNumPartitions() > 3
+        assert tuples(loaded) == [(number, "a,b") for number in range(1000)]
+
+
 def test_a_missing_path_is_noticed_before_an_unknown_extension(spark, tmp_path):
     path = tmp_path / "d.xlsx"
     with pytest.raises(FileNotFoundError):
