@@ -17,7 +17,7 @@ from pregame.operators.appearances import appearances, with_players
 from pregame.operators.form import RECENT_GAMES
 from pregame.operators.running import Running, running_last, running_sum, running_tail
 from pregame.operators.skew import lookup
-from pregame.operators.timeline import IS_EARLY, timeline, totals_over_time, with_event_start
+from pregame.operators.timeline import IS_EARLY, timed_games, timeline, totals_over_time, with_event_start
 from pregame.schemas import COLOURS, SIDE_FIELDS
 from pregame.storage import checkpointed
 
@@ -48,7 +48,8 @@ _MEETINGS = _Tallies(n="1", wins="int(score = 1)", losses="int(score = 0)")
 
 def player_history(games: DataFrame, recent_games: int = RECENT_GAMES) -> DataFrame:
     """Per event and entrant: earlier scored games, mean score, shares of draws and timeouts, recent score."""
-    sides = appearances(with_event_start(games, *SIDE_FIELDS))
+    games = timed_games(games, *SIDE_FIELDS)
+    sides = appearances(with_event_start(games))
     results = sides.where("score IS NOT NULL").selectExpr(
         "player",
         "event",
@@ -64,6 +65,7 @@ def player_history(games: DataFrame, recent_games: int = RECENT_GAMES) -> DataFr
         timeline(results, "end_time", entrants, "event_start"),
         keys=["player"],
         tie_break=["seq", "is_black"],
+        sized_like=appearances(games),
         latest=running_tail("game", recent_games + 1),
         **_RESULTS.so_far(),
     )
@@ -106,13 +108,14 @@ def head_to_head(games: DataFrame) -> DataFrame:
     # A pair is kept in text order, and its meetings are scored from the view of the first player.
     pair = ["first", "second"]
     white_score, white_is_first = score(game_label()), F.expr("white_player < black_player")
-    paired = with_event_start(
+    games = timed_games(
         with_players(games),
         F.least("white_player", "black_player").alias("first"),
         F.greatest("white_player", "black_player").alias("second"),
         white_is_first.alias("white_is_first"),
         F.when(white_is_first, white_score).otherwise(1 - white_score).alias("score"),
     )
+    paired = with_event_start(games)
     meetings = paired.where("first != second AND score IS NOT NULL")
     rows = timeline(
         meetings.selectExpr(*pair, "seq", "end_time", *_MEETINGS.of_game()),
@@ -120,7 +123,7 @@ def head_to_head(games: DataFrame) -> DataFrame:
         paired.select(*pair, "seq", "event", "event_start", "white_is_first"),
         "event_start",
     )
-    answers = totals_over_time(rows, pair, **_MEETINGS.so_far()).where("NOT is_fact")
+    answers = totals_over_time(rows, pair, sized_like=games, **_MEETINGS.so_far()).where("NOT is_fact")
     early = meetings.where(IS_EARLY).groupBy(*pair, "event").agg(*_MEETINGS.of_early_games())
     return (
         lookup(answers, early, [*pair, "event"])

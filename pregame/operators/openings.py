@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pregame.operators.appearances import appearances
 from pregame.operators.running import running_min, running_sum
 from pregame.operators.skew import lookup
-from pregame.operators.timeline import IS_EARLY, timeline, totals_over_time, with_event_start
+from pregame.operators.timeline import IS_EARLY, timed_games, timeline, totals_over_time, with_event_start
 from pregame.schemas import SIDE_FIELDS
 from pregame.storage import checkpointed, staged
 
@@ -25,7 +25,7 @@ def opening_repertoire(games: DataFrame) -> DataFrame:
     Most entrants read these off running totals. But a running favourite cannot forget an event's own
     early games, so the few entrants who have any ask about each of their openings separately.
     """
-    sides = appearances(with_event_start(games, *SIDE_FIELDS, "eco"))
+    sides = appearances(with_event_start(timed_games(games, *SIDE_FIELDS, "eco")))
     played = sides.where("eco != ''")
     early = staged(played.where(IS_EARLY).groupBy(*_ENTRY, "event_start", "eco").agg(F.count("*").alias("n_early")))
     irregular = early.select(*_ENTRY, "event_start").distinct()

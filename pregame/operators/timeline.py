@@ -19,9 +19,13 @@ from pregame.storage import checkpointed, staged
 IS_EARLY = "end_time < event_start"
 
 
-def with_event_start(games: DataFrame, *columns: Column | str) -> DataFrame:
-    """`seq`, `event`, `end_time` and `columns` of each game, and its event's earliest start as `event_start`."""
-    games = checkpointed(games.select("seq", "event", "start_time", "end_time", *columns))
+def timed_games(games: DataFrame, *columns: Column | str) -> DataFrame:
+    """`seq`, `event`, both times and `columns` of each game, computed once."""
+    return checkpointed(games.select("seq", "event", "start_time", "end_time", *columns))
+
+
+def with_event_start(games: DataFrame) -> DataFrame:
+    """Add to `timed_games` their event's earliest start as `event_start`."""
     starts = staged(games.groupBy("event").agg(F.min("start_time").alias("event_start")))
     return lookup(games, starts, ["event"])
 
@@ -34,10 +38,14 @@ def timeline(facts: DataFrame, known_at: str, questions: DataFrame, asked_at: st
 
 
 def totals_over_time(
-    rows: DataFrame, keys: Sequence[str], tie_break: Sequence[str] = ("seq",), **totals: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    tie_break: Sequence[str] = ("seq",),
+    sized_like: DataFrame | None = None,
+    **totals: Running,
 ) -> DataFrame:
     """Add running `totals` within `keys` to a timeline.
 
     A question sees only facts from strictly before its moment, and none if it has no moment.
     """
-    return with_running(rows, keys, [F.asc_nulls_first("moment"), "is_fact", *tie_break], **totals)
+    return with_running(rows, keys, [F.asc_nulls_first("moment"), "is_fact", *tie_break], sized_like, **totals)
