@@ -12,15 +12,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pregame.functions.identity import game_key
+from pregame.operators.appearances import appearances
 from pregame.operators.documents import GAME_FIELDS
 from pregame.operators.filters import BLITZ_CHESS, GameFormat, account_of, distinct_accounts
 from pregame.operators.skew import lookup
 from pregame.plans.dataset import Dataset
 from pregame.schemas import COLOURS, DATASET, ddl
 from pregame.sources.changelog import SIGN, ChangeLog, added, net, replaced
-from pregame.storage import staged
+from pregame.storage import scratch_scope, staged
+from pregame.streaming.firsts import follow_firsts
 
 _PLACE = {"seq": "bigint", "event": "string", "round_number": "bigint", "group_number": "bigint"}
 _OPTIONAL = {**GAME_FIELDS, "game_key": "string", "end_time": "timestamp_ntz"}
@@ -42,6 +45,12 @@ def only_events_of(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda table: lookup(table, listed, ["event"], "left_semi")
 
 
+def _identified(games: DataFrame) -> DataFrame:
+    key = game_key()
+    identity = F.coalesce(F.concat(F.lit("="), key), F.col("seq").cast("string"))
+    return games.withColumns({"identity": identity, "game_key": key})
+
+
 class GameLedger(ChangeLog):
     """Of each game, the delivery with the lowest `seq` so far: its place and the chosen `fields`."""
 
@@ -51,9 +60,11 @@ class GameLedger(ChangeLog):
 
     def admit(self, games: DataFrame, version: int | None = None) -> None:
         """Add new games, and let a late first delivery displace the copy that came before it."""
-        key = game_key()
-        identity = F.coalesce(F.concat(F.lit("="), key), F.col("seq").cast("string"))
-        self.keep_first(games.withColumns({"identity": identity, "game_key": key}), ["seq"], version)
+        self.keep_first(_identified(games), ["seq"], version)
+
+    def follow(self, games: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+        """Admit a stream of deliveries. The ledger is opened only for those that displace a copy."""
+        return follow_firsts(_identified(games), self, ["seq"], checkpoint, interval)
 
 
 class GameView(ABC):
@@ -71,6 +82,15 @@ class GameView(ABC):
     def apply(self, games: DataFrame) -> None:
         """Take in one delivery."""
         self.ledger.admit(games, self.input_version + 1)
+        with scratch_scope():
+            self._catch_up()
+
+    def follow(self, games: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+        """Take in a stream of deliveries, with Spark's state store telling new games from copies."""
+        offers, next_version = _identified(games), lambda: self.input_version + 1
+        return follow_firsts(offers, self.ledger, ["seq"], checkpoint, interval, next_version, self._catch_up)
+
+    def _catch_up(self) -> None:
         self.table.commit(self.changes_since(self.table.version), self.input_version)
 
     def read(self) -> DataFrame:
@@ -83,7 +103,7 @@ class GameView(ABC):
 
 
 class IncrementalDataset(GameView):
-    """The training dataset. Form stays within an event, so only the events that changed are recomputed."""
+    """The training dataset. Only changed games, and their players' later rounds in that event, are recomputed."""
 
     def __init__(self, spark: SparkSession, folder: str, game_format: GameFormat = BLITZ_CHESS) -> None:
         super().__init__(spark, folder, tuple(GAME_FIELDS), f"seq bigint, {ddl(DATASET)}", ["seq"])
@@ -102,14 +122,25 @@ class IncrementalDataset(GameView):
     def changes_since(self, version: int) -> DataFrame:
         if not version:
             return added(self._rows_of(self.ledger.read()))
-        events = self.ledger.changes(version).select("event")
+        changes = self.ledger.changes(version)
+        touched = changes.select("event", "seq")
         if self.accounts.version > version:
             names = F.explode(F.array(*map(account_of, COLOURS))).alias("username")
-            entries = self.ledger.read().select("event", names)
+            entries = self.ledger.read().select("event", "seq", names)
             newly_removed = lookup(entries, self.accounts.changes(version), ["username"], "left_semi")
-            events = events.union(newly_removed.select("event"))
-        touched = only_events_of(events)
-        return net(replaced(touched(self.table.read()), self._rows_of(touched(self.ledger.read()))))
+            touched = staged(touched.union(newly_removed.select("event", "seq")))
+        in_touched_events, entrant = only_events_of(touched), ["event", "player"]
+        games = in_touched_events(self.ledger.read())
+        sides = appearances(games).select(*entrant, "round_number", "seq")
+
+        changed_from = appearances(changes).groupBy(*entrant).agg(F.min("round_number").alias("changed_round"))
+        later = lookup(sides, changed_from, entrant, "inner").where("round_number > changed_round")
+        stale = staged(touched.select("seq").union(later.select("seq")).distinct())
+        # The form in a stale row needs the other games of both of its players.
+        players = sides.join(stale, "seq", "left_semi").select(*entrant).distinct()
+        needed = stale.union(lookup(sides, players, entrant, "left_semi").select("seq"))
+        old, new = in_touched_events(self.table.read()), self._rows_of(staged(games.join(needed, "seq", "left_semi")))
+        return net(replaced(old, new).join(stale, "seq", "left_semi"))
 
     def _rows_of(self, games: DataFrame) -> DataFrame:
         return Dataset(games, self.accounts.read(), game_format=self.game_format).rows

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from pregame.models.persistence import save_model
 from pregame.models.specs import standard_specs
 from pregame.operators.matrix import complete_rows, feature_columns
 from pregame.plans.experiments import fit_model
 from pregame.plans.incremental import GameLedger, GameView, IncrementalDataset
+from pregame.session import own_session
 from pregame.sources.responses import ResponseStore
 from pregame.sources.tables import read_dataset, read_games, read_table
 from pregame.storage import work_folder
@@ -20,9 +22,9 @@ from pregame.streaming.games import EventAudit, HourlyOutcomes, PlayerForm
 from pregame.streaming.predictions import RunMonitor, append_to_table, score_games
 
 
-def _catch_up(table: DataFrame, order: str, apply: Callable[[DataFrame], None]) -> None:
+def _catch_up(table: DataFrame, order: str, follow: Callable[[DataFrame, str], StreamingQuery]) -> None:
     folder = work_folder(table.sparkSession, "stream")
-    maintain(replay(table, order, f"{folder}/inbox"), apply, f"{folder}/checkpoint").awaitTermination()
+    follow(replay(table, order, f"{folder}/inbox"), f"{folder}/checkpoint").awaitTermination()
 
 
 def _games_with(spark: SparkSession, data_dir: str, columns: Iterable[str]) -> DataFrame:
@@ -31,7 +33,7 @@ def _games_with(spark: SparkSession, data_dir: str, columns: Iterable[str]) -> D
 
 
 def _follow_games(spark: SparkSession, data_dir: str, view: GameView) -> DataFrame:
-    _catch_up(_games_with(spark, data_dir, view.ledger.columns), "seq", view.apply)
+    _catch_up(_games_with(spark, data_dir, view.ledger.columns), "seq", view.follow)
     return view.read()
 
 
@@ -39,21 +41,22 @@ def stream_response_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response store, kept current while answers stream in."""
     store = ResponseStore(spark, work_folder(spark, "responses"))
     store.seed(read_table(spark, data_dir, "stored_responses"))
-    _catch_up(read_table(spark, data_dir, "fetch_attempts"), "attempt_id", store.merge)
+    attempts = read_table(spark, data_dir, "fetch_attempts")
+    _catch_up(attempts, "attempt_id", lambda stream, checkpoint: maintain(stream, store.merge, checkpoint))
     return store.checksums()
 
 
 def stream_fetched_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games of the group documents that stream in."""
     games = FetchedGames(spark, work_folder(spark, "fetched"))
-    _catch_up(read_table(spark, data_dir, "fetch_attempts"), "attempt_id", games.apply)
+    _catch_up(read_table(spark, data_dir, "fetch_attempts"), "attempt_id", games.follow)
     return games.read()
 
 
 def stream_dedup_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct games of a stream of deliveries."""
     ledger = GameLedger(spark, work_folder(spark, "games"), ["game_key"])
-    _catch_up(_games_with(spark, data_dir, ledger.columns), "seq", ledger.admit)
+    _catch_up(_games_with(spark, data_dir, ledger.columns), "seq", ledger.follow)
     return ledger.read().select("seq", "game_key", "event", "round_number", "group_number")
 
 
@@ -94,6 +97,7 @@ def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's accuracy, draw recall and log loss, kept current while its predictions stream in."""
     folder = work_folder(spark, "monitor")
     monitor = RunMonitor(spark, f"{folder}/metrics")
-    predictions = replay(read_table(spark, data_dir, "run_predictions"), "row_id", f"{folder}/inbox")
+    few_partitions = own_session(spark, {"spark.sql.shuffle.partitions": 4})
+    predictions = replay(read_table(few_partitions, data_dir, "run_predictions"), "row_id", f"{folder}/inbox")
     monitor.follow(predictions, f"{folder}/checkpoint").awaitTermination()
     return monitor.read().select("run_id", "n_rows", "accuracy", "recall_draw", "log_loss")

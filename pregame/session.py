@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -56,10 +57,20 @@ def settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[N
                 spark.conf.set(name, value)
 
 
+def own_session(spark: SparkSession, overrides: Mapping[str, str | int]) -> SparkSession:
+    """A session with the settings of `spark` but for `overrides`, which leaves other users of `spark` undisturbed."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **overrides}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's jobs use the cores that another's leave idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]
 
 

@@ -4,12 +4,15 @@ A change set is a DataFrame with a `SIGN` column: +1 on rows that enter the tabl
 leave it, and one of each for an update. Every change set is written once, to a new numbered folder, and
 counts only when Spark has marked that folder finished. So a stopped write is invisible, and the bytes
 written follow the size of the change, not of the table. One job at a time may write a table.
+
+The folders are grouped into *epochs*, each of which starts with a snapshot of the table. Only the latest
+epoch is listed, and each finished folder only once, so the work of a batch does not grow with old versions.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +20,12 @@ from pyspark.sql.types import StructType
 
 from pregame.operators.skew import first_per_key, lookup
 from pregame.session import task_rows
-from pregame.storage import checkpointed, entries
+from pregame.storage import OwnFolder, checkpointed, exists, names_in
 
 SIGN = "_sign"
 _SIGN_FOLDER = "change_sign"
 _VERSION = "_version"
+_SNAPSHOT, _CHANGES = "snapshot", "changes"
 _MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -41,11 +45,19 @@ def net(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*values).agg(F.expr(f"int(sum({SIGN})) AS {SIGN}")).where(f"{SIGN} != 0")
 
 
+class _Write(NamedTuple):
+    """A finished change set or snapshot, and the folders that hold its rows."""
+
+    version: int
+    tag: str
+    folders: list[str]
+
+
 class ChangeLog:
     """A table at `path` whose rows are unique in the non-null columns `key`.
 
     Every `snapshot_every` versions the current rows are written out whole, which bounds the number of
-    folders that a read opens. Nothing is ever deleted or overwritten.
+    folders that a read opens. Nothing is overwritten, and only `free_snapshots` deletes anything.
     """
 
     def __init__(
@@ -57,11 +69,19 @@ class ChangeLog:
         self.columns = StructType.fromDDL(schema).names
         self.key = list(key)
         self.snapshot_every = snapshot_every
+        self._start: int | None = None
+        self._known: dict[str, _Write] = {}
+        self._own_snapshots: list[OwnFolder] = []
 
     @property
     def version(self) -> int:
         """The number of the latest change set; 0 for a table that was never written."""
-        return max(self._finished("changes"), default=0)
+        return self._latest().version
+
+    @property
+    def tag(self) -> str:
+        """The tag that the latest change set was committed with."""
+        return self._latest().tag
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -73,19 +93,32 @@ class ChangeLog:
 
     def changes(self, after: int) -> DataFrame:
         """All change sets numbered above `after`, together."""
-        return self._scan(self._change_folders(after)).drop(_VERSION)
+        writes = self._epoch()
+        if after < self._start:
+            starts = self._epoch_starts()
+            first = max(start for start in starts if start <= after and self._is_begun(start))
+            writes = [write for start in starts if start >= first for write in self._finished(start, _CHANGES)]
+        return self._scan([path for write in writes if write.version > after for path in write.folders]).drop(_VERSION)
+
+    def commit(self, changes: DataFrame, version: int | None = None, tag: str = "") -> None:
+        """Write a change set as the next version, or as `version` to keep step with another table.
 
-    def commit(self, changes: DataFrame, version: int | None = None) -> None:
-        """Write a change set as the next version, or as `version` to keep step with another table."""
-        written = self._finished("changes")
-        latest = max(written, default=0)
+        A `tag` of letters, digits and underscores is kept in the name of its folder.
+        """
+        writes = self._epoch()
+        latest = writes[-1].version if writes else 0
         version = latest + 1 if version is None else version
         if version <= latest:
             raise ValueError(f"{self.path} is at version {latest}; version {version} cannot follow it.")
-        self._write("changes", version, changes)
-        start = max(self._finished("snapshots"), default=0)
-        if 1 + sum(number > start for number in written) >= self.snapshot_every:
-            self._write("snapshots", version, added(self.read()))
+        self._write(self._start, f"{_CHANGES}-{version}-{tag}", version, changes)
+        if 1 + sum(write.version > self._start for write in writes) >= self.snapshot_every:
+            snapshot = self._write(version, f"{_SNAPSHOT}-{version}-{tag}", version, added(self.read()))
+            self._own_snapshots.append(snapshot)
+
+    def free_snapshots(self) -> None:
+        """Remove the snapshots that this object wrote and has superseded. Results read before then may need them."""
+        while len(self._own_snapshots) > 1:
+            self._own_snapshots.pop(0).remove()
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, replacing those with the same key."""
@@ -95,13 +128,18 @@ class ChangeLog:
         """Keep for each key the row that sorts first by `order`, among the stored and the offered.
 
         The stored row wins a tie, so offering the same rows again changes nothing, and the final table
-        does not depend on how the offers were batched. The contest reads only the key and order
-        columns. Whole rows are read only from versions that lose one.
+        does not depend on how the offers were batched.
+        """
+        self.commit(self.contest(offers, order), version)
+
+    def contest(self, offers: DataFrame, order: Sequence[str]) -> DataFrame:
+        """The change set of `keep_first`.
+
+        It scans the key and order columns of the table. Whole rows are read only from versions that lose one.
         """
         best = first_per_key(offers.selectExpr(*self.columns), self.key, order)
         if not self.version:
-            self.commit(added(best), version)
-            return
+            return added(best)
         current, rank = self._current(), f"struct({', '.join(order)})"
         holders = current.selectExpr(*self.key, f"{rank} AS _to_beat", _VERSION)
         holders = lookup(holders, offers.select(*self.key).distinct(), self.key, "left_semi")
@@ -112,14 +150,12 @@ class ChangeLog:
         if n_displacing <= task_rows(self.spark):
             displacing = F.broadcast(displacing)
         losers = lookup(current.where(F.col(_VERSION).isin(losing_versions)), displacing, self.key, "left_semi")
-        self.commit(replaced(losers.selectExpr(*self.columns), winners.selectExpr(*self.columns)), version)
+        return replaced(losers.selectExpr(*self.columns), winners.selectExpr(*self.columns))
 
     def _current(self) -> DataFrame:
         # Leaving rows are scanned by themselves, so that Spark knows their size. While they are few, the
         # table is read without a shuffle.
-        snapshots = self._finished("snapshots")
-        start = max(snapshots, default=0)
-        folders = [*snapshots.get(start, ()), *self._change_folders(after=start)]
+        folders = [folder for write in self._epoch() for folder in write.folders]
         leaving = [folder for folder in folders if folder.endswith("=-1")]
         rows = self._scan([folder for folder in folders if folder not in leaving])
         if not leaving:
@@ -128,22 +164,44 @@ class ChangeLog:
         left_later = F.expr(f"{same_key} AND gone.{_VERSION} > kept.{_VERSION}")
         return rows.alias("kept").join(self._scan(leaving).alias("gone"), left_later, "left_anti")
 
-    def _finished(self, area: str) -> dict[int, list[str]]:
-        """For every version that Spark has finished writing, the folders that hold its rows."""
-        found = entries(self.spark, f"{self.path}/{area}", depth=2)
-        writes = {write: [] for write, name in found if name == "_SUCCESS"}
-        for write, name in found:
-            if write in writes and name.startswith(f"{_SIGN_FOLDER}="):
-                writes[write].append(f"{self.path}/{area}/{write}/{name}")
-        return {int(write.partition("-")[0]): folders for write, folders in writes.items()}
-
-    def _change_folders(self, after: int) -> list[str]:
-        return [path for version, paths in self._finished("changes").items() if version > after for path in paths]
+    def _latest(self) -> _Write:
+        return max(self._epoch(), default=_Write(0, "", []))
+
+    def _epoch(self) -> list[_Write]:
+        """The latest snapshot and the change sets after it, oldest first."""
+        writes = [] if self._start is None else self._finished(self._start)
+        # An epoch is named by the last version of the one before it.
+        if not writes or (writes[-1].version > self._start and exists(self.spark, self._folder(writes[-1].version))):
+            self._start = next(start for start in self._epoch_starts() if self._is_begun(start))
+            self._known = {name: write for name, write in self._known.items() if write.version >= self._start}
+            writes = self._finished(self._start)
+        return writes
+
+    def _folder(self, start: int) -> str:
+        return f"{self.path}/epochs/{start}"
+
+    def _epoch_starts(self) -> list[int]:
+        return sorted({0, *map(int, names_in(self.spark, f"{self.path}/epochs"))}, reverse=True)
+
+    def _is_begun(self, start: int) -> bool:
+        return not start or bool(self._finished(start))
+
+    def _finished(self, start: int, kind: str = "") -> list[_Write]:
+        """What Spark has finished writing in one epoch, oldest first."""
+        names = [name for name in names_in(self.spark, self._folder(start)) if name.startswith(kind)]
+        for name in set(names) - self._known.keys():
+            inside = names_in(self.spark, folder := f"{self._folder(start)}/{name}")
+            if "_SUCCESS" in inside:
+                _, version, tag, _ = name.split("-")
+                parts = [f"{folder}/{part}" for part in inside if part.startswith(f"{_SIGN_FOLDER}=")]
+                self._known[name] = _Write(int(version), tag, parts)
+        return sorted(self._known[name] for name in names if name in self._known)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(f"{self.schema}, {SIGN} int, {_VERSION} int").parquet(*folders)
 
-    def _write(self, area: str, version: int, changes: DataFrame) -> None:
+    def _write(self, start: int, name: str, version: int, changes: DataFrame) -> OwnFolder:
         rows = changes.selectExpr(*self.columns, SIGN, f"{version} AS {_VERSION}", f"{SIGN} AS {_SIGN_FOLDER}")
-        folder = f"{self.path}/{area}/{version}-{uuid.uuid4().hex[:8]}"
-        rows.write.options(**_MARK_FINISHED).parquet(folder, partitionBy=_SIGN_FOLDER)
+        folder = OwnFolder(self.spark, f"{self._folder(start)}/{name}")
+        rows.write.options(**_MARK_FINISHED).parquet(folder.path, partitionBy=_SIGN_FOLDER)
+        return folder

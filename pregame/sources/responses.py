@@ -6,32 +6,70 @@ as a table `(file_name, body)`. Either becomes a table of *responses*, `(url_key
 
 from __future__ import annotations
 
+import os
 import re
+import zlib
 from collections.abc import Iterator
+from itertools import islice
+from pathlib import Path
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pregame.functions.json_values import is_valid_body
 from pregame.functions.urls import url_key
+from pregame.session import shuffle_partitions
 from pregame.sources.changelog import ChangeLog, added
-from pregame.storage import qualified, size_in_bytes, staged
+from pregame.storage import exists, qualified, staged
 
 _ENDING = ".json"
-_BYTES_PER_TASK = 64 * 2**20
+_MAX_LISTERS = 16
+_FILES_PER_BATCH = 128
 
 # Of several answers for one URL, the first in this order counts.
 FETCH_ORDER = ("fetched_at", "attempt_id")
 
 
+def file_name_of(key: Column) -> Column:
+    """The name of the finished file for a URL's key."""
+    return F.concat(key, F.lit(_ENDING))
+
+
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The finished, non-empty files of a folder as `(file_name, body)`."""
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=f"*{_ENDING}")
-    # Spark gives a task only a few dozen files, however small, and would write as many small parts again.
-    tasks = max(spark.sparkContext.defaultParallelism, size_in_bytes(spark, folder) // _BYTES_PER_TASK)
-    return files.coalesce(tasks).selectExpr("substring_index(path, '/', -1) AS file_name", "string(content) AS body")
+    """The finished, non-empty files of a folder as `(file_name, body)`.
+
+    A mounted folder is listed inside tasks, each of which takes the names with its own hash prefixes, so that
+    no process holds them all. Any other store can only be listed by Spark itself, which does so once.
+    """
+    location = qualified(spark, folder)
+    if not location.startswith("file:"):
+        files = spark.read.format("binaryFile").load(folder, pathGlobFilter=f"*{_ENDING}")
+        files = files.selectExpr("substring_index(path, '/', -1) AS file_name", "string(content) AS body")
+        # Spark gives a task only a few dozen files, however small, and would write as many small parts again.
+        return files.coalesce(shuffle_partitions(spark))
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder of responses at {folder}.")
+    root, listers = location.removeprefix("file:"), min(_MAX_LISTERS, spark.sparkContext.defaultParallelism)
+
+    def list_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shares = {share for batch in batches for share in batch["id"].to_pylist()}
+        with os.scandir(root) as found:
+            own = (entry for entry in found if zlib.crc32(os.fsencode(entry.name[:4])) % listers in shares)
+            names = (entry.name for entry in own if entry.name.endswith(_ENDING) and entry.is_file())
+            while chunk := list(islice(names, 10_000)):
+                yield pa.record_batch({"file_name": chunk})
+
+    def read_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = (name for batch in batches for name in batch["file_name"].to_pylist())
+        while chunk := list(islice(names, _FILES_PER_BATCH)):
+            yield pa.record_batch({"file_name": chunk, "body": [Path(root, name).read_bytes() for name in chunk]})
+
+    names = spark.range(0, listers, 1, listers).mapInArrow(list_names, "file_name string")
+    names = names.repartition(shuffle_partitions(spark), "file_name")
+    files = names.mapInArrow(read_bodies, "file_name string, body binary")
+    return files.where("length(body) > 0").selectExpr("file_name", "string(body) AS body")
 
 
 def _arrow_location(folder: str) -> tuple[FileSystem, str]:
@@ -44,7 +82,8 @@ def write_response_files(files: DataFrame, folder: str) -> int:
     """Lay `(file_name, body)` rows out as a folder, for tools that expect one file per URL.
 
     A null body gives an empty file. A document cut short by a lost task reads as corrupt until the
-    task's retry writes it again. Returns the number of files.
+    task's retry writes it again. Returns the number of files. They are written through PyArrow, so credentials
+    and schemes that are set up only for Hadoop do not apply.
     """
     folder = qualified(files.sparkSession, folder)
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folders_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("folders_in_scope", default=None)
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -22,17 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The total size of the files at or under `path`."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
-def entries(spark: SparkSession, folder: str, depth: int) -> list[tuple[str, ...]]:
-    """Everything that lies `depth` levels below `folder`, each as the names that lead to it."""
-    file_system, pattern = _resolve(spark, re.sub(r"([][{}*?])", r"\\\1", folder) + "/*" * depth)
-    paths = (status.getPath().toString() for status in file_system.globStatus(pattern) or ())
-    return [tuple(path.split("/")[-depth:]) for path in paths]
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of all that lies directly in `folder`; none if it does not exist."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -78,9 +77,44 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+class OwnFolder:
+    """A `path` that starts with `prefix` and that nothing else uses. The library removes no other folders."""
+
+    def __init__(self, spark: SparkSession, prefix: str) -> None:
+        self._spark, self.path = spark, f"{prefix}-{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
+        file_system, location = _resolve(self._spark, self.path)
+        file_system.delete(location, True)
+
+
+def _own_work_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    folder, in_scope = OwnFolder(spark, f"{shared_folder(spark)}/{purpose}"), _folders_in_scope.get()
+    if in_scope is not None:
+        in_scope.append(folder)
+    return folder
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return _own_work_folder(spark, purpose).path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the work folders and staged tables that are made within a `with` block, when it ends.
+
+    Results are lazy and read from those, so write out whatever is to last before the block ends.
+    """
+    folders = []
+    outer = _folders_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _folders_in_scope.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -104,12 +138,11 @@ class LoopState:
     """The `rows` that a loop keeps rewriting, staged in a folder of their own, one generation at a time."""
 
     def __init__(self, rows: DataFrame) -> None:
-        self._path = work_folder(rows.sparkSession, "loop")
-        self.rows = _written(rows, self._path)
+        self._folder = _own_work_folder(rows.sparkSession, "loop")
+        self.rows = _written(rows, self._folder.path)
 
     def advance(self, rows: DataFrame) -> None:
         """Write the next generation, then remove the one that this object wrote before."""
-        earlier, self._path = self._path, work_folder(rows.sparkSession, "loop")
-        self.rows = _written(rows, self._path)
-        file_system, location = _resolve(rows.sparkSession, earlier)
-        file_system.delete(location, True)
+        earlier, self._folder = self._folder, _own_work_folder(rows.sparkSession, "loop")
+        self.rows = _written(rows, self._folder.path)
+        earlier.remove()

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pregame.functions.urls import TOURNAMENT_URL, trailing_number, without_trailing_slashes
 from pregame.operators.documents import GAME_FIELDS, explode_games, parse_documents
 from pregame.schemas import ddl
 from pregame.sources.changelog import SIGN, ChangeLog, net
 from pregame.sources.responses import FETCH_ORDER, successful_attempts
+from pregame.streaming.firsts import follow_firsts
 
 
 class FetchedGames:
@@ -29,11 +31,24 @@ class FetchedGames:
 
     def apply(self, attempts: DataFrame) -> None:
         """Take in some rows of the request log."""
-        path = without_trailing_slashes(F.substr("group_url", F.lit(len(self.base_url) + 1)))
-        is_group = F.col("group_url").startswith(self.base_url) & path.rlike(r"\A[^/]+/[^/]+/[^/]+\z")
+        self.answers.keep_first(self._valid_groups(attempts), FETCH_ORDER)
+        self._catch_up()
+
+    def follow(self, attempts: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+        """Take in a stream of the request log, with Spark's state store telling first answers from later ones."""
+        groups = self._valid_groups(attempts)
+        return follow_firsts(groups, self.answers, FETCH_ORDER, checkpoint, interval, then=self._catch_up)
+
+    def _path(self) -> Column:
+        return without_trailing_slashes(F.substr("group_url", F.lit(len(self.base_url) + 1)))
+
+    def _valid_groups(self, attempts: DataFrame) -> DataFrame:
+        is_group = F.col("group_url").startswith(self.base_url) & self._path().rlike(r"\A[^/]+/[^/]+/[^/]+\z")
         groups = successful_attempts(attempts).withColumnRenamed("url", "group_url").where(is_group)
-        self.answers.keep_first(parse_documents(groups).where("is_valid"), FETCH_ORDER)
+        return parse_documents(groups).where("is_valid")
 
+    def _catch_up(self) -> None:
+        path = self._path()
         place = {
             "slug": F.substring_index(path, "/", 1),
             "round_number": trailing_number(F.substring_index(path, "/", 2)),

@@ -1,4 +1,4 @@
-"""Tables that follow a stream of games. Pass their `apply` to `pregame.streaming.feeds.maintain`."""
+"""Tables that follow a stream of games. Hand it to their `follow`."""
 
 from __future__ import annotations
 

@@ -9,7 +9,6 @@ from pregame.models.persistence import load_model
 from pregame.operators.features import ELO, RATINGS, apply_blocks
 from pregame.operators.metrics import METRICS, evaluate
 from pregame.schemas import PROBABILITIES, ddl
-from pregame.session import settings
 from pregame.sources.changelog import ChangeLog
 from pregame.storage import checkpointed
 from pregame.streaming.feeds import maintain, start
@@ -34,15 +33,13 @@ class RunMonitor(ChangeLog):
         columns = {"run_id": "bigint", "n_rows": "bigint", **dict.fromkeys(METRICS, "double")}
         super().__init__(spark, path, ddl(columns), key=["run_id"])
 
-    def follow(
-        self, predictions: DataFrame, checkpoint: str, interval: str | None = None, state_partitions: int = 4
-    ) -> StreamingQuery:
+    def follow(self, predictions: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Keep the table current.
 
-        Each task sums up its rows first, and Spark's state holds a dozen numbers per run whatever its
-        length. A few `state_partitions` are therefore enough, and every one costs files in every batch.
+        Each task sums up its rows first, and Spark's state holds a dozen numbers per run whatever its length.
+        Every state partition costs files in every batch, so open the stream in an `own_session` with few
+        shuffle partitions.
         """
         metrics = evaluate(predictions, "run_id").select(*self.columns)
-        with settings(self.spark, {"spark.sql.shuffle.partitions": state_partitions}):
-            # Each use of a batch would run the stateful aggregate again.
-            return maintain(metrics, lambda batch: self.upsert(checkpointed(batch)), checkpoint, interval)
+        # Each use of a batch would run the stateful aggregate again.
+        return maintain(metrics, lambda batch: self.upsert(checkpointed(batch)), checkpoint, interval)

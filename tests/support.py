@@ -29,7 +29,10 @@ _GAME = {
     "black_rating": ("bigint", 2500),
     "white_result": ("string", "win"),
     "black_result": ("string", "resigned"),
+    "start_time": ("timestamp_ntz", None),
     "end_time": ("timestamp_ntz", None),
+    "eco": ("string", None),
+    "pgn": ("string", None),
 }
 DRAW = {"white_result": "agreed", "black_result": "agreed"}
 LOSS = {"white_result": "resigned", "black_result": "win"}

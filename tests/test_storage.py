@@ -5,7 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from pregame.storage import CHECKPOINT_SETTING, LoopState, shared_folder, staged
+from pregame.session import TASK_ROWS_SETTING, own_session, settings, side_by_side
+from pregame.storage import CHECKPOINT_SETTING, LoopState, scratch_scope, shared_folder, staged
 
 
 def test_staged_tables_lie_in_the_configured_folder(spark):
@@ -25,3 +26,21 @@ def test_a_loop_keeps_only_its_latest_generation(spark):
     state.advance(state.rows.selectExpr("id + 1 AS id"))
     assert state.rows.first().id == 1
     assert not any(path.exists() for path in first_files)
+
+
+def test_a_scope_frees_what_was_staged_in_it_and_nothing_else(spark):
+    def first_file():
+        return Path(staged(spark.range(1)).inputFiles()[0].removeprefix("file://"))
+
+    outside = first_file()
+    with scratch_scope():
+        inside = [first_file(), *side_by_side(spark, first_file)]
+        assert all(path.exists() for path in inside)
+    assert outside.exists() and not any(path.parent.exists() for path in inside)
+
+
+def test_a_session_of_its_own_inherits_settings_and_changes_none(spark):
+    partitions = "spark.sql.shuffle.partitions"
+    with settings(spark, {TASK_ROWS_SETTING: 7}):
+        own = own_session(spark, {partitions: 2})
+    assert (own.conf.get(TASK_ROWS_SETTING), own.conf.get(partitions), spark.conf.get(partitions)) == ("7", "2", "8")
