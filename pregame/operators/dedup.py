@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pregame.functions.identity import game_key
 from pregame.operators.skew import first_per_key, lookup
+from pregame.storage import staged
 
 # The ways in which a copy can disagree with the first delivery, and the columns behind each.
 _ASPECTS = {
@@ -27,6 +28,11 @@ def distinct_games(games: DataFrame) -> DataFrame:
     return first_per_key(games, _identity(), ["seq"])
 
 
+def stored_distinct_games(games: DataFrame, *columns: str) -> DataFrame:
+    """`seq` and `columns` of the `distinct_games`, computed once for steps that read them several times."""
+    return staged(distinct_games(games).select(*dict.fromkeys(["seq", *columns])))
+
+
 def count_copies(games: DataFrame, *columns: str) -> DataFrame:
     """One row per distinct game: `seq`, `game_key`, the first delivery's `columns` and `n_copies`."""
     key, keyless = _identity()

@@ -3,13 +3,14 @@
 One account can play a large share of all games, even within one round, so no step gathers a player's
 games in one task. They are first summed up in *stretches*: the player's games of one round that were
 delivered close together. Only those summaries pass through the player's window, and games find their
-form again by joining on the stretch, which spreads a busy player over many tasks. Results are right for
-any `seq`; the spreading works best when its values are close to consecutive.
+form again by joining on the stretch, which spreads a busy player over many tasks. The bounds of the
+stretches come from a sample of `seq`. They shape the plan and never change a result, but finding them reads
+the games once more, so these should be stored or cheap.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,9 +18,13 @@ from pregame.functions import quoted
 from pregame.operators.appearances import appearances, with_players
 from pregame.operators.skew import lookup
 from pregame.schemas import COLOURS
+from pregame.session import shuffle_partitions, task_rows
 
 RECENT_GAMES = 3
 
+_STRETCHES_PER_TASK = 4
+_SAMPLES_PER_STRETCH = 16
+
 # The form of a player who has no scored game yet.
 NO_FORM = {"points": 0.0, "games_played": 0, "streak": 0, "recent_score": 0.5}
 
@@ -42,13 +47,23 @@ _SO_FAR = f"{_IN_ORDER} ROWS UNBOUNDED PRECEDING"
 _EARLIER_ROUNDS = f"{_BY_ROUND} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def _with_stretch(games: DataFrame) -> DataFrame:
-    """Add a coarse `seq` with the same order: 65,536 deliveries, or the games of 256 documents."""
+def _stretch_of(games: DataFrame) -> Column:
+    """A coarse `seq` with the same order, each value of which covers about equally many of `games`."""
     seq_type = games.schema["seq"].dataType
-    if not isinstance(seq_type, StructType):
-        return games.selectExpr("*", "shiftright(seq, 16) AS stretch")
-    *outer, document, _ = (f"seq.{name}" for name in seq_type.names)
-    return games.selectExpr("*", f"array({', '.join([*outer, f'shiftright({document}, 8)'])}) AS stretch")
+    if isinstance(seq_type, StructType):
+        # Places in lists are consecutive, so the games of 256 documents will do.
+        *outer, document, _ = (f"seq.{name}" for name in seq_type.names)
+        return F.expr(f"array({', '.join([*outer, f'shiftright({document}, 8)'])})")
+    spark, n_games = games.sparkSession, games.count()
+    wanted = int(_STRETCHES_PER_TASK * min(n_games / max(task_rows(spark), 1), shuffle_partitions(spark)))
+    bounds = []
+    if wanted > 1:
+        is_sampled = F.pmod(F.xxhash64("seq"), F.lit(max(1, n_games // (_SAMPLES_PER_STRETCH * wanted)))) == 0
+        bounds = sorted(row.seq for row in games.where(is_sampled).select("seq").collect())[::_SAMPLES_PER_STRETCH]
+    # A binary search for the number of bounds below `seq`.
+    steps = ", ".join(str(2**power) for power in reversed(range(len(bounds).bit_length() or 1)))
+    bound = f"get(array({', '.join(f'bigint({bound})' for bound in [*bounds, 'NULL'])}), below + step - 1)"
+    return F.expr(f"aggregate(array({steps}), 0, (below, step) -> if(seq > {bound}, below + step, below))")
 
 
 def _stretch_summaries(sides: DataFrame, recent_games: int) -> DataFrame:
@@ -62,8 +77,7 @@ def _stretch_summaries(sides: DataFrame, recent_games: int) -> DataFrame:
         for place in range(recent_games, 0, -1)
     )
     return (
-        _with_stretch(sides)
-        .selectExpr("*", "xxhash64(event, player, round_number, stretch) AS stretch_hash")
+        sides.selectExpr("*", "xxhash64(event, player, round_number, stretch) AS stretch_hash")
         .selectExpr("*", f"count(score) OVER ({_BACKWARDS}) AS from_end")
         .groupBy(*_STRETCH)
         .agg(
@@ -99,7 +113,7 @@ def _form_after_stretches(sides: DataFrame, recent_games: int) -> DataFrame:
 
 
 def _form_before_rounds(games: DataFrame, recent_games: int) -> DataFrame:
-    """Each stretch with the struct `form` as it stood before the stretch's round."""
+    """Each `stretch` of `games` with the struct `form` as it stood before the stretch's round."""
     after = _form_after_stretches(appearances(games), recent_games)
     return after.selectExpr("* EXCEPT (form)", f"max(form) OVER ({_EARLIER_ROUNDS}) AS form")
 
@@ -117,6 +131,7 @@ def pre_round_form(games: DataFrame, recent_games: int = RECENT_GAMES) -> DataFr
     `streak` is n after n straight wins, -n after n straight losses and 0 after a draw. `recent_score`
     is the mean of the last `recent_games` scores. Missed rounds and unscored games change nothing.
     """
+    games = games.withColumn("stretch", _stretch_of(games))
     per_round = _form_before_rounds(games, recent_games).selectExpr(*_ENTRANT, "round_number", *_ALL_PARTS).distinct()
     return per_round.selectExpr("event", "round_number", "player", *NO_FORM)
 
@@ -124,7 +139,7 @@ def pre_round_form(games: DataFrame, recent_games: int = RECENT_GAMES) -> DataFr
 def current_form(sides: DataFrame, recent_games: int = RECENT_GAMES) -> DataFrame:
     """From rows of `appearances`: per event and player, `last_round` and the form after all their games."""
     return (
-        _form_after_stretches(sides, recent_games)
+        _form_after_stretches(sides.withColumn("stretch", _stretch_of(sides)), recent_games)
         .groupBy(*_ENTRANT)
         .agg(F.max("round_number").alias("last_round"), F.max("form").alias("form"))
         .selectExpr("event", "player", "last_round", *_ALL_PARTS)
@@ -136,8 +151,8 @@ def attach_form(games: DataFrame, recent_games: int = RECENT_GAMES) -> DataFrame
 
     Form is computed once: both joins shuffle it by the same key, so Spark reuses the exchange.
     """
-    before = _form_before_rounds(games, recent_games)
-    joined, features = _with_stretch(with_players(games)), {}
+    stretched = games.withColumn("stretch", _stretch_of(games))
+    before, joined, features = _form_before_rounds(stretched, recent_games), with_players(stretched), {}
     for colour in COLOURS:
         player, form = f"{colour}_player", f"{colour}_form"
         side = before.selectExpr("event", f"player AS {player}", "round_number", "stretch", f"form AS {form}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pregame.functions import quoted
 from pregame.operators import filters
-from pregame.operators.dedup import distinct_games
+from pregame.operators.dedup import stored_distinct_games
 from pregame.operators.features import DEFAULT_BLOCKS, FeatureBlock, apply_blocks, declared_features
 from pregame.operators.filters import BLITZ_CHESS, KEPT, GameFormat, with_verdict
 from pregame.schemas import DATASET_IDS, NON_FEATURES
@@ -67,9 +67,14 @@ def build_dataset(
     removals: DataFrame | None = None,
     blocks: Sequence[FeatureBlock] = DEFAULT_BLOCKS,
     game_format: GameFormat = BLITZ_CHESS,
+    unused: Collection[str] = ("uuid", "eco", "accuracies", "pgn"),
 ) -> Dataset:
-    """The dataset of delivered games, of which only each one's first delivery counts."""
-    return Dataset(distinct_games(games), removals, blocks, game_format)
+    """The dataset of delivered games, of which only each one's first delivery counts.
+
+    The deliveries are read and deduplicated once, here. The `unused` columns, which no block may need, are not kept.
+    """
+    games = stored_distinct_games(games, *(name for name in games.columns if name not in unused))
+    return Dataset(games, removals, blocks, game_format)
 
 
 def write_by_verdict(judged: DataFrame, path: str) -> DataFrame:

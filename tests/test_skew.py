@@ -1,16 +1,19 @@
 """The building blocks for hot keys, and the plans that rely on them."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from pregame.operators import running
-from pregame.operators.components import connected_components
+from pregame.operators import dedup, form, running
+from pregame.operators.appearances import appearances
+from pregame.operators.components import connected_components, linked_copies
 from pregame.operators.skew import lookup
 from pregame.queries import datasets, evaluation, games, mining, players
+from pregame.schemas import SIDE_FIELDS
 from pregame.session import TASK_ROWS_SETTING, settings
-from tests.support import final_plan, tuples
+from tests.support import final_plan, make_games, tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -39,7 +42,7 @@ def test_sliced_running_totals_equal_the_plain_window(spark):
 def test_components_of_a_long_chain_a_hub_and_pairs(spark, task_rows):
     linked_to = "CASE WHEN id < 500 THEN id - 1 WHEN id < 800 THEN 500 ELSE id - id % 2 END"
     edges = spark.range(1, 820).selectExpr("id AS a", f"{linked_to} AS b")
-    with settings(spark, {TASK_ROWS_SETTING: task_rows}):
+    with settings(spark, {TASK_ROWS_SETTING: task_rows, "spark.sql.execution.arrow.maxRecordsPerBatch": task_rows}):
         labels = connected_components(edges.union(edges))
     extents = labels.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("n"))
     assert tuples(extents, "first", "n") == [(0, 500), (500, 300), *((first, 2) for first in range(800, 820, 2))]
@@ -56,9 +59,42 @@ def test_a_hot_key_is_split_when_looking_up_an_aggregate(spark):
         assert "skew=true" in final_plan(joined.groupBy("key", "count").agg(F.max("load")))
 
 
-def test_the_dataset_needs_no_python_and_never_reads_the_move_text(spark, sample_dir):
-    with settings(spark, NO_BROADCAST):
+def test_one_uuid_and_one_url_on_a_quarter_of_the_rows_each_leave_all_joins_balanced(spark):
+    records = spark.range(20_000).selectExpr(
+        "id AS seq", "if(id % 4 = 0, 'hot', string(id)) AS uuid", "if(id % 4 = 1, 'hot', string(id)) AS game_url"
+    )
+    largest_tasks, join = [], type(records).join
+
+    def measured_join(rows, table, on, how):
+        tasks = rows.groupBy(F.pmod(F.hash(*on), F.lit(16))).count()
+        largest_tasks.append(tasks.agg(F.max("count")).first()[0] or 0)
+        return join(rows, table, on, how)
+
+    few_rows_per_task = {TASK_ROWS_SETTING: 500, "spark.sql.shuffle.partitions": 16}
+    with settings(spark, few_rows_per_task), mock.patch.object(type(records), "join", measured_join):
+        clusters = linked_copies(records).where("cluster_size > 1").drop("seq").distinct()
+    assert tuples(clusters) == [(0, 5000, 1), (1, 5000, 5000)]
+    assert 0 < max(largest_tasks) < 2 * 20_000 / 16
+
+
+@pytest.mark.parametrize("seq", ["id", "id * 1000000000", "id * id * id"])
+def test_a_busy_player_reaches_the_window_as_a_few_even_stretches(spark, seq):
+    game = make_games(spark, {}).first().asDict()
+    fields = {name: F.lit(game[name]) for name in ("event", "round_number", *SIDE_FIELDS)}
+    busy = spark.range(40_000).withColumns({**fields, "seq": F.expr(seq)})
+    with settings(spark, {TASK_ROWS_SETTING: 8000}):
+        stretches = form._stretch_summaries(appearances(busy.withColumn("stretch", form._stretch_of(busy))), 3)
+    sizes = [size for (size,) in tuples(stretches.where("player = 'ann'"), "games")]
+    assert len(sizes) <= 32 and sum(sizes) == 40_000 and max(sizes) <= 8000
+
+
+def test_the_dataset_scans_its_games_once_without_python_or_the_move_text(spark, sample_dir):
+    with settings(spark, NO_BROADCAST), mock.patch.object(dedup, "staged", wraps=dedup.staged) as staging:
         plan = final_plan(games.build_dataset(spark, sample_dir))
+        assert "uuid" not in plan, "only the staged games are read from here on"
+        ((stored,),) = (call.args for call in staging.call_args_list)
+        assert final_plan(stored).count("FileScan") == 1
+        plan += final_plan(stored)
     assert not re.search("Python|Arrow|SinglePartition|Cartesian|NestedLoop|pgn|collect_list", plan)
     assert re.search(r"WindowGroupLimit .* Partial", plan), "copies are dropped before the shuffle"
     assert len(re.findall(r"Exchange hashpartitioning\(entrant_hash", plan)) == 1, "both colours share form"
