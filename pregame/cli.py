@@ -12,12 +12,20 @@ from pregame.functions.urls import TOURNAMENT_URL
 from pregame.models.persistence import load_model
 from pregame.operators.matrix import has_finite_values
 from pregame.operators.splits import DEFAULT_SEED, DEFAULT_TEST_SIZE, SplitError
-from pregame.plans.mining import MiningOptions, MissingTournamentError, mine_dataset, resume_mining
+from pregame.plans.mining import (
+    FailedDownloadError,
+    MiningOptions,
+    MissingTournamentError,
+    mine_dataset,
+    mine_verified,
+    resume_mining,
+)
 from pregame.plans.tracking import DEFAULT_EXPERIMENT
 from pregame.plans.training import model_report, train_and_track
 from pregame.schemas import INPUT_TABLES
 from pregame.session import build_session
 from pregame.sources.datasets import UnknownFormatError, dataset_format, load_dataset, read_csv, write_dataset
+from pregame.storage import scratch_scope
 
 
 def _read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -39,6 +47,12 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> object:
     events = _read_input(spark, args.events, "tournaments")
     attempts = _read_input(spark, args.attempts, "fetch_attempts")
     options = _mining_options(args)
+    if args.strict or args.hold_back:
+        store = None if args.no_store else args.store
+        mined = mine_verified(events, store, attempts, args.store_copy, args.out, options, bool(args.hold_back))
+        if args.hold_back:
+            mined.write(args.hold_back)
+        return mined.report
     return resume_mining(events, args.store, attempts, args.store_copy, args.out, options, not args.no_store)
 
 
@@ -48,7 +62,11 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> object:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> object:
-    return model_report(load_dataset(spark, args.dataset), args.test_size, args.seed).render()
+    report = model_report(load_dataset(spark, args.dataset), args.test_size, args.seed)
+    if not args.out:
+        return report.render()
+    report.write(args.out)
+    return f"report: {args.out}"
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> object:
@@ -82,6 +100,8 @@ def _parser() -> argparse.ArgumentParser:
     resume.add_argument("--attempts", required=True, help="table of newer requests and their answers")
     resume.add_argument("--store-copy", required=True, help="folder in which the filled store is kept")
     resume.add_argument("--no-store", action="store_true", help="use the request log alone")
+    resume.add_argument("--strict", action="store_true", help="stop if a missing document is not known to be gone")
+    resume.add_argument("--hold-back", metavar="FOLDER", help="leave out such events instead, and report on them there")
     resume.set_defaults(job=_resume)
 
     train = jobs.add_parser("train", parents=[splitting], help="fit, record and rank the standard models")
@@ -90,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     train.set_defaults(job=_train)
 
     report = jobs.add_parser("report", parents=[splitting], help="profile a dataset and compare the models")
+    report.add_argument("--out", help="new folder to write the report to, instead of printing it")
     report.set_defaults(job=_report)
 
     predict = jobs.add_parser("predict", help="apply a saved model to the rows that have all its features")
@@ -106,6 +127,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig()
     logging.getLogger("pregame").setLevel(args.log_level)
     try:
-        print(args.job(build_session(args.master), args))
-    except (FileNotFoundError, UnknownFormatError, MissingTournamentError, SplitError) as problem:
+        with scratch_scope():
+            print(args.job(build_session(args.master), args))
+    except (FileNotFoundError, UnknownFormatError, MissingTournamentError, FailedDownloadError, SplitError) as problem:
         raise SystemExit(f"pregame: {problem}") from problem

@@ -9,8 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pregame.functions.predictions import is_counted, is_right, row_loss
+from pregame.operators.matrix import has_finite_values
 from pregame.operators.metrics import HEADLINE_METRICS, evaluate
-from pregame.operators.skew import lookup, spread
+from pregame.operators.running import running_sum, with_running
+from pregame.operators.skew import lookup, salts_needed, spread
+from pregame.schemas import PROBABILITIES
+from pregame.storage import checkpointed
 
 # Losses closer than this are equal.
 _LOSS_MARGIN = 1e-9
@@ -102,6 +106,35 @@ def paired_comparison(runs: DataFrame, predictions: DataFrame) -> DataFrame:
     )
 
 
+def draw_tradeoff(predictions: DataFrame) -> DataFrame:
+    """Per run and `threshold` on the draw probability, what calling draws from there on gains and costs.
+
+    Rows below the threshold are called for the likelier side, a tie for Black. Only rows with three finite
+    probabilities count. Each distinct probability is a threshold, and `threshold_rank` 1 is the highest.
+    """
+    usable = predictions.where(is_counted() & has_finite_values(predictions, PROBABILITIES))
+    steps = checkpointed(
+        usable.groupBy("run_id", F.col("proba_draw").alias("threshold")).agg(
+            F.expr("1L AS steps"),
+            F.expr("count(*) AS calls"),
+            F.expr("count_if(y_true = 'draw') AS draws"),
+            F.expr("count_if(y_true = if(proba_win > proba_loss, 'win', 'loss')) AS sides"),
+        )
+    )
+    totals = steps.groupBy("run_id").agg(*(F.sum(name).alias(f"all_{name}") for name in ("calls", "draws", "sides")))
+    so_far = {f"n_{name}": running_sum(name) for name in ("steps", "calls", "draws", "sides")}
+    curve = with_running(steps, ["run_id"], [F.desc("threshold")], **so_far)
+    return lookup(curve, totals, ["run_id"], salts=salts_needed(steps, ["run_id"]), by="threshold").selectExpr(
+        "run_id",
+        "n_steps AS threshold_rank",
+        "threshold",
+        "n_calls AS n_draw_calls",
+        "n_draws / n_calls AS precision_draw",
+        "n_draws / greatest(all_draws, 1) AS recall_draw",
+        "(n_draws + all_sides - n_sides) / all_calls AS accuracy",
+    )
+
+
 def _poisson_one(ticket: str) -> Column:
     """A Poisson count with mean 1, from a uniform 64-bit hash."""
     chances = itertools.accumulate(math.exp(-1) / math.factorial(count) for count in range(15))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pregame.functions.urls import TOURNAMENT_URL, trailing_number, url_key
 from pregame.operators.documents import explode_games
 from pregame.operators.skew import lookup
-from pregame.storage import staged
 
 POSITION = ("event_pos", "round_pos", "group_pos", "game_pos")
 _ROUND = ("event_pos", "round_pos", "event", "round_number")
@@ -26,12 +25,12 @@ class Walk:
     """Every level below a list of events `(event_pos, event, slug)`, for all events at once.
 
     `documents` come from `parse_documents`, or from the cheaper `parse_lists` if `games` is not needed.
-    They are computed once, when the walk is made. A missing or corrupt document ends its branch, and
+    Every level reads them, so they should be stored. A missing or corrupt document ends its branch, and
     whatever is listed twice is walked twice.
     """
 
     def __init__(self, events: DataFrame, documents: DataFrame, base_url: str = TOURNAMENT_URL) -> None:
-        self._documents = staged(documents)
+        self._documents = documents
         self.tournaments = events.select("event_pos", "event", F.concat(F.lit(base_url), "slug").alias("url"))
 
     def _below(self, parents: DataFrame, level: str) -> DataFrame:
@@ -66,12 +65,17 @@ class Walk:
         mentions = F.explode("fair_play_removals").alias("username")
         return resolve(self.groups, self._documents).select("event", mentions)
 
+    @cached_property
+    def reached(self) -> DataFrame:
+        """One row `(event_pos, event, url, doc_level)` for every time that the walk asks for a document."""
+        levels = {"tournament": self.tournaments, "round": self.rounds, "group": self.groups}
+        urls = [rows.selectExpr("event_pos", "event", "url", f"'{name}' AS doc_level") for name, rows in levels.items()]
+        return reduce(DataFrame.unionByName, urls)
+
     @cached_property
     def needed(self) -> DataFrame:
         """Each distinct `url` and `doc_level` reached, with `store_state`: valid, corrupt or absent."""
-        levels = {"tournament": self.tournaments, "round": self.rounds, "group": self.groups}
-        urls = [listed.select("url", F.lit(level).alias("doc_level")) for level, listed in levels.items()]
-        return resolve(reduce(DataFrame.unionByName, urls).distinct(), self._documents).selectExpr(
+        return resolve(self.reached.select("url", "doc_level").distinct(), self._documents).selectExpr(
             "url",
             "doc_level",
             "CASE is_valid WHEN true THEN 'valid' WHEN false THEN 'corrupt' ELSE 'absent' END AS store_state",

@@ -6,21 +6,22 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pregame.functions.urls import TOURNAMENT_URL
 from pregame.operators.dedup import distinct_games
 from pregame.operators.documents import parse_documents
 from pregame.operators.features import DEFAULT_BLOCKS, FeatureBlock
-from pregame.operators.filters import BLITZ_CHESS, KEPT, GameFormat, audit
-from pregame.operators.skew import first_per_key
+from pregame.operators.fetching import with_is_gone
+from pregame.operators.filters import BLITZ_CHESS, KEPT, GameFormat, audit, distinct_accounts
+from pregame.operators.skew import first_per_key, lookup
 from pregame.operators.traversal import POSITION, Walk
 from pregame.plans.dataset import Dataset
 from pregame.session import side_by_side
-from pregame.sources.datasets import dataset_format, write_dataset
+from pregame.sources.datasets import csv_writer, dataset_format, write_dataset
 from pregame.sources.responses import FETCH_ORDER, ResponseStore, as_responses, valid_answers
-from pregame.storage import checkpointed
+from pregame.storage import checkpointed, staged, write_text
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +30,10 @@ class MissingTournamentError(LookupError):
     """A listed event has no valid tournament document."""
 
 
+class FailedDownloadError(LookupError):
+    """A document that an event needs is missing, although the source has not said that it is gone."""
+
+
 @dataclass(frozen=True)
 class MiningOptions:
     """What to mine and how strictly. `extra_fields` are further members of a game that `blocks` read."""
@@ -46,14 +51,19 @@ DEFAULT_OPTIONS = MiningOptions()
 
 @dataclass(frozen=True)
 class MiningReport:
-    """What a mining run wrote and what it left out. `missing` lists the skipped documents."""
+    """What a mining run wrote and what it left out.
+
+    `missing` lists the skipped documents, and `event_audit` has the counts of `audit` by `event_pos`.
+    """
 
     path: str
     features: list[str]
     audit: dict[str, int]
     label_counts: dict[str, int]
+    n_removed_accounts: int
     missing_counts: dict[str, int]
     missing: DataFrame
+    event_audit: DataFrame
 
     @property
     def label_shares(self) -> dict[str, float]:
@@ -67,6 +77,7 @@ class MiningReport:
             "games": (f"{name} {count}" for name, count in self.audit.items()),
             "labels": labels,
             "features": self.features,
+            "removed accounts": [str(self.n_removed_accounts)],
             "skipped documents": (f"{level} {count}" for level, count in self.missing_counts.items()),
         }
         return "\n".join(f"{title}: {', '.join(items) or 'none'}" for title, items in sections.items())
@@ -91,25 +102,37 @@ def mine_dataset(
     unless the options say to skip the event.
     """
     dataset_format(out)
-    spark = events.sparkSession
-    walk = Walk(events, parse_documents(as_responses(spark, store), options.extra_fields), options.base_url)
+    documents = _parsed(events.sparkSession, store, options)
+    return _mine(Walk(events, documents, options.base_url), out, options)
+
+
+def _parsed(spark: SparkSession, store: DataFrame | str, options: MiningOptions) -> DataFrame:
+    return staged(parse_documents(as_responses(spark, store), options.extra_fields))
+
+
+def _mine(walk: Walk, out: str, options: MiningOptions) -> MiningReport:
+    spark = walk.tournaments.sparkSession
     games, removals, (missing, missing_counts) = side_by_side(
         spark,
         lambda: checkpointed(distinct_games(walk.games.drop(*POSITION))),
-        lambda: checkpointed(walk.removals) if options.drop_removed_accounts else None,
+        lambda: checkpointed(distinct_accounts(walk.removals)),
         lambda: _missing_documents(walk, options),
     )
-    dataset = Dataset(games, removals, options.blocks, options.game_format)
+    dataset = Dataset(games, removals if options.drop_removed_accounts else None, options.blocks, options.game_format)
     by_label = audit(dataset.judged, "label")
-    counts, _ = side_by_side(spark, by_label.collect, lambda: write_dataset(dataset.rows.drop("seq"), out))
+    counts, n_removed, _ = side_by_side(
+        spark, by_label.collect, removals.count, lambda: write_dataset(dataset.rows.drop("seq"), out)
+    )
     counts.sort(key=lambda row: -row[KEPT])
     report = MiningReport(
         path=out,
         features=dataset.features,
         audit={name: sum(row[name] for row in counts) for name in by_label.columns[1:]},
         label_counts={row.label: row[KEPT] for row in counts if row[KEPT]},
+        n_removed_accounts=n_removed,
         missing_counts=missing_counts,
         missing=missing,
+        event_audit=audit(dataset.judged, "seq.event_pos"),
     )
     log.info("%s", report)
     return report
@@ -129,11 +152,73 @@ def resume_mining(
     The filled store is kept at `store_copy`, and `store` itself is only read. The job can be stopped
     anywhere and run again. With `use_store` off, neither is touched and only the log's answers count.
     """
-    if use_store:
-        filled = ResponseStore(events.sparkSession, store_copy)
-        filled.seed(store)
-        filled.merge(attempts)
-        responses = filled.read()
-    else:
-        responses = first_per_key(valid_answers(attempts), ["url_key"], FETCH_ORDER)
-    return mine_dataset(events, responses, out, options)
+    return mine_dataset(events, _filled(store if use_store else None, attempts, store_copy), out, options)
+
+
+def _filled(store: DataFrame | str | None, attempts: DataFrame, store_copy: str) -> DataFrame:
+    if store is None:
+        return first_per_key(valid_answers(attempts), ["url_key"], FETCH_ORDER)
+    filled = ResponseStore(attempts.sparkSession, store_copy)
+    filled.seed(store)
+    filled.merge(attempts)
+    return filled.read()
+
+
+@dataclass(frozen=True)
+class VerifiedMining:
+    """The `report` on the mined events, the `gaps` `(event_pos, event, url, is_gone)` and the fate of all `events`."""
+
+    report: MiningReport
+    gaps: DataFrame
+    events: DataFrame
+
+    def write(self, folder: str) -> None:
+        """Fill the new `folder` with `report.txt`, and with the gaps and the events as CSV."""
+        csv_writer(self.gaps).save(f"{folder}/gaps.csv")
+        csv_writer(self.events).save(f"{folder}/events.csv")
+        write_text(self.events.sparkSession, f"{folder}/report.txt", f"{self.report}\n")
+
+
+def mine_verified(
+    events: DataFrame,
+    store: DataFrame | str | None,
+    attempts: DataFrame,
+    store_copy: str,
+    out: str,
+    options: MiningOptions = DEFAULT_OPTIONS,
+    hold_back: bool = False,
+) -> VerifiedMining:
+    """The strict form of `resume_mining`, because a skipped document lowers the form in every later round.
+
+    A round or group may be missing only if its last request found it gone. Any other gap has *failed*, and
+    stops the job before the dataset is written. With `hold_back`, the events with such gaps are `blocked` instead,
+    and the dataset is that of the others. Without a `store`, only the log's answers count.
+    """
+    dataset_format(out)
+    documents = _parsed(events.sparkSession, _filled(store, attempts, store_copy), options)
+    walk = Walk(events, documents, options.base_url)
+    missing = lookup(walk.reached, with_is_gone(walk.missing, attempts), ["url", "doc_level"], "inner")
+    is_gone = F.expr("every(is_gone AND doc_level != 'tournament') AS is_gone")
+    gaps = staged(missing.groupBy("event_pos", "event", "url").agg(is_gone))
+    failed = gaps.where("NOT is_gone")
+    if not hold_back:
+        n_failed, example = failed.agg(F.count_distinct("url"), F.min("url")).first()
+        if n_failed:
+            raise FailedDownloadError(f"{n_failed} document(s) failed to download, such as {example}.")
+
+    report = _mine(Walk(events.join(failed, "event_pos", "left_anti"), documents, options.base_url), out, options)
+    counts = gaps.groupBy("event_pos").agg(
+        F.expr("count_if(is_gone) AS n_gone"), F.expr("count_if(NOT is_gone) AS n_failed")
+    )
+    fates = events.join(counts, "event_pos", "left").join(report.event_audit, "event_pos", "left").fillna(0)
+    fates = fates.selectExpr(
+        "event_pos",
+        "event",
+        "if(n_failed > 0, 'blocked', 'mined') AS status",
+        "n_gone",
+        "n_failed",
+        "total AS n_games",
+        f"{KEPT} AS n_kept",
+        f"{report.n_removed_accounts}L AS n_removed_accounts",
+    )
+    return VerifiedMining(report, gaps, staged(fates))

@@ -69,6 +69,11 @@ def metrics_by_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.metrics_by_rating_gap(_predictions(spark, data_dir), read_dataset(spark, data_dir))
 
 
+def draw_tradeoff_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each level of draw recall would cost every run in accuracy, without retraining."""
+    return comparison.draw_tradeoff(_predictions(spark, data_dir))
+
+
 def log_loss_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval around every run's log loss."""
     return comparison.log_loss_intervals(_predictions(spark, data_dir))

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pregame.operators import documents, fetching, traversal
 from pregame.operators.traversal import POSITION, Walk
-from pregame.plans import mining
+from pregame.plans import freshness, mining
 from pregame.sources.datasets import load_dataset
 from pregame.sources.responses import ResponseStore, as_responses, write_response_files
 from pregame.sources.tables import read_table
-from pregame.storage import work_folder
+from pregame.storage import staged, work_folder
 
 LENIENT = mining.MiningOptions(skip_missing_events=True)
 
@@ -24,7 +24,7 @@ def _events_and_store(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 def _walk(spark: SparkSession, data_dir: str, parse: Callable = documents.parse_lists) -> Walk:
     events, store = _events_and_store(spark, data_dir)
-    return Walk(events, parse(as_responses(spark, store)))
+    return Walk(events, staged(parse(as_responses(spark, store))))
 
 
 def mine_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +50,21 @@ def mine_dataset_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_dataset(spark, f"{folder}/dataset.parquet")
 
 
+def mine_verified_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each listed event when only the fully downloaded ones are mined. A report is written too."""
+    folder, attempts = work_folder(spark, "mining"), read_table(spark, data_dir, "fetch_attempts")
+    paths = f"{folder}/store", f"{folder}/dataset.parquet"
+    mined = mining.mine_verified(*_events_and_store(spark, data_dir), attempts, *paths, hold_back=True)
+    mined.write(f"{folder}/report")
+    return mined.events
+
+
+def stale_response_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the games, removed accounts and links of each stored document differ from the source's latest answer."""
+    files, attempts = read_table(spark, data_dir, "stored_responses"), read_table(spark, data_dir, "fetch_attempts")
+    return freshness.changed_entries(files, attempts)
+
+
 def response_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kind and size of each valid document, after packing the store's folder of files into one table."""
     folder = work_folder(spark, "responses")

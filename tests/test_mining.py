@@ -8,7 +8,14 @@ import pytest
 from pregame.functions.clocks import base_seconds
 from pregame.functions.urls import TOURNAMENT_URL
 from pregame.operators.features import FeatureBlock
-from pregame.plans.mining import MiningOptions, MissingTournamentError, mine_dataset, resume_mining
+from pregame.plans.mining import (
+    FailedDownloadError,
+    MiningOptions,
+    MissingTournamentError,
+    mine_dataset,
+    mine_verified,
+    resume_mining,
+)
 from pregame.schemas import DATASET
 from pregame.sources.datasets import UnknownFormatError, load_dataset
 from pregame.sources.responses import ResponseStore, read_response_files, write_response_files
@@ -71,7 +78,7 @@ def test_mining_writes_the_dataset_and_reports_what_it_left_out(spark, store, tm
     }
     assert (len(report.audit), len(report.features), report.label_shares) == (7, 16, {"win": 1.0})
     assert tuples(report.missing) == [(f"{CUP}/2/2", "group", "corrupt"), (f"{CUP}/3", "round", "absent")]
-    assert "skipped documents: group 1, round 1" in str(report)
+    assert "skipped documents: group 1, round 1" in str(report) and "removed accounts: 1" in str(report)
 
 
 def test_options_keep_removed_accounts_and_feed_new_fields_to_blocks(spark, store, tmp_path):
@@ -115,6 +122,36 @@ def test_resuming_fills_gaps_once_and_leaves_the_store_alone(spark, store, tmp_p
     assert {path.name: path.read_bytes() for path in store.iterdir()} == before
 
 
+def test_verified_mining_forgives_only_documents_that_are_gone(spark, store, tmp_path):
+    other, out = f"{TOURNAMENT_URL}other", tmp_path / "games.parquet"
+    attempts = make_attempts(
+        spark,
+        (f"{CUP}/2/2", 503, None),
+        (f"{CUP}/2/2", 404, None),
+        (f"{CUP}/3", 410, None),
+        (other, 200, {"rounds": [f"{other}/1", f"{other}/2", f"{other}/2", f"{other}/untried"]}),
+        (f"{other}/1", 200, {"groups": [f"{other}/1/1"]}),
+        (f"{other}/1/1", 200, {"games": [game("a")], "fair_play_removals": ["ben"]}),
+        (f"{other}/2", 404, None),
+        (f"{other}/2", None, None),
+        (f"{TOURNAMENT_URL}lost", 404, None),
+    )
+    arguments = (events(spark, "other", "cup", "lost", "cup"), str(store), attempts, str(tmp_path / "copy"), str(out))
+    with pytest.raises(FailedDownloadError, match="3 document"):
+        mine_verified(*arguments)
+    assert not out.exists()
+
+    mined = mine_verified(*arguments, hold_back=True)
+    assert tuples(mined.events) == [
+        (0, "event-other", "blocked", 0, 2, 0, 0, 1),
+        (1, "event-cup", "mined", 2, 0, 3, 2, 1),
+        (2, "event-lost", "blocked", 0, 1, 0, 0, 1),
+        (3, "event-cup", "mined", 2, 0, 0, 0, 1),
+    ]
+    assert tuples(load_dataset(spark, str(out)), "event", "game_url") == [("event-cup", "a"), ("event-cup", "c")]
+    assert tuples(mined.gaps.where("event_pos = 1"), "url", "is_gone") == [(f"{CUP}/2/2", True), (f"{CUP}/3", True)]
+
+
 def test_resuming_can_do_without_the_store(spark, tmp_path):
     attempts = make_attempts(
         spark,
