@@ -5,6 +5,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from pregame.operators.metrics import evaluate
+from pregame.operators.profile import feature_quantiles
 from pregame.operators.reports import player_coverage
 from pregame.queries import datasets, evaluation, evaluation_sql, games_sql, modeling, players
 from pregame.schemas import ELO_FEATURE, PREDICTIONS, ddl
@@ -87,3 +88,11 @@ def test_distinct_counts_are_close(spark, awkward_dir):
     assert actual.iloc[:, :2].to_numpy().tolist() == exact.iloc[:, :2].to_numpy().tolist()
     assert_allclose(actual.iloc[:, 2:], exact.iloc[:, 2:], rtol=0.03)
     assert tuples(player_coverage(make_games(spark, {}))) == [("all", 0, 0, 0)]
+
+
+def test_quantiles_keep_their_rank_error_when_the_sketch_has_to_forget(spark):
+    n_rows = 200_003
+    rows = spark.range(0, n_rows, 1, 7).selectExpr("'win' AS label", f"double(id * 7919 % {n_rows}) AS rank")
+    quantiles = tuples(feature_quantiles(rows), "percent", "quantile_value")
+    errors = [abs(value + 1 - n_rows * percent / 100) for percent, value in quantiles]
+    assert 1 < max(errors) <= 0.001 * n_rows + 1
