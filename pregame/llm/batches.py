@@ -51,7 +51,8 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
 def as_binaries(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
     """The bytes of consecutive runs of `values` as one binary value each."""
     offsets = pa.array(offsets_of(lengths) * values.itemsize, pa.int32())
-    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets.buffers()[1], pa.py_buffer(values.tobytes())])
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
 
 
 def bytes_of(values: pa.Array) -> np.ndarray:

@@ -90,7 +90,8 @@ class _PageWriter:
         notice = self._part("div", "cookie-notice", f"<p>{self._words(12, 40)} {self._link(1, 3)}</p>")
         header = self._part("header", "header", f"<div>{self._link(1, 3)}</div><p>{self._words(3, 10)}</p>")
         menu = self._part("nav", "menu", self._link_list(1, 2))
-        comments = self._part("section", "comments", f"<h3>{self._words(1, 3)}</h3>{self._several(1, 5, self._comment)}")
+        thread = self._several(1, 5, self._comment)
+        comments = self._part("section", "comments", f"<h3>{self._words(1, 3)}</h3>{thread}")
         about = self._maybe(0.5, f"<p>{self._words(10, 50)}</p>")
         sidebar = self._part("aside", "sidebar", f"<h3>{self._words(1, 3)}</h3>{about}{self._link_list(2, 9)}")
         form = self._part("form", "newsletter", f"<p>{self._words(5, 20)}</p><input><button>Send</button>")

@@ -77,7 +77,7 @@ def train_block_tree(
     """
     sample = labelled.select("html", "text").orderBy(F.xxhash64("html", "text")).limit(max_pages)
     blocks = _with_blocks(sample).select(F.split("text", "\n").alias("lines"), F.inline("blocks"))
-    rows = blocks.select(*FEATURES, F.array_contains("lines", F.col("text")).eqNullSafe(True).alias("is_main")).toArrow()
+    rows = blocks.selectExpr(*FEATURES, "array_contains(lines, text) <=> true AS is_main").toArrow()
     matrix = np.column_stack([rows[name] for name in FEATURES])
     return _grow(matrix, np.array(rows["is_main"], bool), depth, min_gain * len(rows))
 
@@ -85,7 +85,8 @@ def train_block_tree(
 def _verdict(tree: Split | bool, block: Column) -> Column:
     if isinstance(tree, bool):
         return F.lit(tree)
-    return F.when(block[tree.feature] <= tree.threshold, _verdict(tree.low, block)).otherwise(_verdict(tree.high, block))
+    is_low = block[tree.feature] <= tree.threshold
+    return F.when(is_low, _verdict(tree.low, block)).otherwise(_verdict(tree.high, block))
 
 
 def extract_main_text(pages: DataFrame, tree: Split | bool) -> DataFrame:

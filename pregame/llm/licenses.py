@@ -100,7 +100,7 @@ class _TemplateIndex:
         return present @ self._shares >= self._least_score - 1e-9
 
     def notices(self, codes: np.ndarray, present: np.ndarray, templates: np.ndarray) -> list[_Notice]:
-        """The passages of one text that match any of `templates`. Of those that mostly overlap, the weightiest stays."""
+        """The passages of one text that match any of `templates`. Of those that mostly overlap, the heaviest stays."""
         starts = ((template, start) for template in templates for start in self._starts(codes, present, template))
         verified = filter(None, (self._verified(codes, template, start) for template, start in starts))
         taken, kept = np.zeros(len(codes), bool), []

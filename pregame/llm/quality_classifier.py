@@ -61,7 +61,8 @@ def _slice_features(texts: pa.Array) -> np.ndarray:
     for number, members in enumerate(_BYTE_CLASSES.values(), 1):
         class_of[list(members)] = number
     classes, offsets = class_of.take(batches.bytes_of(texts)), batches.offsets_of(n_bytes)
-    in_class = (np.diff(np.flatnonzero(classes == number + 1).searchsorted(offsets)) for number in range(len(_BYTE_CLASSES)))
+    places = (np.flatnonzero(classes == number + 1) for number in range(len(_BYTE_CLASSES)))
+    in_class = (np.diff(own.searchsorted(offsets)) for own in places)
 
     words, n_words = batches.split_words(pc.ascii_lower(texts))
     codes, owners, word_bytes = coded(words), batches.owners_of(n_words), batches.byte_lengths(words)
@@ -114,7 +115,8 @@ def train_quality_model(
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
     sample = usable.groupBy("doc_id").agg(F.avg("quality").alias("target"))
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    measured = texts_of(docs).join(F.broadcast(sample), "doc_id").select("doc_id", "target", features("text").alias("row"))
+    chosen = texts_of(docs).join(F.broadcast(sample), "doc_id")
+    measured = chosen.select("doc_id", "target", features("text").alias("row"))
     rows = measured.groupBy("doc_id", "target").agg(F.min("row").alias("row")).toArrow().sort_by("doc_id")
     matrix = rows["row"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return fit_additive_model(matrix, rows["target"].to_numpy(), boosting)
@@ -131,7 +133,7 @@ def quality_score(model: AdditiveModel, text: Column | str = "text") -> Column:
 
 
 def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
-    """`(doc_id, score, predicted)` for every row, also if it is repeated or its id is null. Other columns are ignored."""
+    """`(doc_id, score, predicted)` for every row, also if it is repeated or has no id. Other columns are ignored."""
     scores = texts_of(docs).select("doc_id", quality_score(model).alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 

@@ -10,7 +10,8 @@ from tests.llm.corpus import ODD_ROWS, documents, in_any_order, lower, prose, wi
 def plain_mentions(doc_id, text):
     own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
     names = [(label, phrase.split()) for phrase, label in LICENSE_NAMES.items()]
-    return doc_id, len(own), [(label, at) for label, name in names for at in range(len(own)) if own[at : at + len(name)] == name]
+    mentions = [(label, at) for label, name in names for at in range(len(own)) if own[at : at + len(name)] == name]
+    return doc_id, len(own), mentions
 
 
 def notices(spark, texts):

@@ -47,7 +47,8 @@ def test_only_a_pairwise_term_can_learn_an_interaction():
 def test_held_out_documents_are_judged_rightly_despite_odd_rows(spark):
     docs = with_clashes(documents(spark, [*ROWS, *ODD_ROWS, (500, prose(5, 100_000))]), "score", "target", "row")
     odd_labels = [(None, 0), (1, None), (1, 1), (2, 7), (903, 0), (903, 1), (12345, 0)]
-    model = train_quality_model(docs, small_table(spark, [(n, int(n % 4 > 0)) for n in range(120)] + odd_labels, LABELS))
+    labels = small_table(spark, [(n, int(n % 4 > 0)) for n in range(120)] + odd_labels, LABELS)
+    model = train_quality_model(docs, labels)
     scores = score_quality(docs, model)
     held_out = tuples(scores.where("doc_id BETWEEN 120 AND 199"), "doc_id", "predicted")
     assert held_out == [(n, int(n % 4 > 0)) for n in range(120, 200)]
