@@ -17,7 +17,6 @@ FEATURES = (
     "is_paragraph",
     "is_title",
     "in_furniture",
-    "in_article",
     "depth_in_main",
 )
 
@@ -189,6 +188,12 @@ def _main_container(page: _Page) -> _Element:
     return best.article or best
 
 
+def _depth_in(main: _Element, owner: _Element) -> int:
+    """How many containers lie between a block and the main one. An article's own nesting counts as one at most."""
+    depth = max(0, owner.depth - main.depth)
+    return min(depth, 1) if owner.article is main else depth
+
+
 def measured_blocks(source: str) -> tuple[list[str], list[tuple[float, ...]]]:
     """The text of each block of a page, in order, and its `FEATURES`.
 
@@ -207,8 +212,7 @@ def measured_blocks(source: str) -> tuple[list[str], list[tuple[float, ...]]]:
             owner.tag in _PARAGRAPHS or owner is main,
             owner.tag == "h1",
             owner.in_furniture,
-            owner.article is main,
-            max(0, owner.depth - main.depth) if main.first <= place < main.end else _OUTSIDE_MAIN,
+            _depth_in(main, owner) if main.first <= place < main.end else _OUTSIDE_MAIN,
         )
         for place, owner in enumerate(page.owners)
     ]

@@ -83,16 +83,16 @@ class _PageWriter:
 
     def _comment(self) -> str:
         author = self._random.choice((self._link(1, 2), self._words(1, 4)))
-        return self._part("div", "comment", f"<div>{author}</div><p>{self._words(3, 60)}</p>")
+        return self._part("div", "comment", f"<div>{author}</div><p>{self._words(3, self._random.choice((30, 60, 150)))}</p>")
 
     def page(self) -> str:
         """The markup of the page."""
-        notice = self._part("div", "cookie-notice", f"<p>{self._words(12, 40)} {self._link(1, 3)}</p>")
+        notice = self._part("div", "cookie-notice", f"<p>{self._words(12, 80)} {self._link(1, 3)}</p>")
         header = self._part("header", "header", f"<div>{self._link(1, 3)}</div><p>{self._words(3, 10)}</p>")
         menu = self._part("nav", "menu", self._link_list(1, 2))
         thread = self._several(1, 5, self._comment)
         comments = self._part("section", "comments", f"<h3>{self._words(1, 3)}</h3>{thread}")
-        about = self._maybe(0.5, f"<p>{self._words(10, 50)}</p>")
+        about = self._maybe(0.5, f"<p>{self._words(10, self._random.choice((50, 150)))}</p>")
         sidebar = self._part("aside", "sidebar", f"<h3>{self._words(1, 3)}</h3>{about}{self._link_list(2, 9)}")
         form = self._part("form", "newsletter", f"<p>{self._words(5, 20)}</p><input><button>Send</button>")
         footer = self._part("footer", "footer", f"{self._maybe(0.5, self._link_list(1, 3))}<p>{self._words(4, 30)}</p>")

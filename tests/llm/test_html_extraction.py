@@ -9,7 +9,7 @@ from pregame.sources.tables import small_table
 from tests.llm.corpus import in_any_order, prose, with_clashes
 
 PAGES = "page_id bigint, url string, html string"
-FIRST, SECOND, OTHER = prose(1, 60), prose(2, 35), prose(3, 45)
+FIRST, SECOND, OTHER = prose(1, 60), prose(2, 35), prose(3, 200)
 ARTICLE = f"<h1>A title</h1><p>{FIRST}</p><h2>Next</h2><p>Yes.</p><p>{SECOND}</p>"
 ARTICLE_TEXT = f"A title\n{FIRST}\nNext\nYes.\n{SECOND}"
 LINKS = "<ul>" + '<li><a href="/x">Some page</a>' * 5 + "</ul>"
