@@ -90,7 +90,7 @@ def run_together(spark, folders):
 
     On small tables a query mostly waits for job after job, so several can share the session.
     """
-    with ThreadPoolExecutor(6) as pool:
+    with ThreadPoolExecutor(8) as pool:
         return {query: pool.submit(lambda q: q(spark, folders[q]).toArrow(), query) for query in folders}
 
 

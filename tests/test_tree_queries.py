@@ -1,5 +1,6 @@
 """The queries that fit full-size tree models, judged by their quality on held-out rows."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -18,11 +19,18 @@ COMPARING = [
     modeling.boosted_tree_search,
     modeling.boosted_tree_importance,
 ]
+TREES_ON_MANY_ROWS = partial(modeling.model_boosted_trees)
 
 
 @pytest.fixture(scope="module")
-def result_of(spark, sample_dir, awkward_dir):
-    results = run_together(spark, dict.fromkeys(COMPARING, awkward_dir) | dict.fromkeys(PREDICTING, sample_dir))
+def large_dir(sample_dir):
+    return str(Path(sample_dir).with_name("sf0.1"))
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, large_dir, sample_dir, awkward_dir):
+    folders = dict.fromkeys(COMPARING, awkward_dir) | dict.fromkeys(PREDICTING, sample_dir)
+    results = run_together(spark, {TREES_ON_MANY_ROWS: large_dir} | folders)
     return lambda query, *order: results[query].result().to_pandas().sort_values(list(order), ignore_index=True)
 
 
@@ -36,10 +44,9 @@ def test_tree_models_beat_the_baselines_on_the_held_out_event(result_of, sample_
     assert log_loss(predicted.y_true, probabilities_of(predicted)) < Regression(train, []).loss(test)
 
 
-def test_with_enough_rows_the_trees_are_about_as_good_as_the_logistic_model(spark, sample_dir):
-    large_dir = str(Path(sample_dir).with_name("sf0.1"))
+def test_with_enough_rows_the_trees_are_about_as_good_as_the_logistic_model(result_of, large_dir):
     train, test = hold_out_latest(load_complete(large_dir))
-    predicted = modeling.model_boosted_trees(spark, large_dir).toPandas()
+    predicted = result_of(TREES_ON_MANY_ROWS, "row_id")
     assert len(train) >= 30_000
     assert log_loss(predicted.y_true, probabilities_of(predicted)) <= 1.03 * Regression(train).loss(test)
 
