@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,8 +17,8 @@ from pregame.session import own_session
 from pregame.sources.responses import ResponseStore
 from pregame.sources.tables import read_dataset, read_games, read_table
 from pregame.storage import work_folder
-from pregame.streaming.feeds import maintain, replay
-from pregame.streaming.fetched import FetchedGames
+from pregame.streaming.feeds import replay
+from pregame.streaming.fetched import FetchedGames, follow_responses
 from pregame.streaming.games import EventAudit, HourlyOutcomes, PlayerForm
 from pregame.streaming.predictions import RunMonitor, append_to_table, score_games
 
@@ -40,9 +41,8 @@ def _follow_games(spark: SparkSession, data_dir: str, view: GameView) -> DataFra
 def stream_response_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response store, kept current while answers stream in."""
     store = ResponseStore(spark, work_folder(spark, "responses"))
-    store.seed(read_table(spark, data_dir, "stored_responses"))
-    attempts = read_table(spark, data_dir, "fetch_attempts")
-    _catch_up(attempts, "attempt_id", lambda stream, checkpoint: maintain(stream, store.merge, checkpoint))
+    files = replay(read_table(spark, data_dir, "stored_responses"), "file_name", work_folder(spark, "files"), batches=1)
+    _catch_up(read_table(spark, data_dir, "fetch_attempts"), "attempt_id", partial(follow_responses, store, files))
     return store.checksums()
 
 

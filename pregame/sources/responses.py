@@ -132,36 +132,46 @@ def valid_answers(attempts: DataFrame) -> DataFrame:
     return valid_responses(successful_attempts(attempts)).withColumn("url_key", url_key("url"))
 
 
+def stored_offers(responses: DataFrame) -> DataFrame:
+    """The valid responses as rows of a `ResponseStore`. They have no fetch time, which sorts first."""
+    return valid_responses(responses).selectExpr(
+        "*", "'stored' AS origin", "CAST(NULL AS timestamp_ntz) AS fetched_at", "bigint(NULL) AS attempt_id"
+    )
+
+
+def fetched_offers(attempts: DataFrame) -> DataFrame:
+    """The valid answers of a request log as rows of a `ResponseStore`."""
+    return valid_answers(attempts).selectExpr("url_key", "body", "'fetched' AS origin", *FETCH_ORDER)
+
+
 class ResponseStore:
     """A writable store that holds one valid body per URL, as a Parquet table."""
 
     SCHEMA = "url_key string, origin string, fetched_at timestamp_ntz, attempt_id bigint, body string"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = ChangeLog(spark, path, self.SCHEMA, key=["url_key"])
+        self.table = ChangeLog(spark, path, self.SCHEMA, key=["url_key"])
 
     def seed(self, store: DataFrame | str) -> None:
         """Take over the valid entries of a downloader's store, unless that was done for them before."""
-        entries = valid_responses(as_responses(self._table.spark, store)).selectExpr(
-            "*", "'stored' AS origin", "CAST(NULL AS timestamp_ntz) AS fetched_at", "bigint(NULL) AS attempt_id"
-        )
-        if not self._table.version:
-            self._table.commit(added(entries))
+        entries = stored_offers(as_responses(self.table.spark, store))
+        if not self.table.version:
+            self.table.commit(added(entries))
             return
         taken = self.read().where("origin = 'stored'")
         new_keys = staged(entries.select("url_key").join(taken, "url_key", "left_anti"))
-        self._table.keep_first(entries.join(new_keys, "url_key", "left_semi"), FETCH_ORDER)
+        self.table.keep_first(entries.join(new_keys, "url_key", "left_semi"), FETCH_ORDER)
 
     def merge(self, attempts: DataFrame) -> None:
         """Fill the gaps from a request log, each with the earliest valid answer for its URL.
 
-        Seeded entries have no fetch time, which sorts first, so they always stay.
+        Seeded entries always stay.
         """
-        self._table.keep_first(valid_answers(attempts).withColumn("origin", F.lit("fetched")), FETCH_ORDER)
+        self.table.keep_first(fetched_offers(attempts), FETCH_ORDER)
 
     def read(self) -> DataFrame:
         """`(url_key, origin, body)`, where the origin is `stored` or `fetched`."""
-        return self._table.read().select("url_key", "origin", "body")
+        return self.table.read().select("url_key", "origin", "body")
 
     def checksums(self) -> DataFrame:
         """`(url_key, origin, body_sha256)`, for comparing stores without moving their bodies."""

@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, file: str) -> int:
+    """The size of one file."""
+    file_system, location = _resolve(spark, file)
+    return file_system.getFileStatus(location).getLen()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of all that lies directly in `folder`; none if it does not exist."""
     file_system, location = _resolve(spark, folder)

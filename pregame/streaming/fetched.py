@@ -1,4 +1,4 @@
-"""Games taken straight from a stream of fetched answers."""
+"""The response store and the games, both taken straight from a stream of fetched answers."""
 
 from __future__ import annotations
 
@@ -10,10 +10,28 @@ from pregame.functions.urls import TOURNAMENT_URL, trailing_number, without_trai
 from pregame.operators.documents import GAME_FIELDS, explode_games, parse_documents
 from pregame.schemas import ddl
 from pregame.sources.changelog import SIGN, ChangeLog, net
-from pregame.sources.responses import FETCH_ORDER, successful_attempts
+from pregame.sources.responses import (
+    FETCH_ORDER,
+    ResponseStore,
+    as_responses,
+    fetched_offers,
+    stored_offers,
+    successful_attempts,
+)
 from pregame.streaming.firsts import follow_firsts
 
 
+def follow_responses(
+    store: ResponseStore, files: DataFrame, attempts: DataFrame, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep `store` current from a stream of the downloader's `files`, which always win, and one of `attempts`.
+
+    The files come as a stream too, so that Spark's state knows every key and a batch need not search the store.
+    """
+    offers = stored_offers(as_responses(files.sparkSession, files)).unionByName(fetched_offers(attempts))
+    return follow_firsts(offers, store.table, FETCH_ORDER, checkpoint, interval)
+
+
 class FetchedGames:
     """The games of each group's earliest valid answer.
 
