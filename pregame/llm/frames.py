@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pregame.storage import size_in_bytes
+
+# A Parquet file below this size may be a single row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out an input that would leave half of the cores idle. A large scan is not shuffled."""
-    if 2 * rows.rdd.getNumPartitions() > rows.sparkSession.sparkContext.defaultParallelism:
-        return rows
-    return rows.hint("rebalance")
+    """Deal out rows from a few small files, which might leave most cores idle. Nothing else is shuffled."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 0 < 2 * len(files) <= cores and all(size_in_bytes(spark, unquote(file)) < _ROW_GROUP_BYTES for file in files):
+        return rows.hint("rebalance")
+    return rows
 
 
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
