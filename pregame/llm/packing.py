@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pregame.llm import batches
 from pregame.llm.frames import texts_of
 from pregame.llm.tokenizing import Encoder
+from pregame.storage import staged
 
 _ID = np.dtype("<u4")
 _PIECES = (
@@ -135,11 +136,15 @@ def pack_examples(
 
 
 def assemble_sequences(pieces: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its `ids` padded to full length, and the `length` and `loss_tokens` of its `segments`."""
+    """One row per sequence: its `ids` padded to full length, and the `length` and `loss_tokens` of its `segments`.
+
+    The pieces are stored first, because a task that packs them again might number its sequences differently.
+    """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "length", "loss_tokens", "ids")))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda earlier, later: F.concat(earlier, later))
     return (
-        pieces.groupBy("sequence_id")
+        staged(pieces)
+        .groupBy("sequence_id")
         .agg(in_order.alias("parts"))
         .select(
             "sequence_id",

@@ -184,6 +184,8 @@ def recurring_shingles(docs: DataFrame, width: int, percent: int, task_shingles:
             yield _ask(batches.task_number(n_rows), block, shards)
             n_rows += len(block)
 
-    questions = texts_of(docs, F.xxhash64("text").alias("text_hash")).mapInArrow(ask, _QUESTIONS)
+    # A task that is run again must form the same blocks, in whatever order its rows reach it.
+    texts = texts_of(docs, F.xxhash64("text").alias("text_hash")).sortWithinPartitions("text_hash", "doc_id")
+    questions = texts.mapInArrow(ask, _QUESTIONS)
     answers = questions.groupBy("shard").applyInArrow(_answer, _ANSWERS)
     return staged(answers.groupBy("block").applyInArrow(lambda own: _hand_out(own, percent), _DOCUMENTS))
