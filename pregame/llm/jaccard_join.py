@@ -13,7 +13,7 @@ its other sets, so no link that could change a group is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -88,28 +88,48 @@ class _Join:
             in_reach = (reach[entries] >= sizes[row]) & (np.repeat(reach[own], lengths[own]) >= sizes[others])
             yield row, np.flatnonzero(np.bincount(others[in_reach]))
 
-    def link_tile(self, tile: pa.Table) -> pa.Table:
-        """Edges `(a, b)` between the components that the similar sets of one tile connect."""
-        sets = tile.take(np.unique(tile["set_id"].to_numpy(), return_index=True)[1]).sort_by("size")
-        sizes, before = sets["size"].to_numpy(), sets["component"].to_numpy()
-        recurring, component = sets["recurring"].combine_chunks(), before.copy()
+    def _verifier(self, sets: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
+        """A function that gives those of some other rows of `sets` that are similar to one row."""
+        sizes, recurring = sets["size"].to_numpy(), sets["recurring"].combine_chunks()
         shingles, lengths = recurring.flatten().dictionary_encode(), recurring.value_lengths().to_numpy()
         codes, starts = shingles.indices.to_numpy(), batches.offsets_of(lengths)
         held_by = np.full(len(shingles.dictionary), -1, np.int32)
-        for row, waiting in self._candidates(sets):
+
+        def similar(row: int, others: np.ndarray) -> np.ndarray:
             held_by[codes[starts[row] : starts[row + 1]]] = row
+            is_common = held_by[codes[batches.ranges(starts[others], lengths[others])]] == row
+            common = np.add.reduceat(is_common, batches.offsets_of(lengths[others])[:-1], dtype=np.int64)
+            return others[100 * common >= self.percent * (sizes[row] + sizes[others] - common)]
+
+        return similar
+
+    def link_tile(self, tile: pa.Table) -> pa.Table:
+        """Edges `(a, b)` between the components that the similar sets of one tile connect."""
+        sets = _distinct_by_size(tile)
+        before, similar = sets["component"].to_numpy(), self._verifier(sets)
+        component = before.copy()
+        for row, waiting in self._candidates(sets):
             # One link into a component spares the rest of it, so candidates are tried a few at first.
             step = 4
             while len(waiting := waiting[component[waiting] != component[row]]):
                 others, waiting, step = waiting[:step], waiting[step:], 4 * step
-                is_common = held_by[codes[batches.ranges(starts[others], lengths[others])]] == row
-                common = np.add.reduceat(is_common, batches.offsets_of(lengths[others])[:-1], dtype=np.int64)
-                similar = others[100 * common >= self.percent * (sizes[row] + sizes[others] - common)]
-                joined = {component[row], *component[similar]}
+                joined = {component[row], *component[similar(row, others)]}
                 for name in joined - {least := min(joined)}:
                     component[component == name] = least
         return pa.table({"a": before, "b": component}).filter(before != component)
 
+    def pair_tile(self, tile: pa.Table) -> pa.Table:
+        """The ids `(a, b)` of every two similar sets of one tile."""
+        sets = _distinct_by_size(tile)
+        ids, similar = sets["set_id"].to_numpy(), self._verifier(sets)
+        partners = {row: similar(row, others) for row, others in self._candidates(sets)}
+        larger = np.repeat(ids[list(partners)], [len(own) for own in partners.values()])
+        return pa.table({"a": np.concatenate([ids[:0], *(ids[own] for own in partners.values())]), "b": larger})
+
+
+def _distinct_by_size(tile: pa.Table) -> pa.Table:
+    return tile.take(np.unique(tile["set_id"].to_numpy(), return_index=True)[1]).sort_by("size")
+
 
 def _joined_in_tiles(placed: DataFrame, sets: DataFrame, join: _Join) -> DataFrame:
     """The labels that result from joining within each tile of `placed` rows `(tile, set_id, component)`."""
@@ -199,6 +219,16 @@ def _labellings(sets: DataFrame, join: _Join, tile_shingles: int) -> Iterator[Da
             yield _joined_in_tiles(placed, sets, join)
 
 
+def _prepared(docs: DataFrame, width: int, percent: int, boundary: int | None) -> tuple[DataFrame, DataFrame, _Join]:
+    """The `recurring_shingles`, one row per distinct set that may link, named by its first row, and the rules."""
+    if width < 1 or not 50 < percent <= 100:
+        raise ValueError("The width must be at least 1, and the similarity above 50 and at most 100 percent.")
+    rows = recurring_shingles(docs, width, percent)
+    listed = rows.where(F.size("recurring") > 0).selectExpr("digest", "row AS set_id", "size", "recurring")
+    sets = staged(first_per_key(listed, ["digest"], ["set_id"]).drop("digest"))
+    return rows, sets, _Join(percent, cheapest_boundary(sets, percent) if boundary is None else boundary)
+
+
 def near_duplicate_groups(
     docs: DataFrame, width: int = 5, percent: int = 80, boundary: int | None = None, tile_shingles: int = 250_000
 ) -> DataFrame:
@@ -212,13 +242,7 @@ def near_duplicate_groups(
     texts alone, also if their ids are repeated or null; a group with only null ids has a null `component_id`.
     Other columns are ignored. `boundary`, chosen by cost unless given, and `tile_shingles` never change a result.
     """
-    if width < 1 or not 50 < percent <= 100:
-        raise ValueError("The width must be at least 1, and the similarity above 50 and at most 100 percent.")
-    rows = recurring_shingles(docs, width, percent)
-    listed = rows.where(F.size("recurring") > 0).selectExpr("digest", "row AS set_id", "size", "recurring")
-    sets = staged(first_per_key(listed, ["digest"], ["set_id"]).drop("digest"))
-    join = _Join(percent, cheapest_boundary(sets, percent) if boundary is None else boundary)
-
+    rows, sets, join = _prepared(docs, width, percent, boundary)
     name = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")
     linkable = rows.where("digest IS NOT NULL").drop("recurring")
     copies = staged(linkable.groupBy("digest").agg(F.min("row").alias("component"), F.min(name).alias("name")))
@@ -238,6 +262,32 @@ def near_duplicate_groups(
     )
 
 
+def near_duplicate_links(
+    docs: DataFrame, width: int = 5, percent: int = 80, boundary: int | None = None, tile_shingles: int = 250_000
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of `near_duplicate_groups`, by the same rules, as the tables `members` and `pairs`.
+
+    Documents with equal sets form a class. `members` has for every row its `doc_id`, its `class_id` and `n_links`,
+    the number of other rows that it links with. `pairs` `(a, b)` lists each two linked classes once. That is
+    quadratic in a group of near copies, so use `near_duplicate_groups` where the groups are enough.
+    """
+    rows, sets, join = _prepared(docs, width, percent, boundary)
+    near = _neighbourhoods(sets, join).withColumn("component", F.col("set_id"))
+    parts = near.groupBy("pivot").agg(F.ceil(F.sum("weight") / tile_shingles).alias("parts"))
+    placed = _stray_tiles(staged(salted_lookup(near, parts, ["pivot"], "inner", by="set_id")), tile_shingles)
+    tiles = lookup(placed, sets, ["set_id"], "inner").groupBy("tile")
+    pairs = staged(tiles.applyInArrow(lambda tile: join.pair_tile(tile), "a bigint, b bigint").distinct())
+
+    linkable = rows.where("digest IS NOT NULL").select("row", "doc_id", "digest")
+    classes = staged(linkable.groupBy("digest").agg(F.min("row").alias("class_id"), F.count("*").alias("copies")))
+    ends = pairs.selectExpr("stack(2, a, b, b, a) AS (own, class_id)")
+    linked = salted_lookup(ends, classes, ["class_id"]).groupBy("own").agg(F.sum("copies").alias("linked"))
+    classes = classes.join(linked.withColumnRenamed("own", "class_id"), "class_id", "left")
+    members = salted_lookup(linkable, classes, ["digest"], by="row")
+    members = members.selectExpr("doc_id", "class_id", "copies - 1 + coalesce(linked, 0) AS n_links")
+    return members.union(rows.where("digest IS NULL").selectExpr("doc_id", "row", "0")), pairs
+
+
 def drop_near_duplicates(docs: DataFrame, groups: DataFrame, broadcast_rows: int = _BROADCAST_ROWS) -> DataFrame:
     """Keep exactly one row, the first, of each of the `near_duplicate_groups` of `docs`, with all its columns.
 

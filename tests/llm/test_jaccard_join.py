@@ -1,6 +1,7 @@
 """Groups of near duplicates against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -8,7 +9,12 @@ import pyarrow as pa
 import pytest
 
 from pregame.llm import batches, jaccard_join
-from pregame.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, near_duplicate_groups
+from pregame.llm.jaccard_join import (
+    cheapest_boundary,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    near_duplicate_links,
+)
 from pregame.llm.shingles import recurring_shingles
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, lower, prose, with_clashes, words
 from tests.support import tuples
@@ -61,6 +67,17 @@ def test_groups_equal_those_of_all_pairs(spark, boundary, tile_shingles):
     assert in_any_order(tuples(found, "doc_id", "n_shingles", "component_id")) == in_any_order(plain_components(rows))
 
 
+def test_no_link_is_lost_or_counted_twice(spark):
+    rows = [*families(3), (900, None), (901, "")]
+    members, pairs = near_duplicate_links(documents(spark, rows), boundary=16, tile_shingles=1500)
+    sets = combinations(((doc_id, shingles(text)) for doc_id, text in rows), 2)
+    links = [(one, other) for (one, a), (other, b) in sets if a and 100 * len(a & b) >= 80 * len(a | b)]
+    class_of, n_links = dict(tuples(members, "doc_id", "class_id")), Counter(end for link in links for end in link)
+    assert tuples(members, "doc_id", "n_links") == [(doc_id, n_links[doc_id]) for doc_id, _ in rows]
+    between_classes = {frozenset(map(class_of.get, link)) for link in links if class_of[link[0]] != class_of[link[1]]}
+    assert Counter(map(frozenset, pairs.collect())) == Counter(between_classes)
+
+
 @pytest.mark.parametrize("boundary", [0, 4, 9, 16, 1000])
 def test_a_tile_misses_no_link_on_either_side_of_the_boundary(boundary):
     draw = random.Random(boundary)
