@@ -1,14 +1,20 @@
 """The jobs as they are run from the command line."""
 
+from functools import partial
+
 import pytest
 
 from pregame.cli import main
+from pregame.models import specs
 from pregame.queries import mining_sql
 from pregame.sources.datasets import load_dataset
 from tests.support import assert_same_rows, run_sql
 
 
-def test_resume_train_and_predict(spark, awkward_dir, tmp_path, capsys):
+def test_resume_train_and_predict(spark, awkward_dir, tmp_path, capsys, monkeypatch):
+    # The tests of the tree queries fit all rounds; here only the commands matter.
+    monkeypatch.setattr(specs, "BoostedTrees", partial(specs.BoostedTrees, rounds=10))
+
     def run(job, *flags, **options):
         main([job, *flags, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
         return capsys.readouterr().out
