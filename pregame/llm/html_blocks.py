@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
 FEATURES = (
@@ -53,6 +53,12 @@ _FURNITURE_WORDS = frozenset(
     "widget".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+# Headings, in English, German, French and Spanish, below which readers write.
+_COMMENTS_HEADING = re.compile(
+    r"[\d\W]*(?:(?:reader |user )?comments?|replies|leave a (?:comment|reply)"
+    r"|kommentare|commentaires|comentarios)[\d\W]*",
+    re.IGNORECASE,
+)
 _OUTSIDE_MAIN = 100
 
 
@@ -169,11 +175,21 @@ def _mark_furniture(page: _Page) -> None:
         element.depth = parent.depth + (element.container is element)
 
 
+def _mark_comments(page: _Page) -> None:
+    """Mark what follows a heading for comments, up to the end of that heading's container."""
+    start = end = 0
+    for place, (text, owner) in enumerate(zip(page.texts, page.owners)):
+        if place >= end and owner.tag in ("h2", "h3", "h4", "h5") and _COMMENTS_HEADING.fullmatch(text):
+            start, end = place, owner.container.end
+        owner.in_furniture |= start <= owner.first and place < end
+
+
 def _main_container(page: _Page) -> _Element:
     """The element that most directly holds the most unlinked words, favouring those around a title and articles."""
-    held, titled = Counter(), set()
+    held, titled, tags = Counter(), set(), defaultdict(Counter)
     for owner, words, linked in zip(page.owners, page.words, page.linked):
         container = None if owner.in_furniture else owner.container
+        tags[container][owner.tag] += words > linked
         for weight in (1, 0.7, 0.3):
             if container:
                 held[container] += weight * (words - linked)
@@ -182,7 +198,9 @@ def _main_container(page: _Page) -> _Element:
                 container = container.parent and container.parent.container
 
     def merit(element: _Element) -> float:
-        return held[element] * (2 if element in titled else 1) * (8 if element.article else 1)
+        # A title directly beside several paragraphs is an article in all but name.
+        is_article = element.article or (tags[element]["h1"] and tags[element]["p"] > 1 and held[element] >= 40)
+        return held[element] * (2 if element in titled else 1) * (6 if is_article else 1)
 
     best = max(held, key=merit, default=page.elements[0])
     return best.article or best
@@ -202,6 +220,7 @@ def measured_blocks(source: str) -> tuple[list[str], list[tuple[float, ...]]]:
     """
     page = _read(source)
     _mark_furniture(page)
+    _mark_comments(page)
     main = _main_container(page)
     shapes = [(0, 0.0), *((words, linked / words) for words, linked in zip(page.words, page.linked)), (0, 0.0)]
     features = [

@@ -83,7 +83,8 @@ class _PageWriter:
 
     def _comment(self) -> str:
         author = self._random.choice((self._link(1, 2), self._words(1, 4)))
-        return self._part("div", "comment", f"<div>{author}</div><p>{self._words(3, self._random.choice((30, 60, 150)))}</p>")
+        remark = self._words(3, self._random.choice((30, 60, 150)))
+        return self._part("div", "comment", f"<div>{author}</div><p>{remark}</p>")
 
     def page(self) -> str:
         """The markup of the page."""

@@ -33,6 +33,8 @@ def test_common_layouts(spark, tree):
         f'<main><article>{ARTICLE}<div id="comments">{f"<article><p>{OTHER}</p></article>" * 9}</div></article></main>',
         f'<form><div class="has-sidebar"><div>{ARTICLE}</div><div class="sideBar"><p>{OTHER}</p></div></div></form>',
         f"<div>{LINKS}</div><div><p>We use cookies.</p></div><div><div>{ARTICLE}</div><div>{comments}</div></div>",
+        f"<div><div>{ARTICLE}</div><div><p>{OTHER}</p><p>{OTHER}</p></div></div>",
+        f"<article>{ARTICLE}<h3>3 Comments</h3>{comments}</article>",
         f"<table><tr><td>{LINKS}<td>{ARTICLE}</table><div>Copyright by somebody</div>",
         f'<article>{ARTICLE}<div class="ad">{OTHER}</div><p style="display: none">{OTHER}</p>{LINKS}</article>',
         "<article>" + ARTICLE.replace("<h1>A title</h1>", "<header><h1>A title</h1></header>") + "</article>",
