@@ -12,15 +12,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pregame.llm import batches
 from pregame.llm.frames import texts_of
-from pregame.llm.tokenizing import Encoder
+from pregame.llm.tokenizing import ID, Encoder
 from pregame.storage import staged
 
-_ID = np.dtype("<u4")
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, loss_tokens bigint, doc_tokens bigint, ids binary, "
     "sequence_id bigint, offset bigint"
@@ -75,11 +75,9 @@ def _cuts(n_tokens: int, n_prompt: int, limits: Limits) -> Iterator[tuple[int, i
 
 
 def _pieces(examples: pa.RecordBatch, encoder: Encoder, limits: Limits, end_id: int) -> pa.RecordBatch:
-    (prompts, n_prompt), (texts, n_text) = encoder.encode(examples["prompt"]), encoder.encode(examples["text"])
-    n_tokens = n_prompt + n_text + 1
-    starts, ids = batches.offsets_of(n_tokens)[:-1], np.full(n_tokens.sum(), end_id, _ID)
-    ids[batches.ranges(starts, n_prompt)] = prompts
-    ids[batches.ranges(starts + n_prompt, n_text)] = texts
+    prompts, texts = encoder.encode(examples["prompt"]), encoder.encode(examples["text"])
+    ids = pc.binary_join_element_wise(prompts, texts, np.array(end_id, ID).tobytes(), b"")
+    n_tokens, n_prompt = batches.byte_lengths(ids) // ID.itemsize, batches.byte_lengths(prompts) // ID.itemsize
     sizes = enumerate(zip(n_tokens.tolist(), n_prompt.tolist()))
     row, start, length, loss = np.array([(row, *cut) for row, size in sizes for cut in _cuts(*size, limits)]).T
     return pa.record_batch(
@@ -89,7 +87,7 @@ def _pieces(examples: pa.RecordBatch, encoder: Encoder, limits: Limits, end_id:
             "length": length,
             "loss_tokens": loss,
             "doc_tokens": n_tokens[row],
-            "ids": batches.as_binaries(ids, length),
+            "ids": batches.as_binaries(batches.bytes_of(ids), length * ID.itemsize),
         }
     )
 
@@ -123,7 +121,7 @@ def pack_examples(
                 yield _pieces(part, encoder, limits, end_id)
 
         n_sequences = 0
-        for window in batches.bundles(cut(), lambda part: part.nbytes // _ID.itemsize, window_tokens):
+        for window in batches.bundles(cut(), lambda part: part.nbytes // ID.itemsize, window_tokens):
             pieces = pa.Table.from_batches(window).sort_by([("doc_id", "ascending"), ("start", "ascending")])
             demands = np.array([pieces["length"], np.ones(len(pieces), np.int64), pieces["loss_tokens"]])
             bins, offsets = place_by_dot_product(demands, np.array(astuple(limits)))
@@ -148,7 +146,7 @@ def assemble_sequences(pieces: DataFrame, limits: Limits = Limits(), pad_id: int
         .agg(in_order.alias("parts"))
         .select(
             "sequence_id",
-            F.rpad(ids, limits.tokens * _ID.itemsize, F.lit(np.array(pad_id, _ID).tobytes())).alias("ids"),
+            F.rpad(ids, limits.tokens * ID.itemsize, F.lit(np.array(pad_id, ID).tobytes())).alias("ids"),
             F.transform("parts", lambda part: part.dropFields("offset", "ids")).alias("segments"),
         )
     )

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import os
+import re
+import struct
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from pregame.llm import batches
 
-_WORDS_PER_CALL = 500
-_REMEMBERED_WORDS = 1_000_000
-_PROBE = "It's  a test,\n\tsaid 2 cafés ."
+ID = np.dtype("<u4")
+
+_REMEMBERED_WORDS = 700_000
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]*)([!#$%&*,.:;?]*)")
+_PROBE = "It's  a TEST,\n\tsaid 2 Cafés... Straße?! so: #1 this; that% ."
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -21,47 +24,57 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class _WordIds(dict):
+    """The ids of each word as bytes, worked out on first use. Forms of a word by case or punctuation share the work."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._model, self._splitter = tokenizer, tokenizer.model, tokenizer.pre_tokenizer
+
+    def __missing__(self, word: str) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word)
+        if not plain or not plain[1] or not self._splitter:
+            ids = _as_bytes(self._tokenizer.encode(word, add_special_tokens=False).ids)
+        elif (letters := plain[1].lower()) != word:
+            ids = self[letters] + self[plain[2]]
+        else:
+            pieces = [(word, None)] if word.isascii() else self._splitter.pre_tokenize_str(word)
+            ids = _as_bytes([token.id for piece, _ in pieces for token in self._model.tokenize(piece)])
+        self[word] = ids
+        return ids
+
+
 class Encoder:
     """A `tokenizers` tokenizer for Arrow arrays, which adds no special tokens.
 
-    If the tokenizer drops white space, a text's ids are those of its words one after another. Each distinct
-    word is then encoded once and remembered, which saves most of the work.
+    Some tokenizers drop white space and case and part letters from punctuation. If a probe shows that, a text's
+    ids are put together from those of its words, which saves most of the work. Others get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._drops_space = self._ids(_PROBE) == [token for word in _PROBE.split() for token in self._ids(word)]
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all `texts`, one text after another, and how many each has."""
-        if not self._drops_space:
-            ids = pa.array([self._ids(text) for text in texts.to_pylist()], self._word_ids.type)
-            return ids.flatten().to_numpy(), ids.value_lengths().to_numpy().astype(np.int64)
+        self._word_ids = _WordIds(self._tokenizer)
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._by_word = not any(_PLAIN_WORD.fullmatch(token) or re.search(r"\s", token) for token in added)
+        self._by_word &= self._whole(_PROBE) == b"".join(self._word_ids[word] for word in _PROBE.split())
+
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
+        """The ids of each of `texts`, as the bytes of an array of `ID`."""
+        if not self._by_word:
+            return pa.array(map(self._whole, texts.to_pylist()), pa.binary())
+        if len(self._word_ids) > _REMEMBERED_WORDS:
+            self._word_ids.clear()
         words, n_words = batches.split_words(texts)
-        words = words.cast(pa.string()).dictionary_encode()
-        ids = self._recall(words.dictionary).take(words.indices)
-        return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[batches.offsets_of(n_words)]).astype(np.int64)
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
-
-    def _recall(self, distinct: pa.Array) -> pa.ListArray:
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._forget()
-        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        spelled, encoded = new.to_numpy(zero_copy_only=False).tolist(), [self._word_ids]
-        for start in range(0, len(spelled), _WORDS_PER_CALL):
-            words = spelled[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-            encoded.append(batches.as_lists(np.array(encoding.ids, np.uint32), lengths))
-        self._words, self._word_ids = pa.concat_arrays([self._words, new]), pa.concat_arrays(encoded)
-        return self._word_ids.take(places)
+        words = words.dictionary_encode()
+        distinct = list(map(self._word_ids.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)))
+        ids = pa.array(distinct, pa.binary()).take(words.indices)
+        ends = batches.offsets_of(batches.byte_lengths(ids))[batches.offsets_of(n_words)]
+        return batches.as_binaries(batches.bytes_of(ids), np.diff(ends))
+
+    def _whole(self, text: str) -> bytes:
+        return _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
