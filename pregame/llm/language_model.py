@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from pregame.llm import batches
 from pregame.llm.frames import texts_of
-from pregame.operators.skew import lookup
 from pregame.storage import staged
 
 MAX_ORDER = 6
@@ -161,17 +160,23 @@ def _symbol_scores(nodes: pa.Table, order: int) -> pd.Series:
     return pd.Series(scores, grams)
 
 
-def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Normalized documents as compressed slices, stored so that every later step sees the same blocks."""
+def _blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Normalized documents as compressed slices with the number of their block, and a bound on those numbers.
+
+    The slices are stored, so that every later step sees the same blocks even if it is retried.
+    """
 
     def pack(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled = 0
         for part in batches.slices(rows):
             packed = batches.compressed(pa.record_batch({"doc_id": part["doc_id"], "text": _normalized(part["text"])}))
-            yield pa.record_batch({"block": [batches.task_number(filled // block_bytes)], "docs": [packed]})
+            yield pa.record_batch({"block": [filled // block_bytes], "docs": [packed]})
             filled += part.nbytes
 
-    return staged(texts_of(docs).mapInArrow(pack, "block bigint, docs binary"))
+    parts = texts_of(docs).mapInArrow(pack, "block bigint, docs binary")
+    parts = staged(parts.withColumn("task", F.spark_partition_id()))
+    n_tasks, per_task = (1 + (last or 0) for last in parts.agg(F.max("task"), F.max("block")).first())
+    return parts.selectExpr(f"int(task * {per_task} + block) AS block", "docs"), n_tasks * per_task
 
 
 def _rows_for_blocks(
@@ -184,10 +189,10 @@ def _rows_for_blocks(
         for block, own in groupby(parts, itemgetter(0)):
             for counts in _summed(count(batches.decompressed(docs)["text"]) for _, docs in own):
                 keys = needs(counts["key"])
-                yield from pa.table({"block": np.full(len(keys), block), "key": keys}).to_batches(100_000)
+                yield from pa.table({"block": np.full(len(keys), block, np.int32), "key": keys}).to_batches(100_000)
 
-    asked = blocks.mapInArrow(ask, f"block bigint, key {table.schema['key'].dataType.simpleString()}")
-    return lookup(asked, table, ["key"])
+    asked = blocks.mapInArrow(ask, f"block int, key {table.schema['key'].dataType.simpleString()}")
+    return asked.join(table, "key", "left")
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, block_bytes: int = 48 << 20) -> DataFrame:
@@ -210,7 +215,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, block_bytes: int = 48
         return np.sort(np.concatenate(levels))
 
     def score_block(parts: pa.Table, answers: pa.Table) -> pa.Table:
-        symbols = _symbol_scores(answers.filter(answers["key"].is_valid()), order)
+        symbols = _symbol_scores(answers.select(["key", *_NODE_FIELDS]).filter(answers["key"].is_valid()), order)
         vocabulary = answers.select(["word", "count"]).filter(answers["word"].is_valid())
         spellings, counts = vocabulary["word"].combine_chunks(), vocabulary["count"].fill_null(0).to_numpy()
         token_scores, end = np.log10((counts + 0.5) / smoothed_total), spellings.index(_END_TOKEN).as_py()
@@ -229,11 +234,13 @@ def score_documents(docs: DataFrame, model: LanguageModel, block_bytes: int = 48
                 "score": np.add.reduceat(symbols.to_numpy()[symbols.index.get_indexer(grams)], first_byte),
             }
             scored.append(pa.table(columns))
+            pa.default_memory_pool().release_unused()
         return pa.concat_tables(scored)
 
-    blocks = _blocks(docs, block_bytes)
+    blocks, n_blocks = _blocks(docs, block_bytes)
     nodes = _rows_for_blocks(blocks, model.trie, lambda texts: _count_grams(texts, order), paths)
     words = _rows_for_blocks(blocks, model.words, _count_tokens).withColumnRenamed("key", "word")
     answers = nodes.unionByName(words, allowMissingColumns=True)
-    scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score_block, _SCORES)
+    blocks, answers = (rows.repartitionById(n_blocks, "block").groupBy("block") for rows in (blocks, answers))
+    scores = blocks.cogroup(answers).applyInArrow(score_block, _SCORES)
     return scores.withColumn("bits_per_byte", F.expr("-score / log10(2) / n_bytes"))

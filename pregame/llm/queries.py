@@ -27,9 +27,17 @@ LANGUAGE_MODEL_FOLDS = 5
 QUALITY_FOLDS = 3
 QUERY_ID_STEP = 100
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of the tables `documents`, `labels`, `pages` and `embeddings`."""
+    """One of the tables `documents`, `labels`, `pages` and `embeddings`.
+
+    If the session sets no limit on the bytes of an Arrow batch, it gets a small one. Texts fill the default
+    batches, of which the JVM and the Python worker each hold several at a time.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "8m")
     return spark.read.parquet(table_path(data_dir, name))
 
 
