@@ -32,6 +32,8 @@ from pregame.storage import staged
 _SCAN_COST = 0.02
 # A set takes up as much of a tile as this many shingles more than it has.
 _SET_WEIGHT = 200
+# Tiles shrink so that every task has one, but not below this many shingles.
+_LEAST_TILE = 10_000
 _BROADCAST_ROWS = 2_000_000
 
 
@@ -161,7 +163,8 @@ def _neighbourhoods(sets: DataFrame, join: _Join) -> DataFrame:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
                 owners, keys, reach = join.signatures(part)
-                yield part.drop_columns("recurring").take(owners).append_column("key", keys).append_column("reach", reach)
+                signed = part.drop_columns("recurring").take(owners)
+                yield signed.append_column("key", keys).append_column("reach", reach)
 
     entries = staged(sets.mapInArrow(sign, "set_id bigint, size bigint, key bigint, reach bigint"))
     # The smaller set of a similar pair reaches at least its own size, and the larger one reaches the smaller.
@@ -204,10 +207,12 @@ def _labellings(sets: DataFrame, join: _Join, tile_shingles: int) -> Iterator[Da
     total, largest = weights.agg(F.sum("total"), F.max("total")).first()
     if total is None:
         return
+    partitions = shuffle_partitions(sets.sparkSession)
+    tile_shingles = min(tile_shingles, max(total // partitions, _LEAST_TILE))
     parts = weights.select("pivot", F.ceil(F.col("total") / tile_shingles).alias("parts"))
     members = salted_lookup(members, parts, ["pivot"], "inner", by="set_id").withColumn("component", F.col("set_id"))
 
-    n_tiles = max(total // tile_shingles, shuffle_partitions(sets.sparkSession))
+    n_tiles = max(total // tile_shingles, partitions)
     tiles = (F.pmod(F.xxhash64("pivot", _part("parts", deal)), F.lit(n_tiles)) for deal in range(2))
     placed = members.select(F.explode(F.array_distinct(F.array(*tiles))).alias("tile"), "set_id", "component")
     labels = _joined_in_tiles(placed, sets, join)

@@ -35,7 +35,7 @@ _HASH_PARTS = np.dtype([("fingerprint", "V6"), ("rest", "V2")])
 _SHARD_BITS, _PLACE_BITS = 24, 30
 _LEVELS_PER_DOUBLING = 4
 
-_QUESTIONS = "block bigint, shard bigint, fingerprints binary, holders binary, counts binary, roster binary"
+_QUESTIONS = "block bigint, shard int, fingerprints binary, holders binary, counts binary, roster binary"
 _ANSWERS = "block bigint, shingles binary, holders binary, roster binary"
 _DOCUMENTS = "row bigint, doc_id bigint, text_hash bigint, size bigint, digest binary, recurring array<bigint>"
 
@@ -103,7 +103,7 @@ def _ask(block: int, docs: pa.RecordBatch, shards: int) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "block": np.full(len(lengths), block),
-            "shard": np.append(shard[order[starts]].astype(np.int64), xxhash.xxh3_64_intdigest(str(block)) % shards),
+            "shard": np.append(shard[order[starts]], xxhash.xxh32_intdigest(str(block)) % shards).astype(np.int32),
             "fingerprints": batches.as_binaries(hashes[order].view(_HASH_PARTS)["fingerprint"], lengths),
             "holders": batches.as_binaries(holder[order], lengths),
             "counts": batches.as_binaries(counts[order], lengths),
@@ -187,5 +187,5 @@ def recurring_shingles(docs: DataFrame, width: int, percent: int, task_shingles:
     # A task that is run again must form the same blocks, in whatever order its rows reach it.
     texts = texts_of(docs, F.xxhash64("text").alias("text_hash")).sortWithinPartitions("text_hash", "doc_id")
     questions = texts.mapInArrow(ask, _QUESTIONS)
-    answers = questions.groupBy("shard").applyInArrow(_answer, _ANSWERS)
+    answers = questions.repartitionById(shards, "shard").groupBy("shard").applyInArrow(_answer, _ANSWERS)
     return staged(answers.groupBy("block").applyInArrow(lambda own: _hand_out(own, percent), _DOCUMENTS))
