@@ -54,7 +54,8 @@ class CollisionIndex:
         self._lines = np.random.default_rng(hashing.seed).standard_normal((hashing.projections, vectors.shape[1]))
         self._line_numbers = np.arange(hashing.projections)
         projected = self._lines @ vectors.T
-        self._rows = projected.argsort(axis=1).ravel()
+        self._rows = projected.argsort(axis=1).ravel().astype(np.min_scalar_type(len(ids)))
+        self._gained = np.empty(len(self._rows), np.intp)
         # Complex numbers sort by real part first, so one binary search serves all the sorted arrays.
         self._entries = (self._line_numbers[:, None] + 1j * np.sort(projected, axis=1)).ravel()
 
@@ -81,8 +82,10 @@ class CollisionIndex:
         while waiting.any():
             reach = self._half_width * radius
             lower, higher = self._places(centre - reach, "left"), self._places(centre + reach, "right")
-            gained = map(slice, lower.tolist() + high.tolist(), low.tolist() + higher.tolist())
-            collisions += np.bincount(np.concatenate([self._rows[part] for part in gained]), minlength=len(waiting))
+            parts = map(slice, lower.tolist() + high.tolist(), low.tolist() + higher.tolist())
+            gained = self._gained[: (low - lower + higher - high).sum()]
+            np.concatenate([self._rows[part] for part in parts], out=gained)
+            collisions += np.bincount(gained, minlength=len(waiting))
             low, high = lower, higher
 
             frequent = np.flatnonzero(waiting & (collisions >= self._threshold))
@@ -93,7 +96,9 @@ class CollisionIndex:
             if farthest <= radius:
                 break
             # Collisions grow at most in proportion to the radius, so a step of this size skips little.
-            growth = min(max(self._threshold / max(collisions.max(), 1), _LEAST_GROWTH), _MOST_GROWTH)
+            rivals = min(k + 1, len(collisions))
+            reached = max(np.partition(collisions, -rivals)[-rivals], 1)
+            growth = min(max(self._threshold / reached, _LEAST_GROWTH), _MOST_GROWTH)
             radius = min(growth * radius, farthest)
         return self._ids[found], distances
 
