@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -32,10 +33,16 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add `columns` such that each is computed once per row.
 
     Catalyst copies a projected expression into the filters and lambda bodies that use it, where it would be
-    computed again for every use or array item. It does not look through a generator.
+    computed again for every use or array item. It does not look through a generator. The generator only
+    hands the values on, since it would interpret expressions that a projection compiles.
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.select("*", values.alias("_values")).select(*rows.columns, F.inline(F.array("_values")))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def is_held_out(folds: int) -> Column:

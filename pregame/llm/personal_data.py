@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pregame.llm.frames import on_all_cores, texts_of, with_computed
+from pregame.llm.frames import let, on_all_cores, texts_of, with_computed
 
 _CONTEXT_CHARACTERS = 40
 _CONTEXT_WEIGHT = 0.3
@@ -110,7 +110,8 @@ RECOGNIZERS = (
     # A card in one of the printed layouts, also if it is short or other digits stand next to it.
     Recognizer(
         "payment_card",
-        r"(?<![\w.])(?:[0-9]{16}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|3[0-9]{3}([ -]?)[0-9]{6}\2[0-9]{4,5})(?!\w)",
+        r"(?<![\w.])(?:[0-9]{16}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}"
+        r"|3[0-9]{3}([ -]?)[0-9]{6}\2[0-9]{4,5})(?!\w)",
         passes_luhn,
         0.6,
         _CARD_WORDS,
@@ -171,12 +172,7 @@ def _running(values: Column, merge: Callable[[Column, Column], Column]) -> Colum
     def totals(known: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(known), F.lit(1))))), known, step)
 
-    return _let(values.cast("array<int>"), totals)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
+    return let(values.cast("array<int>"), totals)
 
 
 def _recognized(text: Column, recognizer: Recognizer, threshold: float) -> Column:
@@ -184,7 +180,8 @@ def _recognized(text: Column, recognizer: Recognizer, threshold: float) -> Colum
 
     def spans(matches: Column, gaps: Column, ends: Column) -> Column:
         def span(match: Column, at: Column) -> Column:
-            before, after = F.right(gaps[at], F.lit(_CONTEXT_CHARACTERS)), F.left(gaps[at + 1], F.lit(_CONTEXT_CHARACTERS))
+            width = F.lit(_CONTEXT_CHARACTERS)
+            before, after = F.right(gaps[at], width), F.left(gaps[at + 1], width)
             support = F.concat_ws(" ", before, after).rlike(recognizer.context).cast("int")
             score = recognizer.score + _CONTEXT_WEIGHT * (support - before.rlike(_HARMLESS_WORDS).cast("int"))
             fields = (F.lit(recognizer.kind), ends[at] - F.length(match), ends[at], F.least(score, F.lit(1.0)))
@@ -194,12 +191,12 @@ def _recognized(text: Column, recognizer: Recognizer, threshold: float) -> Colum
 
     def located(matches: Column, gaps: Column) -> Column:
         steps = F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match))
-        return _let(_running(steps, lambda later, earlier: later + earlier), lambda ends: spans(matches, gaps, ends))
+        return let(_running(steps, lambda later, earlier: later + earlier), lambda ends: spans(matches, gaps, ends))
 
     def proposed(matches: Column) -> Column:
-        return F.when(F.size(matches) > 0, _let(F.split(text, recognizer.pattern), lambda gaps: located(matches, gaps)))
+        return F.when(F.size(matches) > 0, let(F.split(text, recognizer.pattern), lambda gaps: located(matches, gaps)))
 
-    return _let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), proposed)
+    return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), proposed)
 
 
 def _with_spans(rows: DataFrame, text: Column, recognizers: Sequence[Recognizer], threshold: float) -> DataFrame:
@@ -212,7 +209,9 @@ def _with_spans(rows: DataFrame, text: Column, recognizers: Sequence[Recognizer]
     rows = with_computed(rows, proposed=F.flatten(F.filter(F.array(*found), lambda spans: spans.isNotNull())))
 
     # In the order of the text, longer and earlier listed spans first, each knows how far those before it reach.
-    keyed = F.transform("proposed", lambda span, at: F.struct(span["start"], -span["end"], at.alias("at"), span.alias("span")))
+    keyed = F.transform(
+        "proposed", lambda span, at: F.struct(span["start"], -span["end"], at.alias("at"), span.alias("span"))
+    )
     rows = with_computed(rows, in_order=F.sort_array(keyed))
     reach = F.array_prepend(_running(F.col("in_order.span.end"), lambda later, earlier: F.greatest(later, earlier)), 0)
     return with_computed(rows, reach=reach).drop("triggered", "proposed")
@@ -234,7 +233,7 @@ def find_personal_data(
     def is_listed(entry: Column, place: Column) -> Column:
         return entry["span"]["kind"].isin(base_kinds) | (entry["span"]["end"] > F.col("reach")[place])
 
-    listed = F.transform(F.filter("in_order", is_listed), lambda entry: F.struct(entry["at"], entry["span"].alias("span")))
+    listed = F.transform(F.filter("in_order", is_listed), lambda entry: F.struct(entry.at, entry.span.alias("span")))
     rows = _with_spans(texts_of(docs), F.col("text"), recognizers, threshold)
     return rows.select("doc_id", F.sort_array(listed)["span"].alias("spans"))
 

@@ -7,19 +7,19 @@ literals. Judging is then one scan without a shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pregame.llm.frames import texts_of, with_computed
+from pregame.llm.frames import let, texts_of, with_computed
 from pregame.session import side_by_side
 
-_SPACE = r"\x20\x09-\x0D"
-_SYMBOL = r"#*$%&|<>"
-# After white space: plain letters, capitals, digits and sentence punctuation. The rest is a last class.
-_CHARACTER_CLASSES = (r"\p{Ll}\p{Lo}\p{M}", r"\p{L}", r"\p{N}", r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}""")
+_SYMBOL = "#*$%&|<>"
+_PUNCTUATION = r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}"""
+# Between white space and plain letters: capitals, digits, sentence punctuation, and all other signs.
+_CHARACTER_CLASSES = (r"\p{Lu}", r"\p{N}", _PUNCTUATION, rf"[^\s\p{{L}}\p{{M}}\p{{N}}{_PUNCTUATION}]")
 _SHARE_DIGITS = 3
 
 
@@ -35,7 +35,7 @@ class Reference:
 
 @dataclass(frozen=True)
 class Limit:
-    """The Jensen-Shannon `distance` that a histogram may have, judged only from `min_length` items on.
+    """The Jensen-Shannon `distance` that a histogram may have, judged only from `min_length` words on.
 
     A short sample strays from its distribution by chance, so the limit is wider for short texts.
     """
@@ -44,7 +44,7 @@ class Limit:
     min_length: int
 
     def is_exceeded(self, distance: Column, length: Column, n_bins: int) -> Column:
-        """Whether a histogram of `length` items in `n_bins` bins is too far from its reference."""
+        """Whether a histogram of `n_bins` bins over a text of `length` words is too far from its reference."""
         by_chance = (n_bins - 1) / (8 * math.log(2)) / F.greatest(length, F.lit(1))
         return F.coalesce((length >= self.min_length) & (distance**2 > self.distance**2 + by_chance), F.lit(False))
 
@@ -62,34 +62,31 @@ def jensen_shannon_distance(counts: Column, shares: Column) -> Column:
     return _total(counts, distance)
 
 
-def _total(values: Column, then=None) -> Column:
+def _total(values: Column, then: Callable[[Column], Column] | None = None) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value, then)
 
 
-def _tokens(text: Column, separator: str) -> Column:
-    return F.array_remove(F.split(text, separator), "")
+def _words(text: Column | str) -> Column:
+    return F.array_remove(F.split(text, r"\s"), "")
 
 
-def _letter_runs(text: Column) -> Column:
-    return _tokens(F.lower(text), r"[^\p{L}\p{M}]+")
+def _with_class_counts(texts: DataFrame) -> DataFrame:
+    """Add `length`, `class_counts` and `n_symbols`. Spaces and a-z go first, which leaves little text to classify."""
+    texts = with_computed(texts, length=F.length("text"), unspaced=F.replace("text", F.lit(" ")))
+    texts = with_computed(texts, n_unspaced=F.length("unspaced"), rest=F.regexp_replace("unspaced", "[a-z]+", ""))
 
+    def count(members: str) -> Column:
+        return F.length(F.regexp_replace("rest", f"[^{members}]+", ""))
 
-def _with_class_counts(texts: DataFrame) -> DataFrame:
-    """Add `class_counts` and `n_symbols`. Each class is removed in turn, so only two steps see most of the text."""
-    texts = with_computed(texts, rest_0=F.regexp_replace(F.replace("text", F.lit(" ")), f"[{_SPACE}]+", ""))
-    for step, members in enumerate(_CHARACTER_CLASSES):
-        texts = with_computed(texts, **{f"rest_{step + 1}": F.regexp_replace(f"rest_{step}", f"[{members}]+", "")})
-    rests = [f"rest_{step}" for step in range(len(_CHARACTER_CLASSES) + 1)]
-    lengths = F.array(*map(F.length, ["text", *rests]), F.lit(0))
-    texts = with_computed(texts, lengths=lengths, n_symbols=F.length(F.regexp_replace(rests[-1], f"[^{_SYMBOL}]+", "")))
-    counts = F.array(*(F.col("lengths")[step] - F.col("lengths")[step + 1] for step in range(len(rests) + 1)))
-    return texts.withColumn("class_counts", counts).drop("lengths", *rests)
+    counts = F.array(F.col("length") - F.col("n_unspaced") + count(r"\s"), *map(count, _CHARACTER_CLASSES))
+    with_letters = let(counts, lambda known: F.array_append(known, (F.col("length") - _total(known)).cast("int")))
+    return with_computed(texts, class_counts=with_letters, n_symbols=count(_SYMBOL))
 
 
 def learn_references(docs: DataFrame, n_common: int = 16, min_share: float = 0.001) -> list[Reference]:
     """A reference for each `lang` that holds at least `min_share` of the documents, so at most `1 / min_share`.
 
-    It has the language's `n_common` most frequent words, ties in text order, and the median share of each
+    It has the language's `n_common` most frequent words of letters, ties in text order, and the median share of each
     character class among its documents, which junk hardly moves. Null is a language of its own. Null and empty
     texts add nothing, repeated rows count each time, and a language without letters gets no reference.
     """
@@ -98,20 +95,22 @@ def learn_references(docs: DataFrame, n_common: int = 16, min_share: float = 0.0
     texts = texts_of(docs.where(_is_among(langs)), "lang").where("text != ''")
 
     shares = F.transform("class_counts", lambda count: F.round(count / F.col("length"), _SHARE_DIGITS))
-    shares = with_computed(with_computed(_with_class_counts(texts), length=F.length("text")), shares=shares)
+    shares = with_computed(_with_class_counts(texts), shares=shares)
     medians = (F.median(F.col("shares")[place]) for place in range(len(_CHARACTER_CLASSES) + 2))
     classes = shares.groupBy("lang").agg(F.array(*medians))
 
-    words = texts.select("lang", F.explode(_letter_runs(F.col("text"))).alias("word")).groupBy("lang", "word").count()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    common = words.withColumn("place", place).where(F.col("place") <= n_common)
-    totals = words.groupBy("lang").agg(F.lit(None).alias("word"), F.sum("count").alias("count"), F.lit(0).alias("place"))
+    words = texts.select("lang", F.explode(_words("text")).alias("word")).groupBy("lang", "word").count()
+    # Other words are ranked last rather than filtered first, so that both uses of the counts share one shuffle.
+    of_letters = F.col("word").rlike(r"^[\p{L}\p{M}]+\z")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc(of_letters), F.desc("count"), "word"))
+    common = words.withColumn("place", place).where((F.col("place") <= n_common) & of_letters)
+    totals = words.groupBy("lang").agg(F.expr("NULL AS word"), F.sum("count").alias("count"), F.expr("0 AS place"))
 
     class_rows, word_rows = side_by_side(docs.sparkSession, classes.collect, totals.union(common).collect)
     references = []
     for lang, class_shares in sorted(class_rows, key=lambda row: (row.lang is None, row.lang)):
         own = sorted((row.place, row.word, row["count"]) for row in word_rows if row.lang == lang)
-        if own and sum(class_shares):
+        if len(own) > 1 and sum(class_shares):
             _, (_, *common_words), (total, *counts) = zip(*own)
             word_shares = [count / total for count in (*counts, total - sum(counts))]
             references.append(Reference(lang, [s / sum(class_shares) for s in class_shares], common_words, word_shares))
@@ -125,36 +124,62 @@ def _is_among(langs: Sequence[str | None]) -> Column:
 
 
 def _with_repeated_words(rows: DataFrame) -> DataFrame:
-    """Add `n_repeat_words`: how many of `words` lie in a run of three that the text has more than once."""
-    words, ordered = F.col("words"), F.col("ordered")
-    starts = F.when(F.size(words) >= 3, F.sequence(F.lit(0), F.size(words) - 3))
-    rows = with_computed(rows, runs=F.transform(starts, lambda at: F.concat_ws(" ", *(words[at + n] for n in range(3)))))
-    any_repeats = F.size(F.array_distinct("runs")) < F.size("runs")
-    rows = with_computed(rows, ordered=F.when(any_repeats, F.sort_array(F.arrays_zip("runs", starts.alias("start")))))
+    """Add `n_repeat_words`: how many of `words` lie in a run of three that the text has more than once.
+
+    Sorting numbers is cheap, so runs are first sorted by a short hash. Only those that share one are spelled out.
+    """
+
+    def run_at(start: Column) -> list[Column]:
+        return [F.get("words", place) for place in (start, start + 1, start + 2)]
 
-    def recurs(run: Column, at: Column) -> Column:
-        return (run["runs"] == F.get(ordered, at - 1)["runs"]) | (run["runs"] == F.get(ordered, at + 1)["runs"])
+    def twins(ordered: str, are_alike: Callable[[Column, Column], Column]) -> Column:
+        pairs = F.arrays_zip(F.col(ordered).alias("one"), F.slice(ordered, 2, F.size(ordered)).alias("next"))
+        alike = F.filter(pairs, lambda pair: are_alike(pair["one"], pair["next"]))
+        return let(alike, lambda found: F.concat(found["one"], found["next"]))
 
-    covered = F.transform(F.filter(ordered, recurs), lambda run: F.array(*(run["start"] + n for n in range(3))))
-    n_covered = F.coalesce(F.array_size(F.array_distinct(F.flatten(covered))), F.lit(0))
-    return with_computed(rows, n_repeat_words=n_covered).drop("runs", "ordered")
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*run_at(start)), 32).bitwiseOR(start)
+
+    def spelled(hash_and_start: Column) -> Column:
+        start = hash_and_start.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *run_at(start)).alias("run"), start.alias("start"))
+
+    starts = F.when(F.col("n_words") >= 3, F.sequence(F.lit(0), F.col("n_words") - 3))
+    rows = with_computed(rows, by_hash=F.sort_array(F.transform(starts, hashed)))
+    suspects = F.array_distinct(twins("by_hash", lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0))
+    rows = with_computed(rows, by_spelling=F.sort_array(F.transform(suspects, spelled)))
+    repeats = F.array_distinct(twins("by_spelling", lambda one, other: one["run"] == other["run"])["start"])
+    covered = F.flatten(F.transform(repeats, lambda start: F.array(start, start + 1, start + 2)))
+    return with_computed(rows, n_repeat_words=F.coalesce(F.array_size(F.array_distinct(covered)), F.lit(0)))
 
 
 def _with_nearest_reference(rows: DataFrame, references: Sequence[Reference]) -> DataFrame:
-    """Add `nearest`: the reference that is closest to the text's `letter_runs`, and both distances from it."""
+    """Add `nearest`: the reference to judge the text by, and both distances from it.
+
+    That is the one whose common words the text uses most, if it uses them at least half as often as usual.
+    Failing that it is the one for the text's `lang`, and failing that the closest.
+    """
     if not references:
         return rows.withColumn("nearest", F.lit(None).cast("struct<words double, characters double, lang string>"))
     vocabulary = sorted({word for reference in references for word in reference.common_words})
-    rows = with_computed(rows, common=F.filter("letter_runs", lambda word: word.isin(vocabulary)))
-
-    def distances(reference: Column) -> Column:
-        counts = F.transform(reference["common_words"], lambda word: F.size("common") - F.size(F.array_remove("common", word)))
-        others = F.size("letter_runs") - F.size(F.filter("common", lambda word: F.array_contains(reference["common_words"], word)))
-        return F.struct(F.array_append(counts, others).alias("counts"), reference.alias("reference"))
+    rows = with_computed(rows, common=F.sort_array(F.filter("words", lambda word: word.isin(vocabulary))))
+    ends = F.transform("common", lambda word, at: F.when(~word.eqNullSafe(F.get("common", at + 1)), at + 1))
+    rows = with_computed(rows, ends=F.array_compact(ends))
+    counts = F.transform("ends", lambda end, at: end - F.coalesce(F.get("ends", at - 1), F.lit(0)))
+    distinct = F.transform("ends", lambda end: F.get("common", end - 1))
+    rows = with_computed(rows, counts=F.map_from_arrays(distinct, counts))
+
+    def histogram_for(reference: Column) -> Column:
+        own = F.transform(reference["common_words"], lambda word: F.nvl(F.try_element_at("counts", word), F.lit(0.0)))
+        with_others = let(own, lambda known: F.array_append(known, F.col("n_words") - _total(known)))
+        return F.struct(with_others.alias("counts"), reference.alias("reference"))
 
     def measured(histogram: Column) -> Column:
-        reference = histogram["reference"]
+        reference, n_common = histogram["reference"], F.col("n_words") - F.element_at(histogram["counts"], -1)
+        usual = F.col("n_words") * (1 - F.element_at(reference["word_shares"], -1))
         return F.struct(
+            F.when(2 * n_common >= usual, 0 - n_common).otherwise(0.0).alias("by_use"),
+            (~reference["lang"].eqNullSafe(F.col("lang"))).alias("by_name"),
             jensen_shannon_distance(histogram["counts"], reference["word_shares"]).alias("words"),
             jensen_shannon_distance(F.col("class_counts"), reference["class_shares"]).alias("characters"),
             reference["lang"].alias("lang"),
@@ -163,46 +188,47 @@ def _with_nearest_reference(rows: DataFrame, references: Sequence[Reference]) ->
     literals = (
         F.struct(
             F.lit(reference.lang).cast("string").alias("lang"),
-            *(F.lit(list(getattr(reference, name))).alias(name) for name in ("class_shares", "common_words", "word_shares")),
+            F.lit(list(reference.class_shares)).alias("class_shares"),
+            F.lit(list(reference.common_words)).alias("common_words"),
+            F.lit(list(reference.word_shares)).alias("word_shares"),
         )
         for reference in references
     )
-    nearest = F.array_min(F.transform(F.transform(F.array(*literals), distances), measured))
-    return with_computed(rows, nearest=nearest).drop("common")
+    nearest = F.array_min(F.transform(F.transform(F.array(*literals), histogram_for), measured))
+    return with_computed(rows, nearest=nearest)
 
 
 def judge_documents(
     docs: DataFrame,
     references: Sequence[Reference],
-    characters: Limit = Limit(0.18, 200),
-    words: Limit = Limit(0.28, 100),
+    characters: Limit = Limit(0.19, 30),
+    words: Limit = Limit(0.24, 100),
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
     """Measure each whole `text` and say whether it is `kept`.
 
     `base_failed` marks texts with fewer than `min_words` words, or with more than `max_repeat_percent` of them
-    in repeated runs of three. The others are compared with the reference nearest to their common words,
-    `reference_lang`, so a wrong or null `lang` does no harm. They go if `character_distance` or `word_distance`
-    exceeds its limit. A text whose named language has no reference is not judged by distance.
+    in repeated runs of three. The others are compared with the reference that their common words point
+    to, `reference_lang`, so a wrong or null `lang` does no harm. They go if `character_distance` or
+    `word_distance` exceeds its limit. A text whose named language has no reference is not judged by distance.
 
     Every row gives one row, also if it is repeated or its `doc_id` is null. Null and empty texts have zero
     counts and null distances, and fail. Other columns are ignored.
     """
-    text, length = F.col("text"), F.length("text")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
-    rows = with_computed(texts_of(docs, "lang"), words=_tokens(text, f"[{_SPACE}]+"), lines=lines)
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
+    rows = with_computed(texts_of(docs, "lang"), words=_words("text"), lines=lines)
     rows = with_computed(rows, n_words=F.size("words"), n_dup_lines=F.size("lines") - F.size(F.array_distinct("lines")))
-    rows = with_computed(_with_class_counts(_with_repeated_words(rows)), letter_runs=_letter_runs(text), length=length)
+    rows = _with_class_counts(_with_repeated_words(rows))
     rows = _with_nearest_reference(rows, references).withColumn("word_chars", F.expr("length - class_counts[0]"))
 
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     rows = rows.withColumns({name: F.col(name).cast("bigint") for name in counts})
-    base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+    base_failed = F.expr(f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words")
     n_word_bins = max((len(reference.word_shares) for reference in references), default=1)
     diverges = _is_among([None, *(reference.lang for reference in references)]) & (
-        characters.is_exceeded(F.col("nearest.characters"), F.col("length"), len(_CHARACTER_CLASSES) + 2)
-        | words.is_exceeded(F.col("nearest.words"), F.size("letter_runs"), n_word_bins)
+        characters.is_exceeded(F.col("nearest.characters"), F.col("n_words"), len(_CHARACTER_CLASSES) + 2)
+        | words.is_exceeded(F.col("nearest.words"), F.col("n_words"), n_word_bins)
     )
     return rows.select(
         "doc_id",

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from pregame.llm.quality_rules import jensen_shannon_distance, judge_documents, learn_references
+from pregame.llm.quality_rules import Reference, jensen_shannon_distance, judge_documents, learn_references
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, prose, with_clashes, words
 from tests.support import final_plan, tuples
 
@@ -58,6 +58,12 @@ def test_references_are_distributions_of_each_language_with_letters(references):
         assert (sum(reference.class_shares), sum(reference.word_shares)) == pytest.approx((1, 1))
 
 
+def test_a_language_without_frequent_words_does_not_attract_other_texts(spark, references):
+    unspaced = Reference("zh", [0.01, 0.0, 0.0, 0.09, 0.0, 0.9], ["的"], [0.0001, 0.9999])
+    judged = judge_documents(documents(spark, CLEAN[:10]), [*references, unspaced])
+    assert set(tuples(judged, "reference_lang", "kept")) == {("en", True)}
+
+
 def test_distances_by_hand(spark):
     cases = [([2, 6], [0.25, 0.75]), ([5, 0], [0.0, 1.0]), ([4, 0], [0.5, 0.5]), ([0, 0], [0.5, 0.5])]
     row = spark.range(1).select(*(jensen_shannon_distance(F.lit(c), F.lit(q)) for c, q in cases)).first()
