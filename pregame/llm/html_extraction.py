@@ -93,7 +93,8 @@ def extract_main_text(pages: DataFrame, tree: Split | bool) -> DataFrame:
     """`(page_id, url, text, n_chars)`: the blocks of each whole `html` that `tree` accepts, one per line.
 
     Every row gives one row, also if it is repeated or its id or URL is null. A null or empty page, or one without
-    main text, gives the empty text. Other columns are ignored.
+    main text, gives the empty text. Very long, deep or unclosed pages are read whole. Other columns are ignored,
+    and no rows give no rows.
     """
     blocks = _with_blocks(on_all_cores(pages.select("page_id", "url", F.col("html").cast("string"))))
     text = F.array_join(F.filter("blocks", lambda block: _verdict(tree, block))["text"], "\n")

@@ -4,7 +4,7 @@ Two similar sets must share some of their rarest shingles. Small sets find each
 two-element subsets of those shingles, which few sets share by chance. For large sets that would be too many,
 so they scan the inverted lists of single shingles. The size that parts the two is chosen by estimated cost.
 
-Candidate pairs are never written out. Every list of sets with a common subset or shingle elects a pivot, and
+Candidate pairs never leave a task. Every list of sets with a common subset or shingle elects a pivot, and
 the lists of one pivot form a neighbourhood. Neighbourhoods are dealt into tiles of bounded size, and a tile
 reports only the links that connect something new. A neighbourhood too large for a tile is cut into overlapping
 parts, which connects a group of near copies in linear time. Its sets that are still apart afterwards meet all
@@ -245,7 +245,8 @@ def near_duplicate_groups(
     Every row gives one row: `doc_id`, `text_hash`, `n_shingles`, `component_id` (the least id in its group)
     and `is_first` (whether it has the group's least id and, for that id, least text hash). Rows link by their
     texts alone, also if their ids are repeated or null; a group with only null ids has a null `component_id`.
-    Other columns are ignored. `boundary`, chosen by cost unless given, and `tile_shingles` never change a result.
+    Very long texts are compared whole. Other columns are ignored, and no rows give no rows. `boundary`, chosen
+    by cost unless given, and `tile_shingles` never change a result.
     """
     rows, sets, join = _prepared(docs, width, percent, boundary)
     name = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")

@@ -203,7 +203,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, block_bytes: int = 48
       tokens, of which the model has seen `n_known`.
 
     Every row gives one row, also if it is repeated or its `doc_id` is null. A null, empty or blank text is
-    just its end. Other columns are ignored. `block_bytes` bounds a task's memory and never changes a result.
+    just its end, and a very long one is scored whole. Other columns are ignored, and no rows give no rows.
+    `block_bytes` bounds a task's memory and never changes a result.
     """
     order, smoothed_total = model.order, model.n_tokens + 0.5 * (model.n_distinct + 1)
 

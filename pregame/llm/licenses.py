@@ -166,7 +166,8 @@ def scan_licenses(
       a mention, else 0.
 
     Every row gives one row, also if it is repeated or its `doc_id` is null. Null and empty texts have no words
-    and no labels. Other columns are ignored.
+    and no labels, and very long ones are scanned whole. Of overlapping notices that tie, the first label stays.
+    Other columns are ignored, and no rows give no rows.
     """
     if not 0 < min_score <= 1:
         raise ValueError("The least score must be above 0 and at most 1.")

@@ -65,8 +65,8 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 42) -> DataFrame:
     `copy` (from 0) and `shuffle_key`. Rows are dealt out and ordered by that key, whatever their source.
 
     Counts and keys are hashes of `seed`, `doc_id` and `text`, so a retried task draws the same again, and
-    repeated rows draw alike. Null ids and texts are hashed like any other. A source without a rate gets no
-    copies, and no rows give no rows.
+    repeated rows draw alike. Null ids and null, empty or very long texts are hashed and copied like any other.
+    A source without a rate gets no copies, and no rows give no rows.
     """
     source = F.struct("source").alias("source")  # As a struct, null equals null.
     rows = docs.select(F.struct("*").alias("doc"), source, F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))

@@ -103,13 +103,14 @@ def pack_examples(
     """Tokenize `examples` and place them in sequences within `limits`; one row per piece.
 
     An example is the ids of its `prompt` column, if one is named, which bear no loss; then those of its
-    `text`; then `end_id`. It is cut only if it cannot fit an empty sequence. A piece holds `length` of the
+    `text`; then `end_id`. It is cut only if it is too long for a sequence. A piece holds `length` of the
     example's `doc_tokens` ids from `start` on, as little-endian 32-bit `ids`, and its last `loss_tokens` bear
     loss. It lies at `offset` in sequence `sequence_id`. Sequence ids are unique but not consecutive, and
     depend on how the input is partitioned.
 
     Null texts and prompts are empty, so such an example is just `end_id`. Every row is packed, also if it is
-    repeated or its `doc_id` is null. Other columns are ignored, and no rows give no pieces.
+    repeated or its `doc_id` is null. Of pieces that fit equally well, that with the smaller id goes first.
+    Other columns are ignored, and no rows give no pieces.
     """
     definition = examples.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 

@@ -225,8 +225,8 @@ def find_personal_data(
     Positions count code points from 0 and `end` is exclusive. Spans are in the order of `recognizers`, then of
     the text. One that lies within another is left out, unless it is of one of the `BASE_RECOGNIZERS`.
 
-    Every row gives one row, also if it is repeated or its `doc_id` is null. Null and empty texts have no spans.
-    Other columns are ignored.
+    Every row gives one row, also if it is repeated or its `doc_id` is null. Null and empty texts have no spans,
+    and very long ones are searched whole. Other columns are ignored, and no rows give no rows.
     """
     base_kinds = [recognizer.kind for recognizer in BASE_RECOGNIZERS]
 
@@ -244,7 +244,7 @@ def redact_personal_data(
     """`docs` with every span of `text` replaced by its kind, such as `<EMAIL>`.
 
     Spans that overlap are replaced together, under the kind of the first. Texts without spans stay as they are,
-    null and empty ones included, and so do all rows and all other columns.
+    null and empty ones included, and so do all rows, repeated or not, and all other columns, whatever their names.
     """
     text, reach = F.col("doc.text"), F.col("reach")
     rows = _with_spans(on_all_cores(docs).select(F.struct("*").alias("doc")), text, recognizers, threshold)

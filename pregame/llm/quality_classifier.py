@@ -133,7 +133,11 @@ def quality_score(model: AdditiveModel, text: Column | str = "text") -> Column:
 
 
 def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
-    """`(doc_id, score, predicted)` for every row, also if it is repeated or has no id. Other columns are ignored."""
+    """`(doc_id, score, predicted)`, where a score of exactly `THRESHOLD` predicts 1.
+
+    Every row gives one row, also if it is repeated or its `doc_id` is null. A null text scores as the empty one,
+    and a very long one is measured whole. Other columns are ignored, and no rows give no rows.
+    """
     scores = texts_of(docs).select("doc_id", quality_score(model).alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 

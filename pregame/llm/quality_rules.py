@@ -214,7 +214,8 @@ def judge_documents(
     `word_distance` exceeds its limit. A text whose named language has no reference is not judged by distance.
 
     Every row gives one row, also if it is repeated or its `doc_id` is null. Null and empty texts have zero
-    counts and null distances, and fail. Other columns are ignored.
+    counts and null distances, and fail. Very long texts are measured whole. Of equally near references the first
+    by name counts. Other columns are ignored, and no rows give no rows.
     """
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
     rows = with_computed(texts_of(docs, "lang"), words=_words("text"), lines=lines)
