@@ -1,7 +1,7 @@
 """Quality rules on length, repetition and divergence from a language's usual text, in DataFrame functions only.
 
-References are learned from the whole corpus and are small by construction, so they enter the plan as
-literals. Judging is then one scan without a shuffle.
+References are a table with a row per language, learned from the whole corpus. Those of the few large languages
+enter the plan as literals, and a text in a rare language is joined to its own. Judging is then one scan.
 """
 
 from __future__ import annotations
@@ -10,27 +10,22 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from pregame.llm.frames import let, texts_of, with_computed
+from pregame.operators.skew import salted_lookup
 from pregame.session import side_by_side
+from pregame.storage import staged
 
 _SYMBOL = "#*$%&|<>"
 _PUNCTUATION = r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}"""
 # Between white space and plain letters: capitals, digits, sentence punctuation, and all other signs.
 _CHARACTER_CLASSES = (r"\p{Lu}", r"\p{N}", _PUNCTUATION, rf"[^\s\p{{L}}\p{{M}}\p{{N}}{_PUNCTUATION}]")
 _SHARE_DIGITS = 3
-
-
-@dataclass(frozen=True)
-class Reference:
-    """A language's usual shares of each character class, and of each of its `common_words` and then all others."""
-
-    lang: str | None
-    class_shares: Sequence[float]
-    common_words: Sequence[str]
-    word_shares: Sequence[float]
+_REFERENCE_FIELDS = ("lang", "class_shares", "common_words", "word_shares")
+_REFERENCE = "struct<lang string, class_shares array<double>, common_words array<string>, word_shares array<double>>"
+_BROADCAST_LANGUAGES = 10_000
 
 
 @dataclass(frozen=True)
@@ -62,7 +57,7 @@ def jensen_shannon_distance(counts: Column, shares: Column) -> Column:
     return _total(counts, distance)
 
 
-def _total(values: Column, then: Callable[[Column], Column] | None = None) -> Column:
+def _total(values: Column | str, then: Callable[[Column], Column] | None = None) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value, then)
 
 
@@ -83,21 +78,20 @@ def _with_class_counts(texts: DataFrame) -> DataFrame:
     return with_computed(texts, class_counts=with_letters, n_symbols=count(_SYMBOL))
 
 
-def learn_references(docs: DataFrame, n_common: int = 16, min_share: float = 0.001) -> list[Reference]:
-    """A reference for each `lang` that holds at least `min_share` of the documents, so at most `1 / min_share`.
+def learn_references(docs: DataFrame, n_common: int = 16) -> DataFrame:
+    """A stored row for each `lang`, however rare, with its number of `documents` and its usual histograms.
 
-    It has the language's `n_common` most frequent words of letters, ties in text order, and the median share of each
-    character class among its documents, which junk hardly moves. Null is a language of its own. Null and empty
-    texts add nothing, repeated rows count each time, and a language without letters gets no reference.
+    `class_shares` come from the median share of each character class among its documents, which junk hardly moves.
+    `common_words` are its `n_common` most frequent words of letters, ties in text order, and `word_shares` are theirs
+    and then that of all others. Null is a language of its own. Null and empty texts add nothing, repeated rows count
+    each time, and a language without letters gets no reference.
     """
-    sizes = docs.groupBy("lang").count().where(F.col("count") >= min_share * docs.count())
-    langs = [row.lang for row in sizes.collect()]
-    texts = texts_of(docs.where(_is_among(langs)), "lang").where("text != ''")
+    texts = texts_of(docs, "lang").where("text != ''")
 
     shares = F.transform("class_counts", lambda count: F.round(count / F.col("length"), _SHARE_DIGITS))
     shares = with_computed(_with_class_counts(texts), shares=shares)
     medians = (F.median(F.col("shares")[place]) for place in range(len(_CHARACTER_CLASSES) + 2))
-    classes = shares.groupBy("lang").agg(F.array(*medians))
+    classes = shares.groupBy("lang").agg(F.count("*").alias("documents"), F.array(*medians).alias("medians"))
 
     words = texts.select("lang", F.explode(_words("text")).alias("word")).groupBy("lang", "word").count()
     # Other words are ranked last rather than filtered first, so that both uses of the counts share one shuffle.
@@ -106,15 +100,34 @@ def learn_references(docs: DataFrame, n_common: int = 16, min_share: float = 0.0
     common = words.withColumn("place", place).where((F.col("place") <= n_common) & of_letters)
     totals = words.groupBy("lang").agg(F.expr("NULL AS word"), F.sum("count").alias("count"), F.expr("0 AS place"))
 
-    class_rows, word_rows = side_by_side(docs.sparkSession, classes.collect, totals.union(common).collect)
-    references = []
-    for lang, class_shares in sorted(class_rows, key=lambda row: (row.lang is None, row.lang)):
-        own = sorted((row.place, row.word, row["count"]) for row in word_rows if row.lang == lang)
-        if len(own) > 1 and sum(class_shares):
-            _, (_, *common_words), (total, *counts) = zip(*own)
-            word_shares = [count / total for count in (*counts, total - sum(counts))]
-            references.append(Reference(lang, [s / sum(class_shares) for s in class_shares], common_words, word_shares))
-    return references
+    ranked = F.sort_array(F.collect_list(F.struct("place", "word", "count")))
+    vocabularies = totals.union(common).groupBy("lang").agg(ranked.alias("ranked"))
+
+    classes, vocabularies = side_by_side(docs.sparkSession, lambda: staged(classes), lambda: staged(vocabularies))
+    total, top = F.get("ranked", 0)["count"], F.slice("ranked", 2, n_common)
+    counts = F.array_append(top["count"].cast("array<double>"), total - _total(top["count"]))
+    return staged(
+        classes.join(vocabularies, classes["lang"].eqNullSafe(vocabularies["lang"]))
+        .where((F.size("ranked") > 1) & (_total("medians") > 0))
+        .select(
+            classes["lang"],
+            "documents",
+            F.transform("medians", lambda median: median / _total("medians")).alias("class_shares"),
+            top["word"].alias("common_words"),
+            F.transform(counts, lambda count: count / total).alias("word_shares"),
+        )
+    )
+
+
+def _with_own_reference(texts: DataFrame, references: DataFrame) -> DataFrame:
+    """Add `own`: the one of `references` for the text's `lang`, or null."""
+    own = references.where("lang IS NOT NULL").select("lang", F.struct(*_REFERENCE_FIELDS).alias("own"))
+    n_languages = own.count()
+    if n_languages == 0:
+        return texts.withColumn("own", F.lit(None).cast(_REFERENCE))
+    if n_languages <= _BROADCAST_LANGUAGES:
+        return texts.join(F.broadcast(own), "lang", "left")
+    return salted_lookup(texts, own, ["lang"], by="doc_id")
 
 
 def _is_among(langs: Sequence[str | None]) -> Column:
@@ -153,14 +166,12 @@ def _with_repeated_words(rows: DataFrame) -> DataFrame:
     return with_computed(rows, n_repeat_words=F.coalesce(F.array_size(F.array_distinct(covered)), F.lit(0)))
 
 
-def _with_nearest_reference(rows: DataFrame, references: Sequence[Reference]) -> DataFrame:
-    """Add `nearest`: the reference to judge the text by, and both distances from it.
+def _with_nearest_reference(rows: DataFrame, references: Sequence[Row]) -> DataFrame:
+    """Add `nearest`: which of `references` and its `own` to judge the text by, and both distances from it.
 
     That is the one whose common words the text uses most, if it uses them at least half as often as usual.
     Failing that it is the one for the text's `lang`, and failing that the closest.
     """
-    if not references:
-        return rows.withColumn("nearest", F.lit(None).cast("struct<words double, characters double, lang string>"))
     vocabulary = sorted({word for reference in references for word in reference.common_words})
     rows = with_computed(rows, common=F.sort_array(F.filter("words", lambda word: word.isin(vocabulary))))
     ends = F.transform("common", lambda word, at: F.when(~word.eqNullSafe(F.get("common", at + 1)), at + 1))
@@ -169,9 +180,9 @@ def _with_nearest_reference(rows: DataFrame, references: Sequence[Reference]) ->
     distinct = F.transform("ends", lambda end: F.get("common", end - 1))
     rows = with_computed(rows, counts=F.map_from_arrays(distinct, counts))
 
-    def histogram_for(reference: Column) -> Column:
-        own = F.transform(reference["common_words"], lambda word: F.nvl(F.try_element_at("counts", word), F.lit(0.0)))
-        with_others = let(own, lambda known: F.array_append(known, F.col("n_words") - _total(known)))
+    def histogram_for(reference: Column, count: Callable[[Column], Column]) -> Column:
+        common = F.transform(reference["common_words"], lambda word: F.nvl(count(word), F.lit(0.0)))
+        with_others = let(common, lambda known: F.array_append(known, F.col("n_words") - _total(known)))
         return F.struct(with_others.alias("counts"), reference.alias("reference"))
 
     def measured(histogram: Column) -> Column:
@@ -185,51 +196,58 @@ def _with_nearest_reference(rows: DataFrame, references: Sequence[Reference]) ->
             reference["lang"].alias("lang"),
         )
 
-    literals = (
-        F.struct(
-            F.lit(reference.lang).cast("string").alias("lang"),
-            F.lit(list(reference.class_shares)).alias("class_shares"),
-            F.lit(list(reference.common_words)).alias("common_words"),
-            F.lit(list(reference.word_shares)).alias("word_shares"),
-        )
-        for reference in references
+    literals = (F.struct(*(F.lit(reference[name]) for name in _REFERENCE_FIELDS)) for reference in references)
+    shared = F.transform(
+        F.array(*(literal.cast(_REFERENCE) for literal in literals)).cast(f"array<{_REFERENCE}>"),
+        lambda reference: histogram_for(reference, lambda word: F.try_element_at("counts", word)),
     )
-    nearest = F.array_min(F.transform(F.transform(F.array(*literals), histogram_for), measured))
-    return with_computed(rows, nearest=nearest)
+    own = histogram_for(F.col("own"), lambda word: F.col("n_words") - F.size(F.array_remove("words", word)))
+    histograms = F.when(F.isnull("own"), shared).otherwise(F.concat(shared, F.array(own)))
+    return with_computed(rows, nearest=F.array_min(F.transform(histograms, measured)))
 
 
 def judge_documents(
     docs: DataFrame,
-    references: Sequence[Reference],
+    references: DataFrame,
     characters: Limit = Limit(0.19, 30),
     words: Limit = Limit(0.24, 100),
     min_words: int = 50,
     max_repeat_percent: int = 50,
+    large_share: float = 0.001,
+    min_documents: int = 20,
 ) -> DataFrame:
     """Measure each whole `text` and say whether it is `kept`.
 
     `base_failed` marks texts with fewer than `min_words` words, or with more than `max_repeat_percent` of them
     in repeated runs of three. The others are compared with the reference that their common words point
     to, `reference_lang`, so a wrong or null `lang` does no harm. They go if `character_distance` or
-    `word_distance` exceeds its limit. A text whose named language has no reference is not judged by distance.
+    `word_distance` exceeds its limit.
+
+    Any text may turn out to be in a language that holds `large_share` of the documents, of which there are at most
+    `1 / large_share`. A rarer language judges only the texts that name it, if it was learned from `min_documents`.
+    A text whose named language has no such reference is not judged by distance.
 
     Every row gives one row, also if it is repeated or its `doc_id` is null. Null and empty texts have zero
     counts and null distances, and fail. Very long texts are measured whole. Of equally near references the first
     by name counts. Other columns are ignored, and no rows give no rows.
     """
+    n_documents, n_word_bins = references.agg(F.sum("documents"), F.max(F.size("word_shares"))).first()
+    is_large = F.col("documents") >= large_share * (n_documents or 0)
+    large, rare = references.where(is_large).collect(), references.where(~is_large)
+    texts = _with_own_reference(texts_of(docs, "lang"), rare.where(F.col("documents") >= min_documents))
+
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
-    rows = with_computed(texts_of(docs, "lang"), words=_words("text"), lines=lines)
+    rows = with_computed(texts, words=_words("text"), lines=lines)
     rows = with_computed(rows, n_words=F.size("words"), n_dup_lines=F.size("lines") - F.size(F.array_distinct("lines")))
     rows = _with_class_counts(_with_repeated_words(rows))
-    rows = _with_nearest_reference(rows, references).withColumn("word_chars", F.expr("length - class_counts[0]"))
+    rows = _with_nearest_reference(rows, large).withColumn("word_chars", F.expr("length - class_counts[0]"))
 
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     rows = rows.withColumns({name: F.col(name).cast("bigint") for name in counts})
     base_failed = F.expr(f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words")
-    n_word_bins = max((len(reference.word_shares) for reference in references), default=1)
-    diverges = _is_among([None, *(reference.lang for reference in references)]) & (
+    diverges = (F.isnotnull("own") | _is_among([None, *(reference.lang for reference in large)])) & (
         characters.is_exceeded(F.col("nearest.characters"), F.col("n_words"), len(_CHARACTER_CLASSES) + 2)
-        | words.is_exceeded(F.col("nearest.words"), F.col("n_words"), n_word_bins)
+        | words.is_exceeded(F.col("nearest.words"), F.col("n_words"), n_word_bins or 1)
     )
     return rows.select(
         "doc_id",

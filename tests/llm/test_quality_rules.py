@@ -7,7 +7,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from pregame.llm.quality_rules import Reference, jensen_shannon_distance, judge_documents, learn_references
+from pregame.llm import quality_rules
+from pregame.llm.quality_rules import jensen_shannon_distance, judge_documents, learn_references
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, prose, with_clashes, words
 from tests.support import final_plan, tuples
 
@@ -52,6 +53,7 @@ def test_prose_stays_and_junk_goes(spark, references):
 
 
 def test_references_are_distributions_of_each_language_with_letters(references):
+    references = references.orderBy("lang").collect()
     assert [reference.lang for reference in references] == ["de", "en"]
     assert "der" in references[0].common_words and "the" in references[1].common_words
     for reference in references:
@@ -59,11 +61,24 @@ def test_references_are_distributions_of_each_language_with_letters(references):
 
 
 def test_a_language_without_frequent_words_does_not_attract_other_texts(spark, references):
-    unspaced = Reference("zh", [0.01, 0.0, 0.0, 0.09, 0.0, 0.9], ["的"], [0.0001, 0.9999])
-    judged = judge_documents(documents(spark, CLEAN[:10]), [*references, unspaced])
+    unspaced = ("zh", 10, [0.01, 0.0, 0.0, 0.09, 0.0, 0.9], ["的"], [0.0001, 0.9999])
+    references = references.union(spark.createDataFrame([unspaced], references.schema))
+    judged = judge_documents(documents(spark, CLEAN[:10]), references)
     assert set(tuples(judged, "reference_lang", "kept")) == {("en", True)}
 
 
+@pytest.mark.parametrize("broadcast_languages", [0, 10])
+def test_a_rare_language_is_judged_by_its_own_reference(spark, references, monkeypatch, broadcast_languages):
+    monkeypatch.setattr(quality_rules, "_BROADCAST_LANGUAGES", broadcast_languages)
+    text = prose(7, 300).replace("the", "der").replace("of", "von")
+    # The second text is spoiled on purpose.
+    docs = documents(spark, [(1, text, "de"), (2, text.upper(), "de"), (3, prose(3, 300)), (4, None, "de")])
+    columns = ("doc_id", "kept", "reference_lang", "character_distance", "word_distance")
+    as_rare = tuples(judge_documents(with_clashes(docs, "own"), references, large_share=0.5, min_documents=5), *columns)
+    assert [row[:3] for row in as_rare] == [(1, True, "de"), (2, False, "de"), (3, True, "en"), (4, False, "de")]
+    assert as_rare == tuples(judge_documents(docs, references), *columns)
+
+
 def test_distances_by_hand(spark):
     cases = [([2, 6], [0.25, 0.75]), ([5, 0], [0.0, 1.0]), ([4, 0], [0.5, 0.5]), ([0, 0], [0.5, 0.5])]
     row = spark.range(1).select(*(jensen_shannon_distance(F.lit(c), F.lit(q)) for c, q in cases)).first()
@@ -71,6 +86,7 @@ def test_distances_by_hand(spark):
 
 
 def test_empty_tables(spark):
-    assert learn_references(documents(spark, [])) == []
-    assert judge_documents(documents(spark, []), []).isEmpty()
-    assert tuples(judge_documents(documents(spark, CLEAN[:1]), []), "kept", "word_distance") == [(True, None)]
+    nothing = learn_references(documents(spark, []))
+    assert nothing.isEmpty()
+    assert judge_documents(documents(spark, []), nothing).isEmpty()
+    assert tuples(judge_documents(documents(spark, CLEAN[:1]), nothing), "kept", "word_distance") == [(True, None)]
