@@ -6,6 +6,8 @@ every distinct trie node and word that it holds, and a join sends it just those
 therefore asked for once per block, and no block depends on ids, sources or copies.
 
 Both models predict the same thing: the words of a text, with A-Z in lower case, and then its end.
+
+PPM can also do without a corpus and learn from each text as it reads it; see `score_adaptively`.
 """
 
 from __future__ import annotations
@@ -55,6 +57,15 @@ class LanguageModel:
     n_distinct: int
 
 
+def _check_order(order: int) -> None:
+    if not 0 <= order <= MAX_ORDER:
+        raise ValueError(f"The order must lie between 0 and {MAX_ORDER}.")
+
+
+def _with_code_length(scores: DataFrame) -> DataFrame:
+    return scores.withColumn("bits_per_byte", F.expr("-score / log10(2) / n_bytes"))
+
+
 def _normalized(texts: pa.Array) -> pa.Array:
     words, lengths = batches.split_words(pc.ascii_lower(texts))
     return pc.binary_join(batches.as_lists(words.cast(pa.string()), lengths), " ")
@@ -127,8 +138,7 @@ def train_language_model(docs: DataFrame, order: int = 4) -> LanguageModel:
     A null text counts as an empty one, and repeated rows count each time. Without rows, the model finds
     all symbols equally likely.
     """
-    if not 0 <= order <= MAX_ORDER:
-        raise ValueError(f"The order must lie between 0 and {MAX_ORDER}.")
+    _check_order(order)
     texts = texts_of(docs)
     grams = _corpus_counts(texts, lambda part: _count_grams(_normalized(part), order), "bigint")
     words = staged(_corpus_counts(texts, lambda part: _count_tokens(pc.ascii_lower(part)), "string"))
@@ -243,5 +253,66 @@ def score_documents(docs: DataFrame, model: LanguageModel, block_bytes: int = 48
     words = _rows_for_blocks(blocks, model.words, _count_tokens).withColumnRenamed("key", "word")
     answers = nodes.unionByName(words, allowMissingColumns=True)
     blocks, answers = (rows.repartitionById(n_blocks, "block").groupBy("block") for rows in (blocks, answers))
-    scores = blocks.cogroup(answers).applyInArrow(score_block, _SCORES)
-    return scores.withColumn("bits_per_byte", F.expr("-score / log10(2) / n_bytes"))
+    return _with_code_length(blocks.cogroup(answers).applyInArrow(score_block, _SCORES))
+
+
+class _History:
+    """An index of the `keys` at some `places` of consecutive texts. `begins` says where each place's text begins."""
+
+    def __init__(self, keys: np.ndarray, places: np.ndarray, begins: np.ndarray) -> None:
+        self._lists, self._begins = pd.factorize(keys)[0] * len(keys), begins
+        self._entries = np.sort(self._lists[places] + places)
+
+    def _found(self, like: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first = self._entries.searchsorted(self._lists[like] + self._begins[before])
+        return first, self._entries.searchsorted(self._lists[like] + before) - first
+
+    def count(self, like: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """How often the key at each of `like` stands ahead of each of `before`, within that one's text."""
+        return self._found(like, before)[1]
+
+    def earlier(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The earlier places of the same text and key as each of `places`, and how many each has."""
+        first, lengths = self._found(places, places)
+        return self._entries[batches.ranges(first, lengths)] % len(self._lists), lengths
+
+
+def _adaptive_scores(grams: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
+    """As `_symbol_scores`, but every symbol meets the trie of the symbols that precede it in its own text."""
+    pending = places = np.arange(len(grams))
+    scores, begins = np.zeros(len(grams)), np.repeat(batches.offsets_of(lengths)[:-1], lengths)
+    ruled_out, n_ruled_out = places[:0], np.zeros(len(grams), np.int64)
+    for length in range(order, -1, -1):
+        keys = _ending(grams, length + 1)
+        nodes, contexts = _History(keys, places, begins), _History(keys >> 8, places, begins)
+        seen, owners = nodes.count(pending, pending), batches.owners_of(n_ruled_out)
+        excluded = np.bincount(owners, nodes.count(ruled_out, pending[owners]), len(pending))
+        # A context gains a kind of symbol wherever it is escaped from.
+        escapes = _History(keys >> 8, pending[seen == 0], begins)
+        kinds = escapes.count(pending, pending)
+        weight, whole = np.where(seen > 0, seen, kinds), contexts.count(pending, pending) - excluded + kinds
+        scores[pending] += np.log10(np.maximum(weight, 1) / np.maximum(whole, 1))
+        pending = pending[seen == 0]
+        ruled_out, n_ruled_out = escapes.earlier(pending)
+    scores[pending] -= np.log10(_SYMBOLS - n_ruled_out)
+    return scores
+
+
+def score_adaptively(docs: DataFrame, order: int = 4) -> DataFrame:
+    """Score each whole `text` under a PPM model that starts empty and learns from that text alone, in one scan.
+
+    `n_bytes`, `score` and `bits_per_byte` are as in `score_documents`. Repetitive texts take few bits a byte and
+    random ones many, in any language.
+
+    Every row gives one row, also if it is repeated or its `doc_id` is null. A null, empty or blank text is
+    just its end, and a very long one is scored whole. Other columns are ignored, and no rows give no rows.
+    """
+    _check_order(order)
+
+    def score(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches.slices(rows):
+            grams, n_bytes = _grams(_normalized(part["text"]), order)
+            scores = np.add.reduceat(_adaptive_scores(grams, n_bytes, order), batches.offsets_of(n_bytes)[:-1])
+            yield pa.record_batch({"doc_id": part["doc_id"], "n_bytes": n_bytes, "score": scores})
+
+    return _with_code_length(texts_of(docs).mapInArrow(score, "doc_id bigint, n_bytes bigint, score double"))

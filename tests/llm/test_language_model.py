@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from pregame.llm import batches, language_model
-from pregame.llm.language_model import score_documents, train_language_model
+from pregame.llm.language_model import score_adaptively, score_documents, train_language_model
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, lower, prose, with_clashes, words
 
 END = "end of text"
@@ -69,7 +69,26 @@ def test_scores_equal_the_plain_model_however_the_work_is_cut(spark, monkeypatch
     assert_scores(score_documents(docs, model, block_bytes=600), expected)
 
 
+def plain_adaptive_score(text, order):
+    trie, score = defaultdict(Counter), 0.0
+    for context, symbol in symbols_in_context(text, order):
+        score += math.log10(plain_probability(trie, context, symbol))
+        for skipped in range(order + 1):
+            trie[context[skipped:]][symbol] += 1
+    return score
+
+
+@pytest.mark.parametrize("order", [0, 4, 6])
+def test_adaptive_scores_equal_a_trie_that_learns_while_it_reads(spark, order):
+    rows = [(seed, prose(seed % 7, 80)) for seed in range(20)] + [(50, prose(50, 5000)), (51, "ab" * 900), *ODD_ROWS]
+    scored = score_adaptively(with_clashes(documents(spark, rows), "score", "n_bytes").coalesce(2), order)
+    actual = in_any_order(scored.select("doc_id", "score").collect())
+    expected = in_any_order((doc_id, plain_adaptive_score(text, order)) for doc_id, text in rows)
+    assert actual == [(doc_id, pytest.approx(score, rel=1e-9)) for doc_id, score in expected]
+
+
 def test_empty_tables(spark):
+    assert score_adaptively(documents(spark, [])).isEmpty()
     model = train_language_model(documents(spark, []))
     assert_scores(score_documents(documents(spark, ODD_ROWS), model), plain_scores([], ODD_ROWS, 4))
     assert score_documents(documents(spark, []), model).isEmpty()
