@@ -20,8 +20,9 @@ FEATURES = (
     "depth_in_main",
 )
 
-_HIDDEN = "script|style|title|textarea|noscript|template|select|svg|iframe|button"
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"<]*+"|=\s*+'[^'<]*+'|=)*+"""
+_HIDDEN = "script|style|title|textarea|noscript|template|select|datalist|svg|iframe|button|video|audio|canvas|object"
+# A quote around markup counts only if it ends like a value, so one that was left open swallows nothing.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"<]*+"|'[^'<]*+'|(?:"[^"]*+"|'[^']*+')(?=\s*+/?>|\s++[\w-]++=))|=)*+"""
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})(?=[\s>]){_ATTRIBUTES}(?<!/)(?:>.*?(?:</\1\s*>|\Z)|\Z)"
     rf"|<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)",
@@ -36,9 +37,9 @@ _OVERLONG_REFERENCE = re.compile("&#[0-9]{20,};?")
 # Kinds of HTML elements.
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
-    "sub sup svg time tt u var wbr".split()
+    "sub sup svg time tt u var wbr acronym nobr output picture rp rt ruby source".split()
 )
-_VOID = frozenset("area base br col embed hr input link meta param source track".split())
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th caption figcaption".split())
 _NO_CONTAINERS = _PARAGRAPHS | frozenset("ul ol dl table thead tbody tfoot tr figure hgroup".split())
 _ENDED_BY_SIBLING = frozenset("li dt dd td th tr".split())
@@ -52,6 +53,7 @@ _FURNITURE_WORDS = frozenset(
     "replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
     "widget".split()
 )
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement promo sponsor sponsored".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 # Headings, in English, German, French and Spanish, below which readers write.
 _COMMENTS_HEADING = re.compile(
@@ -90,9 +92,19 @@ class _Page:
     elements: list[_Element] = field(default_factory=lambda: [_Element("", None, 0)])
 
 
+def _names(attributes: str) -> frozenset[str]:
+    return frozenset(map(str.lower, _NAME_WORDS.findall(" ".join(_NAMES.findall(attributes)))))
+
+
+def _is_muted(attributes: str) -> bool:
+    """Whether an inline element is invisible or an advert, and so no part of the sentence around it."""
+    return bool(attributes and (_INVISIBLE.search(attributes) or _names(attributes) & _ADVERT_WORDS))
+
+
 def _read(source: str) -> _Page:
     page, parts, link_parts, in_link = _Page(), [], [], False
     current, n_open = page.elements[0], Counter()
+    muted_tag, muted_depth = None, 0
 
     def end_block() -> None:
         if words := "".join(parts).split():
@@ -114,24 +126,32 @@ def _read(source: str) -> _Page:
 
     pieces = _MARKUP.split(_OVERLONG_REFERENCE.sub("�", source)) + [None] * _MARKUP.groups
     for text, _, closing, tag, attributes in zip(*[iter(pieces)] * (_MARKUP.groups + 1)):
-        if text:
+        if text and not muted_depth:
             parts.append(html.unescape(text))
             if in_link:
                 link_parts.append(parts[-1])
         tag = tag and tag.lower()
         if tag == "a":
             in_link = not closing and "href" in attributes.lower()
-        if not tag or tag in _INLINE:
+        if not tag:
+            continue
+        opens = not closing and tag not in _VOID and not attributes.endswith("/")
+        if tag in _INLINE:
+            if muted_depth:
+                muted_depth += (tag == muted_tag) * (opens - bool(closing))
+            elif opens and _is_muted(attributes):
+                muted_tag, muted_depth = tag, 1
             continue
         end_block()
+        muted_depth = 0
         if closing and n_open[tag]:
             current, in_link = close(tag), in_link and tag not in ("p", "li", "td")
-        elif not closing and tag not in _VOID and not attributes.endswith("/"):
+        elif opens:
             if current.tag in ("p", "head") or (current.tag == tag and tag in _ENDED_BY_SIBLING):
                 current = close(current.tag)
             current = _Element(tag, current, len(page.texts))
             if attributes:
-                current.names = frozenset(map(str.lower, _NAME_WORDS.findall(" ".join(_NAMES.findall(attributes)))))
+                current.names = _names(attributes)
                 current.invisible = bool(_INVISIBLE.search(attributes))
             n_open[tag] += 1
             page.elements.append(current)
@@ -216,7 +236,8 @@ def measured_blocks(source: str) -> tuple[list[str], list[tuple[float, ...]]]:
     """The text of each block of a page, in order, and its `FEATURES`.
 
     Blocks end at every tag that is not inline. Character references are decoded and white space is collapsed.
-    Scripts, styles, comments and form controls have no text, and unclosed elements end with their parents.
+    Scripts, styles, comments, form controls, media and inline elements that are invisible or adverts have no text.
+    Unclosed elements end with their parents.
     """
     page = _read(source)
     _mark_furniture(page)

@@ -57,8 +57,11 @@ def test_held_out_accuracy(spark, tree):
         ('<title>t</title><script>"</p>"</script><style>p{}</style>a<!-- <p>b -->c', ["ac"]),
         ('</div><p title="1 > 0">a<svg/><img alt=it\'s>b<select><option>c</select><div class="', ["ab"]),
         ("a&#" + "9" * 5000 + ";", ["a�"]),
+        ('a <span hidden>x<span>y</span>z</span>b <a class="ad" href=/x>Buy</a>c<img hidden>d', ["a b cd"]),
+        ('<p>a<i aria-hidden="true">x<p>b<video>No player.</video> <picture><source><img></picture>c', ["a", "b c"]),
+        ('<p data-tip="<b>x</b>" id="1">a<p title="open>b<p class="c">d', ["a", "b", "d"]),
     ],
-    ids=["references", "hidden", "broken", "overlong reference"],
+    ids=["references", "hidden", "broken", "overlong reference", "muted", "unclosed and media", "quoted markup"],
 )
 def test_blocks(source, texts):
     assert measured_blocks(source)[0] == texts
