@@ -129,5 +129,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         with scratch_scope():
             print(args.job(build_session(args.master), args))
-    except (FileNotFoundError, UnknownFormatError, MissingTournamentError, FailedDownloadError, SplitError) as problem:
+    except (
+        FileNotFoundError,
+        FileExistsError,
+        UnknownFormatError,
+        MissingTournamentError,
+        FailedDownloadError,
+        SplitError,
+    ) as problem:
         raise SystemExit(f"pregame: {problem}") from problem

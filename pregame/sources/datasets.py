@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -11,12 +12,14 @@ from pyspark.sql.types import StructType
 
 from pregame.functions import quoted
 from pregame.schemas import DATASET
-from pregame.storage import exists
+from pregame.storage import exists, names_in
 
 _FORMATS = {".parquet": "parquet", ".pq": "parquet", ".csv": "csv"}
 _KNOWN_TYPES = {"row_id": "bigint", "seq": "bigint", **DATASET}
 # How other tools spell a missing number, in lower case.
 _MISSING_NUMBERS = ("", "na", "n/a", "#n/a", "<na>", "nan", "null", "none")
+# What Spark leaves in the folder of a finished or stopped write.
+_OUTPUT_NAME = re.compile(r"\.?(?:part-[0-9]+-.+|_SUCCESS(?:\.crc)?)|_temporary")
 
 # RFC 4180 quoting, with white space kept as it is.
 _CSV_DIALECT = {
@@ -75,8 +78,13 @@ def _typed_by_name(cells: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def write_dataset(rows: DataFrame, path: str) -> None:
-    """Write a dataset, creating parent folders and replacing earlier output."""
+    """Write a dataset as a folder of parts, creating parent folders and replacing earlier output.
+
+    If `path` holds anything but the parts of an earlier write, it is left alone and `FileExistsError` is raised.
+    """
     writer = csv_writer(rows) if dataset_format(path) == "csv" else rows.write.format("parquet")
+    if others := [name for name in names_in(rows.sparkSession, path) if not _OUTPUT_NAME.fullmatch(name)]:
+        raise FileExistsError(f"Writing to {path} would destroy {min(others)}, which is no part of an earlier output.")
     writer.save(path, mode="overwrite")
 
 

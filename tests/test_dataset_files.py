@@ -22,6 +22,16 @@ def test_values_survive_and_earlier_output_is_replaced(spark, tmp_path, name):
     assert tuples(loaded) == tuples(dataset)
 
 
+@pytest.mark.parametrize("name", ["d.csv", "d.csv/notes.txt", "d.csv/2024/games.csv"])
+def test_only_earlier_output_is_replaced(spark, tmp_path, name):
+    other = tmp_path / name
+    other.parent.mkdir(parents=True, exist_ok=True)
+    other.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_dataset(make_dataset(spark, {"row_id": 1}), str(tmp_path / "d.csv"))
+    assert other.read_text() == "keep me"
+
+
 def test_csv_has_one_empty_cell_for_null_nan_and_empty_text(spark, tmp_path):
     write_dataset(make_dataset(spark, {"event": "", "mean_rating": math.nan}), str(tmp_path / "d.csv"))
     assert tuples(load_dataset(spark, str(tmp_path / "d.csv")), "event", "mean_rating", "game_url") == [(None,) * 3]
