@@ -77,10 +77,10 @@ def tuples(table, *columns):
     return [tuple(row) for row in table.select(*columns).orderBy(*columns).collect()]
 
 
-def run_sql(data_dir, statement):
-    """The result of a DuckDB statement over the tables of a data folder."""
+def run_sql(data_dir, statement, tables=(*INPUT_TABLES, DATASET_TABLE)):
+    """The result of a DuckDB statement over the `tables` of a data folder."""
     with duckdb.connect() as connection:
-        for name in (*INPUT_TABLES, DATASET_TABLE):
+        for name in tables:
             connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
