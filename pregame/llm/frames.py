@@ -3,17 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from pregame.storage import size_in_bytes
+from pregame.operators.skew import first_per_key, lookup
+from pregame.session import settings
+from pregame.storage import size_in_bytes, staged
+
+BROADCAST_ROWS = 2_000_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # A Parquet file below this size may be a single row group, which only one task can read.
 _ROW_GROUP_BYTES = 128 << 20
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a `with` block, hand Python at most 8 MB at a time, unless the session has a limit of its own.
+
+    Texts fill Spark's default batches, of which the JVM and the Python worker each hold several.
+    """
+    return settings(spark, {} if spark.conf.get(BATCH_SETTING, None) else {BATCH_SETTING: "8m"})
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out rows from a few small files, which might leave most cores idle. Nothing else is shuffled."""
     spark, files = rows.sparkSession, rows.inputFiles()
@@ -45,6 +59,32 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def dealt_evenly(rows: DataFrame, number: str, tasks: int, *keys: str) -> GroupedData:
+    """`rows` grouped by `number` and `keys`. Numbers go to `tasks` tasks in turn, where their hashes would clash."""
+    # New names for the same columns let two groupings of one table be paired.
+    rows = rows.toDF(*rows.columns).withColumn("task", F.pmod(number, F.lit(tasks)).cast("int"))
+    return rows.repartitionById(tasks, "task").groupBy("task", number, *keys)
+
+
+def keep_firsts(docs: DataFrame, groups: DataFrame, broadcast_rows: int) -> DataFrame:
+    """`docs` without the rows that are not first in `groups` `(doc_id, text_hash, is_first)`, nor their repetitions.
+
+    `text_hash` is the `xxhash64` of the text. Texts are shuffled only if more than `broadcast_rows` have to go.
+    """
+    verdicts = groups.groupBy(F.struct("doc_id", "text_hash").alias("name"))
+    verdicts = verdicts.agg(F.bool_or("is_first").alias("is_first"), F.count("*").alias("n_rows"))
+    verdicts = staged(verdicts.where("NOT is_first OR n_rows > 1").drop("n_rows"))
+    n_verdicts, any_repeated = verdicts.agg(F.count("*"), F.bool_or("is_first")).first()
+
+    name = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    rows = docs.select(F.struct("*").alias("doc"), name.alias("name"))
+    judged = lookup(rows, F.broadcast(verdicts) if n_verdicts <= broadcast_rows else verdicts, ["name"])
+    kept = judged.where("is_first IS NULL")
+    if any_repeated:
+        kept = kept.union(first_per_key(judged.where("is_first"), ["name"], [F.to_json("doc")]))
+    return kept.select("doc.*")
+
+
 def is_held_out(folds: int) -> Column:
     """Whether a row lies in the one of `folds` folds that is kept for evaluation. A null `doc_id` does not."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)

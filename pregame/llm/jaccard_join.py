@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pregame.llm import batches
+from pregame.llm.frames import BROADCAST_ROWS, keep_firsts
 from pregame.llm.shingles import chained, frequency, recurring_shingles
 from pregame.operators.components import connected_components, with_component
 from pregame.operators.skew import first_per_key, lookup, salted_lookup
@@ -34,7 +35,6 @@ _SCAN_COST = 0.02
 _SET_WEIGHT = 200
 # Tiles shrink so that every task has one, but not below this many shingles.
 _LEAST_TILE = 10_000
-_BROADCAST_ROWS = 2_000_000
 
 
 def _sets_in(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, int]]:
@@ -294,19 +294,9 @@ def near_duplicate_links(
     return members.union(rows.where("digest IS NULL").selectExpr("doc_id", "row", "0")), pairs
 
 
-def drop_near_duplicates(docs: DataFrame, groups: DataFrame, broadcast_rows: int = _BROADCAST_ROWS) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, groups: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Keep exactly one row, the first, of each of the `near_duplicate_groups` of `docs`, with all its columns.
 
     Rows without words all stay. Texts are not shuffled as long as at most `broadcast_rows` documents have to go.
     """
-    verdicts = groups.where("n_shingles > 0").groupBy(F.struct("doc_id", "text_hash").alias("name"), "is_first").count()
-    verdicts = staged(verdicts.where("NOT is_first OR count > 1").drop("count"))
-    n_verdicts, any_repeated = verdicts.agg(F.count("*"), F.bool_or("is_first")).first()
-
-    name = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
-    rows = docs.select(F.struct("*").alias("doc"), name.alias("name"))
-    judged = lookup(rows, F.broadcast(verdicts) if n_verdicts <= broadcast_rows else verdicts, ["name"])
-    kept = judged.where("is_first IS NULL")
-    if any_repeated:
-        kept = kept.union(first_per_key(judged.where("is_first"), ["name"], [F.to_json("doc")]))
-    return kept.select("doc.*")
+    return keep_firsts(docs, groups.where("n_shingles > 0"), broadcast_rows)
