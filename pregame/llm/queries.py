@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pregame.llm.additive_model import AdditiveModel
-from pregame.llm.frames import is_held_out
+from pregame.llm.exact_dedup import exact_duplicate_groups
+from pregame.llm.filter_interactions import STANDARD_FILTERS, audit_filter_orders, standard_failures
+from pregame.llm.frames import is_held_out, small_batches
 from pregame.llm.html_examples import example_pages
 from pregame.llm.html_extraction import extract_main_text, train_block_tree
 from pregame.llm.jaccard_join import near_duplicate_groups
@@ -20,6 +22,7 @@ from pregame.llm.quality_classifier import score_quality, train_quality_model
 from pregame.llm.quality_rules import judge_documents, learn_references
 from pregame.llm.tokenizing import tokenizer_file
 from pregame.sources.tables import table_path
+from pregame.storage import staged
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
@@ -27,17 +30,9 @@ LANGUAGE_MODEL_FOLDS = 5
 QUALITY_FOLDS = 3
 QUERY_ID_STEP = 100
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of the tables `documents`, `labels`, `pages` and `embeddings`.
-
-    If the session sets no limit on the bytes of an Arrow batch, it gets a small one. Texts fill the default
-    batches, of which the JVM and the Python worker each hold several at a time.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, "8m")
+    """One of the tables `documents`, `labels`, `pages` and `embeddings`."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -56,8 +51,10 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under PPM and under unigrams, both learned from four fifths of the corpus."""
     docs, held_out = read_corpus_table(spark, data_dir), is_held_out(LANGUAGE_MODEL_FOLDS)
-    model = train_language_model(docs.where(~held_out))
-    return score_documents(docs, model).select(
+    with small_batches(spark):
+        model = train_language_model(docs.where(~held_out))
+        scores = staged(score_documents(docs, model))
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
@@ -71,7 +68,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences, with a checksum in place of its ids."""
-    return packed_pieces(read_corpus_table(spark, data_dir)).drop("ids")
+    with small_batches(spark):
+        return staged(packed_pieces(read_corpus_table(spark, data_dir)).drop("ids"))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,4 +136,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at a Jaccard similarity of 0.8 between five-word shingles."""
-    return near_duplicate_groups(read_corpus_table(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
+    with small_batches(spark):
+        return near_duplicate_groups(read_corpus_table(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that differ at most in the case of A-Z. The latest, by id, is kept."""
+    with small_batches(spark):
+        return exact_duplicate_groups(read_corpus_table(spark, data_dir), keep_largest=True).drop("text_hash")
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five cleaning filters removes from each source, good and toxic texts among it, in every order."""
+    rows = standard_failures(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels"))
+    return audit_filter_orders(rows, STANDARD_FILTERS, "source", {"good_lost": "is_good", "toxic_lost": "is_toxic"})

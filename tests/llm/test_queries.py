@@ -6,13 +6,14 @@ import zlib
 import pytest
 from tokenizers import Tokenizer
 
-from pregame.llm import queries
+from pregame.llm import queries, queries_sql
+from pregame.llm.frames import BATCH_SETTING
 from pregame.llm.tokenizing import tokenizer_file
 from tests.llm.corpus import words
 from tests.llm.test_jaccard_join import shingles
 from tests.llm.test_licenses import plain_mentions
 from tests.llm.test_personal_data import plain_spans
-from tests.support import run_together
+from tests.support import assert_same_rows, run_sql, run_together
 
 QUERIES = (
     queries.near_duplicates,
@@ -113,3 +114,13 @@ def test_near_duplicates_are_closed_under_links(rows_of, texts):
                 assert component[one] == component[other]
                 linked |= {one, other}
     assert linked and all(component[doc_id] == doc_id for doc_id in texts.keys() - linked)
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [(queries.exact_duplicates, queries_sql.EXACT_DUPLICATES), (queries.filter_orders, queries_sql.FILTER_ORDERS)],
+    ids=["exact duplicates", "filter orders"],
+)
+def test_a_query_equals_its_statement_and_leaves_the_session_as_it_was(spark, sample_dir, query, statement):
+    assert_same_rows(query(spark, sample_dir), run_sql(sample_dir, statement, ["documents", "labels"]))
+    assert spark.conf.get(BATCH_SETTING, None) is None
