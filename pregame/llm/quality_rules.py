@@ -1,7 +1,7 @@
 """Quality rules on length, repetition and divergence from a language's usual text, in DataFrame functions only.
 
-References are a table with a row per language, learned from the whole corpus. Those of the few large languages
-enter the plan as literals, and a text in a rare language is joined to its own. Judging is then one scan.
+References are a table with a row per language, learned from the whole corpus. A bounded number of them enter the
+plan as literals, and a text in any further language is joined to its own. Judging is then one scan.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pregame.session import side_by_side
 from pregame.storage import staged
 
 _SYMBOL = "#*$%&|<>"
-_PUNCTUATION = r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}"""
+# Sentence punctuation of the Latin, Chinese and Japanese, Arabic and Indic scripts.
+_PUNCTUATION = r""".,;:'"()。，、；：（）「」،؛।\p{Pd}\p{Pi}\p{Pf}"""
 # Between white space and plain letters: capitals, digits, sentence punctuation, and all other signs.
 _CHARACTER_CLASSES = (r"\p{Lu}", r"\p{N}", _PUNCTUATION, rf"[^\s\p{{L}}\p{{M}}\p{{N}}{_PUNCTUATION}]")
 _SHARE_DIGITS = 3
@@ -170,7 +171,8 @@ def _with_nearest_reference(rows: DataFrame, references: Sequence[Row]) -> DataF
     """Add `nearest`: which of `references` and its `own` to judge the text by, and both distances from it.
 
     That is the one whose common words the text uses most, if it uses them at least half as often as usual.
-    Failing that it is the one for the text's `lang`, and failing that the closest.
+    Failing that it is the one for the text's `lang`, or the closest if that is null. Any other text is in a language
+    without a reference. It has no distance by words, and gets the reference that is closest by characters.
     """
     vocabulary = sorted({word for reference in references for word in reference.common_words})
     rows = with_computed(rows, common=F.sort_array(F.filter("words", lambda word: word.isin(vocabulary))))
@@ -188,11 +190,22 @@ def _with_nearest_reference(rows: DataFrame, references: Sequence[Row]) -> DataF
     def measured(histogram: Column) -> Column:
         reference, n_common = histogram["reference"], F.col("n_words") - F.element_at(histogram["counts"], -1)
         usual = F.col("n_words") * (1 - F.element_at(reference["word_shares"], -1))
+        by_use = F.when(2 * n_common >= usual, 0 - n_common).otherwise(0.0)
+        by_name = ~reference["lang"].eqNullSafe(F.col("lang"))
+        is_foreign = (by_use == 0) & by_name & F.isnotnull("lang")
+
+        def comparable(classes: Column) -> Column:
+            # Languages differ most in how many spaces they write, so between two of them spaces count as letters.
+            letters = classes[0] + F.element_at(classes, -1)
+            merged = F.array_append(F.slice(classes, 2, len(_CHARACTER_CLASSES)), letters)
+            return F.when(is_foreign, merged).otherwise(classes)
+
+        classes = comparable(F.col("class_counts")), comparable(reference["class_shares"])
         return F.struct(
-            F.when(2 * n_common >= usual, 0 - n_common).otherwise(0.0).alias("by_use"),
-            (~reference["lang"].eqNullSafe(F.col("lang"))).alias("by_name"),
-            jensen_shannon_distance(histogram["counts"], reference["word_shares"]).alias("words"),
-            jensen_shannon_distance(F.col("class_counts"), reference["class_shares"]).alias("characters"),
+            by_use.alias("by_use"),
+            by_name.alias("by_name"),
+            F.when(~is_foreign, jensen_shannon_distance(histogram["counts"], reference["word_shares"])).alias("words"),
+            jensen_shannon_distance(*classes).alias("characters"),
             reference["lang"].alias("lang"),
         )
 
@@ -213,28 +226,29 @@ def judge_documents(
     words: Limit = Limit(0.24, 100),
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    large_share: float = 0.001,
     min_documents: int = 20,
+    shared_languages: int = 1000,
 ) -> DataFrame:
     """Measure each whole `text` and say whether it is `kept`.
 
     `base_failed` marks texts with fewer than `min_words` words, or with more than `max_repeat_percent` of them
     in repeated runs of three. The others are compared with the reference that their common words point
-    to, `reference_lang`, so a wrong or null `lang` does no harm. They go if `character_distance` or
-    `word_distance` exceeds its limit.
+    to, `reference_lang`, whatever their `lang` says. They go if `character_distance` or `word_distance` exceeds
+    its limit.
 
-    Any text may turn out to be in a language that holds `large_share` of the documents, of which there are at most
-    `1 / large_share`. A rarer language judges only the texts that name it, if it was learned from `min_documents`.
-    A text whose named language has no such reference is not judged by distance.
+    Every text is judged, whatever its language's share of the corpus. A reference counts if it was learned from
+    `min_documents`, or else from as many as any other. A text in a language without one is judged by its characters
+    alone, against the closest reference. Common words can point to any of the `shared_languages` largest languages;
+    further ones judge the texts that name them.
 
     Every row gives one row, also if it is repeated or its `doc_id` is null. Null and empty texts have zero
     counts and null distances, and fail. Very long texts are measured whole. Of equally near references the first
     by name counts. Other columns are ignored, and no rows give no rows.
     """
-    n_documents, n_word_bins = references.agg(F.sum("documents"), F.max(F.size("word_shares"))).first()
-    is_large = F.col("documents") >= large_share * (n_documents or 0)
-    large, rare = references.where(is_large).collect(), references.where(~is_large)
-    texts = _with_own_reference(texts_of(docs, "lang"), rare.where(F.col("documents") >= min_documents))
+    most_documents, n_word_bins = references.agg(F.max("documents"), F.max(F.size("word_shares"))).first()
+    references = references.where(F.col("documents") >= min(min_documents, most_documents or 0))
+    large = references.orderBy(F.desc("documents"), "lang").take(shared_languages)
+    texts = _with_own_reference(texts_of(docs, "lang"), references.where(~_is_among([row.lang for row in large])))
 
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
     rows = with_computed(texts, words=_words("text"), lines=lines)
@@ -245,10 +259,8 @@ def judge_documents(
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     rows = rows.withColumns({name: F.col(name).cast("bigint") for name in counts})
     base_failed = F.expr(f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words")
-    diverges = (F.isnotnull("own") | _is_among([None, *(reference.lang for reference in large)])) & (
-        characters.is_exceeded(F.col("nearest.characters"), F.col("n_words"), len(_CHARACTER_CLASSES) + 2)
-        | words.is_exceeded(F.col("nearest.words"), F.col("n_words"), n_word_bins or 1)
-    )
+    diverges = characters.is_exceeded(F.col("nearest.characters"), F.col("n_words"), len(_CHARACTER_CLASSES) + 2)
+    diverges |= words.is_exceeded(F.col("nearest.words"), F.col("n_words"), n_word_bins or 1)
     return rows.select(
         "doc_id",
         *counts,

@@ -2,7 +2,9 @@
 
 import math
 import random
+import re
 from collections import Counter
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,10 +50,73 @@ def test_prose_stays_and_junk_goes(spark, references):
     junk = [text.upper(), text.replace(" ", "### "), " ".join(word for word in text.split() if len(word) > 5)]
     others = [(60, text, None), (61, text, "de"), (62, junk[0], "unknown")]
     judged = judge_documents(documents(spark, [*CLEAN, *enumerate(junk, 50), *others]), references)
-    assert tuples(judged.where("NOT kept"), "doc_id", "base_failed") == [(50, False), (51, False), (52, False)]
+    assert tuples(judged.where("NOT kept"), "doc_id", "base_failed") == [(n, False) for n in (50, 51, 52, 62)]
     assert tuples(judged.where("doc_id IN (60, 61)"), "reference_lang") == [("en",), ("en",)]
 
 
+@pytest.mark.parametrize("n_english", [2_000, 12_000, 10**10])
+def test_rare_and_unknown_languages_are_judged_alike_beside_any_corpus(spark, references, n_english):
+    sized = references.withColumn("documents", F.when(F.col("lang") == "en", n_english).otherwise(F.col("documents")))
+    foreign = prose(5, 300).translate(str.maketrans("aeiotfs", "аеиотфс"))
+    unspaced = " ".join(["天地玄黄宇宙洪荒，日月盈昃辰宿列张寒来暑往秋收冬藏。"[: 26 - n % 3] + chr(0x4E00 + n) for n in range(80)])
+    # The last two texts are spoiled on purpose.
+    texts = [foreign, unspaced, foreign.upper(), foreign.replace(" ", "### ")]
+    docs = documents(spark, [(n, text, lang) for n, text in enumerate(texts) for lang in ("de", "unknown")])
+    assert tuples(judge_documents(docs, sized), "doc_id", "kept") == sorted([(n, n < 2) for n in range(4)] * 2)
+
+
+def plain_classes(text):
+    counts = [len(re.findall(members, text)) for members in (r"\s", "[A-Z]", "[0-9]", "[.,]", "#")]
+    return [*counts, len(text) - sum(counts)]
+
+
+def plain_distance(counts, shares):
+    def entropy(values):
+        return -sum(value * math.log2(value) for value in values if value)
+
+    own = [count / sum(counts) for count in counts]
+    return math.sqrt(entropy((p + q) / 2 for p, q in zip(own, shares)) - (entropy(own) + entropy(shares)) / 2)
+
+
+def test_references_distances_and_verdicts_equal_plain_python(spark):
+    counts = Counter(word for _, text in CLEAN for word in words(text))
+    common = sorted(filter(str.isalpha, counts), key=lambda word: (-counts[word], word))[:16]
+    shares = ([round(count / len(text), 3) for count in plain_classes(text)] for _, text in CLEAN)
+    medians = list(map(median, zip(*shares)))
+    class_shares = [value / sum(medians) for value in medians]
+
+    def word_counts(counts):
+        return [*(counts[word] for word in common), counts.total() - sum(counts[word] for word in common)]
+
+    word_shares = [count / counts.total() for count in word_counts(counts)]
+    references = learn_references(documents(spark, CLEAN))
+    assert references.collect() == [("en", 40, pytest.approx(class_shares), common, pytest.approx(word_shares))]
+
+    # Prose with more and more of its words spoiled on purpose, so that distances lie on both sides of the limits.
+    spoilers = [str.upper, "{}#".format, "{}1,".format, "{}x".format]
+    texts = [
+        " ".join(spoil(word) if at % 20 < share else word for at, word in enumerate(prose(share, length).split()))
+        for spoil in spoilers
+        for share in range(0, 21, 2)
+        for length in (60, 400)
+    ]
+    judged = judge_documents(documents(spark, enumerate(texts)), references).orderBy("doc_id").collect()
+    for text, row in zip(texts, judged, strict=True):
+        by_class = plain_distance(plain_classes(text), class_shares)
+        by_word = plain_distance(word_counts(Counter(words(text))), word_shares)
+        chance = 1 / (8 * math.log(2) * row.n_words)
+        assert (row.character_distance, row.word_distance) == pytest.approx((by_class, by_word))
+        is_usual = row.n_words < 100 or by_word**2 <= 0.24**2 + 16 * chance
+        assert row.kept == (is_usual and by_class**2 <= 0.19**2 + 5 * chance)
+    assert 20 < sum(row.kept for row in judged) < len(judged) - 20
+
+
+def test_ties_go_to_the_first_word_and_the_first_language(spark):
+    references = learn_references(documents(spark, [(1, "c b a", "y"), (2, "c b a", "x")]), n_common=2)
+    assert tuples(references, "common_words") == [(["a", "b"],)] * 2
+    assert tuples(judge_documents(documents(spark, [(1, "a b", "z")]), references), "reference_lang") == [("x",)]
+
+
 def test_references_are_distributions_of_each_language_with_letters(references):
     references = references.orderBy("lang").collect()
     assert [reference.lang for reference in references] == ["de", "en"]
@@ -61,7 +126,7 @@ def test_references_are_distributions_of_each_language_with_letters(references):
 
 
 def test_a_language_without_frequent_words_does_not_attract_other_texts(spark, references):
-    unspaced = ("zh", 10, [0.01, 0.0, 0.0, 0.09, 0.0, 0.9], ["的"], [0.0001, 0.9999])
+    unspaced = ("zh", 100, [0.01, 0.0, 0.0, 0.09, 0.0, 0.9], ["的"], [0.0001, 0.9999])
     references = references.union(spark.createDataFrame([unspaced], references.schema))
     judged = judge_documents(documents(spark, CLEAN[:10]), references)
     assert set(tuples(judged, "reference_lang", "kept")) == {("en", True)}
@@ -74,9 +139,10 @@ def test_a_rare_language_is_judged_by_its_own_reference(spark, references, monke
     # The second text is spoiled on purpose.
     docs = documents(spark, [(1, text, "de"), (2, text.upper(), "de"), (3, prose(3, 300)), (4, None, "de")])
     columns = ("doc_id", "kept", "reference_lang", "character_distance", "word_distance")
-    as_rare = tuples(judge_documents(with_clashes(docs, "own"), references, large_share=0.5, min_documents=5), *columns)
+    as_rare = judge_documents(with_clashes(docs, "own"), references, min_documents=5, shared_languages=1)
+    as_rare = tuples(as_rare, *columns)
     assert [row[:3] for row in as_rare] == [(1, True, "de"), (2, False, "de"), (3, True, "en"), (4, False, "de")]
-    assert as_rare == tuples(judge_documents(docs, references), *columns)
+    assert as_rare == tuples(judge_documents(docs, references, min_documents=5), *columns)
 
 
 def test_distances_by_hand(spark):
