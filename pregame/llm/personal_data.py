@@ -17,6 +17,7 @@ from pregame.llm.frames import let, on_all_cores, texts_of, with_computed
 
 _CONTEXT_CHARACTERS = 40
 _CONTEXT_WEIGHT = 0.3
+_IBAN_GROUPS = 9
 _SPANS = "array<struct<kind string, start int, end int, score double>>"
 _UTF32_MARK = b"\x00\x00\xfe\xff"
 
@@ -51,6 +52,12 @@ def passes_mod_97(span: Column) -> Column:
     return F.length(rotated).between(15, 34) & (F.aggregate(F.split(rotated, ""), F.lit(0), append) == 1)
 
 
+def _up_to_check_digits(groups: Column) -> Column:
+    """The most of the first few `groups` that pass mod-97, since a year or a word may follow an IBAN; else null."""
+    starts = F.transform(F.sequence(F.lit(1), F.lit(_IBAN_GROUPS)), lambda n: F.left(groups, 5 * n - 1))
+    return F.array_max(F.filter(F.when(groups.contains(" "), starts).otherwise(F.array(groups)), passes_mod_97))
+
+
 def _has_byte_parts(span: Column) -> Column:
     return F.forall(F.split(span, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
@@ -74,6 +81,9 @@ class Recognizer:
 
     A span starts with `score`, which `context` words near it raise and words for harmless numbers lower.
     Texts without a match of `trigger` are not searched; it must match wherever `pattern` does.
+
+    Where only a checksum tells where a span ends, `pattern` matches its start and looks ahead at the longest stretch
+    that it could be, as group 1. `shortened` then cuts that down to the span.
     """
 
     kind: str
@@ -82,6 +92,7 @@ class Recognizer:
     score: float
     context: str
     trigger: str = "[0-9]"
+    shortened: Callable[[Column], Column] | None = None
 
 
 # Words near a span, in English, German, French and Spanish.
@@ -118,10 +129,11 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"(?<!\w)[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7} [A-Z0-9]{0,3}[0-9][A-Z]?)(?!\w)",
-        passes_mod_97,
+        r"(?<!\w)(?=([A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7} [A-Z0-9]{1,4}))(?!\w))[A-Z]",
+        F.isnotnull,
         0.85,
         _words("iban", "account", "bank", "konto", "compte", "cuenta"),
+        shortened=_up_to_check_digits,
     ),
     Recognizer(
         "ssn",
@@ -147,14 +159,14 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "access_key",
-        r"(?<![\w-])(?:AKIA[0-9A-Z]{16}|gh[oprsu]_[0-9A-Za-z]{36}|(?:sk[_-]|xox[abp]-)[\w-]{20,200}+)(?![\w-])",
+        r"(?<![\w-])(?:AKIA[0-9A-Z]{16}|gh[oprsu]_[0-9A-Za-z]{36}|(?:sk[_-]|xox[abp]-)[\w-]{20,}+)(?![\w-])",
         lambda span: span.rlike("[0-9]"),
         0.85,
         _SECRET_WORDS,
     ),
     Recognizer(
         "secret",
-        r"(?<![\w+/-])[\w+/-]{20,4096}+(?![\w+/-])={0,2}",
+        r"(?<![\w+/-])[\w+/-]{20,}+(?![\w+/-])={0,2}",
         lambda span: span.rlike("[0-9]") & _looks_random(span),
         0.3,
         _SECRET_WORDS,
@@ -180,14 +192,18 @@ def _recognized(text: Column, recognizer: Recognizer, threshold: float) -> Colum
 
     def spans(matches: Column, gaps: Column, ends: Column) -> Column:
         def span(match: Column, at: Column) -> Column:
-            width = F.lit(_CONTEXT_CHARACTERS)
-            before, after = F.right(gaps[at], width), F.left(gaps[at + 1], width)
+            width, ahead = F.lit(_CONTEXT_CHARACTERS), F.length(match) - F.length(matches[at])
+            before, after = F.right(gaps[at], width), F.substr(gaps[at + 1], ahead + 1, width)
             support = F.concat_ws(" ", before, after).rlike(recognizer.context).cast("int")
             score = recognizer.score + _CONTEXT_WEIGHT * (support - before.rlike(_HARMLESS_WORDS).cast("int"))
-            fields = (F.lit(recognizer.kind), ends[at] - F.length(match), ends[at], F.least(score, F.lit(1.0)))
+            start, end = ends[at] - F.length(matches[at]), ends[at] + ahead
+            fields = (F.lit(recognizer.kind), start, end, F.least(score, F.lit(1.0)))
             return F.when(recognizer.validator(match), F.struct(*fields))
 
-        return F.filter(F.transform(matches, span).cast(_SPANS), lambda found: found["score"] >= threshold)
+        whole = matches
+        if recognizer.shortened:
+            whole = F.transform(F.regexp_extract_all(text, F.lit(recognizer.pattern), 1), recognizer.shortened)
+        return F.filter(F.transform(whole, span).cast(_SPANS), lambda found: found["score"] >= threshold)
 
     def located(matches: Column, gaps: Column) -> Column:
         steps = F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match))
@@ -245,6 +261,7 @@ def redact_personal_data(
 
     Spans that overlap are replaced together, under the kind of the first. Texts without spans stay as they are,
     null and empty ones included, and so do all rows, repeated or not, and all other columns, whatever their names.
+    Very long texts are searched whole, a span may have any length, and no rows give no rows.
     """
     text, reach = F.col("doc.text"), F.col("reach")
     rows = _with_spans(on_all_cores(docs).select(F.struct("*").alias("doc")), text, recognizers, threshold)
