@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pregame.llm import batches
-from pregame.llm.frames import texts_of
 from pregame.llm.tokenizing import ID, Encoder
 from pregame.storage import staged
 
 _PIECES = (
-    "doc_id bigint, start bigint, length bigint, loss_tokens bigint, doc_tokens bigint, ids binary, "
-    "sequence_id bigint, offset bigint"
+    "doc_id bigint, example_id bigint, start bigint, length bigint, loss_tokens bigint, doc_tokens bigint, "
+    "ids binary, sequence_id bigint, offset bigint"
 )
+# Dot products that differ by less than this share are tied.
+_ROUNDING = 1e-14
 
 
 @dataclass(frozen=True)
@@ -46,20 +47,28 @@ def place_by_dot_product(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.
     One bin is open at a time. Of the items that still fit, it takes the one whose demand has the largest
     weighted dot product with its free capacity; scarce dimensions weigh more (Panigrahy et al., 2011).
     Ties go to the earlier item. Every item must fit an empty bin.
+
+    Items with equal demands wait in one queue, and only the heads of the queues are compared. The time per item thus
+    follows the number of distinct demands, not of items.
     """
     n_items = demands.shape[1]
     bins, offsets = np.empty(n_items, np.int64), np.empty(n_items, np.int64)
+    kinds, kind_of, n_left = np.unique(demands, axis=1, return_inverse=True, return_counts=True)
+    queues, ends = kind_of.ravel().argsort(kind="stable"), n_left.cumsum()
     scarcity = demands.mean(axis=1) / capacity
-    weighted = demands * (scarcity / capacity.astype(float) ** 2)[:, None]
-    waiting, current = np.arange(n_items), 0
-    while len(waiting):
-        free, fitting = capacity.copy(), waiting
+    weighted = kinds * (scarcity / capacity.astype(float) ** 2)[:, None]
+    current = 0
+    while len(fitting := np.flatnonzero(n_left)):
+        free = capacity.copy()
         while len(fitting):
-            item = fitting[np.argmax(free @ weighted.take(fitting, axis=1))]
+            products = free @ weighted.take(fitting, axis=1)
+            best = fitting[products >= products.max() * (1 - _ROUNDING)]
+            heads = queues[ends[best] - n_left[best]]
+            item, kind = heads[first := heads.argmin()], best[first]
             bins[item], offsets[item] = current, capacity[0] - free[0]
-            free -= demands[:, item]
-            fitting = fitting[(demands.take(fitting, axis=1) <= free[:, None]).all(axis=0) & (fitting != item)]
-            waiting = waiting[waiting != item]
+            free -= kinds[:, kind]
+            n_left[kind] -= 1
+            fitting = fitting[(kinds.take(fitting, axis=1) <= free[:, None]).all(axis=0) & (n_left[fitting] > 0)]
         current += 1
     return bins, offsets
 
@@ -74,7 +83,7 @@ def _cuts(n_tokens: int, n_prompt: int, limits: Limits) -> Iterator[tuple[int, i
         start = stop
 
 
-def _pieces(examples: pa.RecordBatch, encoder: Encoder, limits: Limits, end_id: int) -> pa.RecordBatch:
+def _pieces(examples: pa.RecordBatch, first_id: int, encoder: Encoder, limits: Limits, end_id: int) -> pa.RecordBatch:
     prompts, texts = encoder.encode(examples["prompt"]), encoder.encode(examples["text"])
     ids = pc.binary_join_element_wise(prompts, texts, np.array(end_id, ID).tobytes(), b"")
     n_tokens, n_prompt = batches.byte_lengths(ids) // ID.itemsize, batches.byte_lengths(prompts) // ID.itemsize
@@ -83,6 +92,7 @@ def _pieces(examples: pa.RecordBatch, encoder: Encoder, limits: Limits, end_id:
     return pa.record_batch(
         {
             "doc_id": examples["doc_id"].take(row),
+            "example_id": first_id + row,
             "start": start,
             "length": length,
             "loss_tokens": loss,
@@ -105,8 +115,8 @@ def pack_examples(
     An example is the ids of its `prompt` column, if one is named, which bear no loss; then those of its
     `text`; then `end_id`. It is cut only if it is too long for a sequence. A piece holds `length` of the
     example's `doc_tokens` ids from `start` on, as little-endian 32-bit `ids`, and its last `loss_tokens` bear
-    loss. It lies at `offset` in sequence `sequence_id`. Sequence ids are unique but not consecutive, and
-    depend on how the input is partitioned.
+    loss. It lies at `offset` in sequence `sequence_id`. The pieces of one row share an `example_id`, which tells
+    apart the copies of a document. Both ids are unique but not consecutive, and depend on how the input is partitioned.
 
     Null texts and prompts are empty, so such an example is just `end_id`. Every row is packed, also if it is
     repeated or its `doc_id` is null. Of pieces that fit equally well, that with the smaller id goes first.
@@ -116,10 +126,11 @@ def pack_examples(
 
     def pack(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def cut() -> Iterator[pa.RecordBatch]:
-            encoder = None
+            encoder, n_examples = None, 0
             for part in batches.slices(rows):
                 encoder = encoder or Encoder(definition.value)
-                yield _pieces(part, encoder, limits, end_id)
+                yield _pieces(part, batches.task_number(n_examples), encoder, limits, end_id)
+                n_examples += len(part)
 
         n_sequences = 0
         for window in batches.bundles(cut(), lambda part: part.nbytes // ID.itemsize, window_tokens):
@@ -130,14 +141,16 @@ def pack_examples(
             yield from pieces.append_column("offset", [offsets]).to_batches(500)
             n_sequences += bins.max() + 1
 
-    prompts = F.coalesce(F.col(prompt), F.lit("")) if prompt else F.lit("")
-    return texts_of(examples, prompts.alias("prompt")).mapInArrow(pack, _PIECES)
+    texts = F.concat_ws("", "text").alias("text"), F.concat_ws("", prompt or F.lit("")).alias("prompt")
+    return examples.select(F.col("doc_id").cast("bigint"), *texts).mapInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
     """One row per sequence: its `ids` padded to full length, and the `length` and `loss_tokens` of its `segments`.
 
     The pieces are stored first, because a task that packs them again might number its sequences differently.
+    They come from `pack_examples`, so they hold no nulls but `doc_id`, no ties in `offset` and nothing longer than a
+    sequence. Other columns are ignored, and no pieces give no sequences.
     """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "length", "loss_tokens", "ids")))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda earlier, later: F.concat(earlier, later))

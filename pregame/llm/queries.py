@@ -45,7 +45,8 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     """`docs` as pieces of sequences of 2,048 tokens, with their `ids` and a checksum of these."""
     pieces = pack_examples(docs, tokenizer_file(TOKENIZER), END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+    place = "sequence_id", "offset", "example_id"
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place, "ids")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Packed sequences give back every example and keep every limit."""
 
+import time
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -48,6 +50,8 @@ def test_every_id_lies_in_exactly_one_piece(spark, monkeypatch, name):
     expected = Counter((doc_id, len(ids), *token) for doc_id, ids in whole for token in enumerate(ids))
     found = Counter((p.doc_id, p.doc_tokens, *token) for p in pieces for token in enumerate(ids_of(p.ids), p.start))
     assert found == expected
+    assert len({piece.example_id for piece in pieces}) == len(rows)
+    assert len({(piece.example_id, piece.start) for piece in pieces}) == len(pieces)
     assert all(piece.length == piece.doc_tokens for piece in pieces if piece.doc_tokens <= limits.tokens)
     assert_within(pieces, limits)
 
@@ -76,6 +80,42 @@ def test_the_dot_product_pairs_complementary_demands():
     assert (bins.tolist(), offsets.tolist()) == ([0, 1, 2, 2, 0, 1], [4, 4, 0, 4, 0, 0])
 
 
+def plain_placement(items, capacity):
+    weights = [Fraction(sum(demands), len(items) * limit**3) for demands, limit in zip(zip(*items), capacity)]
+    places, current, free = {}, 0, capacity
+    while len(places) < len(items):
+        fitting = [n for n, item in enumerate(items) if n not in places and all(map(int.__le__, item, free))]
+        if not fitting:
+            current, free = current + 1, capacity
+            continue
+        best = max(fitting, key=lambda n: sum(a * b * c for a, b, c in zip(items[n], free, weights)))
+        places[best], free = (current, capacity[0] - free[0]), [room - used for room, used in zip(free, items[best])]
+    return [places[n] for n in range(len(items))]
+
+
+def short_examples(n_items):
+    draw = np.random.default_rng(n_items)
+    tokens = draw.integers(10, 60, n_items)
+    return np.array([tokens, np.ones(n_items, int), tokens - draw.choice([0, 4, 9], n_items)])
+
+
+@pytest.mark.parametrize(("capacity", "binding"), [([128, 50, 128], 0), ([512, 4, 512], 1), ([512, 50, 90], 2)])
+def test_bins_equal_those_of_a_plain_packer_whichever_limit_binds(capacity, binding):
+    demands = short_examples(240)
+    bins, offsets = place_by_dot_product(demands, np.array(capacity))
+    assert list(zip(bins, offsets)) == plain_placement(demands.T.tolist(), capacity)
+    assert demands[binding].sum() > 0.9 * capacity[binding] * (bins.max() + 1)
+
+
+def test_placing_takes_time_in_proportion_to_the_examples():
+    def seconds(n_items):
+        started = time.thread_time()
+        place_by_dot_product(short_examples(n_items), np.array([2048, 128, 2048]))
+        return time.thread_time() - started
+
+    assert seconds(48_000) < 2 * 8 * seconds(6_000)
+
+
 def test_no_rows_give_no_pieces_and_limits_must_be_positive(spark):
     assert pack_examples(documents(spark, []), tokenizer_file(WORD_TOKENIZER), 1).isEmpty()
     with pytest.raises(ValueError):
