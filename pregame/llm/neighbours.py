@@ -1,25 +1,41 @@
 """Approximate nearest neighbours by counting collisions in query-centred windows (Huang et al., 2015).
 
-Every vector is indexed. Vectors and queries are both dealt into blocks of bounded size by the hash of their
-id, so equal vectors do not crowd a task. Each block of queries searches each block of vectors, and only the
-best of each search are shuffled and merged.
+Every vector is indexed. Vectors are kept in cells around the centres of a bounded sample, and a large cell is dealt
+into blocks by the hash of their ids, so equal vectors do not crowd a task. A search has two steps:
+
+1. A query widens its windows in one block of its own cell, until it has `k` neighbours within their radius.
+2. It takes that radius to the other blocks whose cells it reaches into. There the windows are known at once, so the
+   collisions of many queries are counted together, and only vectors that beat the radius come back.
+
+On clustered vectors a query thus meets few blocks. On vectors without any structure it reaches into all of them.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from pregame.llm import batches
+from pregame.llm.frames import dealt_evenly
+from pregame.llm.vectors import as_matrix, cluster_centres, is_finite, sample_of, squared_distances
 from pregame.operators.skew import first_per_key
+from pregame.session import shuffle_partitions
+from pregame.sources.tables import small_table
 from pregame.storage import staged
 
 _LEAST_GROWTH, _MOST_GROWTH = 1.2, 16.0
 _ROUNDING = 1e-12
+# The radius of a query whose own block has too few vectors.
+_EVERYWHERE = 1e150
+_SAMPLES_PER_CELL = 32
+_PAIRS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -55,6 +71,7 @@ class CollisionIndex:
         self._line_numbers = np.arange(hashing.projections)
         projected = self._lines @ vectors.T
         self._rows = projected.argsort(axis=1).ravel().astype(np.min_scalar_type(len(ids)))
+        self._ranks = self._rows.reshape(projected.shape).argsort(axis=1).astype(self._rows.dtype)
         self._gained = np.empty(len(self._rows), np.intp)
         # Complex numbers sort by real part first, so one binary search serves all the sorted arrays.
         self._entries = (self._line_numbers[:, None] + 1j * np.sort(projected, axis=1)).ravel()
@@ -62,6 +79,9 @@ class CollisionIndex:
     def _places(self, values: np.ndarray, side: str) -> np.ndarray:
         return self._entries.searchsorted(self._line_numbers + 1j * values, side)
 
+    def _distances(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.square(self._vectors[rows] - query).sum(axis=1))
+
     def _first_radius(self, centre: np.ndarray, places: np.ndarray, k: int) -> float:
         """A radius at which a typical window holds about `k` vectors, and that rounding cannot upset."""
         first, size = self._line_numbers * len(self._ids), len(self._ids)
@@ -91,7 +111,7 @@ class CollisionIndex:
             frequent = np.flatnonzero(waiting & (collisions >= self._threshold))
             waiting[frequent] = False
             found = np.concatenate([found, frequent])
-            distances = np.concatenate([distances, np.sqrt(np.square(self._vectors[frequent] - query).sum(axis=1))])
+            distances = np.concatenate([distances, self._distances(frequent, query)])
             farthest = np.partition(distances, k - 1)[k - 1] if len(found) >= k else np.inf
             if farthest <= radius:
                 break
@@ -102,57 +122,150 @@ class CollisionIndex:
             radius = min(growth * radius, farthest)
         return self._ids[found], distances
 
+    def frequent(self, queries: np.ndarray, radii: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the ids and exact distances of the vectors that collide often enough at its radius."""
+        size, at_once = len(self._ids), _PAIRS_AT_ONCE // len(self._ids) + 1
+        for start in range(0, len(queries), at_once):
+            some, first = queries[start : start + at_once], self._line_numbers * size
+            centres = some @ self._lines.T
+            reach = self._half_width * radii[start : start + at_once, None] + _ROUNDING * np.abs(centres).max()
+            low, high = self._places(centres - reach, "left") - first, self._places(centres + reach, "right") - first
+            collisions = np.zeros((len(some), size), np.min_scalar_type(len(first)))
+            for ranks, lows, lengths in zip(self._ranks, *np.array([low.T, (high - low).T], self._ranks.dtype)):
+                # A rank below its window wraps round to beyond the window's length.
+                collisions += ranks - lows[:, None] < lengths[:, None]
+            for query, rows in zip(some, map(np.flatnonzero, collisions >= self._threshold)):
+                yield self._ids[rows], self._distances(rows, query)
+
+
+class Cells:
+    """The regions nearest to each of some centres. Vectors of another length are cut or padded to theirs."""
+
+    def __init__(self, sample: np.ndarray, n_cells: int) -> None:
+        self._origin = sample.mean(axis=0)
+        self._centres = cluster_centres(sample - self._origin, n_cells)
+
+    def within_reach(self, embeddings: pa.Array, radii: np.ndarray | None) -> pa.Array:
+        """For each vector, the cells that may hold another within its radius; without `radii`, its own alone."""
+        squares = squared_distances(as_matrix(embeddings, len(self._origin)) - self._origin, self._centres)
+        own = squares.argmin(axis=1)
+        reached = own[:, None] == np.arange(len(self._centres))
+        if radii is not None:
+            # Another cell lies wholly beyond the plane halfway between its centre and that of the vector's own.
+            apart = np.sqrt(squared_distances(self._centres[own], self._centres).clip(0))
+            reached |= (1 - _ROUNDING) * squares - squares.min(axis=1, keepdims=True) <= 2 * apart * radii[:, None]
+        return batches.as_lists(np.nonzero(reached)[1].astype(np.int32), reached.sum(axis=1))
+
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
-    rows = vectors.select(F.col("vec_id").cast("bigint"), "embedding")
-    rows = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
+    rows = vectors.select(F.col("vec_id").cast("bigint"), "embedding").dropna()
+    rows = rows.where(is_finite("embedding") & F.exists("embedding", lambda value: value != 0))
     return staged(first_per_key(rows, ["vec_id"], ["embedding"]).withColumn("dimensions", F.size("embedding")))
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    values = rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64)
-    return rows["vec_id"].to_numpy(), values.reshape(len(rows), -1)
+    return rows["vec_id"].to_numpy(), as_matrix(rows["embedding"]).astype(float)
+
+
+def _widening(index: CollisionIndex, asked: pa.Table, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return (index.verified(query_id, query, k) for query_id, query in zip(*_matrix(asked)))
+
+
+def _at_known_radius(index: CollisionIndex, asked: pa.Table, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    (query_ids, queries), radii = _matrix(asked), asked["radius"].to_numpy()
+    for query_id, radius, (ids, distances) in zip(query_ids, radii, index.frequent(queries, radii)):
+        is_rival = (distances <= radius) & (ids != query_id)
+        yield ids[is_rival], distances[is_rival]
+
+
+class NeighbourIndex:
+    """Rows `(vec_id, embedding)`, stored with their cells for any number of searches.
+
+    Cells grow in number with the square root of the rows, up to `max_cells`, and are fitted to 32 sampled vectors each.
+    Other columns are ignored. Rows with a null id, and vectors that are null, empty or zero or hold a null or
+    non-finite value, take no part. A repeated id counts once, with its least vector.
+    """
+
+    def __init__(
+        self, vectors: DataFrame, hashing: Hashing = Hashing(), block_rows: int = 16_384, max_cells: int = 1024
+    ) -> None:
+        vectors, self._hashing, self._block_rows = _usable(vectors), hashing, block_rows
+        n_rows = vectors.count()
+        n_cells = min(max_cells, math.isqrt(n_rows) + 1)
+        sample = sample_of(vectors, "embedding", n_rows, _SAMPLES_PER_CELL * n_cells)
+        self._cells = Cells(sample if len(sample) else np.zeros((1, 1)), n_cells)
+        self._vectors = staged(self._in_cells(vectors))
+        self.cell_sizes = dict(self._vectors.groupBy("cell").count().collect())
+
+    def _in_cells(self, rows: DataFrame) -> DataFrame:
+        """Each row with its own `cell`, or once for each that its `radius` reaches if it has that column."""
+        cells = self._cells
+
+        def place(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in (batch.slice(start, 1024) for batch in parts for start in range(0, len(batch), 1024)):
+                radii = part["radius"].to_numpy() if "radius" in part.column_names else None
+                yield part.append_column("cell", cells.within_reach(part["embedding"], radii))
+
+        schema = rows.withColumn("cell", F.lit(None).cast("array<int>")).schema
+        return rows.mapInArrow(place, schema).withColumn("cell", F.explode("cell"))
+
+    def _searched(self, visits: DataFrame, block: Column, search: Callable, k: int) -> DataFrame:
+        """The `k` best finds of each query in each `block` of the cells that it `visits`."""
+        spark, hashing, asked = visits.sparkSession, self._hashing, dict(visits.groupBy("cell").count().collect())
+        cells = sorted(asked.keys() & self.cell_sizes.keys())
+        shapes = [[math.ceil(sizes[cell] / self._block_rows) for sizes in (self.cell_sizes, asked)] for cell in cells]
+        *firsts, n_tiles = accumulate(map(math.prod, shapes), initial=0)
+        layout = [(cell, *shape, first) for cell, shape, first in zip(cells, shapes, firsts)]
+        layout = F.broadcast(small_table(spark, layout, "cell int, blocks bigint, query_blocks bigint, first bigint"))
+
+        def tiled(rows: DataFrame, block: Column, query_block: Column) -> GroupedData:
+            rows = rows.join(layout, "cell").withColumns({"block": block, "query_block": query_block})
+            rows = rows.withColumn("tile", F.expr("first + block * query_blocks + query_block"))
+            return dealt_evenly(rows, "tile", min(n_tiles + 1, shuffle_partitions(spark)), "dimensions")
+
+        def best(indexed: pa.Table, asking: pa.Table) -> pa.Table:
+            found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+            if len(indexed) and len(asking):
+                finds = search(CollisionIndex(*_matrix(indexed), hashing), asking, k)
+                for query_id, (ids, distances) in zip(asking["vec_id"].to_numpy(), finds):
+                    nearest = np.lexsort((ids, distances))[:k]
+                    found.append((np.full(len(nearest), query_id), ids[nearest], distances[nearest]))
+            return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+
+        indexed = tiled(self._vectors, _own("blocks"), F.explode(_each("query_blocks")))
+        tiles = indexed.cogroup(tiled(visits, block, _own("query_blocks")))
+        return tiles.applyInArrow(best, "query_id bigint, vec_id bigint, score double")
+
+    def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
+        """The `k` nearest vectors found for each of `queries`, as `(query_id, rank, vec_id, score)`.
+
+        Queries take part by the same rules as vectors. `score` is the exact Euclidean distance, ties go to the smaller
+        id, and a query never finds its own id. With fewer than `k` candidates it gets them all. Only vectors of the
+        same length are compared. If there are no vectors or no queries, the result is empty.
+        """
+        if k < 1:
+            raise ValueError("k must be at least 1.")
+        queries = staged(self._in_cells(_usable(queries)))
+        at_home = staged(self._searched(queries, _own("blocks"), _widening, k))
+        radii = at_home.groupBy("query_id").agg(F.when(F.count("*") == k, F.max("score"))).toDF("vec_id", "radius")
+        queries = queries.withColumnRenamed("cell", "home").join(radii, "vec_id", "left")
+        others = F.explode(F.array_remove(_each("blocks"), F.when(F.expr("cell = home"), _own("blocks")).otherwise(-1)))
+        visits = staged(self._in_cells(queries.fillna({"radius": _EVERYWHERE})))
+        found = at_home.union(self._searched(visits, others, _at_known_radius, k))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _own(blocks: str) -> Column:
+    return F.pmod(F.xxhash64(F.lit(blocks), "vec_id"), F.col(blocks))
+
+
+def _each(blocks: str) -> Column:
+    return F.expr(f"sequence(0L, {blocks} - 1)")
 
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 10, hashing: Hashing = Hashing(), block_rows: int = 16_384
 ) -> DataFrame:
-    """The `k` nearest `vectors` found for each of `queries`, as `(query_id, rank, vec_id, score)`.
-
-    Both tables have `vec_id` and `embedding`; other columns are ignored. `score` is the exact Euclidean
-    distance, ties go to the smaller id, and a query never finds its own id. With fewer than `k` candidates it
-    gets them all. Only vectors of the same length are compared. Rows with a null id, and vectors that are null,
-    empty or zero or hold a null or non-finite value, take no part. A repeated id counts once, with its least
-    vector. If either table is empty, so is the result.
-    """
-    if k < 1:
-        raise ValueError("k must be at least 1.")
-    vectors, queries = _usable(vectors), _usable(queries)
-    vector_blocks = vectors.count() // block_rows + 1
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    query_blocks = max(queries.count() // block_rows + 1, math.ceil(cores / vector_blocks))
-
-    def own(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
-
-    def each(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    def search(indexed: pa.Table, asked: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if len(indexed) and len(asked):
-            index = CollisionIndex(*_matrix(indexed), hashing)
-            for query_id, query in zip(*_matrix(asked)):
-                ids, distances = index.verified(query_id, query, k)
-                best = np.lexsort((ids, distances))[:k]
-                found.append((np.full(len(best), query_id), ids[best], distances[best]))
-        return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
-
-    cell = ("dimensions", "vector_block", "query_block")
-    indexed = vectors.withColumns({"vector_block": own(vector_blocks), "query_block": each(query_blocks)})
-    asked = queries.withColumns({"vector_block": each(vector_blocks), "query_block": own(query_blocks)})
-    cells = indexed.groupBy(*cell).cogroup(asked.groupBy(*cell))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    found = cells.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    """One `search` of a `NeighbourIndex` of `vectors`; those two say what becomes of odd rows."""
+    return NeighbourIndex(vectors, hashing, block_rows).search(queries, k)

@@ -1,11 +1,12 @@
 """Collision counting against a search of all vectors."""
 
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from pregame.llm.neighbours import CollisionIndex, Hashing, nearest_neighbours
+from pregame.llm.neighbours import CollisionIndex, Hashing, NeighbourIndex, nearest_neighbours
 from pregame.sources.tables import small_table
 from tests.llm.corpus import with_clashes
 from tests.support import tuples
@@ -36,6 +37,30 @@ def test_few_vectors_are_verified_when_there_are_clusters():
     assert 10 <= len(ids) and set(ids) <= set(range(1, 40))
 
 
+def test_counting_for_many_queries_at_once_equals_counting_each_window():
+    points, hashing = np.random.default_rng(3).standard_normal((255, 8)), Hashing()
+    projected = points @ np.random.default_rng(hashing.seed).standard_normal((hashing.projections, 8)).T
+    radii = np.linspace(0, 6, len(points))
+    found = CollisionIndex(np.arange(255), points, hashing).frequent(points, radii)
+    for own, radius, (ids, _) in zip(projected, radii, found, strict=True):
+        collisions = (np.abs(projected - own) <= hashing.half_width * radius).sum(axis=1)
+        assert ids.tolist() == np.flatnonzero(collisions >= hashing.threshold).tolist()
+
+
+def test_on_clustered_vectors_a_query_meets_ever_less_of_a_growing_table(spark):
+    def met_per_query(n_clusters):
+        draw = np.random.default_rng(n_clusters)
+        points = np.repeat(draw.standard_normal((n_clusters, 32)), 100, axis=0)
+        table = vectors(spark, enumerate((points + 0.1 * draw.standard_normal(points.shape)).tolist()))
+        index = NeighbourIndex(table)
+        with mock.patch.object(index, "_searched", wraps=index._searched) as searched:
+            found = index.search(table.where("vec_id % 100 = 0"))
+        assert found.where("query_id DIV 100 = vec_id DIV 100").count() == 10 * n_clusters
+        return sum(index.cell_sizes.get(row.cell, 0) for row in searched.call_args.args[0].collect()) / n_clusters
+
+    assert met_per_query(16 * 25) < 8 * met_per_query(25) < 2500
+
+
 def test_odd_vectors_ties_and_too_few_candidates(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (3, [1.0, 0.0]), (2, [1.0, 0.0]), (2, [1.0, 0.0]), (1, [4.0, 4.0]), (None, [1.0, 0.0])]
