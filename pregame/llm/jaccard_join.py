@@ -8,7 +8,8 @@ Candidate pairs never leave a task. Every list of sets with a common subset or s
 the lists of one pivot form a neighbourhood. Neighbourhoods are dealt into tiles of bounded size, and a tile
 reports only the links that connect something new. A neighbourhood too large for a tile is cut into overlapping
 parts, which connects a group of near copies in linear time. Its sets that are still apart afterwards meet all
-its other sets, so no link that could change a group is missed.
+its other sets, so no link that could change a group is missed. They do so as bitmaps, in tiles of thousands, and
+only the few that their bitmaps cannot tell apart travel again with their shingles.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pregame.llm import batches
-from pregame.llm.frames import BROADCAST_ROWS, keep_firsts
+from pregame.llm.frames import BROADCAST_ROWS, dealt_evenly, keep_firsts
 from pregame.llm.shingles import chained, frequency, recurring_shingles
+from pregame.llm.sketches import SHINGLES_PER_WORD, Sketches, bitmaps
 from pregame.operators.components import connected_components, with_component
 from pregame.operators.skew import first_per_key, lookup, salted_lookup
 from pregame.session import shuffle_partitions
@@ -35,6 +37,8 @@ _SCAN_COST = 0.02
 _SET_WEIGHT = 200
 # Tiles shrink so that every task has one, but not below this many shingles.
 _LEAST_TILE = 10_000
+# A tile of bitmaps holds this many times as many sets as one of shingles.
+_SCREEN_FACTOR = 6
 
 
 def _sets_in(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, int]]:
@@ -96,8 +100,12 @@ class _Join:
         shingles, lengths = recurring.flatten().dictionary_encode(), recurring.value_lengths().to_numpy()
         codes, starts = shingles.indices.to_numpy(), batches.offsets_of(lengths)
         held_by = np.full(len(shingles.dictionary), -1, np.int32)
+        words = bitmaps(recurring, np.full(len(sets), int(sizes.mean()) // SHINGLES_PER_WORD + 1))
+        sketches = Sketches(words.reshape(len(sets), -1), sizes, sizes - lengths)
 
         def similar(row: int, others: np.ndarray) -> np.ndarray:
+            if not len(others := others[sketches.may_link(row, others, self.percent)]):
+                return others
             held_by[codes[starts[row] : starts[row + 1]]] = row
             is_common = held_by[codes[batches.ranges(starts[others], lengths[others])]] == row
             common = np.add.reduceat(is_common, batches.offsets_of(lengths[others])[:-1], dtype=np.int64)
@@ -120,6 +128,20 @@ class _Join:
                     component[component == name] = least
         return pa.table({"a": before, "b": component}).filter(before != component)
 
+    def screen_tile(self, tile: pa.Table) -> pa.Table:
+        """The sets of a tile of bitmaps that might link across its two sides, as new and smaller neighbourhoods."""
+        tile = tile.sort_by([("in_part", "descending"), ("set_id", "ascending")])
+        words = batches.bytes_of(tile["bitmap"].combine_chunks()).view(np.uint64).reshape(len(tile), -1)
+        sketches = Sketches(np.asfortranarray(words), tile["size"].to_numpy(), tile["n_lone"].to_numpy())
+        component, part = tile["component"].to_numpy(), slice(0, np.count_nonzero(tile["in_part"]))
+        pivot = np.arange(len(tile))
+        for row in np.flatnonzero(tile["is_stray"]):
+            partners = sketches.may_link(row, part, self.percent) & (component[part] != component[row])
+            if partners.any():
+                pivot[np.isin(pivot, pivot[part][partners])] = pivot[row]
+        found = tile.select(["tile", "set_id", "component", "size"]).append_column("pivot", [pivot])
+        return found.filter(np.bincount(pivot)[pivot] > 1)
+
     def pair_tile(self, tile: pa.Table) -> pa.Table:
         """The ids `(a, b)` of every two similar sets of one tile."""
         sets = _distinct_by_size(tile)
@@ -133,9 +155,9 @@ def _distinct_by_size(tile: pa.Table) -> pa.Table:
     return tile.take(np.unique(tile["set_id"].to_numpy(), return_index=True)[1]).sort_by("size")
 
 
-def _joined_in_tiles(placed: DataFrame, sets: DataFrame, join: _Join) -> DataFrame:
+def _joined_in_tiles(placed: DataFrame, sets: DataFrame, join: _Join, tasks: int) -> DataFrame:
     """The labels that result from joining within each tile of `placed` rows `(tile, set_id, component)`."""
-    tiles = lookup(placed, sets, ["set_id"], "inner").groupBy("tile")
+    tiles = dealt_evenly(lookup(placed, sets, ["set_id"], "inner"), "tile", tasks)
     return connected_components(tiles.applyInArrow(lambda tile: join.link_tile(tile), "a bigint, b bigint"))
 
 
@@ -182,8 +204,27 @@ def _part(parts: str, deal: Column | int = 0) -> Column:
     return F.pmod(F.xxhash64("set_id", F.lit(deal)), F.col(parts))
 
 
+def _with_parts(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """Add into how many `parts` each member's neighbourhood is cut, and the `n_words` of its bitmaps."""
+    shapes = members.groupBy("pivot").agg(
+        F.ceil(F.sum("weight") / tile_shingles).alias("parts"),
+        F.ceil((F.avg("weight") - _SET_WEIGHT) / SHINGLES_PER_WORD).alias("n_words"),
+    )
+    return salted_lookup(members.drop("parts", "n_words"), shapes, ["pivot"], "inner", by="set_id")
+
+
+def _dealt_tiles(members: DataFrame, n_tiles: int) -> DataFrame:
+    """Tiles that hold each small neighbourhood whole, and each large one in two different divisions."""
+    steps = _part("parts"), F.when(F.col("parts") > 1, F.col("parts") + _part("parts", 1)).otherwise(0)
+    tiles = (F.pmod(F.hash("pivot") + step, F.lit(n_tiles)) for step in steps)
+    return members.select(F.explode(F.array_distinct(F.array(*tiles))).alias("tile"), "set_id", "component")
+
+
 def _stray_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Tiles in which each set outside its neighbourhood's main component meets every set of the neighbourhood."""
+    """Tiles in which each set outside its neighbourhood's main component meets every set of the neighbourhood.
+
+    A row of a tile `is_stray`, or is `in_part` of the neighbourhood that the strays meet there, or both.
+    """
     components = members.groupBy("pivot", "component").agg(F.sum("weight").alias("weight"))
     unsettled = components.groupBy("pivot").agg(
         F.max(F.struct("weight", "component"))["component"].alias("main"),
@@ -194,34 +235,59 @@ def _stray_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
     def each(parts: str) -> Column:
         return F.sequence(F.lit(0).cast("bigint"), F.col(parts) - 1)
 
-    as_member = F.transform(each("stray_parts"), lambda strays: F.xxhash64("pivot", strays, _part("parts")))
-    as_stray = F.transform(each("parts"), lambda part: F.xxhash64("pivot", _part("stray_parts"), part))
+    def tile(strays: Column, part: Column) -> Column:
+        is_stray = ((F.col("component") != F.col("main")) & (strays == _part("stray_parts"))).alias("is_stray")
+        in_part = (part == _part("parts")).alias("in_part")
+        return F.struct(F.xxhash64("pivot", strays, part).alias("tile"), is_stray, in_part)
+
+    as_member = F.transform(each("stray_parts"), lambda strays: tile(strays, _part("parts")))
+    as_stray = F.transform(each("parts"), lambda part: tile(_part("stray_parts"), part))
     tiles = F.when(F.col("component") == F.col("main"), as_member).otherwise(F.array_union(as_member, as_stray))
-    return members.select(F.explode(tiles).alias("tile"), "set_id", "component")
+    return members.select("*", F.inline(tiles))
+
+
+def _screened(members: DataFrame, sets: DataFrame, join: _Join, tile_shingles: int) -> DataFrame:
+    """Neighbourhoods that hold every link between two components of `members`, without the sets that can have none."""
 
+    def sketch(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            n_words, own = batch["n_words"].to_numpy(), batch.drop_columns("recurring")
+            yield own.append_column("bitmap", batches.as_binaries(bitmaps(batch["recurring"], n_words), n_words))
+
+    unsettled = members.groupBy("pivot").agg(F.expr("min(component) < max(component) AS is_open")).where("is_open")
+    members = salted_lookup(members, unsettled, ["pivot"], "left_semi", by="set_id")
+    members = lookup(_with_parts(staged(members), tile_shingles), sets, ["set_id"], "inner")
+    members = members.withColumn("n_lone", F.col("size") - F.size("recurring"))
+    sketched = staged(members.mapInArrow(sketch, members.drop("recurring").schema.add("bitmap", "binary")))
+    columns = "tile", "set_id", "component", "size"
+    tiles = _stray_tiles(sketched, tile_shingles).select(*columns, "n_lone", "bitmap", "is_stray", "in_part")
+    found = dealt_evenly(tiles, "tile", shuffle_partitions(sets.sparkSession)).applyInArrow(
+        lambda tile: join.screen_tile(tile), ", ".join(f"{name} bigint" for name in (*columns, "pivot"))
+    )
+    return staged(found.selectExpr("xxhash64(tile, pivot) AS pivot", *columns[1:3], f"size + {_SET_WEIGHT} AS weight"))
 
-def _labellings(sets: DataFrame, join: _Join, tile_shingles: int) -> Iterator[DataFrame]:
+
+def _labellings(sets: DataFrame, join: _Join, most_shingles: int) -> Iterator[DataFrame]:
     """Component labels that, applied one after another, give the ids of connected sets the same name."""
-    members = _neighbourhoods(sets, join)
+    members = _neighbourhoods(sets, join).withColumn("component", F.col("set_id"))
     weights = members.groupBy("pivot").agg(F.sum("weight").alias("total"))
     total, largest = weights.agg(F.sum("total"), F.max("total")).first()
     if total is None:
         return
     partitions = shuffle_partitions(sets.sparkSession)
-    tile_shingles = min(tile_shingles, max(total // partitions, _LEAST_TILE))
-    parts = weights.select("pivot", F.ceil(F.col("total") / tile_shingles).alias("parts"))
-    members = salted_lookup(members, parts, ["pivot"], "inner", by="set_id").withColumn("component", F.col("set_id"))
-
-    n_tiles = max(total // tile_shingles, partitions)
-    tiles = (F.pmod(F.xxhash64("pivot", _part("parts", deal)), F.lit(n_tiles)) for deal in range(2))
-    placed = members.select(F.explode(F.array_distinct(F.array(*tiles))).alias("tile"), "set_id", "component")
-    labels = _joined_in_tiles(placed, sets, join)
+    tile_shingles = min(most_shingles, max(total // partitions, _LEAST_TILE))
+    members, n_tiles = _with_parts(members, tile_shingles), max(total // tile_shingles, partitions)
+    labels = _joined_in_tiles(_dealt_tiles(members, n_tiles).distinct(), sets, join, partitions)
     yield labels
-    if largest > tile_shingles:
-        cut_up = staged(with_component(members.where("parts > 1"), "component", labels))
-        placed = staged(_stray_tiles(cut_up, tile_shingles))
-        if not placed.isEmpty():
-            yield _joined_in_tiles(placed, sets, join)
+    if largest <= tile_shingles:
+        return
+    cut_up = staged(with_component(members.where("parts > 1"), "component", labels))
+    suspects = _screened(cut_up, sets, join, _SCREEN_FACTOR * most_shingles)
+    if total := suspects.agg(F.sum("weight")).first()[0]:
+        suspects = staged(_with_parts(suspects, tile_shingles))
+        small = _dealt_tiles(suspects.where("parts = 1"), max(total // tile_shingles, partitions))
+        large = _stray_tiles(suspects.where("parts > 1"), tile_shingles).select(*small.columns)
+        yield _joined_in_tiles(staged(small.union(large)), sets, join, partitions)
 
 
 def _prepared(docs: DataFrame, width: int, percent: int, boundary: int | None) -> tuple[DataFrame, DataFrame, _Join]:
@@ -279,8 +345,7 @@ def near_duplicate_links(
     """
     rows, sets, join = _prepared(docs, width, percent, boundary)
     near = _neighbourhoods(sets, join).withColumn("component", F.col("set_id"))
-    parts = near.groupBy("pivot").agg(F.ceil(F.sum("weight") / tile_shingles).alias("parts"))
-    placed = _stray_tiles(staged(salted_lookup(near, parts, ["pivot"], "inner", by="set_id")), tile_shingles)
+    placed = _stray_tiles(staged(_with_parts(near, tile_shingles)), tile_shingles).select("tile", "set_id")
     tiles = lookup(placed, sets, ["set_id"], "inner").groupBy("tile")
     pairs = staged(tiles.applyInArrow(lambda tile: join.pair_tile(tile), "a bigint, b bigint").distinct())
 

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pregame.llm.jaccard_join import (
     near_duplicate_links,
 )
 from pregame.llm.shingles import recurring_shingles
+from pregame.llm.sketches import Sketches, bitmaps
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, lower, prose, with_clashes, words
 from tests.support import tuples
 
@@ -67,6 +69,35 @@ def test_groups_equal_those_of_all_pairs(spark, boundary, tile_shingles):
     assert in_any_order(tuples(found, "doc_id", "n_shingles", "component_id")) == in_any_order(plain_components(rows))
 
 
+def templated(n_texts, n_values):
+    """Texts of 200 words that differ only in 13 evenly spaced slots, so that all are alike but few are linked."""
+    draw, template = random.Random(n_texts), [f"w{place}" for place in range(200)]
+    for doc_id in range(n_texts):
+        template[7::15] = (f"slot{slot}-{draw.randrange(n_values)}" for slot in range(13))
+        yield doc_id, " ".join(template)
+
+
+def test_templated_texts_lose_no_link_and_few_are_copied_again(spark):
+    rows = list(templated(700, 5))
+    with mock.patch.object(jaccard_join, "_joined_in_tiles", wraps=jaccard_join._joined_in_tiles) as joined:
+        found = tuples(near_duplicate_groups(documents(spark, rows), tile_shingles=2_000), "doc_id", "component_id")
+    assert found == [(doc_id, component) for doc_id, _, component in plain_components(rows)]
+    assert sum(doc_id != component for doc_id, component in found) > 20
+    assert joined.call_count == 2 and joined.call_args.args[0].count() < 2 * len(rows)
+
+
+@pytest.mark.parametrize("n_words", [1, 3, 16])
+def test_bitmaps_never_rule_out_a_link(n_words):
+    draw = random.Random(n_words)
+    sets = [set(draw.sample(range(60), draw.randint(44, 58))) for _ in range(80)]
+    n_lone = np.arange(80) % 3
+    words = bitmaps(pa.array(map(list, sets)), np.full(80, n_words)).reshape(80, -1)
+    sketches = Sketches(words, n_lone + list(map(len, sets)), n_lone)
+    for row, own in enumerate(sets):
+        unions = n_lone[row] + n_lone + [len(own | other) for other in sets]
+        assert sketches.may_link(row, slice(None), 80)[[100 * len(own & other) for other in sets] >= 80 * unions].all()
+
+
 def test_no_link_is_lost_or_counted_twice(spark):
     rows = [*families(3), (900, None), (901, "")]
     members, pairs = near_duplicate_links(documents(spark, rows), boundary=16, tile_shingles=1500)
