@@ -8,7 +8,7 @@ however large a part is, a task sends at most one row for each of its cells.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from itertools import permutations
 
 import numpy as np

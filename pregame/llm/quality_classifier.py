@@ -143,5 +143,9 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
 
 
 def keep_good_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
-    """The rows of `docs`, with all their columns, that score at least `THRESHOLD`."""
+    """The rows of `docs`, with all their columns whatever their names, that score at least `THRESHOLD`.
+
+    A null text is judged as the empty one and a very long one whole. Repeated rows, and rows with nulls in other
+    columns, stay or go by their text like any other. No rows give no rows.
+    """
     return on_all_cores(docs).where(quality_score(model) >= THRESHOLD)

@@ -1,14 +1,21 @@
-"""Licence names against plain Python, and notices by example."""
+"""Licence names and notices against plain Python, and notices by example."""
 
+import math
+import random
 import re
+from functools import cache
 
-from pregame.llm.license_templates import LICENSE_NAMES, TEMPLATES
+from pregame.llm.license_templates import LICENSE_NAMES, TEMPLATES, Template
 from pregame.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, lower, prose, with_clashes
 
 
+def plain_words(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
+
+
 def plain_mentions(doc_id, text):
-    own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
+    own = plain_words(text)
     names = [(label, phrase.split()) for phrase, label in LICENSE_NAMES.items()]
     mentions = [(label, at) for label, name in names for at in range(len(own)) if own[at : at + len(name)] == name]
     return doc_id, len(own), mentions
@@ -35,6 +42,48 @@ def test_every_template_is_told_from_all_others_within_prose(spark):
     assert notices(spark, texts) == [[template.label] for template in TEMPLATES]
 
 
+def plain_best_score(own, template, rarity, slack):
+    """The best score of `template` at any offset in the words `own`, where each may stand `slack` places off."""
+
+    def around(start, length):
+        return own[max(0, start - slack) : max(0, start + length + slack)]
+
+    expected, keys, best = plain_words(template.text), list(map(plain_words, template.key_phrases)), 0
+    for start in range(-len(expected), len(own)):
+        if all(f" {' '.join(key)} " in f" {' '.join(around(start, len(expected)))} " for key in keys):
+            near = (word for at, word in enumerate(expected, start) if word in around(at, 1))
+            best = max(best, sum(map(rarity, near)) / sum(map(rarity, expected)))
+    return best
+
+
+def test_the_index_finds_what_trying_every_template_at_every_offset_finds(spark):
+    # Notices that have lost words on purpose, so that they score on both sides of the threshold.
+    draw, texts = random.Random(4), []
+    for template in [*TEMPLATES] * 4:
+        lost, keys = draw.choice([0.1, 0.25, 0.5]), plain_words(" ".join(template.key_phrases))
+        own = (word if draw.random() > lost / (1 + 9 * (word in keys)) else "x" for word in plain_words(template.text))
+        texts.append([*["y"] * draw.randrange(20), *own, "y"])
+
+    @cache
+    def rarity(word):
+        return 1 + math.log((len(texts) + 1) / (1 + sum(word in own for own in texts)))
+
+    rows = scan_licenses(documents(spark, enumerate(map(" ".join, texts)))).orderBy("doc_id").collect()
+    for own, row in zip(texts, rows, strict=True):
+        # Whatever matches word for word must be found, and no notice may score more than any offset allows.
+        assert row.notices or max(plain_best_score(own, template, rarity, 0) for template in TEMPLATES) < 0.7
+        for notice in row.notices:
+            alike = (template for template in TEMPLATES if template.label == notice.label)
+            bounds = ([plain_best_score(own, template, rarity, slack) for slack in (0, 5)] for template in alike)
+            assert any(max(low, 0.7) - 1e-9 <= notice.score <= high + 1e-9 for low, high in bounds)
+    assert 10 < sum(bool(row.notices) for row in rows) < len(rows) - 10
+
+
+def test_of_notices_that_tie_the_first_label_stays(spark):
+    templates = [Template(label, "free for all to use", ("for all",)) for label in ("second", "first")]
+    assert scan_licenses(documents(spark, [(1, "It is free for all to use.")]), templates).first().labels == ["first"]
+
+
 def test_small_edits_are_allowed_but_key_phrases_and_order_are_needed(spark):
     mit, apache = TEMPLATES[0].text, TEMPLATES[2].text
     edited = mit.replace("any person", "each and every person").replace("and associated", "and").upper()

@@ -44,6 +44,50 @@ def test_only_a_pairwise_term_can_learn_an_interaction():
     assert accuracy(plain) < 0.9 and accuracy(paired) > 0.97
 
 
+def plain_tree(cells, rows, depth=2):
+    """The Newton step of each of `rows` `(residual, weight)`, trying every split of their `cells`."""
+
+    def step(some):
+        return sum(rows[n][0] for n in some) / (1 + sum(rows[n][1] for n in some))
+
+    def gain(sides):
+        return sum(step(side) * sum(rows[n][0] for n in side) for side in sides)
+
+    cuts = {(axis, cell[axis]) for cell in cells.values() for axis in range(len(cell))} if depth else ()
+    splits = ([{n: c for n, c in cells.items() if (c[axis] <= cut) == low} for low in (1, 0)] for axis, cut in cuts)
+    best = max([[cells], *filter(all, splits)], key=gain)
+    if len(best) == 1:
+        return dict.fromkeys(cells, step(cells))
+    return plain_tree(best[0], rows, depth - 1) | plain_tree(best[1], rows, depth - 1)
+
+
+def plain_cell(term, row):
+    return tuple(sum(cut < row[feature] for cut in cuts) for feature, cuts in zip(term.features, term.cuts))
+
+
+def test_the_tables_equal_boosting_row_by_row():
+    draw = np.random.default_rng(2)
+    matrix = draw.random((150, 3))
+    targets = (matrix[:, 0] * matrix[:, 1] + 0.2 * draw.random(150) > 0.4).astype(float)
+    model = fit_additive_model(matrix, targets, Boosting(4, 3, 1, rate=0.3, bins=12, pair_bins=8))
+    odds = [math.log((sum(targets) + 1) / (150 - sum(targets) + 1))] * 150
+    for term in [*model.terms[:3]] * 4 + [model.terms[3]] * 3:
+        fitted = [1 / (1 + math.exp(-value)) for value in odds]
+        slopes = [(target - p, p * (1 - p)) for target, p in zip(targets, fitted)]
+        steps = plain_tree({n: plain_cell(term, row) for n, row in enumerate(matrix)}, slopes)
+        odds = [value + 0.3 * steps[n] for n, value in enumerate(odds)]
+    assert model.probabilities(matrix) == pytest.approx([1 / (1 + math.exp(-value)) for value in odds])
+
+
+def test_scores_equal_adding_up_the_tables_text_by_text(spark):
+    docs = documents(spark, ROWS)
+    model = train_quality_model(docs, small_table(spark, [(n, int(n % 4 > 0)) for n in range(120)], LABELS))
+    for (_, text), (_, score) in zip(ROWS, tuples(score_quality(docs, model), "doc_id", "score"), strict=True):
+        (row,) = text_features(pa.array([text]))
+        odds = model.intercept + sum(term.table[plain_cell(term, row)] for term in model.terms)
+        assert score == pytest.approx(1 / (1 + math.exp(-odds)))
+
+
 def test_held_out_documents_are_judged_rightly_despite_odd_rows(spark):
     docs = with_clashes(documents(spark, [*ROWS, *ODD_ROWS, (500, prose(5, 100_000))]), "score", "target", "row")
     odd_labels = [(None, 0), (1, None), (1, 1), (2, 7), (903, 0), (903, 1), (12345, 0)]
