@@ -2,7 +2,7 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns that they were given. Nulls, repeated rows, empty tables and extra columns are treated as
-each stage's operator describes.
+each stage's operator describes, and every stage works on very long texts whole.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pregame.llm.frames import small_batches
 from pregame.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from pregame.llm.mixing import mix_sources, repetition_rates
 from pregame.llm.personal_data import redact_personal_data
@@ -19,30 +20,43 @@ from pregame.storage import staged
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. A null text is judged as empty; without labels all stay."""
+    """Drop the documents that the classifier rejects.
+
+    A null text is judged as empty and a very long one whole. A tie stays, as all rows do without labels.
+    """
     return keep_good_quality(docs, quality_model(spark, docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, that with the least id. Rows without words all stay."""
-    return drop_near_duplicates(docs, near_duplicate_groups(docs))
+    """Keep one row of each group of near duplicates, that with the least id.
+
+    Rows without words all stay, other repeated rows once. Very long texts are compared whole.
+    """
+    with small_batches(spark):
+        return drop_near_duplicates(docs, near_duplicate_groups(docs))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags and measure `n_chars` anew. Every row stays, and a null text keeps its size."""
+    """Replace personal data by tags and measure `n_chars` anew.
+
+    Every row stays. A null text keeps its size, and a very long one is searched to its end.
+    """
     return redact_personal_data(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw a shuffled epoch in which each source, null included, weighs as the square root of its size.
 
-    The copies of a document keep its id.
+    The copies of a document keep its id and its whole text, however long.
     """
     return mix_sources(docs, repetition_rates(docs)).select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, copies included, into pieces of sequences of 2,048 tokens. A null text is just its end."""
+    """Tokenize every row into pieces of sequences of 2,048 tokens. Each copy of a document has its own `example_id`.
+
+    A null text is just its end, and a very long one is cut into as many pieces as it takes.
+    """
     return packed_pieces(docs)
 
 
@@ -58,6 +72,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet to the shared folder and reread."""
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    with small_batches(spark):
+        for _, stage in STAGES:
+            docs = staged(stage(spark, docs, sf_dir))
     return docs
