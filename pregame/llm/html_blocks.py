@@ -4,21 +4,27 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from dataclasses import dataclass, field
+from itertools import accumulate
 
-FEATURES = (
-    "words",
-    "link_density",
-    "previous_words",
-    "previous_link_density",
-    "next_words",
-    "next_link_density",
+TEXT_FEATURES = ("words", "link_density", "previous_words", "previous_link_density", "next_words", "next_link_density")
+# What the markup says about a block. These are hints for a classifier to weigh; none removes a block by itself.
+MARKUP_FEATURES = (
     "is_paragraph",
-    "is_title",
-    "in_furniture",
-    "depth_in_main",
+    "previous_is_paragraph",
+    "next_is_paragraph",
+    "is_heading",
+    "tag_share",
+    "in_article",
+    "furniture_hint",
+    "comments_hint",
+    "side_of_title",
+    "levels_from_title",
+    "nesting",
+    "group_size",
 )
+FEATURES = (*TEXT_FEATURES, *MARKUP_FEATURES)
 
 _HIDDEN = "script|style|title|textarea|noscript|template|select|datalist|svg|iframe|button|video|audio|canvas|object"
 # A quote around markup counts only if it ends like a value, so one that was left open swallows nothing.
@@ -29,6 +35,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_ID = re.compile(r"""\sid\s*=\s*["']?([^\s"']+)""", re.IGNORECASE)
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"""\shidden(?:=|\s*$|\s+[\w-]+=)|display\s*:\s*none|aria-hidden\s*=\s*.?true""", re.IGNORECASE)
 # A number this long is no character, and Python refuses to convert very long ones.
@@ -40,8 +47,9 @@ _INLINE = frozenset(
     "sub sup svg time tt u var wbr acronym nobr output picture rp rt ruby source".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th caption figcaption".split())
-_NO_CONTAINERS = _PARAGRAPHS | frozenset("ul ol dl table thead tbody tfoot tr figure hgroup".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | frozenset("p li dt dd blockquote pre td th caption figcaption summary article".split())
+_NO_CONTAINERS = _PARAGRAPHS - {"article"} | frozenset("ul ol dl table thead tbody tfoot tr figure section".split())
 _ENDED_BY_SIBLING = frozenset("li dt dd td th tr".split())
 _FURNITURE = frozenset("nav header footer aside form menu dialog address".split())
 
@@ -53,6 +61,12 @@ _FURNITURE_WORDS = frozenset(
     "replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
     "widget".split()
 )
+# Words in such names that say nothing either way.
+_NEUTRAL_WORDS = frozenset(
+    "area articles bar block body bottom box buttons col column container form global icons inline inner item js left "
+    "links list main outer page panel posts primary right secondary section site slot text top unit wrap "
+    "wrapper".split()
+)
 _ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement promo sponsor sponsored".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 # Headings, in English, German, French and Spanish, below which readers write.
@@ -61,7 +75,11 @@ _COMMENTS_HEADING = re.compile(
     r"|kommentare|commentaires|comentarios)[\d\W]*",
     re.IGNORECASE,
 )
-_OUTSIDE_MAIN = 100
+# How strongly markup hints at furniture or comments.
+_NONE, _WEAK, _STRONG = range(3)
+# A title's home is the smallest element that also holds this many of the words after it.
+_OPENING_WORDS = 25
+_LARGE_GROUP = 4
 
 
 @dataclass(eq=False)
@@ -71,14 +89,20 @@ class _Element:
     tag: str
     parent: _Element | None
     first: int
-    names: frozenset[str] = frozenset()
+    attributes: str = ""
     invisible: bool = False
     end: int | None = None
-    in_furniture: bool = False
-    article: _Element | None = None
-    container: _Element | None = None
-    depth: int = 0
     words: int = 0
+    hint: int = _NONE
+    article: _Element | None = None
+    levels: int | None = None
+    nesting: int = 0
+    group_size: int = 0
+
+    @property
+    def is_wrapped(self) -> bool:
+        """Whether its parent holds nothing else."""
+        return self.parent is not None and (self.first, self.end) == (self.parent.first, self.parent.end)
 
 
 @dataclass
@@ -92,13 +116,18 @@ class _Page:
     elements: list[_Element] = field(default_factory=lambda: [_Element("", None, 0)])
 
 
-def _names(attributes: str) -> frozenset[str]:
-    return frozenset(map(str.lower, _NAME_WORDS.findall(" ".join(_NAMES.findall(attributes)))))
+def _words_in(name: str) -> frozenset[str]:
+    return frozenset(map(str.lower, _NAME_WORDS.findall(name)))
+
+
+def _names(attributes: str) -> list[frozenset[str]]:
+    """The words of each of an element's class names, ids and roles."""
+    return list(map(_words_in, " ".join(_NAMES.findall(attributes)).split())) if attributes else []
 
 
 def _is_muted(attributes: str) -> bool:
     """Whether an inline element is invisible or an advert, and so no part of the sentence around it."""
-    return bool(attributes and (_INVISIBLE.search(attributes) or _names(attributes) & _ADVERT_WORDS))
+    return bool(_INVISIBLE.search(attributes)) or any(name & _ADVERT_WORDS for name in _names(attributes))
 
 
 def _read(source: str) -> _Page:
@@ -107,7 +136,7 @@ def _read(source: str) -> _Page:
     muted_tag, muted_depth = None, 0
 
     def end_block() -> None:
-        if words := "".join(parts).split():
+        if not current.invisible and (words := "".join(parts).split()):
             page.texts.append(" ".join(words))
             page.words.append(len(words))
             page.linked.append(min(len(words), len(" ".join(link_parts).split())))
@@ -149,10 +178,9 @@ def _read(source: str) -> _Page:
         elif opens:
             if current.tag in ("p", "head") or (current.tag == tag and tag in _ENDED_BY_SIBLING):
                 current = close(current.tag)
-            current = _Element(tag, current, len(page.texts))
-            if attributes:
-                current.names = _names(attributes)
-                current.invisible = bool(_INVISIBLE.search(attributes))
+            # Some pages hide their whole body until a script has run.
+            invisible = bool(attributes and tag not in ("html", "body") and _INVISIBLE.search(attributes))
+            current = _Element(tag, current, len(page.texts), attributes, current.invisible or invisible)
             n_open[tag] += 1
             page.elements.append(current)
     end_block()
@@ -160,22 +188,28 @@ def _read(source: str) -> _Page:
     return page
 
 
-def _is_furniture(element: _Element, titled: set[_Element], page_words: int) -> bool:
-    """Whether the tag or names mark an element as furniture. `titled` are the elements around a title or `main`."""
-    marks = (element.names & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE)
+def _own_hint(element: _Element, page: _Page, titled: set[_Element]) -> int:
+    """How much an element's tag and names look like furniture. `titled` are the elements around an `h1` or `main`."""
+    names = _names(element.attributes)
+    marks = [name - _NEUTRAL_WORDS for name in names if name & _FURNITURE_WORDS]
+    if element.tag in _FURNITURE:
+        marks.append({element.tag})
     if not marks or element.tag in ("html", "body", "main") or (element.tag == "article" and element in titled):
-        return False
-    if marks == {"header"} and element in titled and (element.parent.article or element.names & _ARTICLE_WORDS):
-        return False
-    if element.tag in _FURNITURE and element.tag != "form":
-        return True
+        return _NONE
     # Forms, and names such as "has-sidebar", may wrap a whole page.
     least_share = 0.5 if element in titled else 1 if titled else 0.9
-    return element.words <= least_share * page_words
-
-
-def _mark_furniture(page: _Page) -> None:
-    """Pass down from each element whether it is furniture, and which article and container it lies in."""
+    if element.tag not in _FURNITURE - {"form"} and element.words > least_share * page.elements[0].words:
+        return _NONE
+    # An article has headers of its own, and a section's id often just repeats its heading.
+    excused = [{"header"}] if element.parent.article or any(name & _ARTICLE_WORDS for name in names) else []
+    if (own_id := _ID.search(element.attributes)) and page.owners[element.first].tag in _HEADINGS:
+        excused += {_words_in(own_id[1])} & {_words_in(page.texts[element.first])}
+    # A name with other words in it, such as "side-effects", may mean anything.
+    return _STRONG if any(mark <= _FURNITURE_WORDS | _FURNITURE and mark not in excused for mark in marks) else _WEAK
+
+
+def _mark_hints(page: _Page) -> None:
+    """Pass down from each element how much it looks like furniture, and the `article` or `main` that it lies in."""
     titled = set()
     for owner, words, linked in zip(page.owners, page.words, page.linked):
         owner.words += words - linked
@@ -183,77 +217,102 @@ def _mark_furniture(page: _Page) -> None:
         element.parent.words += element.words
         if element.tag in ("h1", "main") or element in titled:
             titled.update((element, element.parent))
-
-    root = page.elements[0]
-    root.container = root
     for element in page.elements[1:]:
-        parent, tag = element.parent, element.tag
-        element.in_furniture = parent.in_furniture or element.invisible or _is_furniture(element, titled, root.words)
-        element.article = element if tag == "article" else parent.article
-        is_layout_cell = tag == "td" and element.end - element.first > 1
-        element.container = parent.container if tag in _NO_CONTAINERS and not is_layout_cell else element
-        element.depth = parent.depth + (element.container is element)
+        if element.end > element.first:
+            element.hint = max(element.parent.hint, _own_hint(element, page, titled))
+            element.article = element if element.tag in ("article", "main") else element.parent.article
+
+
+def _title_and_home(page: _Page, plain: list[int]) -> tuple[int | None, _Element]:
+    """The place of the `h1` with most `plain` words right after it, and its article or the element that it opens."""
+    titles = [place for place, owner in enumerate(page.owners) if owner.tag == "h1" and owner.hint < _STRONG]
+    if not titles:
+        return None, page.elements[0]
+    ends = dict(zip(titles, [*titles[1:], len(plain)]))
+    title = max(titles, key=lambda place: sum(plain[place + 1 : min(place + 6, ends[place])]))
+    home = page.owners[title]
+    if home.article and home.article.tag == "article":
+        return title, home.article
+    read = enumerate(accumulate(plain[title + 1 :]), title + 1)
+    last = next((place for place, words in read if words >= _OPENING_WORDS), title + 1)
+    while home.parent and home.end <= last:
+        home = home.parent
+    return title, home
+
+
+def _mark_places(page: _Page, home: _Element) -> None:
+    """Count the `levels` from `home` up to the element that also holds each other one, and its `nesting` below that.
+
+    Elements that only wrap another, or hold a single block, do not count.
+    """
+    levels = 0
+    while home:
+        home.levels, home, levels = levels, home.parent, levels + (not home.is_wrapped)
+    for element in page.elements[1:]:
+        if element.levels is None:
+            is_container = element.end - element.first > 1 and element.tag not in _NO_CONTAINERS
+            element.levels = element.parent.levels
+            element.nesting = element.parent.nesting + (is_container and not element.is_wrapped)
+            element.group_size = element.end - element.first if is_container else element.parent.group_size
 
 
-def _mark_comments(page: _Page) -> None:
-    """Mark what follows a heading for comments, up to the end of that heading's container."""
-    start = end = 0
+def _comments_hints(page: _Page) -> list[int]:
+    """For each block, whether it stands under a heading for comments. One word says less if sections follow."""
+    last_section = {own.tag: place for place, own in enumerate(page.owners) if not own.levels and own.hint < _STRONG}
+    hints, hint, rank, end = [], _NONE, "", 0
     for place, (text, owner) in enumerate(zip(page.texts, page.owners)):
-        if place >= end and owner.tag in ("h2", "h3", "h4", "h5") and _COMMENTS_HEADING.fullmatch(text):
-            start, end = place, owner.container.end
-        owner.in_furniture |= start <= owner.first and place < end
-
-
-def _main_container(page: _Page) -> _Element:
-    """The element that most directly holds the most unlinked words, favouring those around a title and articles."""
-    held, titled, tags = Counter(), set(), defaultdict(Counter)
-    for owner, words, linked in zip(page.owners, page.words, page.linked):
-        container = None if owner.in_furniture else owner.container
-        tags[container][owner.tag] += words > linked
-        for weight in (1, 0.7, 0.3):
-            if container:
-                held[container] += weight * (words - linked)
-                if owner.tag == "h1" and words > linked:
-                    titled.add(container)
-                container = container.parent and container.parent.container
-
-    def merit(element: _Element) -> float:
-        # A title directly beside several paragraphs is an article in all but name.
-        is_article = element.article or (tags[element]["h1"] and tags[element]["p"] > 1 and held[element] >= 40)
-        return held[element] * (2 if element in titled else 1) * (6 if is_article else 1)
-
-    best = max(held, key=merit, default=page.elements[0])
-    return best.article or best
-
-
-def _depth_in(main: _Element, owner: _Element) -> int:
-    """How many containers lie between a block and the main one. An article's own nesting counts as one at most."""
-    depth = max(0, owner.depth - main.depth)
-    return min(depth, 1) if owner.article is main else depth
+        if place >= end or (owner.tag in _HEADINGS and owner.tag <= rank):
+            hint = _NONE
+        if not hint and owner.tag in _HEADINGS and owner.tag != "h1" and _COMMENTS_HEADING.fullmatch(text):
+            rank, hint = owner.tag, _WEAK if text.isalpha() and last_section.get(owner.tag, 0) > place else _STRONG
+            while owner.parent and owner.end <= place + 1:
+                owner = owner.parent
+            end = owner.end
+        hints.append(hint)
+    return hints
 
 
 def measured_blocks(source: str) -> tuple[list[str], list[tuple[float, ...]]]:
     """The text of each block of a page, in order, and its `FEATURES`.
 
     Blocks end at every tag that is not inline. Character references are decoded and white space is collapsed.
-    Scripts, styles, comments, form controls, media and inline elements that are invisible or adverts have no text.
+    Scripts, styles, comments, form controls, media, invisible elements and inline adverts have no text.
     Unclosed elements end with their parents.
+
+    `tag_share` is the share of the unlinked words around the title that stand in the block's kind of tag.
+    `side_of_title` is -1 before the title, 0 at it and otherwise 1. Without a title, `levels_from_title` is -1.
+    `group_size` counts the blocks of the nearest container, up to a few; a comment often shares one with its author.
     """
     page = _read(source)
-    _mark_furniture(page)
-    _mark_comments(page)
-    main = _main_container(page)
+    _mark_hints(page)
+    blocks = zip(page.owners, page.words, page.linked)
+    plain = [(words - linked) * (owner.hint < _STRONG) for owner, words, linked in blocks]
+    title, home = _title_and_home(page, plain)
+    _mark_places(page, home)
+    by_tag = Counter()
+    for owner, words in zip(page.owners[home.first : home.end], plain[home.first :]):
+        by_tag[owner.tag] += words
+    n_plain = max(by_tag.total(), 1)
     shapes = [(0, 0.0), *((words, linked / words) for words, linked in zip(page.words, page.linked)), (0, 0.0)]
+    is_paragraph = [True, *(owner.tag in _PARAGRAPHS for owner in page.owners), True]
     features = [
         (
             *shapes[place + 1],
             *shapes[place],
             *shapes[place + 2],
-            owner.tag in _PARAGRAPHS or owner is main,
-            owner.tag == "h1",
-            owner.in_furniture,
-            _depth_in(main, owner) if main.first <= place < main.end else _OUTSIDE_MAIN,
+            is_paragraph[place + 1],
+            is_paragraph[place],
+            is_paragraph[place + 2],
+            owner.tag in _HEADINGS,
+            round(by_tag[owner.tag] / n_plain, 1),
+            owner.article is not None and (title is None or owner.article is page.owners[title].article),
+            owner.hint,
+            comments_hint,
+            1 if title is None else (place > title) - (place < title),
+            -1 if title is None else owner.levels,
+            owner.nesting,
+            min(owner.group_size or len(plain), _LARGE_GROUP),
         )
-        for place, owner in enumerate(page.owners)
+        for place, (owner, comments_hint) in enumerate(zip(page.owners, _comments_hints(page)))
     ]
     return page.texts, features

@@ -1,110 +1,155 @@
 """A small table of labelled pages to train block extraction on, for users who have none of their own.
 
 The pages are made up: common layouts, filled with placeholder words. That is enough, because the tree sees
-only the shape of a page and never its words. Each part of a page is marked by its element, only by its class
-name, or not at all.
+only the shape of a page and never its words. The parts of a page are marked by their elements, by clear or vague
+class names, or not at all, and some pages are flat, with no element around any part. Articles in turn often have
+names and headings that look like furniture. So no hint in the markup can be relied on by itself.
 """
 
 from __future__ import annotations
 
 import random
+from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pregame.sources.tables import small_table
 
+_STYLES = ("elements", "elements", "elements", "classes", "vague classes", "unmarked", "flat", "flat", "flat")
+_MISLEADING_NAMES = ("side-effects", "social-security", "related-work", "market-share", "post category-social")
+
 
 class _PageWriter:
     """Writes one page and remembers the blocks of its article."""
 
     def __init__(self, seed: int) -> None:
-        self._random = random.Random(seed)
-        self._style = self._random.choice(("elements", "classes", "unmarked"))
+        self._random, self._numbers = random.Random(seed), count()
+        self._style = self._random.choice(_STYLES)
+        self._paragraph = "div" if self._chance(0.5 if self._style == "flat" else 0.2) else "p"
         self.main_blocks: list[str] = []
 
     def _words(self, least: int, most: int) -> str:
-        return " ".join(f"w{self._random.randrange(10**6)}" for _ in range(self._random.randint(least, most)))
+        return f"w{next(self._numbers)}" + " w" * (self._random.randint(least, most) - 1)
 
     def _link(self, least: int, most: int) -> str:
         return f'<a href="/">{self._words(least, most)}</a>'
 
-    def _several(self, least: int, most: int, write) -> str:
+    def _several(self, least: int, most: int, write: Callable[[], str]) -> str:
         return "".join(write() for _ in range(self._random.randint(least, most)))
 
+    def _chance(self, chance: float) -> bool:
+        return self._random.random() < chance
+
     def _maybe(self, chance: float, markup: str) -> str:
-        return markup if self._random.random() < chance else ""
+        return markup if self._chance(chance) else ""
 
     def _part(self, tag: str, name: str, inner: str) -> str:
-        tag, name = tag if self._style == "elements" else "div", name if self._style != "unmarked" else "box"
+        if self._style == "flat":
+            return inner
+        name = {"vague classes": f"acme-{name}", "unmarked": "box"}.get(self._style, name)
+        tag = tag if self._style == "elements" else "div"
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
+    def _line(self, inner: str) -> str:
+        tag = "div" if self._chance({"flat": 1, "unmarked": 0.7}.get(self._style, 0.5)) else "p"
+        return f"<{tag}>{inner}</{tag}>"
+
     def _link_list(self, least: int, most: int) -> str:
+        if self._chance(0.5 if self._style == "flat" else 0.2):
+            return self._several(2, 7, lambda: f"<div>{self._link(least, most)}</div>")
         return "<ul>" + self._several(3, 7, lambda: f"<li>{self._link(least, most)}</li>") + "</ul>"
 
-    def _main(self, tag: str, least: int, most: int) -> str:
+    def _main(self, tag: str, least: int, most: int, linked: float = 0.0) -> str:
         words = self._words(least, most).split()
         self.main_blocks.append(" ".join(words))
-        if len(words) > 4 and self._random.random() < 0.3:
-            linked = self._random.randint(1, min(8, len(words) // 2))
-            words[1 : 1 + linked] = [f'<a href="/">{" ".join(words[1 : 1 + linked])}</a>']
+        if not linked and len(words) > 4 and self._chance(0.3):
+            linked = self._random.randint(1, min(8, len(words) // 2)) / len(words)
+        if n_linked := round(linked * len(words)):
+            words[-n_linked:] = [f'<a href="/">{" ".join(words[-n_linked:])}</a>']
         return f"<{tag}>{' '.join(words)}</{tag}>"
 
+    def _prose(self) -> str:
+        return self._main(self._paragraph, 15, self._random.choice((40, 120, 300)))
+
     def _advert(self) -> str:
-        return self._part("div", "ad", self._random.choice((self._link(3, 12), self._words(4, 20))))
+        return self._part("div", "ad", self._line(self._random.choice((self._link(3, 12), self._words(4, 14)))))
 
-    def _article(self) -> str:
-        paragraph = self._random.choice(("p", "p", "p", "p", "div"))
+    def _blocks(self) -> str:
         kinds = (
-            (10, lambda: self._main(paragraph, 15, 120)),
-            (4, lambda: self._main(paragraph, 1, 14)),
-            (1, lambda: self._main("h2", 1, 8)),
-            (1, lambda: self._main("blockquote", 5, 40)),
+            (10, self._prose),
+            (4, lambda: self._main(self._paragraph, 1, 14)),
+            (1, lambda: self._main("h2", 1, 8) + self._main(self._paragraph, 1, self._random.choice((8, 60)))),
+            (1, lambda: self._main(self._random.choice(("blockquote", "pre")), 3, 40)),
+            (0.5, lambda: self._main("div", 3 if self._style == "elements" else 60, 150)),
             (1, lambda: "<ul>" + self._several(2, 5, lambda: self._main("li", 1, 15)) + "</ul>"),
-            (1, lambda: f'<div class="ad">{self._words(4, 40)}</div>'),
-            (1, lambda: f"<{paragraph}>{self._words(0, 2)} {self._link(5, 10)}</{paragraph}>"),
+            (1, lambda: self._main("p", 5, 20, linked=self._random.uniform(0.6, 1)) + self._prose()),
+            (0.7, lambda: f'<div class="ad">{self._line(self._words(4, self._random.choice((20, 200))))}</div>'),
         )
         weights, writers = zip(*kinds)
+        return self._several(1, 6, lambda: self._random.choices(writers, weights)[0]())
 
-        def blocks() -> str:
-            return self._several(1, 10, lambda: self._random.choices(writers, weights)[0]())
+    def _section(self) -> str:
+        name = self._maybe(0.6, f' id="{self._random.choice(_MISLEADING_NAMES)}"')
+        tag = self._random.choice(("section", "section", "div"))
+        return f"<{tag}{name}>{self._main('h2', 1, 6) if self._chance(0.8) else ''}{self._blocks()}</{tag}>"
 
-        title = self._main("h1", 2, 12) if self._random.random() < 0.9 else ""
+    def _section_about_comments(self) -> str:
+        self.main_blocks.append("Comments")
+        return f"<h2>Comments</h2>{self._blocks()}{self._main('h2', 1, 4)}{self._blocks()}"
+
+    def _comments(self) -> str:
+        def comment() -> str:
+            author = self._random.choice((self._link(1, 2), self._words(1, 4)))
+            remark = self._words(3, self._random.choice((20, 40, 150)))
+            return self._part("div", "comment", f"<div>{author}</div>{self._line(remark)}")
+
+        heading = self._random.choice(("3 Comments", "Leave a reply"))
+        if self._style != "flat":
+            heading = self._random.choice((heading, "COMMENTS", self._words(1, 3), ""))
+        return self._part("section", "comments", f"<h3>{heading}</h3>{self._several(1, 5, comment)}")
+
+    def _article(self) -> str:
+        tag = self._random.choices(("h1", "h2", None), (7, 1.5, 5 if self._paragraph == "div" else 1.5))[0]
+        title = self._main(tag, 1, 12, linked=self._chance(0.2)) if tag else ""
         layouts = (
-            blocks,
-            blocks,
-            lambda: f"<div>{blocks()}</div>",
-            lambda: self._several(2, 3, lambda: f"<section>{blocks()}</section>"),
-            lambda: self._part("section", "body", f"<div>{blocks()}</div>") if self._style == "elements" else blocks(),
+            (4, self._blocks),
+            (1, lambda: self._main("p", 1, 14)),
+            (1, lambda: f"<div>{self._blocks()}</div>"),
+            (1, lambda: self._several(2, 3, self._section)),
+            (3, lambda: self._blocks() + self._several(1, 2, self._section)),
+            (1, lambda: self._blocks() + self._section_about_comments()),
         )
-        body = title + self._random.choice(layouts)()
-        share = self._part("div", "share", self._several(2, 4, lambda: self._link(1, 2) + " "))
+        weights, writers = zip(*layouts)
+        body = title + self._random.choices(writers, weights)[0]()
+        if self._chance(0.15):
+            return f'<div class="{self._random.choice(_MISLEADING_NAMES)}">{body}</div>'
+        share = self._part("div", "share", "<div>" + self._several(2, 4, lambda: self._link(1, 2) + " ") + "</div>")
         related = self._part("aside", "related", f"<h3>{self._words(1, 3)}</h3>{self._link_list(4, 10)}")
-        return self._part("article", "post", body + self._maybe(0.4, share) + self._maybe(0.3, related))
-
-    def _comment(self) -> str:
-        author = self._random.choice((self._link(1, 2), self._words(1, 4)))
-        remark = self._words(3, self._random.choice((30, 60, 150)))
-        return self._part("div", "comment", f"<div>{author}</div><p>{remark}</p>")
+        extras = (0.3, share), (0.2, related), (0.1, self._link_list(1, 6)), (0.15, self._comments())
+        return self._part("article", "post", body + "".join(self._maybe(*extra) for extra in extras))
 
     def page(self) -> str:
         """The markup of the page."""
-        notice = self._part("div", "cookie-notice", f"<p>{self._words(12, 80)} {self._link(1, 3)}</p>")
-        header = self._part("header", "header", f"<div>{self._link(1, 3)}</div><p>{self._words(3, 10)}</p>")
+        consent = self._words(4, self._random.choice((15, 30, 60))) + self._maybe(0.5, f" {self._link(1, 3)}")
+        notice = self._part("div", "cookie-notice", self._line(consent))
+        header = self._part("header", "header", f"<div>{self._link(1, 3)}</div>{self._line(self._words(3, 10))}")
         menu = self._part("nav", "menu", self._link_list(1, 2))
-        thread = self._several(1, 5, self._comment)
-        comments = self._part("section", "comments", f"<h3>{self._words(1, 3)}</h3>{thread}")
-        about = self._maybe(0.5, f"<p>{self._words(10, self._random.choice((50, 150)))}</p>")
-        sidebar = self._part("aside", "sidebar", f"<h3>{self._words(1, 3)}</h3>{about}{self._link_list(2, 9)}")
-        form = self._part("form", "newsletter", f"<p>{self._words(5, 20)}</p><input><button>Send</button>")
-        footer = self._part("footer", "footer", f"{self._maybe(0.5, self._link_list(1, 3))}<p>{self._words(4, 30)}</p>")
-        chance = self._random.choice((0.1, 0.6, 0.9))
-        before = "".join(self._maybe(chance, part) for part in (notice, header, menu, self._advert()))
-        column = self._part("main", "content", self._article() + self._maybe(chance, comments))
-        after = "".join(self._maybe(chance, part) for part in (sidebar, self._advert(), form, footer))
-        return f"<html><body>{before}{column}{after}</body></html>"
-
-
-def example_pages(spark: SparkSession, seeds: range = range(500)) -> DataFrame:
+        about = "" if self._style == "flat" else self._several(0, 2, lambda: f"<p>{self._words(10, 250)}</p>")
+        links = f"<h3>{self._words(1, 3)}</h3>{self._link_list(2, 9)}"
+        sidebar = self._part("aside", "sidebar", about + self._maybe(0.8, links))
+        form = self._part("form", "newsletter", f"{self._line(self._words(5, 20))}<input><button>Send</button>")
+        imprint = self._maybe(0.4, self._link_list(1, 3)) + self._line(self._words(2, 20))
+        footer = self._part("footer", "footer", imprint)
+        chance, notice_comes_first = self._random.choice((0.05, 0.3, 0.6, 0.9)), self._chance(0.5)
+        before = "".join(self._maybe(chance, part) for part in (header, menu, self._advert()))
+        column = self._part("main", "content", self._article() + self._maybe(chance / 2, self._comments()))
+        after = "".join(self._maybe(chance, part) for part in (sidebar, self._advert(), form))
+        body, notice = before + column + after + self._maybe(0.6, footer), self._maybe(0.4, notice)
+        return f"<html><body>{notice + body if notice_comes_first else body + notice}</body></html>"
+
+
+def example_pages(spark: SparkSession, seeds: range = range(2_000)) -> DataFrame:
     """One labelled page `(html, text)` for each of `seeds`."""
     rows = [(writer.page(), "\n".join(writer.main_blocks)) for writer in map(_PageWriter, seeds)]
     return small_table(spark, rows, "html string, text string")

@@ -46,10 +46,10 @@ def _with_blocks(pages: DataFrame) -> DataFrame:
 
 
 def _grow(matrix: np.ndarray, is_main: np.ndarray, depth: int, min_gain: float) -> Split | bool:
-    """A tree in which every split lowers the Gini impurity as far as possible, and by more than `min_gain` rows."""
+    """A tree in which every split lowers the entropy as far as possible, and by more than `min_gain` bits."""
 
     def impurity(positive: np.ndarray, size: np.ndarray) -> np.ndarray:
-        return positive * (size - positive) / np.maximum(size, 1)
+        return sum(part * np.log2(np.maximum(size, 1) / np.maximum(part, 1)) for part in (positive, size - positive))
 
     n_rows, n_main = len(is_main), is_main.sum()
     least, best = impurity(n_main, n_rows) - min_gain, None
@@ -67,17 +67,19 @@ def _grow(matrix: np.ndarray, is_main: np.ndarray, depth: int, min_gain: float)
 
 
 def train_block_tree(
-    labelled: DataFrame, max_pages: int = 2_000, depth: int = 7, min_gain: float = 0.001
+    labelled: DataFrame, max_pages: int = 2_000, depth: int = 14, min_gain: float = 0.0005, main_weight: int = 2
 ) -> Split | bool:
     """Learn which blocks are main text from pages `(html, text)`, where `text` has one such block per line.
 
     At most `max_pages` pages are used, those with the least hashes. A null text marks no block as main text.
-    A split must gain `min_gain` per block of the sample, which keeps the tree from learning accidents. A tie, such
-    as an empty table, is decided in favour of main text.
+    A split must gain `min_gain` per block of the sample, which keeps the tree from learning accidents. Losing a block
+    of main text counts `main_weight` times as much as keeping another. A tie, such as an empty table, is decided in
+    favour of main text.
     """
     sample = labelled.select("html", "text").orderBy(F.xxhash64("html", "text")).limit(max_pages)
     blocks = _with_blocks(sample).select(F.split("text", "\n").alias("lines"), F.inline("blocks"))
     rows = blocks.selectExpr(*FEATURES, "array_contains(lines, text) <=> true AS is_main").toArrow()
+    rows = rows.take(batches.owners_of(np.where(rows["is_main"], main_weight, 1)))
     matrix = np.column_stack([rows[name] for name in FEATURES])
     return _grow(matrix, np.array(rows["is_main"], bool), depth, min_gain * len(rows))
 

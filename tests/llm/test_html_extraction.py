@@ -2,7 +2,7 @@
 
 import pytest
 
-from pregame.llm.html_blocks import measured_blocks
+from pregame.llm.html_blocks import TEXT_FEATURES, measured_blocks
 from pregame.llm.html_examples import example_pages
 from pregame.llm.html_extraction import Split, extract_main_text, train_block_tree
 from pregame.sources.tables import small_table
@@ -42,8 +42,52 @@ def test_common_layouts(spark, tree):
     assert extracted(spark, tree, sources) == [ARTICLE_TEXT] * len(sources)
 
 
+@pytest.mark.parametrize("frame", ["{}", f"<nav>{LINKS}</nav>{{}}<footer>Copyright by somebody</footer>"])
+def test_markup_that_only_looks_like_furniture_loses_no_text(spark, tree, frame):
+    def deep(markup):
+        return f"<div><div><div>{markup}</div></div></div>"
+
+    start, second, third = f"<h1>A title</h1><p>{FIRST}</p>", f"<p>{SECOND}</p>", f"<p>{OTHER}</p>"
+    cases = {
+        f"<article>{start}<section id=side-effects>{second}</section><div id=social-security>{third}": [SECOND, OTHER],
+        f'<div class="post category-social">{start.replace("h1", "h2")}{second}</div><footer>{third}': [SECOND],
+        f"<article>{start}<h2>Comments</h2>{second}<h2>Strings</h2>{third}": ["Comments", SECOND, "Strings", OTHER],
+        f'<article>{start}<section id="discussion"><h2>Discussion</h2>{second}</section>': ["Discussion", SECOND],
+        f"<main>{deep('<h1>A title</h1>')}{deep(f'<p>{FIRST}</p>')}{deep(second)}</main>": [SECOND],
+        f'<article><h1><a href="/">A title</a></h1><p>{FIRST}<p>See <a href="/">the whole long report</a>.{second}': [
+            "See the whole long report.",
+            SECOND,
+        ],
+    }
+    found = extracted(spark, tree, [frame.format(f"{source}</article>") for source in cases])
+    assert found == ["\n".join(["A title", FIRST, *rest]) for rest in cases.values()]
+
+
+def test_unmarked_notices_beside_an_unmarked_article_go(spark, tree):
+    notice, imprint = "<div>We use cookies to improve this site.</div>", "<div>Copyright by somebody</div>"
+    sources = [f"<body>{notice}{ARTICLE}{imprint}</body>", f"<body>{LINKS}{ARTICLE}{imprint}{notice}</body>"]
+    assert extracted(spark, tree, sources) == [ARTICLE_TEXT] * 2
+
+
+def with_zeros(tree, features):
+    """The tree as it decides when `features` are always 0."""
+    if isinstance(tree, bool):
+        return tree
+    low, high = with_zeros(tree.low, features), with_zeros(tree.high, features)
+    return low if tree.feature in features else Split(tree.feature, tree.threshold, low, high)
+
+
+@pytest.mark.parametrize("features", [["words"], ["link_density"], TEXT_FEATURES[2:]], ids=["words", "links", "around"])
+def test_a_page_without_any_structure_needs_words_links_and_neighbours(spark, tree, features):
+    lines = [FIRST, SECOND, "Yes.", SECOND, OTHER]
+    article, link = "".join(f"<div>{line}</div>" for line in lines), '<div><a href="/x">Some page</a></div>'
+    sources = [article, f"<div>We use cookies.</div>{link * 3}{article}{link * 3}<div>Copyright by somebody</div>"]
+    assert extracted(spark, tree, sources) == ["\n".join(lines)] * 2
+    assert extracted(spark, with_zeros(tree, features), sources) != ["\n".join(lines)] * 2
+
+
 def test_held_out_accuracy(spark, tree):
-    sources, texts = zip(*example_pages(spark, range(1000, 1200)).collect())
+    sources, texts = zip(*example_pages(spark, range(10_000, 10_400)).collect())
     pairs = [(set(text.split()), set(found.split())) for text, found in zip(texts, extracted(spark, tree, sources))]
     common = sum(len(wanted & found) for wanted, found in pairs)
     assert common > 0.95 * sum(len(wanted) for wanted, _ in pairs)

@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from html.parser import HTMLParser
 
 import pytest
 from tokenizers import Tokenizer
@@ -98,8 +99,33 @@ def test_the_digests_of_licences_and_personal_data(rows_of, texts):
         assert row["spans"].startswith(",".join(spans))
 
 
-def test_every_page_has_an_article_without_its_footer(rows_of):
-    assert all(row["n_chars"] == len(row["text"]) > 0 and "©" not in row["text"] for row in rows_of(queries.page_texts))
+class ArticleReader(HTMLParser):
+    """The lines of a page's `article` element."""
+
+    def __init__(self, source):
+        super().__init__()
+        self.inside, self.lines = False, [""]
+        self.feed(source)
+        self.close()
+
+    def handle_starttag(self, tag, attributes):
+        self.inside |= tag == "article"
+        self.lines += [""] * (tag in ("h1", "p", "br"))
+
+    def handle_endtag(self, tag):
+        self.inside &= tag != "article"
+
+    def handle_data(self, data):
+        self.lines[-1] += data * self.inside
+
+
+def test_every_page_gives_its_article_as_another_parser_reads_it(spark, sample_dir, rows_of):
+    pages = dict(queries.read_corpus_table(spark, sample_dir, "pages").select("page_id", "html").collect())
+    for row in rows_of(queries.page_texts):
+        lines = (" ".join(line.split()) for line in ArticleReader(pages.pop(row["page_id"])).lines)
+        assert row["text"] == "\n".join(filter(None, lines))
+        assert row["n_chars"] == len(row["text"]) > 0 and "©" not in row["text"]
+    assert not pages
 
 
 def test_near_duplicates_are_closed_under_links(rows_of, texts):
