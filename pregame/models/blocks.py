@@ -17,8 +17,7 @@ from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
-from pyspark.serializers import BatchedSerializer, CPickleSerializer
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from pregame.operators.skew import spread
@@ -28,29 +27,25 @@ from pregame.storage import shared_folder
 _FAN_IN = 32
 # Fewer rows than this do not pay for a task of their own.
 _MIN_TASK_ROWS = 10_000
-_UPDATES_PER_CHECKPOINT = 10
+_UPDATES_PER_CHECKPOINT = 25
+# Blocks are bytes already. At a serialized level Spark would compress them, and unpack them in every pass.
+_LEVEL = StorageLevel.MEMORY_AND_DISK_DESER
 
 
 def _add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
     return [one + other for one, other in zip(left, right, strict=True)]
 
 
-def _measured(measure: Callable[..., list[np.ndarray]], block_and_state: tuple) -> list[np.ndarray]:
+def _measured(measure: Callable[[Any], list[np.ndarray]], block: Any) -> list[np.ndarray]:
     # A worker collects garbage after every task, and walking its imported libraries takes longer than a short pass.
     if not gc.get_freeze_count():
         gc.freeze()
-    return measure(*block_and_state)
-
-
-def _cached(items: RDD) -> RDD:
-    # With one item to a frame, two cached RDDs can be zipped without passing through Python once more.
-    return items._reserialize(BatchedSerializer(CPickleSerializer(), 1)).persist(StorageLevel.MEMORY_AND_DISK)
+    return measure(block)
 
 
 class Blocks:
     """About `n_rows` rows as blocks, which `convert` makes from batches of `{column: array}`.
 
-    Blocks never change. What a fit wants to remember about each is its *state*, which is cached apart from it.
     Use it in a `with` statement, which releases the cache.
     """
 
@@ -62,15 +57,14 @@ class Blocks:
 
         packed = spread(rows, math.ceil(n_rows / _MIN_TASK_ROWS)).mapInArrow(pack, "block binary")
         self._spark = rows.sparkSession
-        self._blocks = _cached(packed.rdd.map(lambda row: pickle.loads(row.block)))
-        self._states, self._with_states = None, self._blocks.map(lambda block: (block,))
+        self._blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(_LEVEL)
         self._n_partitions = self._blocks.getNumPartitions()
         self._superseded = []
         self._updates = 0
 
-    def sum(self, measure: Callable[..., list[np.ndarray]]) -> list[np.ndarray]:
-        """The sums over all blocks of the arrays that `measure` returns for one and, once it has one, its state."""
-        parts, partitions = self._with_states.map(partial(_measured, measure)), self._n_partitions
+    def sum(self, measure: Callable[[Any], list[np.ndarray]]) -> list[np.ndarray]:
+        """The sums over all blocks of the arrays that `measure` returns for one."""
+        parts, partitions = self._blocks.map(partial(_measured, measure)), self._n_partitions
         if partitions <= _FAN_IN:
             totals = parts.reduce(_add)
         else:
@@ -79,20 +73,19 @@ class Blocks:
             self._superseded.pop().unpersist()
         return totals
 
-    def update(self, change: Callable[..., Any]) -> None:
-        """Give every block a new state in the course of the next pass. `change` is called as `measure` is."""
-        if self._states:
-            self._superseded.append(self._states)
-        self._states = _cached(self._with_states.map(lambda both: change(*both)))
-        self._updates += 1
+    def update(self, change: Callable[[Any], Any]) -> None:
+        """Replace every block by its `change`, in the course of the next pass."""
+        self._superseded.append(self._blocks)
+        self._blocks = self._blocks.map(change).persist(_LEVEL)
+        # Every task carries the lineage, which at first holds the whole query that read the rows.
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
             shared_folder(self._spark)
-            self._states.checkpoint()
-        self._with_states = self._blocks.zip(self._states)
+            self._blocks.checkpoint()
+        self._updates += 1
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        for blocks in filter(None, (*self._superseded, self._states, self._blocks)):
+        for blocks in (*self._superseded, self._blocks):
             blocks.unpersist()

@@ -5,7 +5,8 @@ the second-order method of Chen and Guestrin (2016) instead. Tasks add up gradie
 and bin; the splits are read off those sums, whose size does not depend on the number of rows.
 
 Every level of a round is grown on that round's own gradients, in a pass of its own. A pass adds up only the
-lighter child of each node, because its sibling's sums are the rest of their parent's.
+lighter child of each node, because its sibling's sums are the rest of their parent's. The gradients are cached for
+the length of their round. Node numbers are not, since finding them again costs less than storing a block.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ from pregame.models.blocks import Blocks
 from pregame.models.examples import ROW_HASH, Examples, log_softmax, shared_columns
 from pregame.models.trees import NO_SPLIT, BoostedModel, add_rounds, descend, level_nodes, start_margins, to_bins
 
-# Cached margins are brought up to date this often. In between, each pass adds the few newer trees itself,
-# which costs less than storing the margins again.
-_PASSES_PER_UPDATE = 16
+# Cached margins and gradients are brought up to date this often, which is once a round at the default depth.
+# A pass that finds them behind catches up by itself.
+_PASSES_PER_UPDATE = 4
 
 # Gradients are rounded to multiples of this, so that their sums are exact in any order, and rounding
 # cannot break a tie between two splits differently from one run to the next.
@@ -69,40 +70,46 @@ def _binned(setups: list[tuple[Examples, list, np.ndarray]], columns: dict[str,
     for examples, edges, start in setups:
         x, codes = examples.take(columns)
         hashes = columns[ROW_HASH][examples.chosen(columns)].view(np.uint64)
-        margins = start_margins(start, x) if start[:, :-1].any() else start[:, -1:]
-        block.append({"bins": to_bins(x, edges), "codes": codes.astype(np.uint8), "hashes": hashes, "start": margins})
+        rows = {"bins": to_bins(x, edges), "codes": codes.astype(np.uint8), "hashes": hashes}
+        block.append({**rows, "margins": start_margins(start, x), "round": None})
     return block
 
 
-def _margins(all_rounds: Sequence[tuple], block: list[dict], cached: list | None = None) -> list[np.ndarray]:
-    """Each model's margins for a block: the `cached` ones, plus the rounds that have been finished since."""
-    cached = cached or [rows["start"] + np.zeros(len(rows["codes"])) for rows in block]
-    return [add_rounds(margins, rows["bins"], *rounds) for rows, margins, rounds in zip(block, cached, all_rounds)]
+def _in_round(rows: dict, request: SimpleNamespace | None) -> dict | None:
+    """`rows` with the `margins`, the sample and the `moments` of the requested round, unless they have them already."""
+    if request is None or rows["round"] == request.round:
+        return request and rows
+    margins = add_rounds(rows["margins"], rows["bins"], *request.newer_rounds)
+    p = np.exp(log_softmax(margins))
+    # Gradient and curvature, in whole grains, are the two parts of one number, so that one addition sums both.
+    moments = np.empty(p.shape, np.complex64)
+    moments.real = np.rint((p - (rows["codes"] == np.arange(len(p), dtype=np.uint8)[:, None])) / _GRAIN)
+    # All classes step at once, so each takes twice its own curvature, which bounds the joint one.
+    moments.imag = np.rint(2 * p * (1 - p) / _GRAIN)
+    # A row's hash times the round's odd salt is uniform again, and the same in any retry.
+    is_sampled = rows["hashes"] * request.row_salt <= request.row_sample * 2.0**64
+    return {**rows, "round": request.round, "margins": margins, "moments": moments, "is_sampled": is_sampled}
+
+
+def _advanced(requests: Sequence, block: list[dict]) -> list[dict]:
+    return list(map(_in_round, block, requests))
 
 
-def _histogram(rows: dict, margins: np.ndarray, request: SimpleNamespace) -> np.ndarray:
+def _histogram(rows: dict, request: SimpleNamespace) -> np.ndarray:
     """Sums of gradient and curvature by class, sampled column, wanted node and bin."""
-    p, n_bins = np.exp(log_softmax(margins)), request.n_bins
-    places = descend(rows["bins"], request.feature, request.cut, request.level)
-    # A row's hash times the round's odd salt is uniform again, and the same in any retry.
-    is_sampled = rows["hashes"] * request.row_salt <= request.row_sample * 2.0**64
-    sums = np.empty((2, *request.columns.shape, max(1, 2**request.level // 2) * n_bins))
+    places, n_bins = descend(rows["bins"], request.feature, request.cut, request.level), request.n_bins
+    sums = np.zeros((*request.columns.shape, max(1, 2**request.level // 2) * n_bins), complex)
     for label, (columns, wanted, place) in enumerate(zip(request.columns, request.wanted, places)):
-        chosen = np.flatnonzero(is_sampled & wanted.take(place))
-        chance, is_label = p[label].take(chosen), rows["codes"].take(chosen) == label
-        # All classes step at once, so each takes twice its own curvature, which bounds the joint one.
-        moments = np.rint(np.stack([chance - is_label, 2 * chance * (1 - chance)]) / _GRAIN) * _GRAIN
+        chosen = np.flatnonzero(rows["is_sampled"] & wanted.take(place))
+        moments = rows["moments"][label].take(chosen).astype(complex)
         first_cell = (place.take(chosen) >> 1).astype(np.intp) * n_bins
-        for slot, column in enumerate(columns):
-            cell = first_cell + rows["bins"][column].take(chosen)
-            sums[0, label, slot] = np.bincount(cell, moments[0], sums.shape[-1])
-            sums[1, label, slot] = np.bincount(cell, moments[1], sums.shape[-1])
-    return sums.reshape(2, *request.columns.shape, -1, n_bins)
+        for cells, column in zip(sums[label], columns):
+            np.add.at(cells, first_cell + rows["bins"][column].take(chosen), moments)
+    return _GRAIN * np.stack([sums.real, sums.imag]).reshape(2, *request.columns.shape, -1, n_bins)
 
 
-def _histograms(all_rounds: Sequence[tuple], requests: Sequence, block: list[dict], *cached: list) -> list[np.ndarray]:
-    growing = zip(block, _margins(all_rounds, block, *cached), requests)
-    return [_histogram(rows, margins, request) for rows, margins, request in growing if request]
+def _histograms(requests: Sequence, block: list[dict]) -> list[np.ndarray]:
+    return [_histogram(rows, request) for rows, request in zip(_advanced(requests, block), requests) if request]
 
 
 class _Forest:
@@ -133,15 +140,10 @@ class _Forest:
     def is_growing(self) -> bool:
         return self._passes < self.settings.rounds * self.settings.depth
 
-    def newer_rounds(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The finished rounds that the cached margins lack."""
-        newer = slice(self._rounds_cached, self._passes // self.settings.depth)
-        return self.model.feature[newer], self.model.cut[newer], self.model.value[newer]
-
-    def hand_over(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """`newer_rounds`, which the caller must add to the cached margins."""
-        rounds, self._rounds_cached = self.newer_rounds(), self._passes // self.settings.depth
-        return rounds
+    def hand_over(self) -> SimpleNamespace | None:
+        """The `request` to whose round the caller must advance the cached rows."""
+        request, self._rounds_cached = self.request(), self._passes // self.settings.depth
+        return request
 
     def request(self) -> SimpleNamespace | None:
         """What the next pass must know: the round's splits so far, its samples and the nodes that are `wanted`."""
@@ -151,7 +153,10 @@ class _Forest:
         wanted = np.ones((len(model.labels), 1), bool)
         if level:
             wanted = np.stack([~self._right_is_lighter, self._right_is_lighter], axis=-1).reshape(len(wanted), -1)
+        newer = slice(self._rounds_cached, number)
         return SimpleNamespace(
+            round=number,
+            newer_rounds=(model.feature[newer], model.cut[newer], model.value[newer]),
             level=level,
             wanted=wanted,
             feature=model.feature[number],
@@ -216,10 +221,10 @@ def boost(rows: DataFrame, jobs: Sequence[FitJob], starts: Sequence[np.ndarray])
     n_passes = max(job.learner.rounds * job.learner.depth for job in jobs)
     with Blocks(columns, sum(job.training.size for job in jobs), partial(_binned, setups)) as blocks:
         for done in range(1, n_passes + 1):
-            rounds, requests = zip(*((forest.newer_rounds(), forest.request()) for forest in forests))
+            requests = [forest.request() for forest in forests]
             growing = [forest for forest in forests if forest.is_growing]
-            for forest, histogram in zip(growing, blocks.sum(partial(_histograms, rounds, requests)), strict=True):
+            for forest, histogram in zip(growing, blocks.sum(partial(_histograms, requests)), strict=True):
                 forest.grow(histogram)
             if done % _PASSES_PER_UPDATE == 0:
-                blocks.update(partial(_margins, [forest.hand_over() for forest in forests]))
+                blocks.update(partial(_advanced, [forest.hand_over() for forest in forests]))
     return [forest.model for forest in forests]
