@@ -3,12 +3,17 @@
 Each delivery is first admitted to a ledger of distinct games, and a table then catches up with the
 ledger's changes since its own last version. Admitting the same rows twice changes nothing, so after
 a stop at any point the delivery is simply applied again. Deliveries may come in any order.
+
+Every stored table is bucketed by the column that it is searched by: the ledger by the games' identity, its copy
+and the derived tables by event, and the accounts' entries by name. A delivery opens only the buckets of its own
+games and events.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,28 +26,15 @@ from pregame.operators.filters import BLITZ_CHESS, GameFormat, account_of, disti
 from pregame.operators.skew import lookup
 from pregame.plans.dataset import Dataset
 from pregame.schemas import COLOURS, DATASET, ddl
+from pregame.session import side_by_side
 from pregame.sources.changelog import SIGN, ChangeLog, added, net, replaced
 from pregame.storage import scratch_scope, staged
 from pregame.streaming.firsts import follow_firsts
 
 _PLACE = {"seq": "bigint", "event": "string", "round_number": "bigint", "group_number": "bigint"}
 _OPTIONAL = {**GAME_FIELDS, "game_key": "string", "end_time": "timestamp_ntz"}
-
-_MAX_NAMED_EVENTS = 256
-
-
-def only_events_of(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that cuts any table down to the events of `rows`.
-
-    A few events become a filter, by which a scan skips the files of all others. Many become a join.
-    """
-    events = rows.select("event").distinct()
-    names = [row.event for row in events.take(_MAX_NAMED_EVENTS + 1)]
-    if len(names) <= _MAX_NAMED_EVENTS:
-        is_named = F.col("event").isin(names)
-        return lambda table: table.where(is_named)
-    listed = staged(events)
-    return lambda table: lookup(table, listed, ["event"], "left_semi")
+# That an account has games in an event, as one version of the ledger showed.
+_ENTRY = {"username": "string", "event": "string", "version": "int"}
 
 
 def _identified(games: DataFrame) -> DataFrame:
@@ -51,12 +43,16 @@ def _identified(games: DataFrame) -> DataFrame:
     return games.withColumns({"identity": identity, "game_key": key})
 
 
+def _accounts_in(games: DataFrame) -> DataFrame:
+    return games.select(F.explode(F.array(*map(account_of, COLOURS))).alias("username"), "event", "seq")
+
+
 class GameLedger(ChangeLog):
     """Of each game, the delivery with the lowest `seq` so far: its place and the chosen `fields`."""
 
-    def __init__(self, spark: SparkSession, path: str, fields: Sequence[str] = tuple(_OPTIONAL)) -> None:
+    def __init__(self, spark: SparkSession, path: str, fields: Sequence[str] = tuple(_OPTIONAL), **layout: int) -> None:
         columns = {"identity": "string", **_PLACE, **{name: _OPTIONAL[name] for name in fields}}
-        super().__init__(spark, path, ddl(columns), key=["identity"])
+        super().__init__(spark, path, ddl(columns), key=["identity"], bucket_by="identity", **layout)
 
     def admit(self, games: DataFrame, version: int | None = None) -> None:
         """Add new games, and let a late first delivery displace the copy that came before it."""
@@ -68,11 +64,10 @@ class GameLedger(ChangeLog):
 
 
 class GameView(ABC):
-    """A `table` derived from the distinct games, kept with its `ledger` under one folder."""
+    """A `table` derived from the distinct games of a `ledger`."""
 
-    def __init__(self, spark: SparkSession, folder: str, fields: Sequence[str], schema: str, key: Sequence[str]):
-        self.ledger = GameLedger(spark, f"{folder}/games", fields)
-        self.table = ChangeLog(spark, f"{folder}/table", schema, key)
+    def __init__(self, ledger: GameLedger, table: ChangeLog) -> None:
+        self.ledger, self.table = ledger, table
 
     @property
     def input_version(self) -> int:
@@ -102,11 +97,33 @@ class GameView(ABC):
         """The change set that brings the table from `version` up to date."""
 
 
-class IncrementalDataset(GameView):
+class EventView(GameView):
+    """A view whose rows each depend on the games of one event, kept with all that it needs under one folder.
+
+    `layout` may set the `n_buckets` and `snapshot_every` of its change logs.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, fields: Sequence[str], schema: str, key: Sequence[str], **layout: int
+    ) -> None:
+        ledger = GameLedger(spark, f"{folder}/games", fields, **layout)
+        super().__init__(ledger, ChangeLog(spark, f"{folder}/table", schema, key, "event", **layout))
+        self.games_by_event = ChangeLog(spark, f"{folder}/games_by_event", ledger.schema, ledger.key, "event", **layout)
+
+    def _catch_up(self) -> None:
+        self._copy_games()
+        super()._catch_up()
+
+    def _copy_games(self) -> None:
+        self.games_by_event.commit(net(self.ledger.changes(self.games_by_event.version)), self.ledger.version)
+
+
+class IncrementalDataset(EventView):
     """The training dataset. Only changed games, and their players' later rounds in that event, are recomputed."""
 
-    def __init__(self, spark: SparkSession, folder: str, game_format: GameFormat = BLITZ_CHESS) -> None:
-        super().__init__(spark, folder, tuple(GAME_FIELDS), f"seq bigint, {ddl(DATASET)}", ["seq"])
+    def __init__(self, spark: SparkSession, folder: str, game_format: GameFormat = BLITZ_CHESS, **layout: int) -> None:
+        super().__init__(spark, folder, tuple(GAME_FIELDS), f"seq bigint, {ddl(DATASET)}", ["seq"], **layout)
+        self.entries = ChangeLog(spark, f"{folder}/entries", ddl(_ENTRY), list(_ENTRY), "username", **layout)
         self.accounts = ChangeLog(spark, f"{folder}/removed_accounts", "username string", ["username"])
         self.game_format = game_format
 
@@ -119,18 +136,23 @@ class IncrementalDataset(GameView):
         unknown = distinct_accounts(removals).join(self.accounts.read(), "username", "left_anti")
         self.accounts.commit(added(unknown), self.input_version + 1)
 
+    def _copy_games(self) -> None:
+        entries = _accounts_in(self.ledger.changes(self.entries.version)).drop("seq").distinct()
+        version = self.ledger.version
+        note_entries = partial(self.entries.commit, added(entries.withColumn("version", F.lit(version))), version)
+        side_by_side(self.table.spark, note_entries, super()._copy_games)
+
     def changes_since(self, version: int) -> DataFrame:
         if not version:
             return added(self._rows_of(self.ledger.read()))
         changes = self.ledger.changes(version)
         touched = changes.select("event", "seq")
         if self.accounts.version > version:
-            names = F.explode(F.array(*map(account_of, COLOURS))).alias("username")
-            entries = self.ledger.read().select("event", "seq", names)
-            newly_removed = lookup(entries, self.accounts.changes(version), ["username"], "left_semi")
-            touched = staged(touched.union(newly_removed.select("event", "seq")))
-        in_touched_events, entrant = only_events_of(touched), ["event", "player"]
-        games = in_touched_events(self.ledger.read())
+            removed = self.accounts.changes(version)
+            in_their_events = self.games_by_event.sharing(self.entries.sharing(removed))
+            their_games = lookup(_accounts_in(in_their_events), removed, ["username"], "left_semi")
+            touched = staged(touched.union(their_games.select("event", "seq")))
+        games, entrant = self.games_by_event.sharing(touched), ["event", "player"]
         sides = appearances(games).select(*entrant, "round_number", "seq")
 
         changed_from = appearances(changes).groupBy(*entrant).agg(F.min("round_number").alias("changed_round"))
@@ -139,7 +161,7 @@ class IncrementalDataset(GameView):
         # The form in a stale row needs the other games of both of its players.
         players = sides.join(stale, "seq", "left_semi").select(*entrant).distinct()
         needed = stale.union(lookup(sides, players, entrant, "left_semi").select("seq"))
-        old, new = in_touched_events(self.table.read()), self._rows_of(staged(games.join(needed, "seq", "left_semi")))
+        old, new = self.table.sharing(touched), self._rows_of(staged(games.join(needed, "seq", "left_semi")))
         return net(replaced(old, new).join(stale, "seq", "left_semi"))
 
     def _rows_of(self, games: DataFrame) -> DataFrame:

@@ -5,29 +5,34 @@ leave it, and one of each for an update. Every change set is written once, to a
 counts only when Spark has marked that folder finished. So a stopped write is invisible, and the bytes
 written follow the size of the change, not of the table. One job at a time may write a table.
 
-The folders are grouped into *epochs*, each of which starts with a snapshot of the table. Only the latest
-epoch is listed, and each finished folder only once, so the work of a batch does not grow with old versions.
+Each folder is partitioned by sign and by *bucket*, a hash of one column, so that a search for some values of that
+column opens only their buckets. The folders are grouped into *epochs*. An epoch starts with a snapshot of the buckets
+that changed in the one before it; the others stay where they are. Only the latest epoch is listed again, and each
+finished folder only once, so the work of a batch does not grow with old versions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pregame.operators.skew import first_per_key, lookup
-from pregame.session import task_rows
+from pregame.session import shuffle_partitions, task_rows
+from pregame.sources.tables import small_table
 from pregame.storage import OwnFolder, checkpointed, exists, names_in
 
 SIGN = "_sign"
-_SIGN_FOLDER = "change_sign"
-_VERSION = "_version"
+_BUCKET, _PART, _VERSION = "_bucket", "bucket_count_sign", "_version"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_LEAST_BUCKETS, _PARTITIONS_PER_BUCKET = 16, 8
+_MAX_NAMED_VALUES = 256
+
 
 def added(rows: DataFrame) -> DataFrame:
     """The change set that adds `rows`."""
@@ -45,32 +50,54 @@ def net(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*values).agg(F.expr(f"int(sum({SIGN})) AS {SIGN}")).where(f"{SIGN} != 0")
 
 
+class _Part(NamedTuple):
+    """The `folder` with the rows of one `sign` in one of `n_buckets` buckets. Sign 0 marks a snapshot of the bucket."""
+
+    folder: str
+    bucket: int
+    n_buckets: int
+    sign: int
+
+
 class _Write(NamedTuple):
-    """A finished change set or snapshot, and the folders that hold its rows."""
+    """A finished change set or snapshot."""
 
     version: int
     tag: str
-    folders: list[str]
+    parts: list[_Part]
 
 
 class ChangeLog:
     """A table at `path` whose rows are unique in the non-null columns `key`.
 
-    Every `snapshot_every` versions the current rows are written out whole, which bounds the number of
+    `bucket_by` names a non-null text column by which rows are looked up. A new table gets `n_buckets`, by default one
+    for every eight shuffle partitions and at least 16; a written one keeps its own.
+
+    Every `snapshot_every` versions the changed buckets are written out whole, which bounds the number of
     folders that a read opens. Nothing is overwritten, and only `free_snapshots` deletes anything.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], snapshot_every: int = 200
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        bucket_by: str | None = None,
+        n_buckets: int | None = None,
+        snapshot_every: int = 200,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self.key = list(key)
+        self.bucket_by = bucket_by
         self.snapshot_every = snapshot_every
+        self._new_buckets = n_buckets or max(_LEAST_BUCKETS, shuffle_partitions(spark) // _PARTITIONS_PER_BUCKET)
         self._start: int | None = None
         self._known: dict[str, _Write] = {}
+        self._at_start: list[_Part] = []
         self._own_snapshots: list[OwnFolder] = []
 
     @property
@@ -87,9 +114,16 @@ class ChangeLog:
         """The current rows."""
         return self._current().drop(SIGN, _VERSION)
 
+    def sharing(self, rows: DataFrame) -> DataFrame:
+        """The current rows that share their `bucket_by` value with one of `rows`. No other bucket is opened.
+
+        `rows` are read more than once, so they should be stored or cheap.
+        """
+        return self._sharing(rows).drop(SIGN, _VERSION)
+
     def matching(self, rows: DataFrame) -> DataFrame:
         """The current rows that have the key of one of `rows`."""
-        return lookup(self.read(), rows.select(*self.key), self.key, "left_semi")
+        return lookup(self._near(rows).drop(SIGN, _VERSION), rows.select(*self.key), self.key, "left_semi")
 
     def changes(self, after: int) -> DataFrame:
         """All change sets numbered above `after`, together."""
@@ -98,7 +132,7 @@ class ChangeLog:
             starts = self._epoch_starts()
             first = max(start for start in starts if start <= after and self._is_begun(start))
             writes = [write for start in starts if start >= first for write in self._finished(start, _CHANGES)]
-        return self._scan([path for write in writes if write.version > after for path in write.folders]).drop(_VERSION)
+        return self._scan([part for write in writes if write.version > after for part in write.parts]).drop(_VERSION)
 
     def commit(self, changes: DataFrame, version: int | None = None, tag: str = "") -> None:
         """Write a change set as the next version, or as `version` to keep step with another table.
@@ -110,15 +144,19 @@ class ChangeLog:
         version = latest + 1 if version is None else version
         if version <= latest:
             raise ValueError(f"{self.path} is at version {latest}; version {version} cannot follow it.")
-        self._write(self._start, f"{_CHANGES}-{version}-{tag}", version, changes)
+        self._write(self._start, f"{_CHANGES}-{version}-{tag}", version, changes.withColumn(_BUCKET, self._bucket()))
         if 1 + sum(write.version > self._start for write in writes) >= self.snapshot_every:
-            snapshot = self._write(version, f"{_SNAPSHOT}-{version}-{tag}", version, added(self.read()))
-            self._own_snapshots.append(snapshot)
+            changed = {part.bucket for part in self._changed_parts()}
+            marks = small_table(self.spark, [(bucket, 0) for bucket in changed], f"{_BUCKET} int, {SIGN} int")
+            rows = self._current(changed).withColumn(_BUCKET, self._bucket()).unionByName(marks, True)
+            self._own_snapshots.append(self._write(version, f"{_SNAPSHOT}-{version}-{tag}", version, rows))
 
     def free_snapshots(self) -> None:
         """Remove the snapshots that this object wrote and has superseded. Results read before then may need them."""
-        while len(self._own_snapshots) > 1:
-            self._own_snapshots.pop(0).remove()
+        in_use = {part.folder.rpartition("/")[0] for part in self._parts()}
+        for snapshot in [own for own in self._own_snapshots[:-1] if own.path not in in_use]:
+            self._own_snapshots.remove(snapshot)
+            snapshot.remove()
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, replacing those with the same key."""
@@ -135,35 +173,59 @@ class ChangeLog:
     def contest(self, offers: DataFrame, order: Sequence[str]) -> DataFrame:
         """The change set of `keep_first`.
 
-        It scans the key and order columns of the table. Whole rows are read only from versions that lose one.
+        It scans the key and order columns of the offers' buckets. Whole rows are read only from versions that lose one.
         """
         best = first_per_key(offers.selectExpr(*self.columns), self.key, order)
         if not self.version:
             return added(best)
-        current, rank = self._current(), f"struct({', '.join(order)})"
+        current, rank = self._near(offers), f"struct({', '.join(order)})"
         holders = current.selectExpr(*self.key, f"{rank} AS _to_beat", _VERSION)
         holders = lookup(holders, offers.select(*self.key).distinct(), self.key, "left_semi")
         winners = checkpointed(lookup(best, holders, self.key).where(f"_to_beat IS NULL OR {rank} < _to_beat"))
         displacing = winners.where("_to_beat IS NOT NULL").select(*self.key, _VERSION)
-        # The current rows come from at most `snapshot_every` versions.
+        # The current rows come from at most `snapshot_every` change sets and a snapshot per bucket.
         n_displacing, losing_versions = displacing.agg(F.count("*"), F.collect_set(_VERSION)).first()
         if n_displacing <= task_rows(self.spark):
             displacing = F.broadcast(displacing)
         losers = lookup(current.where(F.col(_VERSION).isin(losing_versions)), displacing, self.key, "left_semi")
         return replaced(losers.selectExpr(*self.columns), winners.selectExpr(*self.columns))
 
-    def _current(self) -> DataFrame:
+    def _n_buckets(self) -> int:
+        return next((part.n_buckets for part in self._parts()), self._new_buckets if self.bucket_by else 1)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(self._n_buckets())).cast("int") if self.bucket_by else F.lit(0)
+
+    def _near(self, rows: DataFrame) -> DataFrame:
+        """Current rows, among which are all that have the key of one of `rows`."""
+        return self._sharing(rows, exactly=False) if self.bucket_by in self.key else self._current()
+
+    def _sharing(self, rows: DataFrame, exactly: bool = True) -> DataFrame:
+        # A few values become a filter, by which the scan also skips most pages of their buckets. Many become a join.
+        values = rows.select(self.bucket_by, self._bucket().alias(_BUCKET))
+        named = dict(values.distinct().take(_MAX_NAMED_VALUES + 1))
+        if len(named) <= _MAX_NAMED_VALUES:
+            return self._current(set(named.values())).where(F.col(self.bucket_by).isin(list(named)))
+        current = self._current(set(values.agg(F.collect_set(_BUCKET)).first()[0]))
+        return lookup(current, values.drop(_BUCKET).distinct(), [self.bucket_by], "left_semi") if exactly else current
+
+    def _current(self, buckets: Collection[int] | None = None) -> DataFrame:
         # Leaving rows are scanned by themselves, so that Spark knows their size. While they are few, the
         # table is read without a shuffle.
-        folders = [folder for write in self._epoch() for folder in write.folders]
-        leaving = [folder for folder in folders if folder.endswith("=-1")]
-        rows = self._scan([folder for folder in folders if folder not in leaving])
+        parts = [part for part in self._parts() if buckets is None or part.bucket in buckets]
+        rows, leaving = self._scan([part for part in parts if part.sign > 0]), [part for part in parts if part.sign < 0]
         if not leaving:
             return rows
         same_key = " AND ".join(f"kept.{name} = gone.{name}" for name in self.key)
         left_later = F.expr(f"{same_key} AND gone.{_VERSION} > kept.{_VERSION}")
         return rows.alias("kept").join(self._scan(leaving).alias("gone"), left_later, "left_anti")
 
+    def _changed_parts(self) -> list[_Part]:
+        return [part for write in self._epoch() if write.version > self._start for part in write.parts]
+
+    def _parts(self) -> list[_Part]:
+        return self._changed_parts() + self._at_start
+
     def _latest(self) -> _Write:
         return max(self._epoch(), default=_Write(0, "", []))
 
@@ -172,11 +234,23 @@ class ChangeLog:
         writes = [] if self._start is None else self._finished(self._start)
         # An epoch is named by the last version of the one before it.
         if not writes or (writes[-1].version > self._start and exists(self.spark, self._folder(writes[-1].version))):
-            self._start = next(start for start in self._epoch_starts() if self._is_begun(start))
+            starts = self._epoch_starts()
+            self._start = next(start for start in starts if self._is_begun(start))
+            self._at_start = self._latest_snapshots(starts[starts.index(self._start) :])
             self._known = {name: write for name, write in self._known.items() if write.version >= self._start}
             writes = self._finished(self._start)
         return writes
 
+    def _latest_snapshots(self, starts: Sequence[int]) -> list[_Part]:
+        """For each bucket, its parts in the first of the epochs `starts` that begins with a snapshot of it."""
+        parts, covered = [], set()
+        for snapshot in (write for start in starts for write in self._finished(start, _SNAPSHOT)):
+            parts += [part for part in snapshot.parts if part.bucket not in covered]
+            covered = {part.bucket for part in parts}
+            if parts and len(covered) == parts[0].n_buckets:
+                break
+        return parts
+
     def _folder(self, start: int) -> str:
         return f"{self.path}/epochs/{start}"
 
@@ -193,15 +267,21 @@ class ChangeLog:
             inside = names_in(self.spark, folder := f"{self._folder(start)}/{name}")
             if "_SUCCESS" in inside:
                 _, version, tag, _ = name.split("-")
-                parts = [f"{folder}/{part}" for part in inside if part.startswith(f"{_SIGN_FOLDER}=")]
+                numbers = {f"{folder}/{part}": part.partition("=")[2].split("_") for part in inside if "=" in part}
+                parts = [_Part(path, *map(int, own)) for path, own in numbers.items()]
                 self._known[name] = _Write(int(version), tag, parts)
         return sorted(self._known[name] for name in names if name in self._known)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        folders = (part.folder for part in parts)
         return self.spark.read.schema(f"{self.schema}, {SIGN} int, {_VERSION} int").parquet(*folders)
 
     def _write(self, start: int, name: str, version: int, changes: DataFrame) -> OwnFolder:
-        rows = changes.selectExpr(*self.columns, SIGN, f"{version} AS {_VERSION}", f"{SIGN} AS {_SIGN_FOLDER}")
+        part = f"concat({_BUCKET}, '_{self._n_buckets()}_', {SIGN}) AS {_PART}"
+        rows = changes.selectExpr(*self.columns, SIGN, f"{version} AS {_VERSION}", part)
+        if self.bucket_by:
+            # A part becomes one file, or several if Spark finds it too large for one task.
+            rows = rows.hint("rebalance", _PART).sortWithinPartitions(_PART, self.bucket_by)
         folder = OwnFolder(self.spark, f"{self._folder(start)}/{name}")
-        rows.write.options(**_MARK_FINISHED).parquet(folder.path, partitionBy=_SIGN_FOLDER)
+        rows.write.options(**_MARK_FINISHED).parquet(folder.path, partitionBy=_PART)
         return folder

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pregame.sources.changelog import ChangeLog, added
-from pregame.storage import read_text, scratch_scope, staged
+from pregame.storage import read_text, scratch_scope, work_folder
 from pregame.streaming.feeds import start
 
 
@@ -55,7 +55,10 @@ def follow_firsts(
         tag, last_tag = f"{stream}_{number}", table.tag
         is_next = last_tag == f"{stream}_{number - 1}" if number else not table.version
         with scratch_scope():
-            leading = staged(_leading_offers(batch, table))
+            # Spark plans a stream's own batches without adaptive execution, so the table's session takes over.
+            folder, leading = work_folder(table.spark, "offers"), _leading_offers(batch, table)
+            leading.write.parquet(folder)
+            leading = table.spark.read.schema(leading.schema).parquet(folder)
             is_new = F.col("is_new") & F.lit(is_next)
             changes, contested = added(leading.where(is_new).drop("is_new")), leading.where(~is_new)
             if not contested.isEmpty():

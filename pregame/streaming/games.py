@@ -14,9 +14,9 @@ from pregame.operators.appearances import appearances
 from pregame.operators.filters import BLITZ_CHESS, GameFormat, audit_conditions, with_verdict
 from pregame.operators.form import current_form
 from pregame.operators.skew import lookup
-from pregame.plans.incremental import GameView, only_events_of
+from pregame.plans.incremental import EventView, GameLedger, GameView
 from pregame.schemas import LABELS, SIDE_FIELDS, ddl
-from pregame.sources.changelog import SIGN, added, replaced
+from pregame.sources.changelog import SIGN, ChangeLog, added, replaced
 
 
 class RunningCounts(GameView):
@@ -33,7 +33,8 @@ class RunningCounts(GameView):
         key: Mapping[str, str],
         conditions: Mapping[str, Column],
     ) -> None:
-        super().__init__(spark, folder, fields, ddl({**key, **dict.fromkeys(conditions, "bigint")}), list(key))
+        table = ChangeLog(spark, f"{folder}/table", ddl({**key, **dict.fromkeys(conditions, "bigint")}), list(key))
+        super().__init__(GameLedger(spark, f"{folder}/games", fields), table)
         self.conditions = conditions
 
     @abstractmethod
@@ -81,7 +82,7 @@ class HourlyOutcomes(RunningCounts):
         return ended.withColumns({"hour_start": start_of_hour("end_time"), "label": game_label()})
 
 
-class PlayerForm(GameView):
+class PlayerForm(EventView):
     """Per event and player: form after all games so far. Only those with a changed game are recomputed."""
 
     SCHEMA = (
@@ -89,16 +90,16 @@ class PlayerForm(GameView):
         "streak bigint, recent_score double"
     )
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, SIDE_FIELDS, self.SCHEMA, ["event", "player"])
+    def __init__(self, spark: SparkSession, folder: str, **layout: int) -> None:
+        super().__init__(spark, folder, SIDE_FIELDS, self.SCHEMA, ["event", "player"], **layout)
 
     def changes_since(self, version: int) -> DataFrame:
         if not version:
             return added(current_form(appearances(self.ledger.read())))
         changes, key = self.ledger.changes(version), self.table.key
-        in_changed_events, players = only_events_of(changes), appearances(changes).select(*key).distinct()
+        players = appearances(changes).select(*key).distinct()
         old, sides = (
-            lookup(in_changed_events(rows), players, key, "left_semi")
-            for rows in (self.table.read(), appearances(self.ledger.read()))
+            lookup(rows, players, key, "left_semi")
+            for rows in (self.table.sharing(changes), appearances(self.games_by_event.sharing(changes)))
         )
         return replaced(old, current_form(sides))
