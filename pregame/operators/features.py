@@ -30,11 +30,15 @@ class FeatureBlock:
 
     `compute` gets all distinct games, before any filter, and returns the same rows with `columns`
     added. It may be a projection, or aggregate over the games and join the result back.
+
+    `across_events` says whether a game's values depend on games of other events. Only the audit for leakage
+    asks, and finds out by itself, at more cost, if it is left open.
     """
 
     name: str
     columns: tuple[str, ...]
     compute: Callable[[DataFrame], DataFrame]
+    across_events: bool | None = None
 
     def __post_init__(self) -> None:
         reserved = sorted({*NON_FEATURES, "verdict"}.intersection(self.columns))
@@ -63,16 +67,18 @@ def _head_to_head(games: DataFrame) -> DataFrame:
     return games.join(head_to_head(games), "seq")
 
 
-RATINGS = FeatureBlock("ratings", tuple(RATING_FEATURES), _ratings)
-ELO = FeatureBlock("elo", (ELO_FEATURE,), _elo)
-ROUND = FeatureBlock("round", ("round_number",), lambda games: games)
-FORM = FeatureBlock("form", tuple(FORM_FEATURES), attach_form)
+RATINGS = FeatureBlock("ratings", tuple(RATING_FEATURES), _ratings, across_events=False)
+ELO = FeatureBlock("elo", (ELO_FEATURE,), _elo, across_events=False)
+ROUND = FeatureBlock("round", ("round_number",), lambda games: games, across_events=False)
+FORM = FeatureBlock("form", tuple(FORM_FEATURES), attach_form, across_events=False)
 
 DEFAULT_BLOCKS = (RATINGS, ELO, ROUND, FORM)
 
 # Optional blocks that look at earlier events. They need the games' `start_time` and `end_time`.
-HISTORY = FeatureBlock("history", tuple(f"{colour}_{name}" for name in _NO_HISTORY for colour in COLOURS), _history)
-HEAD_TO_HEAD = FeatureBlock("head_to_head", ("h2h_games", "h2h_wins", "h2h_draws", "h2h_losses"), _head_to_head)
+_HISTORY_FEATURES = tuple(f"{colour}_{name}" for name in _NO_HISTORY for colour in COLOURS)
+_MEETING_FEATURES = ("h2h_games", "h2h_wins", "h2h_draws", "h2h_losses")
+HISTORY = FeatureBlock("history", _HISTORY_FEATURES, _history, across_events=True)
+HEAD_TO_HEAD = FeatureBlock("head_to_head", _MEETING_FEATURES, _head_to_head, across_events=True)
 
 
 def declared_features(blocks: Sequence[FeatureBlock]) -> list[str]:

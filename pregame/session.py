@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 TASK_ROWS_SETTING = "spark.pregame.taskRows"
 DEFAULT_TASK_ROWS = 200_000
+_MAX_STEPS_AT_ONCE = 8
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -69,7 +70,7 @@ def own_session(spark: SparkSession, overrides: Mapping[str, str | int]) -> Spar
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's jobs use the cores that another's leave idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_MAX_STEPS_AT_ONCE) as pool:
         started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]
 
