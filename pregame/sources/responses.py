@@ -1,17 +1,14 @@
 """The store of the source's responses.
 
-A downloader leaves one file per URL, named `<url_key>.json`. Those files reach Spark as a folder or
-as a table `(file_name, body)`. Either becomes a table of *responses*, `(url_key, body)`.
+A downloader leaves one file per URL, named `<url_key>.json`. Those files reach Spark as a folder, flat or with
+subfolders, or as a table `(file_name, body)`. Either becomes a table of *responses*, `(url_key, body)`.
 """
 
 from __future__ import annotations
 
-import os
 import re
-import zlib
 from collections.abc import Iterator
-from itertools import islice
-from pathlib import Path
+from functools import cache
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -22,11 +19,10 @@ from pregame.functions.json_values import is_valid_body
 from pregame.functions.urls import url_key
 from pregame.session import shuffle_partitions
 from pregame.sources.changelog import ChangeLog, added
-from pregame.storage import exists, qualified, staged
+from pregame.storage import qualified, staged
 
 _ENDING = ".json"
-_MAX_LISTERS = 16
-_FILES_PER_BATCH = 128
+_OTHER_NAMES = "other-names-in-hex"
 
 # Of several answers for one URL, the first in this order counts.
 FETCH_ORDER = ("fetched_at", "attempt_id")
@@ -38,38 +34,30 @@ def file_name_of(key: Column) -> Column:
 
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The finished, non-empty files of a folder as `(file_name, body)`.
+    """The finished, non-empty files of a folder and all its subfolders as `(file_name, body)`.
 
-    A mounted folder is listed inside tasks, each of which takes the names with its own hash prefixes, so that
-    no process holds them all. Any other store can only be listed by Spark itself, which does so once.
+    Any file system that Spark can reach will do, and no Python runs on the executors. Spark lists the subfolders in
+    parallel, but a flat folder in one piece. It keeps the list of files in memory, so pack a store of many millions
+    with `ResponseStore.seed`, one subfolder at a time.
     """
-    location = qualified(spark, folder)
-    if not location.startswith("file:"):
-        files = spark.read.format("binaryFile").load(folder, pathGlobFilter=f"*{_ENDING}")
-        files = files.selectExpr("substring_index(path, '/', -1) AS file_name", "string(content) AS body")
-        # Spark gives a task only a few dozen files, however small, and would write as many small parts again.
-        return files.coalesce(shuffle_partitions(spark))
-    if not exists(spark, folder):
-        raise FileNotFoundError(f"There is no folder of responses at {folder}.")
-    root, listers = location.removeprefix("file:"), min(_MAX_LISTERS, spark.sparkContext.defaultParallelism)
-
-    def list_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shares = {share for batch in batches for share in batch["id"].to_pylist()}
-        with os.scandir(root) as found:
-            own = (entry for entry in found if zlib.crc32(os.fsencode(entry.name[:4])) % listers in shares)
-            names = (entry.name for entry in own if entry.name.endswith(_ENDING) and entry.is_file())
-            while chunk := list(islice(names, 10_000)):
-                yield pa.record_batch({"file_name": chunk})
-
-    def read_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = (name for batch in batches for name in batch["file_name"].to_pylist())
-        while chunk := list(islice(names, _FILES_PER_BATCH)):
-            yield pa.record_batch({"file_name": chunk, "body": [Path(root, name).read_bytes() for name in chunk]})
-
-    names = spark.range(0, listers, 1, listers).mapInArrow(list_names, "file_name string")
-    names = names.repartition(shuffle_partitions(spark), "file_name")
-    files = names.mapInArrow(read_bodies, "file_name string, body binary")
-    return files.where("length(body) > 0").selectExpr("file_name", "string(body) AS body")
+    literal = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", folder)
+    files = spark.read.format("binaryFile").load(literal, pathGlobFilter=f"*{_ENDING}", recursiveFileLookup=True)
+    spelled_out = F.nullif(F.regexp_extract("path", rf"/{_OTHER_NAMES}/([0-9a-f]+)\{_ENDING}$", 1), F.lit(""))
+    name = F.coalesce(F.unhex(spelled_out).cast("string"), F.substring_index("path", "/", -1))
+    # Spark gives a task only a few dozen files, however small, and would write as many small parts again.
+    return files.select(name.alias("file_name"), F.expr("string(content) AS body")).coalesce(shuffle_partitions(spark))
+
+
+def place_of(name: str, prefix_digits: int = 2) -> str:
+    """Where a file lies within the store: in the subfolder that the first digits of its hash name.
+
+    Any other name is spelled in hexadecimal, since Spark overlooks some, such as those that start with an underscore.
+    """
+    if "/" in name or name in ("", ".", ".."):
+        raise ValueError(f"{name!r} is not a plain file name.")
+    if key := re.fullmatch(r"([0-9a-f]+)\.[A-Za-z]+", name):
+        return f"{key[1][:prefix_digits]}/{name}"
+    return f"{_OTHER_NAMES}/{name.encode().hex()}{_ENDING if name.endswith(_ENDING) else ''}"
 
 
 def _arrow_location(folder: str) -> tuple[FileSystem, str]:
@@ -78,8 +66,8 @@ def _arrow_location(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
 
 
-def write_response_files(files: DataFrame, folder: str) -> int:
-    """Lay `(file_name, body)` rows out as a folder, for tools that expect one file per URL.
+def write_response_files(files: DataFrame, folder: str, prefix_digits: int = 2) -> int:
+    """Lay `(file_name, body)` rows out as files, each at its `place_of`, for tools that expect one file per URL.
 
     A null body gives an empty file. A document cut short by a lost task reads as corrupt until the
     task's retry writes it again. Returns the number of files. They are written through PyArrow, so credentials
@@ -89,11 +77,12 @@ def write_response_files(files: DataFrame, folder: str) -> int:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = _arrow_location(folder)
+        make_folder = cache(file_system.create_dir)
         for batch in batches:
             for name, body in zip(batch["file_name"].to_pylist(), batch["body"].to_pylist()):
-                if "/" in name or name in ("", ".", ".."):
-                    raise ValueError(f"{name!r} is not a plain file name.")
-                with file_system.open_output_stream(f"{root}/{name}", compression=None) as stream:
+                path = f"{root}/{place_of(name, prefix_digits)}"
+                make_folder(path.rpartition("/")[0])
+                with file_system.open_output_stream(path, compression=None) as stream:
                     stream.write(body or b"")
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
