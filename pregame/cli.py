@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pregame.functions.urls import TOURNAMENT_URL
 from pregame.models.persistence import load_model
 from pregame.operators.matrix import has_finite_values
+from pregame.operators.rosters import reconcile_rosters
 from pregame.operators.splits import DEFAULT_SEED, DEFAULT_TEST_SIZE, SplitError
 from pregame.plans.mining import (
     FailedDownloadError,
@@ -25,6 +26,7 @@ from pregame.plans.training import model_report, train_and_track
 from pregame.schemas import INPUT_TABLES
 from pregame.session import build_session
 from pregame.sources.datasets import UnknownFormatError, dataset_format, load_dataset, read_csv, write_dataset
+from pregame.sources.responses import as_responses
 from pregame.storage import scratch_scope
 
 
@@ -56,6 +58,13 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> object:
     return resume_mining(events, args.store, attempts, args.store_copy, args.out, options, not args.no_store)
 
 
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> object:
+    events = _read_input(spark, args.events, "tournaments")
+    reconcile_rosters(events, as_responses(spark, args.store), args.base_url).write.parquet(args.out)
+    n_suspect = spark.read.parquet(args.out).where("documents_valid AND n_skipped > 0").count()
+    return f"rounds: {args.out}\nvalid rounds that players skipped: {n_suspect}"
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> object:
     ranking = train_and_track(spark, args.dataset, args.tracking, args.experiment, args.test_size, args.seed)
     return ranking.orderBy("split", "place").toPandas().to_string(index=False)
@@ -76,11 +85,13 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> object:
 
 
 def _parser() -> argparse.ArgumentParser:
-    mining = argparse.ArgumentParser(add_help=False)
-    mining.add_argument("--events", required=True, help="Parquet or CSV table of event_pos, event and slug")
-    mining.add_argument("--store", required=True, help="folder of response files, or their .parquet table")
+    walking = argparse.ArgumentParser(add_help=False)
+    walking.add_argument("--events", required=True, help="Parquet or CSV table of event_pos, event and slug")
+    walking.add_argument("--store", required=True, help="folder of response files, or their .parquet table")
+    walking.add_argument("--base-url", default=TOURNAMENT_URL, help="what precedes a tournament's slug")
+
+    mining = argparse.ArgumentParser(add_help=False, parents=[walking])
     mining.add_argument("--out", required=True, help="dataset to write: .parquet, .pq or .csv")
-    mining.add_argument("--base-url", default=TOURNAMENT_URL, help="what precedes a tournament's slug")
     mining.add_argument("--keep-removed-accounts", action="store_true", help="skip the fair-play filter")
     mining.add_argument("--skip-missing-events", action="store_true", help="go on without unstored events")
 
@@ -104,6 +115,10 @@ def _parser() -> argparse.ArgumentParser:
     resume.add_argument("--hold-back", metavar="FOLDER", help="leave out such events instead, and report on them there")
     resume.set_defaults(job=_resume)
 
+    reconcile = jobs.add_parser("reconcile", parents=[walking], help="hold each round's players against its games")
+    reconcile.add_argument("--out", required=True, help="new folder for the Parquet table of rounds")
+    reconcile.set_defaults(job=_reconcile)
+
     train = jobs.add_parser("train", parents=[splitting], help="fit, record and rank the standard models")
     train.add_argument("--tracking", required=True, help="folder in which experiments are kept")
     train.add_argument("--experiment", default=DEFAULT_EXPERIMENT, help="name under which runs are added")

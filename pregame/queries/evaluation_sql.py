@@ -89,3 +89,19 @@ SELECT run_id, label, least(floor(10 * p), 9)::BIGINT AS bin, count(*) AS n_rows
 FROM (SELECT run_id, y_true, unnest(['win', 'draw', 'loss']) AS label,
              unnest([proba_win, proba_draw, proba_loss]) AS p FROM counted)
 WHERE p BETWEEN 0 AND 1 GROUP BY ALL"""
+
+DRAW_TRADEOFF = """
+WITH counted AS (
+    FROM run_predictions
+    WHERE y_true IN ('win', 'draw', 'loss') AND y_pred IN ('win', 'draw', 'loss')
+      AND isfinite(proba_win) AND isfinite(proba_draw) AND isfinite(proba_loss)),
+calls AS (
+    SELECT run_id, threshold, y_true,
+           CASE WHEN proba_draw >= threshold THEN 'draw' WHEN proba_win > proba_loss THEN 'win' ELSE 'loss' END AS call
+    FROM (SELECT DISTINCT run_id, proba_draw AS threshold FROM counted) JOIN counted USING (run_id))
+SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY threshold DESC) AS threshold_rank, threshold,
+       count(*) FILTER (call = 'draw') AS n_draw_calls,
+       avg((y_true = 'draw')::INTEGER) FILTER (call = 'draw') AS precision_draw,
+       coalesce(avg((call = 'draw')::INTEGER) FILTER (y_true = 'draw'), 0) AS recall_draw,
+       avg((call = y_true)::INTEGER) AS accuracy
+FROM calls GROUP BY run_id, threshold"""

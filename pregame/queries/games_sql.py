@@ -3,6 +3,8 @@
 They are written for clarity, not for size: form, for one, joins each round to all earlier games.
 """
 
+from pregame import schemas
+
 RECORDS = """
 records AS (
     SELECT * EXCLUDE (url, white, black), url AS game_url,
@@ -165,3 +167,15 @@ SELECT seq, CASE WHEN seq NOT IN (SELECT seq FROM earlier) THEN 'inserted'
 FROM later
 UNION ALL
 SELECT seq, 'deleted', * EXCLUDE (seq) FROM earlier WHERE seq NOT IN (SELECT seq FROM later)"""
+
+_MODEL_INPUTS = [name for name in schemas.DATASET if name not in schemas.NON_FEATURES]
+
+# The default features leak nothing, final points leak what is scored from the round on, and an accuracy always leaks.
+LEAKS = f"""{WITH_GAMES},
+finals AS (SELECT event, player AS white_player, sum(score) AS points FROM sides GROUP BY ALL),
+features AS (SELECT unnest({_MODEL_INPUTS} || ['white_final_points', 'white_accuracy']) AS feature)
+SELECT feature, round_number, count(*) AS n_games,
+       count(*) FILTER (CASE feature WHEN 'white_final_points' THEN points != in_tourn_white_points_pre
+                                     WHEN 'white_accuracy' THEN isfinite(accuracies.white) END) AS n_leaked
+FROM games JOIN game_form USING (seq) LEFT JOIN finals USING (event, white_player), features
+GROUP BY ALL"""

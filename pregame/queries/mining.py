@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pregame.operators import documents, fetching, traversal
+from pregame.operators import documents, fetching, rosters, traversal
 from pregame.operators.traversal import POSITION, Walk
 from pregame.plans import freshness, mining
 from pregame.sources.datasets import load_dataset
@@ -65,6 +65,12 @@ def stale_response_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return freshness.changed_entries(files, attempts)
 
 
+def roster_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each round's listed players have a game in it, to find rounds that look whole but lack games."""
+    events, store = _events_and_store(spark, data_dir)
+    return rosters.reconcile_rosters(events, as_responses(spark, store))
+
+
 def response_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kind and size of each valid document, after packing the store's folder of files into one table."""
     folder = work_folder(spark, "responses")

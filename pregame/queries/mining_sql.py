@@ -130,6 +130,37 @@ REMOVED_ACCOUNTS = f"""WITH {_STORED_WALK}
 SELECT lower(username) AS username, count(DISTINCT event) AS n_events, min(event) AS first_event
 FROM mentions GROUP BY 1"""
 
+ROSTERS = f"""WITH {_STORED_WALK},
+lists AS (
+    SELECT DISTINCT url_key, lower(entry ->> 'username') AS player
+    FROM (SELECT url_key, {items("players", "JSON", "entry", "pos")} FROM store) WHERE player != ''),
+sides AS (
+    FROM (SELECT event_pos, round_pos, lower(unnest([white_username, black_username])) AS player FROM flat)
+    WHERE player != ''),
+rosters AS (
+    SELECT r.event_pos, round_pos, player
+    FROM round_urls r JOIN tournament_urls t USING (event_pos) JOIN lists
+      ON url_key = if({_key("round_url")} IN (SELECT url_key FROM lists), {_key("round_url")}, {_key("t.url")})),
+fates AS (
+    SELECT *, (SELECT min(round_pos) FROM sides s
+               WHERE s.event_pos = r.event_pos AND s.player = r.player AND s.round_pos >= r.round_pos) AS next_game
+    FROM rosters r),
+counts AS (
+    SELECT event_pos, round_pos, 'game' AS kind FROM flat
+    UNION ALL SELECT event_pos, round_pos, 'gap' FROM group_urls ANTI JOIN store ON url_key = {_key("group_url")}
+    UNION ALL SELECT event_pos, round_pos, 'gap' FROM round_urls ANTI JOIN store ON url_key = {_key("round_url")}
+    UNION ALL SELECT event_pos, round_pos, 'unlisted' FROM (FROM sides EXCEPT FROM rosters)
+    UNION ALL SELECT event_pos, round_pos,
+        CASE WHEN next_game = round_pos THEN 'paired' WHEN next_game > round_pos THEN 'skipped' ELSE 'withdrawn' END
+    FROM fates)
+SELECT event_pos, round_pos, event, round_number, count(*) FILTER (kind = 'gap') = 0 AS documents_valid,
+       count(*) FILTER (kind = 'game') AS n_games,
+       count(*) FILTER (kind IN ('paired', 'skipped', 'withdrawn')) AS n_roster,
+       count(*) FILTER (kind = 'paired') AS n_paired, count(*) FILTER (kind = 'skipped') AS n_skipped,
+       count(*) FILTER (kind = 'withdrawn') AS n_withdrawn, count(*) FILTER (kind = 'unlisted') AS n_unlisted
+FROM round_urls LEFT JOIN counts USING (event_pos, round_pos)
+GROUP BY ALL"""
+
 DOCUMENT_KINDS = f"""WITH {_STORED},
 lists AS (
     SELECT *, CASE WHEN json_type(body, 'games') = 'ARRAY' THEN 'games'
@@ -156,3 +187,58 @@ SELECT field,
             ELSE lower(coalesce(json_type(value), 'NULL')) END AS json_type,
        count(*) AS n_games, count(*) / (SELECT count(*) FROM games) AS share
 FROM fields GROUP BY 1, 2"""
+
+_VERIFIED_INPUTS = f"""{_MERGED}, {_WALK},
+reached AS (
+    SELECT event_pos, url, false AS may_be_gone FROM tournament_urls
+    UNION SELECT event_pos, round_url, true FROM round_urls
+    UNION SELECT event_pos, group_url, true FROM group_urls),
+last_tries AS (SELECT url, last(http_status ORDER BY fetched_at, attempt_id) AS status FROM fetch_attempts GROUP BY 1),
+gaps AS (
+    SELECT event_pos, url, bool_and(coalesce(may_be_gone AND status IN (404, 410), false)) AS is_gone
+    FROM (FROM reached ANTI JOIN store ON url_key = {_key("url")}) LEFT JOIN last_tries USING (url) GROUP BY ALL),
+blocked AS (SELECT event_pos FROM gaps WHERE NOT is_gone),
+records AS (
+    SELECT *, row_number() OVER (ORDER BY event_pos, round_pos, group_pos, game_pos) AS seq
+    FROM flat ANTI JOIN blocked USING (event_pos)),
+removals AS (
+    SELECT {items("fair_play_removals", "VARCHAR", "username", "pos")}
+    FROM group_documents ANTI JOIN blocked USING (event_pos))"""
+
+VERIFIED_EVENTS = f"""{with_games(_VERIFIED_INPUTS)}
+SELECT event_pos, event, if(event_pos IN (FROM blocked), 'blocked', 'mined') AS status,
+       (SELECT count(*) FROM gaps WHERE event_pos = t.event_pos AND is_gone) AS n_gone,
+       (SELECT count(*) FROM gaps WHERE event_pos = t.event_pos AND NOT is_gone) AS n_failed,
+       (SELECT count(*) FROM judged WHERE event_pos = t.event_pos) AS n_games,
+       (SELECT count(*) FROM judged WHERE event_pos = t.event_pos AND verdict = 'kept') AS n_kept,
+       (SELECT count(*) FROM accounts) AS n_removed_accounts
+FROM tournaments t"""
+
+CHANGED_ENTRIES = f"""WITH {_STORED},
+versions AS (
+    SELECT url, unnest(['stored', 'newer']) AS version, unnest([old_body, new_body]) AS body
+    FROM (SELECT url, stored.body AS old_body, answers.body AS new_body
+          FROM (FROM fetch_attempts WHERE http_status = 200 AND {_IS_VALID}) answers
+          JOIN stored ON url_key = {_key("url")}
+          JOIN stored_responses ON file_name = url_key || '.json' AND fetched_at > modified_at
+          QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, attempt_id DESC) = 1)),
+games AS (
+    SELECT url, version, pos, {GAME_FIELDS}
+    FROM (SELECT url, version, {items("games", "JSON", "game", "pos")} FROM versions)),
+listed AS (
+    SELECT url, version, 'game' AS entry_kind, coalesce(nullif(uuid, ''), nullif(game_url, '')) AS entry, pos,
+           json_array(uuid, game_url, rules, time_class, rated, white_username, black_username,
+                      white_rating, black_rating, white_result, black_result)::VARCHAR AS content
+    FROM games
+    UNION ALL SELECT url, version, 'round', {items("rounds", "VARCHAR", "entry", "pos")}, '' FROM versions
+    UNION ALL SELECT url, version, 'group', {items("groups", "VARCHAR", "entry", "pos")}, '' FROM versions
+    UNION ALL SELECT url, version, 'removal', lower(entry), pos, ''
+    FROM (SELECT url, version, {items("fair_play_removals", "VARCHAR", "entry", "pos")} FROM versions)),
+compared AS (
+    SELECT url, entry_kind, entry, arg_min(content, pos) FILTER (version = 'stored') AS before,
+           arg_min(content, pos) FILTER (version = 'newer') AS after
+    FROM listed WHERE entry IS NOT NULL GROUP BY ALL)
+SELECT url, entry_kind, entry,
+       CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'dropped'
+            WHEN before != after THEN 'altered' ELSE 'unchanged' END AS entry_change
+FROM compared"""

@@ -78,10 +78,20 @@ def _game_records(dice):
             "start_time": None if event == 2 else dice.or_null(start),
             "end_time": dice.or_null(end),
             "eco": dice.choice(["A00", "B20", "B20", "C42", "c42", "", None]),
+            "accuracies": [None, {"white": 81.5}, {"white": math.nan}, {"black": 60.0}, {"white": math.inf}][seq % 5],
             "pgn": dice.or_null(" ".join(f"e4 {{[%clk {clock}]}}" for clock in clocks)),
         }
 
 
+def _add_rosters(documents):
+    """List some players, in mixed case, twice or without a name, in most tournaments and half of the rounds."""
+    dice = _Dice(len(documents))
+    for document in documents.values():
+        if "games" not in document and dice.random() < 0.8:
+            names = dice.sometimes(0.3 * ("groups" in document), ["", None], dice.choices([*_NAMES, None], k=20))
+            document["players"] = dice.or_null([{"username": name, "status": "active"} for name in names] + [{}])
+
+
 def _documents(dice):
     """The source's documents by URL."""
     documents = {}
@@ -99,6 +109,7 @@ def _documents(dice):
                         game["white"]["rating"] = dice.choice([2500.9, -3.7, " +2400 ", "2500.9", True, [1], {}])
                 removals = dice.sometimes(0.1, dice.sample(["P7", "p7", "ЖУК", "ghost"], 2), dice.choice([[], None]))
                 documents[group] = {"games": dice.or_null(games), "fair_play_removals": removals}
+    _add_rosters(documents)
     return {url: json.dumps(document, ensure_ascii=dice.random() < 0.5) for url, document in documents.items()}
 
 

@@ -46,3 +46,11 @@ def test_resume_train_and_predict(spark, awkward_dir, tmp_path, capsys, monkeypa
 def test_a_mistake_ends_with_a_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="no dataset at"):
         main(["report", f"--dataset={tmp_path}/nothing.csv"])
+
+
+def test_reconcile(spark, awkward_dir, tmp_path, capsys):
+    inputs = f"--events={awkward_dir}/tournaments.parquet", f"--store={awkward_dir}/stored_responses.parquet"
+    main(["reconcile", *inputs, f"--out={tmp_path}/rounds"])
+    rounds = spark.read.parquet(f"{tmp_path}/rounds")
+    assert_same_rows(rounds, run_sql(awkward_dir, mining_sql.ROSTERS))
+    assert f"skipped: {rounds.where('documents_valid AND n_skipped > 0').count()}" in capsys.readouterr().out

@@ -8,6 +8,7 @@ import pytest
 from pregame.functions.clocks import base_seconds
 from pregame.functions.urls import TOURNAMENT_URL
 from pregame.operators.features import FeatureBlock
+from pregame.operators.rosters import reconcile_rosters
 from pregame.plans.mining import (
     FailedDownloadError,
     MiningOptions,
@@ -17,10 +18,11 @@ from pregame.plans.mining import (
     resume_mining,
 )
 from pregame.schemas import DATASET
+from pregame.session import settings
 from pregame.sources.datasets import UnknownFormatError, load_dataset
 from pregame.sources.responses import ResponseStore, read_response_files, write_response_files
 from pregame.sources.tables import small_table
-from tests.support import assert_same_rows, make_attempts, tuples
+from tests.support import assert_same_rows, final_plan, make_attempts, tuples
 
 CUP = f"{TOURNAMENT_URL}cup"
 
@@ -184,3 +186,44 @@ def test_a_file_name_cannot_leave_its_folder(spark, tmp_path):
     files = small_table(spark, [("../escaped.json", "{}")], "file_name string, body string")
     with pytest.raises(Exception, match="not a plain file name"):
         write_response_files(files, str(tmp_path / "files"))
+
+
+def test_files_lie_in_subfolders_by_hash_and_are_read_without_python_under_any_scheme(spark, tmp_path):
+    names = [f"{key_of(str(number))}.json" for number in range(100)]
+    awkward = ["_first.json", ".json", "a=b.json", "c:d [e].json", "é😀.json"]
+    files = small_table(spark, [(name, f'"{name}"') for name in names + awkward], "file_name string, body string")
+    folder = tmp_path / "store [1]"
+    write_response_files(files, str(folder))
+    assert all((folder / name[:2] / name).is_file() for name in names)
+
+    found = read_response_files(spark, str(folder))
+    assert_same_rows(found, files)
+    assert not any(node in final_plan(found) for node in ("Python", "Arrow", "Exchange"))
+    # A mount table makes a scheme that only Hadoop can open.
+    with settings(spark, {"fs.viewfs.mounttable.responses.link./data": tmp_path.as_uri()}):
+        assert_same_rows(read_response_files(spark, f"viewfs://responses/data/{folder.name}"), files)
+
+    packed = ResponseStore(spark, str(tmp_path / "packed"))
+    for name in names[:2]:
+        packed.seed(str(folder / name[:2]))
+    assert packed.read().count() == sum(name[:2] in (names[0][:2], names[1][:2]) for name in names)
+
+
+def test_a_valid_round_that_lacks_a_game_shows_players_who_skipped_it(spark):
+    def listing(*names):
+        return [{"username": name} for name in names]
+
+    documents = {
+        CUP: {"rounds": [f"{CUP}/1", f"{CUP}/2", f"{CUP}/3"], "players": listing("ANN", "ann", "ben", "cy", "dee", "")},
+        f"{CUP}/1": {"groups": [f"{CUP}/1/1"], "players": listing(None)},
+        f"{CUP}/2": {"groups": [f"{CUP}/2/1", f"{CUP}/2/1", f"{CUP}/2/2"], "players": listing("ann", "ben")},
+        f"{CUP}/1/1": {"games": [game("a")]},
+        f"{CUP}/2/1": {"games": [game("b", "Cy"), {}]},
+    }
+    rows = [(key_of(url), json.dumps(document)) for url, document in documents.items()]
+    found = reconcile_rosters(events(spark, "cup", "unstored"), small_table(spark, rows, "url_key string, body string"))
+    assert tuples(found) == [
+        (0, 0, "event-cup", 1, True, 1, 4, 2, 1, 1, 0),
+        (0, 1, "event-cup", 2, False, 4, 2, 1, 0, 1, 1),
+        (0, 2, "event-cup", 3, False, 0, 4, 0, 0, 4, 0),
+    ]
