@@ -7,7 +7,7 @@ subfolders, or as a table `(file_name, body)`. Either becomes a table of *respon
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pregame.functions.json_values import is_valid_body
 from pregame.functions.urls import url_key
 from pregame.session import shuffle_partitions
 from pregame.sources.changelog import ChangeLog, added
-from pregame.storage import qualified, staged
+from pregame.storage import breadth, exists, names_in, qualified, staged, work_folder
 
 _ENDING = ".json"
 _OTHER_NAMES = "other-names-in-hex"
@@ -33,14 +33,27 @@ def file_name_of(key: Column) -> Column:
     return F.concat(key, F.lit(_ENDING))
 
 
-def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_response_files(spark: SparkSession, folder: str, max_listed: int = 1_000_000) -> DataFrame:
     """The finished, non-empty files of a folder and all its subfolders as `(file_name, body)`.
 
-    Any file system that Spark can reach will do, and no Python runs on the executors. Spark lists the subfolders in
-    parallel, but a flat folder in one piece. It keeps the list of files in memory, so pack a store of many millions
-    with `ResponseStore.seed`, one subfolder at a time.
+    Any file system that Spark can reach will do, and no Python runs on the executors. Spark lists subfolders in
+    parallel, but a flat folder in one piece. It keeps what it has listed in memory, so subfolders that together hold
+    more than about `max_listed` files are packed into a table in the shared folder, a few at a time.
     """
-    literal = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", folder)
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder of responses at {folder}.")
+    n_entries, files_per_entry = breadth(spark, folder)
+    if files_per_entry <= 1 or n_entries * files_per_entry <= max_listed:
+        return _scan(spark, [folder])
+    paths, packed = [f"{folder}/{name}" for name in names_in(spark, folder)], work_folder(spark, "responses")
+    at_once = max(1, max_listed // files_per_entry)
+    for start in range(0, len(paths), at_once):
+        _scan(spark, paths[start : start + at_once]).write.parquet(packed, mode="append")
+    return spark.read.schema("file_name string, body string").parquet(packed)
+
+
+def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    literal = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths]
     files = spark.read.format("binaryFile").load(literal, pathGlobFilter=f"*{_ENDING}", recursiveFileLookup=True)
     spelled_out = F.nullif(F.regexp_extract("path", rf"/{_OTHER_NAMES}/([0-9a-f]+)\{_ENDING}$", 1), F.lit(""))
     name = F.coalesce(F.unhex(spelled_out).cast("string"), F.substring_index("path", "/", -1))

@@ -40,6 +40,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def breadth(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """How many entries `folder` has, and the most that one of its first few holds in turn; a file holds one."""
+    file_system, location = _resolve(spark, folder)
+    entries = file_system.listStatus(location)
+    first_few = (entries[place].getPath() for place in range(min(len(entries), 3)))
+    return len(entries), max((len(file_system.listStatus(entry)) for entry in first_few), default=0)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small text file, creating its folders."""
     file_system, location = _resolve(spark, path)

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+from unittest import mock
 
 import pytest
 
@@ -18,7 +19,7 @@ from pregame.plans.mining import (
     resume_mining,
 )
 from pregame.schemas import DATASET
-from pregame.session import settings
+from pregame.sources import responses
 from pregame.sources.datasets import UnknownFormatError, load_dataset
 from pregame.sources.responses import ResponseStore, read_response_files, write_response_files
 from pregame.sources.tables import small_table
@@ -200,13 +201,20 @@ def test_files_lie_in_subfolders_by_hash_and_are_read_without_python_under_any_s
     assert_same_rows(found, files)
     assert not any(node in final_plan(found) for node in ("Python", "Arrow", "Exchange"))
     # A mount table makes a scheme that only Hadoop can open.
-    with settings(spark, {"fs.viewfs.mounttable.responses.link./data": tmp_path.as_uri()}):
-        assert_same_rows(read_response_files(spark, f"viewfs://responses/data/{folder.name}"), files)
-
-    packed = ResponseStore(spark, str(tmp_path / "packed"))
-    for name in names[:2]:
-        packed.seed(str(folder / name[:2]))
-    assert packed.read().count() == sum(name[:2] in (names[0][:2], names[1][:2]) for name in names)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.responses.link./data", tmp_path.as_uri())
+    assert_same_rows(read_response_files(spark, f"viewfs://responses/data/{folder.name}"), files)
+
+
+def test_a_large_store_is_listed_a_few_subfolders_at_a_time(spark, tmp_path):
+    files = spark.range(320).selectExpr("left(sha2(string(id), 256), 24) || '.json' AS file_name", "string(id) AS body")
+    write_response_files(files.where("body != '0'"), str(tmp_path), prefix_digits=1)
+    (tmp_path / f"{key_of('0')}.json").write_text("0")
+    (tmp_path / "unfinished.tmp").write_text("{}")
+    with mock.patch.object(responses, "_scan", wraps=responses._scan) as scan:
+        assert_same_rows(read_response_files(spark, str(tmp_path), max_listed=100), files)
+    assert max(len(responses._scan(*call.args).inputFiles()) for call in scan.call_args_list) < 200
+    with pytest.raises(FileNotFoundError):
+        read_response_files(spark, str(tmp_path / "nowhere"))
 
 
 def test_a_valid_round_that_lacks_a_game_shows_players_who_skipped_it(spark):
