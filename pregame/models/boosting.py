@@ -76,9 +76,11 @@ def _binned(setups: list[tuple[Examples, list, np.ndarray]], columns: dict[str,
 
 
 def _in_round(rows: dict, request: SimpleNamespace | None) -> dict | None:
-    """`rows` with the `margins`, the sample and the `moments` of the requested round, unless they have them already."""
-    if request is None or rows["round"] == request.round:
-        return request and rows
+    """`rows` with the `margins`, the sample and the `moments` of the requested round. A finished model needs none."""
+    if request is None:
+        return None
+    if rows["round"] == request.round:
+        return rows
     margins = add_rounds(rows["margins"], rows["bins"], *request.newer_rounds)
     p = np.exp(log_softmax(margins))
     # Gradient and curvature, in whole grains, are the two parts of one number, so that one addition sums both.
