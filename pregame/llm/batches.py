@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from itertools import pairwise
 
 import numpy as np
@@ -72,17 +74,31 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
                 yield batch.slice(start, stop - start)
 
 
+def release_memory() -> None:
+    """Give freed pages back to the system. Arrow and NumPy each keep their own, also from one task to the next."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library can be asked for this.
+    with suppress(AttributeError, OSError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
 def bundles(items: Iterable, size: Callable, limit: int) -> Iterator[list]:
-    """Gather consecutive items into lists that end as soon as their sizes add up to `limit`."""
+    """Gather consecutive items into lists that end as soon as their sizes add up to `limit`.
+
+    Working on a list is a task's peak of memory, so what was freed in making it is released first.
+    """
     bundle, total = [], 0
     for item in items:
         bundle.append(item)
         total += size(item)
         if total >= limit:
+            release_memory()
             yield bundle
             bundle, total = [], 0
     if bundle:
+        release_memory()
         yield bundle
+    release_memory()
 
 
 def task_number(local: int | np.ndarray) -> int | np.ndarray:

@@ -15,17 +15,23 @@ from pregame.storage import size_in_bytes, staged
 
 BROADCAST_ROWS = 2_000_000
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCH = "8m"
 
 # A Parquet file below this size may be a single row group, which only one task can read.
 _ROW_GROUP_BYTES = 128 << 20
 
 
-def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within a `with` block, hand Python at most 8 MB at a time, unless the session has a limit of its own.
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, hand Python at most 8 MB at a time, unless the session has a limit of its own.
 
     Texts fill Spark's default batches, of which the JVM and the Python worker each hold several.
     """
-    return settings(spark, {} if spark.conf.get(BATCH_SETTING, None) else {BATCH_SETTING: "8m"})
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, _SMALL_BATCH))
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """`use_small_batches`, but only within a `with` block."""
+    return settings(spark, {} if spark.conf.get(BATCH_SETTING, None) else {BATCH_SETTING: _SMALL_BATCH})
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
