@@ -3,6 +3,9 @@
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns that they were given. Nulls, repeated rows, empty tables and extra columns are treated as
 each stage's operator describes, and every stage works on very long texts whole.
+
+The stages that hand texts to Python switch their session to small Arrow batches, because their results are computed
+only when they are written. `run` switches it back.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregame.llm.frames import small_batches
+from pregame.llm.frames import small_batches, use_small_batches
 from pregame.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from pregame.llm.mixing import mix_sources, repetition_rates
 from pregame.llm.personal_data import redact_personal_data
@@ -24,6 +27,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null text is judged as empty and a very long one whole. A tie stays, as all rows do without labels.
     """
+    use_small_batches(spark)
     return keep_good_quality(docs, quality_model(spark, docs, sf_dir))
 
 
@@ -32,8 +36,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Rows without words all stay, other repeated rows once. Very long texts are compared whole.
     """
-    with small_batches(spark):
-        return drop_near_duplicates(docs, near_duplicate_groups(docs))
+    use_small_batches(spark)
+    return drop_near_duplicates(docs, near_duplicate_groups(docs))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,6 +61,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is just its end, and a very long one is cut into as many pieces as it takes.
     """
+    use_small_batches(spark)
     return packed_pieces(docs)
 
 
