@@ -35,6 +35,8 @@ _ROUNDING = 1e-12
 # The radius of a query whose own block has too few vectors.
 _EVERYWHERE = 1e150
 _SAMPLES_PER_CELL = 32
+# A block holds at most as many vectors as this many average cells, unless those are very few.
+_CELLS_PER_BLOCK, _LEAST_BLOCK = 3, 256
 _PAIRS_AT_ONCE = 1 << 16
 
 
@@ -196,6 +198,8 @@ class NeighbourIndex:
         self._cells = Cells(sample if len(sample) else np.zeros((1, 1)), n_cells)
         self._vectors = staged(self._in_cells(vectors))
         self.cell_sizes = dict(self._vectors.groupBy("cell").count().collect())
+        block_rows = min(block_rows, max(_CELLS_PER_BLOCK * n_rows // n_cells, _LEAST_BLOCK))
+        self._n_blocks = {cell: math.ceil(size / block_rows) for cell, size in self.cell_sizes.items()}
 
     def _in_cells(self, rows: DataFrame) -> DataFrame:
         """Each row with its own `cell`, or once for each that its `radius` reaches if it has that column."""
@@ -213,7 +217,7 @@ class NeighbourIndex:
         """The `k` best finds of each query in each `block` of the cells that it `visits`."""
         spark, hashing, asked = visits.sparkSession, self._hashing, dict(visits.groupBy("cell").count().collect())
         cells = sorted(asked.keys() & self.cell_sizes.keys())
-        shapes = [[math.ceil(sizes[cell] / self._block_rows) for sizes in (self.cell_sizes, asked)] for cell in cells]
+        shapes = [(self._n_blocks[cell], math.ceil(asked[cell] / self._block_rows)) for cell in cells]
         *firsts, n_tiles = accumulate(map(math.prod, shapes), initial=0)
         layout = [(cell, *shape, first) for cell, shape, first in zip(cells, shapes, firsts)]
         layout = F.broadcast(small_table(spark, layout, "cell int, blocks bigint, query_blocks bigint, first bigint"))
