@@ -205,7 +205,7 @@ def _rows_for_blocks(
     return asked.join(table, "key", "left")
 
 
-def score_documents(docs: DataFrame, model: LanguageModel, block_bytes: int = 16 << 20) -> DataFrame:
+def score_documents(docs: DataFrame, model: LanguageModel, block_bytes: int = 28 << 20) -> DataFrame:
     """Score each whole `text` under a trained model.
 
     - `score` is its log10 probability under PPM, and `bits_per_byte` its code length over its `n_bytes` symbols.
