@@ -32,17 +32,21 @@ class _WordIds(dict):
     """The ids of each word as bytes, worked out on first use. Forms of a word by case or punctuation share the work."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer, self._model, self._splitter = tokenizer, tokenizer.model, tokenizer.pre_tokenizer
+        self._tokenizer, self._tokenize, splitter = tokenizer, tokenizer.model.tokenize, tokenizer.pre_tokenizer
+        # How the vocabulary spells each accented letter.
+        self._spellings = list(map(chr, range(256)))
+        for code in range(ord("ß"), 256) if splitter else ():
+            self._spellings[code] = "".join(piece for piece, _ in splitter.pre_tokenize_str(chr(code)))
 
     def __missing__(self, word: str) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word)
-        if not plain or not plain[1] or not self._splitter:
+        if word.isascii() and word.isalpha() and word.islower():
+            ids = _as_bytes([token.id for token in self._tokenize(word)])
+        elif not (plain := _PLAIN_WORD.fullmatch(word)) or not plain[1]:
             ids = _as_bytes(self._tokenizer.encode(word, add_special_tokens=False).ids)
         elif (letters := plain[1].lower()) != word:
             ids = self[letters] + self[plain[2]]
         else:
-            pieces = [(word, None)] if word.isascii() else self._splitter.pre_tokenize_str(word)
-            ids = _as_bytes([token.id for piece, _ in pieces for token in self._model.tokenize(piece)])
+            ids = _as_bytes([token.id for token in self._tokenize(word.translate(self._spellings))])
         self[word] = ids
         return ids
 
