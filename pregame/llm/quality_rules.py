@@ -23,6 +23,8 @@ _SYMBOL = "#*$%&|<>"
 _PUNCTUATION = r""".,;:'"()。，、；：（）「」،؛।\p{Pd}\p{Pi}\p{Pf}"""
 # Between white space and plain letters: capitals, digits, sentence punctuation, and all other signs.
 _CHARACTER_CLASSES = (r"\p{Lu}", r"\p{N}", _PUNCTUATION, rf"[^\s\p{{L}}\p{{M}}\p{{N}}{_PUNCTUATION}]")
+# Listed one by one, these become a lookup table within a regular expression.
+_SMALL_LETTERS = "".join(filter(str.islower, map(chr, range(256))))
 _SHARE_DIGITS = 3
 _REFERENCE_FIELDS = ("lang", "class_shares", "common_words", "word_shares")
 _REFERENCE = "struct<lang string, class_shares array<double>, common_words array<string>, word_shares array<double>>"
@@ -63,18 +65,31 @@ def _total(values: Column | str, then: Callable[[Column], Column] | None = None)
 
 
 def _words(text: Column | str) -> Column:
-    return F.array_remove(F.split(text, r"\s"), "")
+    # Splitting at one plain character needs no regular expression.
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def _with_class_counts(texts: DataFrame) -> DataFrame:
-    """Add `length`, `class_counts` and `n_symbols`. Spaces and a-z go first, which leaves little text to classify."""
+    """Add `length`, `class_counts` and `n_symbols`.
+
+    Spaces, stops, commas and small Latin letters go first, which leaves little text to classify.
+    """
     texts = with_computed(texts, length=F.length("text"), unspaced=F.replace("text", F.lit(" ")))
-    texts = with_computed(texts, n_unspaced=F.length("unspaced"), rest=F.regexp_replace("unspaced", "[a-z]+", ""))
+    unstopped = F.replace(F.replace("unspaced", F.lit(".")), F.lit(","))
+    texts = with_computed(
+        texts,
+        n_spaces=F.octet_length("text") - F.octet_length("unspaced"),
+        n_stops=F.octet_length("unspaced") - F.octet_length(unstopped),
+        rest=F.regexp_replace(unstopped, f"[{_SMALL_LETTERS}]+", ""),
+    )
 
     def count(members: str) -> Column:
         return F.length(F.regexp_replace("rest", f"[^{members}]+", ""))
 
-    counts = F.array(F.col("length") - F.col("n_unspaced") + count(r"\s"), *map(count, _CHARACTER_CLASSES))
+    capitals, digits, punctuation, others = map(count, _CHARACTER_CLASSES)
+    counts = F.array(F.col("n_spaces") + count(r"\s"), capitals, digits, F.col("n_stops") + punctuation, others)
     with_letters = let(counts, lambda known: F.array_append(known, (F.col("length") - _total(known)).cast("int")))
     return with_computed(texts, class_counts=with_letters, n_symbols=count(_SYMBOL))
 
@@ -94,7 +109,9 @@ def learn_references(docs: DataFrame, n_common: int = 16) -> DataFrame:
     medians = (F.median(F.col("shares")[place]) for place in range(len(_CHARACTER_CLASSES) + 2))
     classes = shares.groupBy("lang").agg(F.count("*").alias("documents"), F.array(*medians).alias("medians"))
 
-    words = texts.select("lang", F.explode(_words("text")).alias("word")).groupBy("lang", "word").count()
+    # Words that end in a stop only add to the total, so they need not be told apart.
+    word = F.expr("if(endswith(word, '.') OR endswith(word, ','), '.', word) AS word")
+    words = texts.select("lang", F.explode(_words("text")).alias("word")).groupBy("lang", word).count()
     # Other words are ranked last rather than filtered first, so that both uses of the counts share one shuffle.
     of_letters = F.col("word").rlike(r"^[\p{L}\p{M}]+\z")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc(of_letters), F.desc("count"), "word"))
@@ -151,15 +168,13 @@ def _with_repeated_words(rows: DataFrame) -> DataFrame:
         alike = F.filter(pairs, lambda pair: are_alike(pair["one"], pair["next"]))
         return let(alike, lambda found: F.concat(found["one"], found["next"]))
 
-    def hashed(start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*run_at(start)), 32).bitwiseOR(start)
-
     def spelled(hash_and_start: Column) -> Column:
         start = hash_and_start.bitwiseAND(2**31 - 1).cast("int")
         return F.struct(F.concat_ws(" ", *run_at(start)).alias("run"), start.alias("start"))
 
-    starts = F.when(F.col("n_words") >= 3, F.sequence(F.lit(0), F.col("n_words") - 3))
-    rows = with_computed(rows, by_hash=F.sort_array(F.transform(starts, hashed)))
+    runs = F.arrays_zip(*(F.slice("words", first, F.greatest(F.col("n_words") - 2, F.lit(0))) for first in (1, 2, 3)))
+    hashed = F.transform(runs, lambda run, start: F.shiftleft(F.xxhash64(run), 32).bitwiseOR(start.cast("bigint")))
+    rows = with_computed(rows, by_hash=F.sort_array(hashed))
     suspects = F.array_distinct(twins("by_hash", lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0))
     rows = with_computed(rows, by_spelling=F.sort_array(F.transform(suspects, spelled)))
     repeats = F.array_distinct(twins("by_spelling", lambda one, other: one["run"] == other["run"])["start"])
