@@ -205,11 +205,13 @@ def _part(parts: str, deal: Column | int = 0) -> Column:
 
 
 def _with_parts(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Add into how many `parts` each member's neighbourhood is cut, and the `n_words` of its bitmaps."""
+    """The members of neighbourhoods with several components, with their number of `parts` and bitmaps' `n_words`."""
     shapes = members.groupBy("pivot").agg(
         F.ceil(F.sum("weight") / tile_shingles).alias("parts"),
         F.ceil((F.avg("weight") - _SET_WEIGHT) / SHINGLES_PER_WORD).alias("n_words"),
+        F.expr("min(component) < max(component) AS is_open"),
     )
+    shapes = shapes.where("is_open").drop("is_open")
     return salted_lookup(members.drop("parts", "n_words"), shapes, ["pivot"], "inner", by="set_id")
 
 
@@ -254,9 +256,7 @@ def _screened(members: DataFrame, sets: DataFrame, join: _Join, tile_shingles: i
             n_words, own = batch["n_words"].to_numpy(), batch.drop_columns("recurring")
             yield own.append_column("bitmap", batches.as_binaries(bitmaps(batch["recurring"], n_words), n_words))
 
-    unsettled = members.groupBy("pivot").agg(F.expr("min(component) < max(component) AS is_open")).where("is_open")
-    members = salted_lookup(members, unsettled, ["pivot"], "left_semi", by="set_id")
-    members = lookup(_with_parts(staged(members), tile_shingles), sets, ["set_id"], "inner")
+    members = lookup(_with_parts(members, tile_shingles), sets, ["set_id"], "inner")
     members = members.withColumn("n_lone", F.col("size") - F.size("recurring"))
     sketched = staged(members.mapInArrow(sketch, members.drop("recurring").schema.add("bitmap", "binary")))
     columns = "tile", "set_id", "component", "size"
@@ -267,7 +267,7 @@ def _screened(members: DataFrame, sets: DataFrame, join: _Join, tile_shingles: i
     return staged(found.selectExpr("xxhash64(tile, pivot) AS pivot", *columns[1:3], f"size + {_SET_WEIGHT} AS weight"))
 
 
-def _labellings(sets: DataFrame, join: _Join, most_shingles: int) -> Iterator[DataFrame]:
+def _labellings(sets: DataFrame, join: _Join, tile_shingles: int) -> Iterator[DataFrame]:
     """Component labels that, applied one after another, give the ids of connected sets the same name."""
     members = _neighbourhoods(sets, join).withColumn("component", F.col("set_id"))
     weights = members.groupBy("pivot").agg(F.sum("weight").alias("total"))
@@ -275,19 +275,19 @@ def _labellings(sets: DataFrame, join: _Join, most_shingles: int) -> Iterator[Da
     if total is None:
         return
     partitions = shuffle_partitions(sets.sparkSession)
-    tile_shingles = min(most_shingles, max(total // partitions, _LEAST_TILE))
+    tile_shingles = min(tile_shingles, max(total // partitions, _LEAST_TILE))
     members, n_tiles = _with_parts(members, tile_shingles), max(total // tile_shingles, partitions)
     labels = _joined_in_tiles(_dealt_tiles(members, n_tiles).distinct(), sets, join, partitions)
     yield labels
     if largest <= tile_shingles:
         return
     cut_up = staged(with_component(members.where("parts > 1"), "component", labels))
-    suspects = _screened(cut_up, sets, join, _SCREEN_FACTOR * most_shingles)
+    suspects = _screened(cut_up, sets, join, _SCREEN_FACTOR * tile_shingles)
     if total := suspects.agg(F.sum("weight")).first()[0]:
-        suspects = staged(_with_parts(suspects, tile_shingles))
-        small = _dealt_tiles(suspects.where("parts = 1"), max(total // tile_shingles, partitions))
+        suspects, n_tiles = staged(_with_parts(suspects, tile_shingles)), total // tile_shingles + 1
+        small = _dealt_tiles(suspects.where("parts = 1"), n_tiles)
         large = _stray_tiles(suspects.where("parts > 1"), tile_shingles).select(*small.columns)
-        yield _joined_in_tiles(staged(small.union(large)), sets, join, partitions)
+        yield _joined_in_tiles(small.union(large), sets, join, min(partitions, n_tiles**2))
 
 
 def _prepared(docs: DataFrame, width: int, percent: int, boundary: int | None) -> tuple[DataFrame, DataFrame, _Join]:
