@@ -5,8 +5,13 @@ angles to a few reference directions. The angle between two vectors is at least
 any direction and at most their sum. That gives an interval for their cosine and, times their norms, bounds for
 their score. Only candidates whose bounds overlap a wanted window of scores are multiplied with the anchor.
 
-The same test runs at two levels. Rows are dealt into blocks of similar angles, and a block of anchors is sent to a
-block of candidates only if the bounds of the two blocks allow a hit. Within such a tile it is applied row by row.
+The test runs at two levels. Rows are dealt into blocks of similar angles to directions that point at clusters, and a
+block of anchors is sent to a block of candidates only if the bounds of the two blocks allow a hit. Within such a tile
+it is applied pair by pair. One direction says little about a pair in many dimensions, so here the directions form a
+*frame*: they are perpendicular, and their triangles add up. Angles a and b to one direction put the cosine within
+sin a sin b of cos a cos b. For a frame, the middle is the sum of those products, and the sines are those of the angles
+to the space that it spans. The likeliest candidates are scored first, and their scores narrow the windows for the rest.
+
 Blocks have a bounded size however many rows share a label or a vector, and only a tile's best rows leave it.
 """
 
@@ -33,12 +38,16 @@ from pregame.storage import staged
 # Near 0 and pi, the arc cosine magnifies a rounding error to its square root. These margins lie well above that,
 # and above the error of a product of norms, for vectors of up to a million components.
 _ANGLE_MARGIN, _SCORE_MARGIN = 1e-4, 1e-9
+# Cosines from a frame are summed in single precision, which errs by under 1e-5 at the largest size of a frame.
+_COSINE_MARGIN, _LARGEST_FRAME = 1e-4, 96
+_PROBES_PER_FIND = 16
+_PAIRS_AT_ONCE = _COMPONENTS_AT_ONCE = 1 << 17
 _LARGEST_NORM = 2.0**31
 _BANDS = 32
 _LABEL_ZONES = 65_536
 _LEAST_BLOCK = 1024
 
-_INDEX = "vec_id bigint, label bigint, vector array<bigint>, norm double, angles array<double>"
+_INDEX = "vec_id bigint, label bigint, vector array<bigint>, norm double, angles array<double>, frame_angles array<float>"
 _POSITIVES = ("anchor_id", "positive_id", "positive_score")
 _NEGATIVES = (*_POSITIVES, "negative_id", "negative_score")
 
@@ -87,10 +96,25 @@ def reference_directions(sample: np.ndarray, n_directions: int) -> np.ndarray:
     return directions if len(directions) else np.ones((1, 1))
 
 
+def reference_frame(sample: np.ndarray) -> np.ndarray:
+    """Perpendicular unit vectors that span most of `sample`: the leading three quarters of its principal directions."""
+    if not sample.size:
+        return np.ones((1, 1))
+    units = sample / np.maximum(np.linalg.norm(sample, axis=1, keepdims=True), 1)
+    return np.linalg.svd(units, full_matrices=False)[2][: min(math.ceil(0.75 * sample.shape[1]), _LARGEST_FRAME)]
+
+
+def _frame_angles(vectors: np.ndarray, frame: np.ndarray) -> np.ndarray:
+    """The angles of each vector to the directions of `frame`, and last that to the space which they span."""
+    _, angles = _polar(vectors, frame)
+    to_span = np.arccos(np.minimum(np.linalg.norm(np.cos(angles), axis=1), 1))
+    return np.column_stack([angles, to_span]).astype(np.float32)
+
+
 def build_angle_index(
     embeddings: DataFrame, scale: float = 256, n_directions: int = 16, sample_rows: int = 4096
 ) -> DataFrame:
-    """A stored table `(vec_id, label, vector, norm, angles)` of rows `(vec_id, label, embedding)`.
+    """A stored table `(vec_id, label, vector, norm, angles, frame_angles)` of rows `(vec_id, label, embedding)`.
 
     Each component x becomes the integer floor(`scale` * x). The directions are fitted to at most `sample_rows`
     vectors; they decide how much is filtered, and never what is found.
@@ -103,15 +127,19 @@ def build_angle_index(
     rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("label").cast("bigint"), "embedding").dropna()
     rows = rows.where(is_finite("embedding")).select("vec_id", "label", vector.alias("vector"))
     rows = staged(first_per_key(rows, ["vec_id"], ["label", "vector"]))
-    directions = reference_directions(sample_of(rows, "vector", rows.count(), sample_rows), n_directions)
+    sample = sample_of(rows, "vector", rows.count(), sample_rows)
+    directions, frame = reference_directions(sample, n_directions), reference_frame(sample)
 
     def measure(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            norms, angles = _polar(as_matrix(part["vector"]), directions)
+            vectors = as_matrix(part["vector"])
+            norms, angles = _polar(vectors, directions)
             if (norms >= _LARGEST_NORM).any():
                 raise OverflowError("The scores of these vectors do not fit 64 bits. Choose a smaller scale.")
-            angles = batches.as_lists(angles.ravel(), np.full(len(part), len(directions)))
-            yield part.append_column("norm", norms).append_column("angles", angles)
+            part = part.append_column("norm", norms)
+            for name, values in {"angles": angles, "frame_angles": _frame_angles(vectors, frame)}.items():
+                part = part.append_column(name, batches.as_lists(values.ravel(), np.full(len(part), values.shape[1])))
+            yield part
 
     return staged(rows.mapInArrow(measure, _INDEX))
 
@@ -122,55 +150,103 @@ class AngleBlock:
     def __init__(self, rows: pa.Table, width: int | None = None) -> None:
         self.rows = rows = rows.sort_by("vec_id")
         self.ids, self.labels, self.norms = (rows[name].to_numpy() for name in ("vec_id", "label", "norm"))
-        self.vectors, self.angles = as_matrix(rows["vector"], width), as_matrix(rows["angles"]).T.astype("f4", "C")
+        # No partial sum of an inner product exceeds the product of the norms.
+        integers = np.int32 if self.norms.max(initial=0) < 2**15 else np.int64
+        self.vectors = as_matrix(rows["vector"], width).astype(integers)
+        angles = as_matrix(rows["frame_angles"])
+        self._cosines, self._sines = np.cos(angles[:, :-1]), np.sin(angles[:, -1])
         self.n_scored = 0
 
-    def score_bounds(self, norm: float, angles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whole numbers between which each row's score lies, for an anchor with this `norm` and these `angles`."""
-        least = np.abs(self.angles - angles[:, None]).max(axis=0).astype(float)
-        # A sum of angles beyond pi comes round again.
-        most = np.pi - np.abs(self.angles - (np.pi - angles)[:, None]).max(axis=0).astype(float)
-        low, high = np.cos(np.clip([most + _ANGLE_MARGIN, least - _ANGLE_MARGIN], 0, np.pi))
-        return np.floor(norm * self.norms * (low - _SCORE_MARGIN)), np.ceil(norm * self.norms * (high + _SCORE_MARGIN))
-
-    def scored(self, chosen: np.ndarray, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the `chosen` rows, and their integer inner products with `vector`."""
-        places = np.flatnonzero(chosen)
+    def score_bounds(self, anchors: AngleBlock, some: slice) -> tuple[np.ndarray, np.ndarray]:
+        """Whole numbers between which the scores lie, by each of `some` of the `anchors` and each row."""
+        middle = anchors._cosines[some] @ self._cosines.T
+        reach = np.outer(anchors._sines[some], self._sines) + _COSINE_MARGIN
+        norms = np.outer(anchors.norms[some].astype(np.float32), self.norms.astype(np.float32))
+        return np.floor((middle - reach) * norms), np.ceil((middle + reach) * norms)
+
+    def scored(self, vectors: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """`(vector, row, integer inner product)` for the pairs that are `chosen`, by each of `vectors` and each row."""
+        owners, places = np.divmod(np.flatnonzero(chosen), len(self.ids))
+        scores, step = np.empty(len(places), np.int64), _COMPONENTS_AT_ONCE // (vectors.shape[1] + 1) + 1
+        for some in (slice(start, start + step) for start in range(0, len(places), step)):
+            scores[some] = np.einsum("ij,ij->i", vectors.take(owners[some], 0), self.vectors.take(places[some], 0))
         self.n_scored += len(places)
-        return self.ids[places], np.einsum("ij,j->i", self.vectors.take(places, axis=0), vector)
-
-
-def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> Iterator[tuple[int, int]]:
-    """Of ascending `ids`, the first `k` by falling score, with their scores."""
-    rivals = np.flatnonzero(scores >= _kth_largest(scores, k))
-    best = rivals[np.argsort(-scores[rivals], kind="stable")[:k]]
-    return zip(ids[best].tolist(), scores[best].tolist())
-
-
-def _kth_largest(values: np.ndarray, k: int) -> float:
-    return np.partition(values, -k)[-k] if len(values) > k else -np.inf
-
-
-def positives_in(anchors: AngleBlock, block: AngleBlock, k: int) -> Iterator[tuple[int, ...]]:
-    """Each anchor's `k` best other rows of its label. Rows that `k` others are sure to beat are not scored."""
-    for place, anchor_id in enumerate(anchors.ids.tolist()):
-        is_peer = (block.labels == anchors.labels[place]) & (block.ids != anchor_id)
-        if is_peer.any():
-            low, high = block.score_bounds(anchors.norms[place], anchors.angles[:, place])
-            ids, scores = block.scored(is_peer & (high >= _kth_largest(low[is_peer], k)), anchors.vectors[place])
-            yield from ((anchor_id, *positive) for positive in _best(ids, scores, k))
-
-
-def negatives_in(anchors: AngleBlock, block: AngleBlock, k: int) -> Iterator[tuple[int, ...]]:
-    """For each of an anchor's `windows`, the `k` best rows of other labels that score from its `low` to its `high`."""
-    for place, (anchor_id, windows) in enumerate(zip(anchors.ids.tolist(), anchors.rows["windows"].to_pylist())):
-        low, high = block.score_bounds(anchors.norms[place], anchors.angles[:, place])
-        overlaps = np.any([(high >= window["low"]) & (low <= window["high"]) for window in windows], axis=0)
-        ids, scores = block.scored(overlaps & (block.labels != anchors.labels[place]), anchors.vectors[place])
-        for window in windows:
-            inside = (scores >= window["low"]) & (scores <= window["high"])
-            pair = anchor_id, window["positive_id"], window["positive_score"]
-            yield from ((*pair, *negative) for negative in _best(ids[inside], scores[inside], k))
+        return np.column_stack([owners, places, scores])
+
+
+class _Windows:
+    """The scores from `lows` to `highs` that are wanted, by anchor and slot. A window may be empty."""
+
+    def __init__(self, lows: np.ndarray, highs: np.ndarray) -> None:
+        self.lows, self.highs = lows.copy(), highs
+
+    def overlap(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Whether the bounds, by anchor and row, meet one of the anchor's windows."""
+        # Rounding to the precision of the bounds keeps the order, so it cannot move an end past a bound.
+        starts = np.where(self.lows <= self.highs, self.lows, np.inf).astype(low.dtype)
+        meets = np.zeros(low.shape, bool)
+        for start, end in zip(starts.T, self.highs.T.astype(low.dtype)):
+            meets |= (high >= start[:, None]) & (low <= end[:, None])
+        return meets
+
+    def narrow_to_best(self, scored: np.ndarray, k: int) -> np.ndarray:
+        """`(anchor, slot, row, score)` of each window's `k` best. A window that has as many now starts at the last."""
+        owners, scores = scored[:, 0], scored[:, 2:]
+        pairs, slots = np.nonzero((scores >= self.lows.take(owners, 0)) & (scores <= self.highs.take(owners, 0)))
+        owners, places, scores = scored[pairs].T
+        hits = np.column_stack([owners, slots, places, scores])[np.lexsort((places, -scores, slots, owners))]
+        windows = hits[:, 0] * self.lows.shape[1] + hits[:, 1]
+        ranks = np.arange(1, len(hits) + 1) - windows.searchsorted(windows)
+        np.put(self.lows, windows[ranks == k], hits[ranks == k, 3])
+        return hits[ranks <= k]
+
+
+def _best_in_windows(anchors: AngleBlock, block: AngleBlock, wanted: _Windows, k: int, peers: bool) -> np.ndarray:
+    """`(anchor, slot, row, score)`: per window, the `k` best other rows of the anchor's label, or of the others."""
+    found, step = [], _PAIRS_AT_ONCE // len(block.ids) + 1
+    n_probes = min(_PROBES_PER_FIND * k, len(block.ids))
+    for some in (slice(start, start + step) for start in range(0, len(anchors.ids), step)):
+        windows, vectors = _Windows(wanted.lows[some], wanted.highs[some]), anchors.vectors[some]
+        low, high = block.score_bounds(anchors, some)
+        is_peer = anchors.labels[some, None] == block.labels
+        is_open = is_peer & (anchors.ids[some, None] != block.ids) if peers else ~is_peer
+        is_open &= windows.overlap(low, high)
+
+        # Scores just below the lowest upper end narrow all of an anchor's windows at once.
+        aim = np.where(windows.lows <= windows.highs, windows.highs, np.inf).min(axis=1)
+        aim = np.minimum(aim, high.max(axis=1)).astype(low.dtype)
+        misses = np.where(is_open, np.abs(low + high - 2 * aim[:, None]), np.inf)
+        is_probe = is_open & (misses <= np.partition(misses, n_probes - 1)[:, [n_probes - 1]])
+        probed = block.scored(vectors, is_probe)
+        windows.narrow_to_best(probed, k)
+
+        rest = block.scored(vectors, is_open & ~is_probe & windows.overlap(low, high))
+        found.append(windows.narrow_to_best(np.concatenate([probed, rest]), k) + [some.start, 0, 0, 0])
+    return np.concatenate(found)
+
+
+def positives_in(anchors: AngleBlock, block: AngleBlock, k: int) -> np.ndarray:
+    """Rows of `_POSITIVES`: each anchor's `k` best other rows of its label, whatever they score."""
+    highs = np.full((len(anchors.ids), 1), np.iinfo(np.int64).max)
+    owners, _, places, scores = _best_in_windows(anchors, block, _Windows(-highs, highs), k, peers=True).T
+    return np.column_stack([anchors.ids[owners], block.ids[places], scores])
+
+
+def negatives_in(anchors: AngleBlock, block: AngleBlock, k: int) -> np.ndarray:
+    """Rows of `_NEGATIVES`: for each of an anchor's `windows`, the `k` best rows of other labels that score in it."""
+    windows = anchors.rows["windows"].combine_chunks()
+    lengths = windows.value_lengths().to_numpy()
+    is_filled = np.arange(lengths.max()) < lengths[:, None]
+
+    def by_slot(field: str, padding: int = 0) -> np.ndarray:
+        values = np.full(is_filled.shape, padding, np.int64)
+        values[is_filled] = windows.flatten().field(field)
+        return values
+
+    wanted = _Windows(by_slot("low", padding=1), by_slot("high"))
+    owners, slots, places, scores = _best_in_windows(anchors, block, wanted, k, peers=False).T
+    positives = (by_slot(field)[owners, slots] for field in ("positive_id", "positive_score"))
+    return np.column_stack([anchors.ids[owners], *positives, block.ids[places], scores])
 
 
 def _in_blocks(rows: DataFrame, zone: Column, block_rows: int) -> tuple[DataFrame, int]:
@@ -225,7 +301,7 @@ class _Search:
 
     zone: Column
     may_meet: Callable[[Column, Column], Column]
-    finds: Callable[[AngleBlock, AngleBlock, int], Iterator[tuple[int, ...]]]
+    finds: Callable[[AngleBlock, AngleBlock, int], np.ndarray]
     columns: tuple[str, ...]
 
     def best(self, anchors: DataFrame, index: DataFrame, k: int, block_rows: int, **spans: tuple) -> DataFrame:
@@ -244,12 +320,11 @@ class _Search:
 
         def placed(rows: DataFrame, block: str) -> GroupedData:
             copies = rows.join(tiles.select(F.col(block).alias("block"), "tile"), "block")
-            return dealt_evenly(copies.drop("block", "zone"), "tile", tasks)
+            return dealt_evenly(copies.drop("block", "zone", "angles"), "tile", tasks)
 
         def search(asked_by: pa.Table, candidates: pa.Table) -> pa.Table:
             own = AngleBlock(asked_by)
-            found = np.array(list(finds(own, AngleBlock(candidates, own.vectors.shape[1]), k)), np.int64)
-            return pa.table(list(found.reshape(-1, len(columns)).T), columns)
+            return pa.table(list(finds(own, AngleBlock(candidates, own.vectors.shape[1]), k).T), columns)
 
         groups = placed(anchors, "anchor_block").cogroup(placed(index, "block"))
         *keys, found_id, score = columns

@@ -86,9 +86,27 @@ def test_bounds_hold_for_every_pair(spark, scale):
     points = [row[2] for row in on_a_ring(150, noise=1e-7) + tiny_integers(100) + unstructured(50)]
     rows = [(number, 0, point) for number, point in enumerate(points)]
     block = AngleBlock(build_angle_index(embeddings(spark, rows), scale, n_directions=300).toArrow())
-    for place, vector in enumerate(block.vectors):
-        low, high = block.score_bounds(block.norms[place], block.angles[:, place])
-        assert (low <= block.vectors @ vector).all() and (block.vectors @ vector <= high).all()
+    (low, high), scores = block.score_bounds(block, slice(None)), block.vectors.astype(np.int64) @ block.vectors.T
+    assert (low <= scores).all() and (scores <= high).all()
+
+
+@pytest.mark.parametrize(("width", "scale", "sample_rows"), [(1, 256, 50), (200, 2**24, 300), (40, 7000, 2)])
+def test_triples_are_exact_at_any_width_and_scale_and_with_a_poor_frame(spark, width, scale, sample_rows):
+    draw = np.random.default_rng(4)
+    rows = list(zip(range(300), draw.integers(0, 60, 300).tolist(), draw.standard_normal((300, width)).tolist()))
+    index = build_angle_index(embeddings(spark, rows), scale, sample_rows=sample_rows)
+    expected = sorted(plain_triples(rows, 5, scale=scale))
+    assert len(expected) > 200 and tuples(mine_hard_negatives(index, F.expr("vec_id % 5 = 0"))) == expected
+
+
+def test_most_rows_are_never_scored_although_the_vectors_have_no_clusters(spark):
+    points = np.random.default_rng(5).standard_normal((4000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    index = build_angle_index(embeddings(spark, [(n, n % 10, point) for n, point in enumerate(points.tolist())]))
+    anchors, block = index.where("vec_id < 50").toArrow(), AngleBlock(index.toArrow())
+    window = {"positive_id": 0, "positive_score": 30_000, "low": 15_000, "high": 28_500}
+    assert len(negatives_in(AngleBlock(anchors.append_column("windows", [[[window]] * 50])), block, 3)) == 150
+    assert block.n_scored < 0.2 * 50 * 4000
 
 
 def test_most_rows_and_blocks_are_never_scored_when_angles_tell_them_apart(spark):
