@@ -23,7 +23,7 @@ from pregame.operators.splits import (
 from pregame.plans.experiments import compare_runs, fit_runs, predict_runs, run_experiment
 from pregame.plans.tracking import DEFAULT_EXPERIMENT, RunRecord, Tracker
 from pregame.schemas import LABELS
-from pregame.sources.datasets import csv_writer, load_dataset
+from pregame.sources.datasets import csv_writer, latest_version, load_dataset
 from pregame.storage import checkpointed, write_text
 
 # Given a dataset's features, the models to try on it.
@@ -46,13 +46,14 @@ def train_and_track(
     name their rows as `with_row_ids` numbers them.
     """
     tracker = Tracker(spark, tracking_folder, experiment)
-    dataset = with_row_ids(load_dataset(spark, dataset_path))
+    version = latest_version(spark, dataset_path)
+    dataset = with_row_ids(load_dataset(spark, dataset_path, version=version))
     rows = complete_rows(dataset)
     runs = fit_runs(rows, make_specs(feature_columns(dataset)), default_splits(dataset, test_size, seed))
     predictions = checkpointed(predict_runs(rows, runs))
     comparison = checkpointed(compare_runs(runs, predictions))
 
-    provenance = {"dataset": dataset_path, "seed": seed, **row_counts(dataset)}
+    provenance = {"dataset": dataset_path, "dataset_version": version, "seed": seed, **row_counts(dataset)}
     results = {row.run_id: row for row in comparison.collect()}
     records = []
     for run in runs:

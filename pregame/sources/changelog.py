@@ -23,12 +23,11 @@ from pyspark.sql.types import StructType
 from pregame.operators.skew import first_per_key, lookup
 from pregame.session import shuffle_partitions, task_rows
 from pregame.sources.tables import small_table
-from pregame.storage import OwnFolder, checkpointed, exists, names_in
+from pregame.storage import MARK_FINISHED, OwnFolder, checkpointed, exists, names_in
 
 SIGN = "_sign"
 _BUCKET, _PART, _VERSION = "_bucket", "bucket_count_sign", "_version"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
-_MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _LEAST_BUCKETS, _PARTITIONS_PER_BUCKET = 16, 8
 _MAX_NAMED_VALUES = 256
@@ -283,5 +282,5 @@ class ChangeLog:
             # A part becomes one file, or several if Spark finds it too large for one task.
             rows = rows.hint("rebalance", _PART).sortWithinPartitions(_PART, self.bucket_by)
         folder = OwnFolder(self.spark, f"{self._folder(start)}/{name}")
-        rows.write.options(**_MARK_FINISHED).parquet(folder.path, partitionBy=_PART)
+        rows.write.options(**MARK_FINISHED).parquet(folder.path, partitionBy=_PART)
         return folder

@@ -1,10 +1,15 @@
-"""Dataset files, as Parquet or CSV according to their extension."""
+"""Dataset files, as Parquet or CSV according to their extension.
+
+Each write goes to a partition folder of its own, `<path>/version=<n>`, and the latest finished one is the dataset.
+So a write takes the place of earlier output in one step, one that fails changes nothing, and jobs that are still
+reading the earlier output go on undisturbed. Old versions stay until their owner removes them.
+"""
 
 from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +17,13 @@ from pyspark.sql.types import StructType
 
 from pregame.functions import quoted
 from pregame.schemas import DATASET
-from pregame.storage import exists, names_in
+from pregame.storage import MARK_FINISHED, exists, names_in
 
 _FORMATS = {".parquet": "parquet", ".pq": "parquet", ".csv": "csv"}
 _KNOWN_TYPES = {"row_id": "bigint", "seq": "bigint", **DATASET}
 # How other tools spell a missing number, in lower case.
 _MISSING_NUMBERS = ("", "na", "n/a", "#n/a", "<na>", "nan", "null", "none")
-# What Spark leaves in the folder of a finished or stopped write.
-_OUTPUT_NAME = re.compile(r"\.?(?:part-[0-9]+-.+|_SUCCESS(?:\.crc)?)|_temporary")
+_VERSION_NAME = re.compile(r"version=([1-9][0-9]*)")
 
 # RFC 4180 quoting, with white space kept as it is.
 _CSV_DIALECT = {
@@ -77,26 +81,57 @@ def _typed_by_name(cells: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return cells.select(*map(typed, cells.columns))
 
 
-def write_dataset(rows: DataFrame, path: str) -> None:
-    """Write a dataset as a folder of parts, creating parent folders and replacing earlier output.
+def _versions(names: Iterable[str]) -> list[int]:
+    return sorted((int(match[1]) for match in map(_VERSION_NAME.fullmatch, names) if match), reverse=True)
+
+
+def _version_folder(path: str, version: int) -> str:
+    return posixpath.join(path, f"version={version}")
+
+
+def _is_finished(spark: SparkSession, path: str, version: int) -> bool:
+    return exists(spark, f"{_version_folder(path, version)}/_SUCCESS")
+
+
+def write_dataset(rows: DataFrame, path: str) -> str:
+    """Make `rows` the dataset at `path`, in place of earlier output, and return the new folder of plain parts.
 
-    If `path` holds anything but the parts of an earlier write, it is left alone and `FileExistsError` is raised.
+    Parent folders are created, nothing is deleted, and `rows` may come from `path` itself. A `path` that holds
+    anything but versions raises `FileExistsError`. One job at a time may write to a path.
     """
     writer = csv_writer(rows) if dataset_format(path) == "csv" else rows.write.format("parquet")
-    if others := [name for name in names_in(rows.sparkSession, path) if not _OUTPUT_NAME.fullmatch(name)]:
-        raise FileExistsError(f"Writing to {path} would destroy {min(others)}, which is no part of an earlier output.")
-    writer.save(path, mode="overwrite")
+    names = names_in(rows.sparkSession, path)
+    if others := [name for name in names if not _VERSION_NAME.fullmatch(name)]:
+        raise FileExistsError(f"Writing to {path} would hide {min(others)}, which is no version of a dataset.")
+    folder = _version_folder(path, max(_versions(names), default=0) + 1)
+    writer.options(**MARK_FINISHED).save(folder)
+    return folder
 
 
-def load_dataset(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
-    """Load a dataset from a file or a folder of parts.
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    """The number of the last finished write to `path`; none for a plain file or folder of parts.
+
+    A path that is missing, or that holds only unfinished writes, raises `FileNotFoundError`.
+    """
+    versions = _versions(names_in(spark, path))
+    latest = next((version for version in versions if _is_finished(spark, path, version)), None)
+    if latest is None and (versions or not exists(spark, path)):
+        raise FileNotFoundError(f"There is no dataset at {path}.")
+    return latest
+
+
+def load_dataset(spark: SparkSession, path: str, line_breaks: bool = True, version: int | None = None) -> DataFrame:
+    """Load what `write_dataset` wrote last, or an earlier `version`, or another tool's file or folder of parts.
 
     CSV columns are typed by their names, and unknown ones load as numeric features. A cell that is neither
     missing nor of its column's type fails the job that reads it. For `line_breaks`, see `read_csv`. A missing path
     raises `FileNotFoundError`; one that exists under another extension, `UnknownFormatError`.
     """
-    if not exists(spark, path):
-        raise FileNotFoundError(f"There is no dataset at {path}.")
+    if version is None:
+        version = latest_version(spark, path)
+    elif not _is_finished(spark, path, version):
+        raise FileNotFoundError(f"There is no version {version} at {path}.")
+    location = path if version is None else _version_folder(path, version)
     if dataset_format(path) == "csv":
-        return _typed_by_name(read_csv(spark, path, line_breaks=line_breaks), _KNOWN_TYPES)
-    return spark.read.parquet(path)
+        return _typed_by_name(read_csv(spark, location, line_breaks=line_breaks), _KNOWN_TYPES)
+    return spark.read.parquet(location)

@@ -11,6 +11,8 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Writer options that leave `_SUCCESS` in a finished folder, whatever the cluster's default is.
+MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _folders_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("folders_in_scope", default=None)
 

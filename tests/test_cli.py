@@ -6,6 +6,7 @@ import pytest
 
 from pregame.cli import main
 from pregame.models import specs
+from pregame.plans.tracking import Tracker
 from pregame.queries import mining_sql
 from pregame.sources.datasets import load_dataset
 from tests.support import assert_same_rows, run_sql
@@ -37,6 +38,8 @@ def test_resume_train_and_predict(spark, awkward_dir, tmp_path, capsys, monkeypa
     assert printed.count("pooled_60-40") == printed.count("temporal_holdout") == 6
     models = sorted((tmp_path / "trial" / "models").iterdir())
     assert len(models) == 12
+    versions = Tracker(spark, str(tmp_path), "trial").records().where("entry = 'dataset_version'")
+    assert tuples(versions, "entry_value") == [(1,)] * 12
 
     run("predict", model=models[0], dataset=dataset, out=tmp_path / "scored.parquet")
     scored = load_dataset(spark, str(tmp_path / "scored.parquet"))

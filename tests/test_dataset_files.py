@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from pregame.session import settings
 from pregame.sources.datasets import UnknownFormatError, load_dataset, write_dataset
@@ -32,6 +33,40 @@ def test_only_earlier_output_is_replaced(spark, tmp_path, name):
     assert other.read_text() == "keep me"
 
 
+@pytest.mark.parametrize("name", ["d.parquet", "d.csv"])
+def test_a_dataset_is_rewritten_from_itself_and_no_earlier_file_is_touched(spark, tmp_path, name):
+    path = str(tmp_path / name)
+    write_dataset(make_dataset(spark, {"row_id": 1}), path)
+    earlier, files = load_dataset(spark, path), {file: file.read_bytes() for file in tmp_path.rglob("part-*")}
+    assert write_dataset(earlier.withColumn("row_id", F.col("row_id") + 1), path) == f"{path}/version=2"
+    assert tuples(load_dataset(spark, path), "row_id") == [(2,)]
+    assert tuples(earlier, "row_id") == tuples(load_dataset(spark, path, version=1), "row_id") == [(1,)]
+    assert files and all(file.read_bytes() == content for file, content in files.items())
+    with pytest.raises(FileNotFoundError, match="no version 3"):
+        load_dataset(spark, path, version=3)
+
+
+def test_a_write_that_failed_or_was_stopped_is_never_loaded(spark, tmp_path):
+    path, stopped = str(tmp_path / "d.csv"), tmp_path / "d.csv" / "version=8"
+    stopped.mkdir(parents=True)
+    (stopped / "part-0.csv").write_text("row_id\n99\n")
+    with pytest.raises(FileNotFoundError):
+        load_dataset(spark, path)
+
+    write_dataset(make_dataset(spark, {"row_id": 1}), path)
+    with pytest.raises(Exception, match="gave up"):
+        write_dataset(spark.range(4).selectExpr("if(id < 3, id, raise_error('gave up')) AS row_id"), path)
+    assert tuples(load_dataset(spark, path), "row_id") == [(1,)]
+    write_dataset(make_dataset(spark, {"row_id": 2}), path)
+    assert tuples(load_dataset(spark, path), "row_id") == [(2,)]
+
+
+def test_plain_readers_and_writers_exchange_folders_of_parts_with_the_library(spark, tmp_path):
+    dataset = make_dataset(spark, {"row_id": 1})
+    spark.read.parquet(write_dataset(dataset, str(tmp_path / "own.pq"))).write.parquet(str(tmp_path / "plain.pq"))
+    assert tuples(load_dataset(spark, str(tmp_path / "plain.pq"))) == tuples(dataset)
+
+
 def test_csv_has_one_empty_cell_for_null_nan_and_empty_text(spark, tmp_path):
     write_dataset(make_dataset(spark, {"event": "", "mean_rating": math.nan}), str(tmp_path / "d.csv"))
     assert tuples(load_dataset(spark, str(tmp_path / "d.csv")), "event", "mean_rating", "game_url") == [(None,) * 3]
