@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pregame.functions import quoted
 from pregame.functions.ratings import expected_score, rating_comparison
 from pregame.operators.appearances import with_players
 from pregame.operators.form import attach_form
@@ -94,7 +95,7 @@ def apply_blocks(games: DataFrame, blocks: Sequence[FeatureBlock]) -> DataFrame:
         missing = [name for name in wanted if name not in computed.columns]
         if missing:
             raise ValueError(f"Block {block.name!r} did not return {', '.join(missing)}.")
-        games = computed.select(*wanted)
+        games = computed.select(*map(quoted, wanted))
     return games
 
 

@@ -15,6 +15,7 @@ from pregame.operators.documents import parse_documents
 from pregame.operators.features import DEFAULT_BLOCKS, FeatureBlock
 from pregame.operators.fetching import with_is_gone
 from pregame.operators.filters import BLITZ_CHESS, KEPT, GameFormat, audit, distinct_accounts
+from pregame.operators.leakage import require_leak_free
 from pregame.operators.skew import first_per_key, lookup
 from pregame.operators.traversal import POSITION, Walk
 from pregame.plans.dataset import Dataset
@@ -36,7 +37,11 @@ class FailedDownloadError(LookupError):
 
 @dataclass(frozen=True)
 class MiningOptions:
-    """What to mine and how strictly. `extra_fields` are further members of a game that `blocks` read."""
+    """What to mine and how strictly. `extra_fields` are further members of a game that `blocks` read.
+
+    With `check_leakage`, the blocks are audited on the mined games, and a leak stops the job before the dataset is
+    written. `known_afterwards` tells that audit which of the extra fields are filled in only after a game.
+    """
 
     drop_removed_accounts: bool = True
     skip_missing_events: bool = False
@@ -44,6 +49,8 @@ class MiningOptions:
     extra_fields: Mapping[str, str] | None = None
     game_format: GameFormat = BLITZ_CHESS
     base_url: str = TOURNAMENT_URL
+    check_leakage: bool = False
+    known_afterwards: Sequence[str] = ()
 
 
 DEFAULT_OPTIONS = MiningOptions()
@@ -119,6 +126,8 @@ def _mine(walk: Walk, out: str, options: MiningOptions) -> MiningReport:
         lambda: _missing_documents(walk, options),
     )
     dataset = Dataset(games, removals if options.drop_removed_accounts else None, options.blocks, options.game_format)
+    if options.check_leakage:
+        require_leak_free(dataset.judged, dataset.blocks, known_afterwards=options.known_afterwards)
     by_label = audit(dataset.judged, "label")
     counts, n_removed, _ = side_by_side(
         spark, by_label.collect, removals.count, lambda: write_dataset(dataset.rows.drop("seq"), out)

@@ -9,6 +9,7 @@ import pytest
 from pregame.functions.clocks import base_seconds
 from pregame.functions.urls import TOURNAMENT_URL
 from pregame.operators.features import FeatureBlock
+from pregame.operators.leakage import LeakageError
 from pregame.operators.rosters import reconcile_rosters
 from pregame.plans.mining import (
     FailedDownloadError,
@@ -92,6 +93,18 @@ def test_options_keep_removed_accounts_and_feed_new_fields_to_blocks(spark, stor
     assert tuples(load_dataset(spark, report.path), "game_url", "base") == [("a", 180), ("b", 180), ("c", 180)]
 
 
+def test_a_leaking_block_stops_a_guarded_job_and_leaves_the_earlier_dataset_in_place(spark, store, tmp_path):
+    def mine(value, **options):
+        block = FeatureBlock("own", ("own",), lambda games: games.selectExpr("*", f"{value} AS own"), False)
+        options = MiningOptions(blocks=[block], extra_fields={"time_control": "string"}, check_leakage=True, **options)
+        return mine_dataset(events(spark, "cup"), str(store), str(tmp_path / "games.parquet"), options)
+
+    report = mine("length(time_control)")
+    with pytest.raises(LeakageError, match=r"own in 3 game\(s\)"):
+        mine("coalesce(length(label), length(time_control))", known_afterwards=["time_control"])
+    assert tuples(load_dataset(spark, report.path), "game_url", "own") == [("a", 5), ("c", 5)]
+
+
 def test_a_missing_tournament_or_an_unknown_extension_stops_before_writing(spark, store, tmp_path):
     with pytest.raises(MissingTournamentError, match="lost"):
         mine_dataset(events(spark, "cup", "lost"), str(store), str(tmp_path / "games.parquet"))
