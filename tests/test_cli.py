@@ -9,7 +9,7 @@ from pregame.models import specs
 from pregame.plans.tracking import Tracker
 from pregame.queries import mining_sql
 from pregame.sources.datasets import load_dataset
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, tuples
 
 
 def test_resume_train_and_predict(spark, awkward_dir, tmp_path, capsys, monkeypatch):
