@@ -47,7 +47,9 @@ _BANDS = 32
 _LABEL_ZONES = 65_536
 _LEAST_BLOCK = 1024
 
-_INDEX = "vec_id bigint, label bigint, vector array<bigint>, norm double, angles array<double>, frame_angles array<float>"
+_INDEX = (
+    "vec_id bigint, label bigint, vector array<bigint>, norm double, angles array<double>, frame_angles array<float>"
+)
 _POSITIVES = ("anchor_id", "positive_id", "positive_score")
 _NEGATIVES = (*_POSITIVES, "negative_id", "negative_score")
 
