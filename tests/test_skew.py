@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pregame.operators import dedup, form, running
 from pregame.operators.appearances import appearances
 from pregame.operators.components import connected_components, linked_copies
-from pregame.operators.skew import lookup
+from pregame.operators.skew import colocated, lookup
 from pregame.queries import datasets, evaluation, games, mining, players
 from pregame.schemas import SIDE_FIELDS
 from pregame.session import TASK_ROWS_SETTING, settings
@@ -113,3 +113,12 @@ def test_bodies_and_move_text_are_not_shuffled(spark, sample_dir, capsys, query)
 )
 def test_splits_and_metrics_shuffle_no_rows(spark, sample_dir, query, shuffles):
     assert final_plan(query(spark, sample_dir)).count("Exchange") == shuffles
+
+
+def test_colocation_keeps_groups_together_but_never_gathers_a_dominant_one(spark, tiny_tasks):
+    before = spark.conf.getAll
+    for key, most_tasks in (("id % 40", 1), ("if(id % 2 = 0, 0, id)", 4)):
+        with colocated(spark.range(0, 400, 1, 4).selectExpr(f"{key} AS key"), "key") as rows:
+            tasks = rows.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+            assert tasks.agg(F.max("count")).first()[0] == most_tasks
+        assert not rows.is_cached and spark.conf.getAll == before
