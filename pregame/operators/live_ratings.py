@@ -76,12 +76,14 @@ def _replay_by_joins(sides: DataFrame, k_factor: float) -> DataFrame:
     live = LoopState(sides.groupBy(*entry).agg(F.min_by("rating", F.struct("round_number", "seq")).alias("live")))
     results = work_folder(spark, "live-ratings")
     for number in range(1, rounds.agg(F.max("step")).first()[0] + 1):
-        games = lookup(by_step.where(F.col("step") == number), live.rows, entry)
-        others = live.rows.selectExpr("event", "player AS opponent", "live AS other")
+        # Ratings pack so well that Spark would broadcast them, which gathers all of them in one process every round.
+        ratings = live.rows.hint("merge")
+        games = lookup(by_step.where(F.col("step") == number), ratings, entry)
+        others = ratings.selectExpr("event", "player AS opponent", "live AS other")
         move = k_factor * F.avg(F.col("score") - expected_score("live", "other"))
         moved = lookup(games, others, ["event", "opponent"]).groupBy("event", "round_number", "player")
         moved = moved.agg(F.max("live").alias("rating_before"), (F.max("live") + move).alias("rating_after"))
         moved.write.parquet(f"{results}/{number}")
         moved = spark.read.schema(_RESULT).parquet(f"{results}/{number}")
-        live.advance(live.rows.join(moved, entry, "left").selectExpr(*entry, "coalesce(rating_after, live) AS live"))
+        live.advance(ratings.join(moved, entry, "left").selectExpr(*entry, "coalesce(rating_after, live) AS live"))
     return spark.read.schema(_RESULT).parquet(results, recursiveFileLookup=True)

@@ -13,6 +13,7 @@ from pregame.queries import games_sql, players
 from pregame.session import TASK_ROWS_SETTING, settings
 from tests.brute_force import find_zero
 from tests.support import DRAW, make_games, run_sql, tuples
+from tests.work_done import many_games, work_done
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +69,11 @@ def test_live_ratings_equal_a_replay_game_by_game(spark, awkward_dir, contests,
 @pytest.mark.parametrize("operator", [fit_strengths, live_ratings])
 def test_no_contests_give_no_rows(spark, operator):
     assert operator(make_games(spark, {"black_username": "ANN"})).isEmpty()
+
+
+def test_the_live_ratings_of_a_large_event_stay_on_the_executors(spark):
+    names = {"white_username": "md5(string(id))", "black_username": "md5(string(-1 - id))"}
+    games = many_games(spark, 20_000, event="'open'", round_number="1 + id % 2", **names)
+    with settings(spark, {TASK_ROWS_SETTING: 1000}), work_done(spark) as work:
+        assert live_ratings(games).count() == 40_000
+    assert 0 < work.result_bytes < 32 * 40_000, "less than one copy of the names"
