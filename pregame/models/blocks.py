@@ -1,7 +1,7 @@
 """Rows cached on the executors as NumPy blocks, for fits that pass over them many times.
 
 In a pass every task reduces its blocks to arrays of a fixed size, such as a gradient or a histogram,
-and Spark adds those up. This is the library's one use of RDDs: the blocks are opaque, so planning a
+and Spark adds those up. The cache is an RDD, because the blocks are opaque, so planning a
 query for each of hundreds of passes would only double their latency. A lost block is recomputed from
 its lineage.
 """
@@ -18,7 +18,7 @@ from typing import Any, Self
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pregame.operators.skew import spread
 from pregame.storage import shared_folder
@@ -27,6 +27,7 @@ from pregame.storage import shared_folder
 _FAN_IN = 32
 # Fewer rows than this do not pay for a task of their own.
 _MIN_TASK_ROWS = 10_000
+_MAX_TASK_ROWS = 4_000_000
 _UPDATES_PER_CHECKPOINT = 25
 # Blocks are bytes already. At a serialized level Spark would compress them, and unpack them in every pass.
 _LEVEL = StorageLevel.MEMORY_AND_DISK_DESER
@@ -36,6 +37,12 @@ def _add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
     return [one + other for one, other in zip(left, right, strict=True)]
 
 
+def even_tasks(spark: SparkSession, n_rows: int) -> int:
+    """Over how many tasks to deal out cached rows: one per core, or as many waves of them as keep each in bounds."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(math.ceil(n_rows / _MIN_TASK_ROWS), cores * math.ceil(n_rows / (cores * _MAX_TASK_ROWS))))
+
+
 def _measured(measure: Callable[[Any], list[np.ndarray]], block: Any) -> list[np.ndarray]:
     # A worker collects garbage after every task, and walking its imported libraries takes longer than a short pass.
     if not gc.get_freeze_count():
@@ -43,19 +50,40 @@ def _measured(measure: Callable[[Any], list[np.ndarray]], block: Any) -> list[np
     return measure(block)
 
 
+def _merged(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[dict[str, np.ndarray]]:
+    """The columns of as many successive batches as it takes to reach `n_rows`, again and again."""
+    for first in (batches := iter(batches)):
+        held, size = [first], len(first)
+        while size < n_rows and (batch := next(batches, None)) is not None:
+            held.append(batch)
+            size += len(batch)
+        yield {
+            name: np.concatenate([batch[name].to_numpy(zero_copy_only=False) for batch in held])
+            for name in first.schema.names
+        }
+
+
 class Blocks:
     """About `n_rows` rows as blocks, which `convert` makes from batches of `{column: array}`.
 
+    With `block_rows`, the rows are dealt out evenly and gathered in batches of about that size. That costs a shuffle,
+    and pays where very many passes each wait for their slowest task.
+
     Use it in a `with` statement, which releases the cache.
     """
 
-    def __init__(self, rows: DataFrame, n_rows: int, convert: Callable[[dict[str, np.ndarray]], Any]) -> None:
+    def __init__(
+        self, rows: DataFrame, n_rows: int, convert: Callable[[dict[str, np.ndarray]], Any], block_rows: int = 0
+    ) -> None:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
+            for columns in _merged(batches, block_rows):
                 yield pa.record_batch({"block": [pickle.dumps(convert(columns))]})
 
-        packed = spread(rows, math.ceil(n_rows / _MIN_TASK_ROWS)).mapInArrow(pack, "block binary")
+        if block_rows:
+            rows = rows.repartition(even_tasks(rows.sparkSession, n_rows))
+        else:
+            rows = spread(rows, math.ceil(n_rows / _MIN_TASK_ROWS))
+        packed = rows.mapInArrow(pack, "block binary")
         self._spark = rows.sparkSession
         self._blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(_LEVEL)
         self._n_partitions = self._blocks.getNumPartitions()

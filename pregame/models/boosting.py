@@ -5,8 +5,9 @@ the second-order method of Chen and Guestrin (2016) instead. Tasks add up gradie
 and bin; the splits are read off those sums, whose size does not depend on the number of rows.
 
 Every level of a round is grown on that round's own gradients, in a pass of its own. A pass adds up only the
-lighter child of each node, because its sibling's sums are the rest of their parent's. The gradients are cached for
-the length of their round. Node numbers are not, since finding them again costs less than storing a block.
+lighter child of each node, because its sibling's sums are the rest of their parent's. The cached rows are rewritten in
+every round, so they hold only bundled bins, labels, hashes and margins. Gradients and node numbers are found again
+in each pass, and models that train on the same rows share all but their margins.
 """
 
 from __future__ import annotations
@@ -22,12 +23,14 @@ from pyspark.sql import DataFrame
 from pregame.functions import quoted
 from pregame.models.base import FitJob, Learner, Model
 from pregame.models.blocks import Blocks
+from pregame.models.bundles import bundled, unbundled
 from pregame.models.examples import ROW_HASH, Examples, log_softmax, shared_columns
 from pregame.models.trees import NO_SPLIT, BoostedModel, add_rounds, descend, level_nodes, start_margins, to_bins
 
-# Cached margins and gradients are brought up to date this often, which is once a round at the default depth.
+# Cached margins are brought up to date this often, which is once a round at the default depth.
 # A pass that finds them behind catches up by itself.
 _PASSES_PER_UPDATE = 4
+_BLOCK_ROWS = 120_000
 
 # Gradients are rounded to multiples of this, so that their sums are exact in any order, and rounding
 # cannot break a tie between two splits differently from one run to the next.
@@ -65,53 +68,73 @@ def _label_shares(job: FitJob) -> np.ndarray:
 
 
 def _binned(setups: list[tuple[Examples, list, np.ndarray]], columns: dict[str, np.ndarray]) -> list[dict]:
-    """A block: for each model, the bins, label codes, hashes and starting margins of its training rows."""
-    block = []
+    """A block: for each model, the bundled bins, label codes, hashes and starting margins of its training rows."""
+    block, views = [], [(examples, edges) for examples, edges, _ in setups]
     for examples, edges, start in setups:
         x, codes = examples.take(columns)
-        hashes = columns[ROW_HASH][examples.chosen(columns)].view(np.uint64)
-        rows = {"bins": to_bins(x, edges), "codes": codes.astype(np.uint8), "hashes": hashes}
-        block.append({**rows, "margins": start_margins(start, x), "round": None})
+        if (first_alike := views.index((examples, edges))) < len(block):
+            rows = block[first_alike]
+        else:
+            hashes = columns[ROW_HASH][examples.chosen(columns)].view(np.uint64)
+            rows = {"bundles": bundled(to_bins(x, edges)), "codes": codes.astype(np.uint8), "hashes": hashes}
+        block.append({**rows, "margins": start_margins(start, x)})
     return block
 
 
-def _in_round(rows: dict, request: SimpleNamespace | None) -> dict | None:
-    """`rows` with the `margins`, the sample and the `moments` of the requested round. A finished model needs none."""
-    if request is None:
-        return None
-    if rows["round"] == request.round:
-        return rows
-    margins = add_rounds(rows["margins"], rows["bins"], *request.newer_rounds)
-    p = np.exp(log_softmax(margins))
-    # Gradient and curvature, in whole grains, are the two parts of one number, so that one addition sums both.
-    moments = np.empty(p.shape, np.complex64)
-    moments.real = np.rint((p - (rows["codes"] == np.arange(len(p), dtype=np.uint8)[:, None])) / _GRAIN)
-    # All classes step at once, so each takes twice its own curvature, which bounds the joint one.
-    moments.imag = np.rint(2 * p * (1 - p) / _GRAIN)
-    # A row's hash times the round's odd salt is uniform again, and the same in any retry.
-    is_sampled = rows["hashes"] * request.row_salt <= request.row_sample * 2.0**64
-    return {**rows, "round": request.round, "margins": margins, "moments": moments, "is_sampled": is_sampled}
+def _margins(rows: dict, request: SimpleNamespace) -> np.ndarray:
+    """The margins of `rows` at the start of the requested round."""
+    feature, cut, value = request.newer_rounds
+    if not len(feature):
+        return rows["margins"]
+    return add_rounds(rows["margins"], unbundled(rows["bundles"], feature), feature, cut, value)
+
 
+def _advanced(requests: Sequence, block: list[dict]) -> list[dict | None]:
+    """The block in the requested rounds. A finished model needs no rows."""
+    return [request and {**rows, "margins": _margins(rows, request)} for rows, request in zip(block, requests)]
 
-def _advanced(requests: Sequence, block: list[dict]) -> list[dict]:
-    return list(map(_in_round, block, requests))
+
+def _moments(log_p: np.ndarray, is_true: np.ndarray) -> np.ndarray:
+    """Gradient and curvature, in whole grains, as the two parts of one number, so that one addition sums both."""
+    p, moments = np.exp(log_p), np.empty(len(log_p), complex)
+    moments.real = np.rint((p - is_true) * (1 / _GRAIN))
+    # All classes step at once, so each takes twice its own curvature, which bounds the joint one.
+    moments.imag = np.rint(p * (1 - p) * (2 / _GRAIN))
+    return moments
 
 
 def _histogram(rows: dict, request: SimpleNamespace) -> np.ndarray:
-    """Sums of gradient and curvature by class, sampled column, wanted node and bin."""
-    places, n_bins = descend(rows["bins"], request.feature, request.cut, request.level), request.n_bins
-    sums = np.zeros((*request.columns.shape, max(1, 2**request.level // 2) * n_bins), complex)
-    for label, (columns, wanted, place) in enumerate(zip(request.columns, request.wanted, places)):
-        chosen = np.flatnonzero(rows["is_sampled"] & wanted.take(place))
-        moments = rows["moments"][label].take(chosen).astype(complex)
-        first_cell = (place.take(chosen) >> 1).astype(np.intp) * n_bins
-        for cells, column in zip(sums[label], columns):
-            np.add.at(cells, first_cell + rows["bins"][column].take(chosen), moments)
-    return _GRAIN * np.stack([sums.real, sums.imag]).reshape(2, *request.columns.shape, -1, n_bins)
+    """Sums of gradient and curvature, in grains, by class, sampled column, wanted node and bin."""
+    bundles, n_nodes, n_bins = rows["bundles"], max(1, 2**request.level // 2), request.n_bins
+    bins = unbundled(bundles, request.feature[:, : 2**request.level - 1])
+    places, log_p = descend(bins, request.feature, request.cut, request.level), log_softmax(_margins(rows, request))
+    # A row's hash times the round's odd salt is uniform again, and the same in any retry.
+    is_sampled = rows["hashes"] * request.row_salt <= request.row_sample * 2.0**64
+    left_out = None if request.level else np.flatnonzero(~is_sampled)
+    sums, first_bin = np.zeros((len(places), len(bins), n_nodes * n_bins), complex), n_bins * np.arange(n_nodes)
+    for label, (wanted, place) in enumerate(zip(request.wanted, places)):
+        if request.level:
+            is_wanted = (place == np.flatnonzero(wanted).astype(np.uint8)[:, None]).any(axis=0)
+            chosen = partial(np.take, indices=np.flatnonzero(is_sampled & is_wanted), mode="clip")
+        else:
+            # Nearly all rows reach the root, so blanking the others is cheaper than picking these.
+            chosen = np.asarray
+        moments = _moments(chosen(log_p[label]), chosen(rows["codes"]) == label)
+        if not request.level:
+            moments[left_out] = 0
+        node = (chosen(place) >> 1).astype(np.intp) if n_nodes > 1 else np.intp(0)
+        for bundle in bundles:
+            size = bundle.bins.shape[1]
+            cells = np.zeros(n_nodes * size, complex)
+            np.add.at(cells, node * size + chosen(bundle.combination), moments)
+            for feature, own in zip(bundle.features, bundle.bins):
+                np.add.at(sums[label, feature], (first_bin[:, None] + own).ravel(), cells)
+    sums = sums[np.arange(len(sums))[:, None], request.columns]
+    return np.stack([sums.real, sums.imag]).astype(np.int64).reshape(2, *request.columns.shape, -1, n_bins)
 
 
 def _histograms(requests: Sequence, block: list[dict]) -> list[np.ndarray]:
-    return [_histogram(rows, request) for rows, request in zip(_advanced(requests, block), requests) if request]
+    return [_histogram(rows, request) for rows, request in zip(block, requests) if request]
 
 
 class _Forest:
@@ -221,12 +244,13 @@ def boost(rows: DataFrame, jobs: Sequence[FitJob], starts: Sequence[np.ndarray])
     forests = list(map(_Forest, jobs, edges, starts))
     setups = list(zip(views, edges, starts))
     n_passes = max(job.learner.rounds * job.learner.depth for job in jobs)
-    with Blocks(columns, sum(job.training.size for job in jobs), partial(_binned, setups)) as blocks:
+    n_rows = max(job.training.size for job in jobs)
+    with Blocks(columns, n_rows, partial(_binned, setups), _BLOCK_ROWS) as blocks:
         for done in range(1, n_passes + 1):
             requests = [forest.request() for forest in forests]
             growing = [forest for forest in forests if forest.is_growing]
             for forest, histogram in zip(growing, blocks.sum(partial(_histograms, requests)), strict=True):
-                forest.grow(histogram)
+                forest.grow(_GRAIN * histogram)
             if done % _PASSES_PER_UPDATE == 0:
                 blocks.update(partial(_advanced, [forest.hand_over() for forest in forests]))
     return [forest.model for forest in forests]
