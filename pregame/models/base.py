@@ -21,6 +21,9 @@ class Model(ABC):
     labels: list[str]
     features: list[str]
 
+    # Whether predicting a row costs far more than shuffling it.
+    is_costly: ClassVar[bool] = False
+
     @abstractmethod
     def with_probabilities(self, rows: DataFrame, column: str) -> DataFrame:
         """Add `column`, an array with one probability for each of `labels`."""

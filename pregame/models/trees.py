@@ -10,7 +10,7 @@ from __future__ import annotations
 import dataclasses
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +72,8 @@ class BoostedModel(Model):
     gain: np.ndarray
     value: np.ndarray
 
+    is_costly: ClassVar[bool] = True
+
     def __post_init__(self) -> None:
         self.start, self.gain, self.value = (np.asarray(a, float) for a in (self.start, self.gain, self.value))
         self.feature, self.cut = np.asarray(self.feature, np.int32), np.asarray(self.cut, np.uint8)

@@ -58,7 +58,11 @@ def predict_runs(rows: DataFrame, runs: Sequence[Run], on_training_rows: bool =
     parts = []
     for split in dict.fromkeys(run.split for run in runs):
         scored, answers = rows.where(split.is_train if on_training_rows else split.is_test), []
-        for run in (run for run in runs if run.split is split):
+        own = [run for run in runs if run.split is split]
+        if any(run.model.is_costly for run in own):
+            # A held-out event lies in a few files, whose tasks would do all the work.
+            scored = scored.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        for run in own:
             column = f"_probabilities_{len(answers)}"
             scored = run.model.with_probabilities(scored, column)
             answers.append(f"struct('{run.run_id}' AS run_id, {', '.join(run.model.aligned(column))})")

@@ -4,6 +4,7 @@ import pickle
 
 import numpy as np
 from numpy.testing import assert_array_equal
+from pyspark.sql import functions as F
 
 from pregame.models import boosting
 from pregame.models.blocks import Blocks, even_tasks
@@ -11,7 +12,8 @@ from pregame.models.boosting import BoostedTrees
 from pregame.models.bundles import bundled, unbundled
 from pregame.models.examples import ROW_HASH, Examples
 from pregame.models.specs import ModelSpec
-from pregame.plans.experiments import fit_model
+from pregame.operators.splits import Split
+from pregame.plans.experiments import fit_model, fit_runs, predict_runs
 
 
 def related_rows(spark, n_rows):
@@ -46,3 +48,9 @@ def test_rows_of_one_file_become_one_large_block_per_task(spark):
     with Blocks(rows, 200_000, dict, block_rows=200_000) as blocks:
         (sums,) = blocks.sum(lambda block: [float(len(block["id"])) ** np.arange(3)])
     assert sums[:2].tolist() == [n_tasks, 200_000] and sums[2] < 1.01 * 200_000**2 / n_tasks
+
+
+def test_held_out_rows_of_one_file_are_predicted_on_all_cores(spark):
+    rows, split = related_rows(spark, 2000), Split("last", F.expr("row_id < 1000"), F.expr("row_id >= 1000"))
+    predicted = predict_runs(rows, fit_runs(rows, [ModelSpec("m", BoostedTrees(1, 1), ["a"])], [split]))
+    assert (predicted.count(), predicted.rdd.getNumPartitions()) == (1000, spark.sparkContext.defaultParallelism)
