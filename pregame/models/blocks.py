@@ -11,8 +11,9 @@ from __future__ import annotations
 import gc
 import math
 import pickle
+import zlib
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import Any, Self
 
 import numpy as np
@@ -24,7 +25,7 @@ from pregame.operators.skew import spread
 from pregame.storage import shared_folder
 
 # No process adds up more partial results than this.
-_FAN_IN = 32
+_FAN_IN = 16
 # Fewer rows than this do not pay for a task of their own.
 _MIN_TASK_ROWS = 10_000
 _MAX_TASK_ROWS = 4_000_000
@@ -43,11 +44,40 @@ def even_tasks(spark: SparkSession, n_rows: int) -> int:
     return max(1, min(math.ceil(n_rows / _MIN_TASK_ROWS), cores * math.ceil(n_rows / (cores * _MAX_TASK_ROWS))))
 
 
-def _measured(measure: Callable[[Any], list[np.ndarray]], block: Any) -> list[np.ndarray]:
+def _packed(sums: list[np.ndarray]) -> list:
+    """`sums` for the way out of a task. Of whole numbers only the bytes in use travel."""
+
+    def pack(values: np.ndarray) -> tuple:
+        flat = values.ravel()
+        used = flat[flat != 0]
+        # With the sign in the lowest bit, the high bytes of small numbers are zero, and are put side by side.
+        planes = ((used << 1) ^ (used >> 63)).astype("<i8").view(np.uint8).reshape(-1, 8).T
+        return values.shape, np.packbits(flat != 0), zlib.compress(planes.tobytes(), 1)
+
+    return [pack(values) if isinstance(values, np.ndarray) and values.dtype == np.int64 else values for values in sums]
+
+
+def _unpacked(sums: list) -> list[np.ndarray]:
+    def unpack(shape: tuple, is_used: np.ndarray, planes: bytes) -> np.ndarray:
+        used = np.frombuffer(zlib.decompress(planes), np.uint8).reshape(8, -1).T.ravel().view("<u8")
+        values = np.zeros(math.prod(shape), np.uint64)
+        values[np.unpackbits(is_used, count=len(values)).view(bool)] = (used >> 1) ^ -(used & 1)
+        return values.view(np.int64).reshape(shape)
+
+    return [unpack(*values) if isinstance(values, tuple) else values for values in sums]
+
+
+def _add_packed(left: list, right: list) -> list[np.ndarray]:
+    return _add(_unpacked(left), _unpacked(right))
+
+
+def _measured(measure: Callable[[Any], list[np.ndarray]], blocks: Iterator) -> Iterator[list]:
     # A worker collects garbage after every task, and walking its imported libraries takes longer than a short pass.
     if not gc.get_freeze_count():
         gc.freeze()
-    return measure(block)
+    sums = map(measure, blocks)
+    if (first := next(sums, None)) is not None:
+        yield _packed(reduce(_add, sums, first))
 
 
 def _merged(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[dict[str, np.ndarray]]:
@@ -92,14 +122,15 @@ class Blocks:
 
     def sum(self, measure: Callable[[Any], list[np.ndarray]]) -> list[np.ndarray]:
         """The sums over all blocks of the arrays that `measure` returns for one."""
-        parts, partitions = self._blocks.map(partial(_measured, measure)), self._n_partitions
+        parts, partitions = self._blocks.mapPartitions(partial(_measured, measure)), self._n_partitions
         if partitions <= _FAN_IN:
-            totals = parts.reduce(_add)
+            totals = parts.reduce(_add_packed)
         else:
-            totals = parts.treeReduce(_add, depth=math.ceil(math.log(partitions, _FAN_IN)))
+            depth = math.ceil(math.log(partitions, _FAN_IN))
+            totals = parts.treeReduce(lambda left, right: _packed(_add_packed(left, right)), depth)
         while self._superseded:
             self._superseded.pop().unpersist()
-        return totals
+        return _unpacked(totals)
 
     def update(self, change: Callable[[Any], Any]) -> None:
         """Replace every block by its `change`, in the course of the next pass."""
