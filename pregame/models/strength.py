@@ -1,30 +1,41 @@
 """Every player's strength from all results at once: a Bradley-Terry model with an L2 penalty.
 
 There is one parameter per player, so the optimizer must not need them in one place. It is L-BFGS in its
-vector-free form (Chen, Wang and Zhou, 2014). Each player's row holds their part of the last few steps and
+vector-free form (Chen, Wang and Zhou, 2014). Each part of the players holds its share of the last few steps and
 gradients, the next step is a list of weights on those, and only their inner products come back.
+
+The parts, and even tiles of the pairings, stay cached on the executors as NumPy arrays. A pass shuffles just two
+numbers for each player of a tile: their strength on the way there, and their gradient on the way back.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pregame.functions.ratings import ELO_SCALE
+from pregame.models.blocks import even_tasks
 from pregame.operators.appearances import contests
-from pregame.operators.skew import salts_needed
+from pregame.operators.running import with_place
+from pregame.operators.skew import lookup, salts_needed
 from pregame.schemas import COLOURS
-from pregame.storage import LoopState, staged
+from pregame.storage import staged
 
 MEAN_RATING = 2500.0
 
 _MAX_PASSES = 2000
 # A player's history is this many numbers: steps, each followed by the gradient after it, oldest first.
 _HISTORY = 24
+_PASSES_PER_CHECKPOINT = 10
+_LEVEL = StorageLevel.MEMORY_AND_DISK_DESER
 
 # Takes a step given as weights on the history, which then drops its oldest step and gradient. Returns the
 # objective, and the inner products of the new step and of the new gradient with the whole new history.
@@ -41,28 +52,141 @@ def fit_strengths(games: DataFrame, tolerance: float = 1e-8) -> DataFrame:
         .groupBy(F.col("white_player").alias("white"), F.col("black_player").alias("black"))
         .agg(F.count("*").alias("n"), F.sum("score").alias("points"))
     )
-    # Steps are in units of a guess at the curvature, which puts regulars and one-time players on one scale.
-    state = LoopState(
-        pairings.select(F.explode(F.array(*COLOURS)).alias("player"), "n")
-        .groupBy("player")
-        .agg(F.sum("n").alias("n_games"), F.expr("pow(1 + sum(n) / 5, -0.5) AS unit"))
-        .withColumns({"strength": F.lit(0.0), "history": F.array_repeat(F.lit(0.0), _HISTORY)})
-    )
-    # Only the players are shuffled for the first join of a pass, since the pairings are kept dealt out for it.
-    salts = {colour: _salts(pairings, colour) for colour in COLOURS}
-    salted = pairings.withColumns({f"{colour}_salt": F.pmod(F.hash(*COLOURS), salts[colour]) for colour in COLOURS})
-    salted = salted.repartition("white", "white_salt").sortWithinPartitions("white", "white_salt").persist()
+    sides = pairings.select(F.explode(F.array(*COLOURS)).alias("player"), "n")
+    players = staged(with_place(staged(sides.groupBy("player").agg(F.sum("n").alias("n_games"))), ["player"]))
+    numbered, n_parts = pairings, even_tasks(games.sparkSession, pairings.count())
+    for colour in COLOURS:
+        places = players.selectExpr(f"player AS {colour}", f"place AS {colour}_place").hint("merge")
+        numbered = lookup(numbered, places, [colour], salts=salts_needed(pairings, [colour])).drop(colour)
+    tiles = _dealt_out(numbered, F.xxhash64("white_place", "black_place"), n_parts, partial(_tile, n_parts))
+    fit = _Fit(tiles, _dealt_out(players.drop("player"), F.col("place"), n_parts, _part))
     try:
-        _minimize(lambda weights: _move(state, salted, salts, weights), tolerance)
+        _minimize(fit.move, tolerance)
+        found = fit.parts.values().flatMap(lambda part: zip(part["place"].tolist(), part["strength"].tolist()))
+        strengths = staged(games.sparkSession.createDataFrame(found, "place bigint, strength double"))
     finally:
-        salted.unpersist()
+        fit.release()
     rating = MEAN_RATING + F.col("strength") * (ELO_SCALE / math.log(10))
-    return state.rows.select("player", "n_games", rating.alias("fitted_rating"))
+    return players.join(strengths.hint("merge"), "place").select("player", "n_games", rating.alias("fitted_rating"))
+
+
+def _dealt_out(rows: DataFrame, by: Column, n_parts: int, convert: Callable[[dict], dict]) -> RDD:
+    """For each remainder of `by`, in a partition of its own: that number, and what `convert` makes of its columns."""
+
+    def pack(key: tuple, table: pa.Table) -> pa.Table:
+        block = convert({name: table[name].to_numpy() for name in table.column_names})
+        return pa.table({"number": [key[0].as_py()], "block": [pickle.dumps(block)]})
+
+    numbered = rows.withColumn("number", F.pmod(by, F.lit(n_parts))).repartition(n_parts, "number")
+    packed = numbered.groupBy("number").applyInArrow(pack, "number bigint, block binary")
+    return packed.rdd.map(lambda row: (row.number, pickle.loads(row.block))).partitionBy(n_parts)
+
+
+def _tile(n_parts: int, pairings: dict) -> dict:
+    """Pairings whose `sides` point into the tile's own list of `places`, in which each part has one of the `spans`."""
+    places, sides = np.unique(np.concatenate([pairings[f"{colour}_place"] for colour in COLOURS]), return_inverse=True)
+    by_part = np.argsort(places % n_parts, kind="stable")
+    parts, starts, sizes = np.unique(places[by_part] % n_parts, return_index=True, return_counts=True)
+    spans = {int(part): slice(start, start + size) for part, start, size in zip(parts, starts, sizes)}
+    sides = by_part.argsort().astype(np.int32)[sides].reshape(2, -1)
+    return {"places": places[by_part], "spans": spans, "sides": sides, "n": pairings["n"], "points": pairings["points"]}
+
+
+def _part(players: dict) -> dict:
+    order = players["place"].argsort()
+    # Steps are in units of a guess at the curvature, which puts regulars and one-time players on one scale.
+    unit = (1 + players["n_games"][order] / 5) ** -0.5
+    return {"place": players["place"][order], "unit": unit}
+
+
+def _wanted_places(numbered: tuple[int, dict]) -> Iterator[tuple]:
+    number, tile = numbered
+    return ((part, (number, tile["places"][span])) for part, span in tile["spans"].items())
+
+
+def _at_start(met: tuple[dict, dict]) -> dict:
+    """A part before the first step, with its `routes`: the players that each tile needs."""
+    part, wanted = met
+    routes = {tile: part["place"].searchsorted(places).astype(np.int32) for tile, places in wanted.items()}
+    size = len(part["place"])
+    return {**part, "routes": routes, "strength": np.zeros(size), "history": np.zeros((_HISTORY, size))}
+
+
+def _step(weights: np.ndarray, part: dict) -> tuple[np.ndarray, np.ndarray]:
+    """A part's step, and its strengths after it."""
+    step = np.einsum("h,hp->p", weights, part["history"])
+    return step, part["strength"] + step * part["unit"]
+
 
+def _sent_strengths(weights: np.ndarray, numbered: tuple[int, dict]) -> Iterator[tuple]:
+    number, part = numbered
+    _, strength = _step(weights, part)
+    return ((tile, (number, strength[route])) for tile, route in part["routes"].items())
 
-def _salts(pairings: DataFrame, colour: str) -> Column:
-    salts = salts_needed(pairings, [colour])
-    return F.lit(1) if salts is None else salts
+
+def _sent_gradients(numbered: tuple[int, tuple]) -> Iterator[tuple]:
+    """For each part, the gradient of a tile's loss. The loss itself goes to the first."""
+    number, (tile, strengths) = numbered
+    strength, (white, black) = np.concatenate(list(strengths.values())), tile["sides"]
+    lead = strength[white] - strength[black]
+    softplus = np.logaddexp(0, lead)
+    excess = tile["n"] * np.exp(lead - softplus) - tile["points"]
+    loss = (tile["n"] * softplus - tile["points"] * lead).sum()
+    gradient = np.bincount(white, excess, len(strength)) - np.bincount(black, excess, len(strength))
+    for later, (part, span) in enumerate(tile["spans"].items()):
+        yield part, (number, (gradient[span], 0.0 if later else loss))
+
+
+def _moved(weights: np.ndarray, met: tuple[dict, dict]) -> dict:
+    part, answers = met
+    step, strength = _step(weights, part)
+    gradient, objective = strength.copy(), np.square(strength).sum() / 2
+    for tile, (excess, loss) in answers.items():
+        gradient[part["routes"][tile]] += excess
+        objective += loss
+    history = np.vstack([part["history"][2:], step, gradient * part["unit"]])
+    return {**part, "strength": strength, "history": history, "objective": objective}
+
+
+def _totals(part: dict) -> np.ndarray:
+    return np.append(part["objective"], np.einsum("np,hp->nh", part["history"][-2:], part["history"]))
+
+
+def _meet(blocks: RDD, messages: RDD) -> RDD:
+    """Each block with the `(sender, content)` messages to its number, by ascending sender. Only the messages move."""
+
+    def opened(met: tuple[Iterable, Iterable]) -> tuple[dict, dict]:
+        (block,), received = met
+        return block, dict(sorted(received))
+
+    n_parts = blocks.getNumPartitions()
+    return blocks.cogroup(messages.partitionBy(n_parts), n_parts).mapValues(opened)
+
+
+class _Fit:
+    """The cached tiles of pairings, and the `parts` of the players as of the last move."""
+
+    def __init__(self, tiles: RDD, parts: RDD) -> None:
+        self._tiles, self._passes = tiles.persist(_LEVEL), 0
+        self.parts = _meet(parts, tiles.flatMap(_wanted_places)).mapValues(_at_start).persist(_LEVEL)
+
+    def move(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """One pass, as `_Move` describes it."""
+        earlier, self._passes = self.parts, self._passes + 1
+        gradients = _meet(self._tiles, earlier.flatMap(partial(_sent_strengths, weights))).flatMap(_sent_gradients)
+        self.parts = _meet(earlier, gradients).mapValues(partial(_moved, weights)).persist(_LEVEL)
+        if self._passes % _PASSES_PER_CHECKPOINT == 0:
+            self.parts.checkpoint()
+        try:
+            totals = self.parts.values().map(_totals).fold(np.zeros(1 + 2 * _HISTORY), np.add)
+        finally:
+            earlier.unpersist()
+        return totals[0], totals[1:].reshape(2, _HISTORY)
+
+    def release(self) -> None:
+        """Free the cache."""
+        self._tiles.unpersist()
+        self.parts.unpersist()
 
 
 def _minimize(move: _Move, tolerance: float) -> None:
@@ -98,36 +222,3 @@ def _inverse_hessian_times(vector: np.ndarray, history: list[tuple], products: n
     for step, change in history:
         vector = vector + (shares.pop() - dot(change, vector) / dot(step, change)) * step
     return vector
-
-
-def _move(
-    state: LoopState, pairings: DataFrame, salts: dict[str, Column], weights: np.ndarray
-) -> tuple[float, np.ndarray]:
-    terms = f"zip_with(array({', '.join(f'{weight!r}D' for weight in weights.tolist())}), history, (w, h) -> w * h)"
-    moved = state.rows.selectExpr("*", f"aggregate({terms}, 0D, (total, term) -> total + term) AS step")
-    moved = moved.withColumn("strength", F.expr("strength + step * unit"))
-    for colour in COLOURS:
-        side = moved.selectExpr(f"player AS {colour}", f"strength AS {colour}_strength")
-        side = side.withColumn(f"{colour}_salt", F.explode(F.sequence(F.lit(0), salts[colour] - 1)))
-        pairings = pairings.join(side, [colour, f"{colour}_salt"])
-    sums = (
-        pairings.selectExpr(
-            *COLOURS,
-            "white_strength - black_strength AS lead",
-            "n / (1 + exp(-lead)) - points AS excess",
-            "n * (greatest(lead, 0) + log1p(exp(-abs(lead)))) - points * lead AS loss",
-        )
-        .selectExpr("stack(2, white, excess, loss, black, -excess, 0D) AS (player, excess, loss)")
-        .groupBy("player")
-        .agg(F.sum("excess").alias("excess"), F.sum("loss").alias("loss"))
-    )
-    state.advance(
-        moved.join(sums, "player").selectExpr(
-            *("player", "n_games", "unit", "strength"),
-            f"concat(slice(history, 3, {_HISTORY}), array(step, (excess + strength) * unit)) AS history",
-            "loss + strength * strength / 2 AS objective",
-        )
-    )
-    products = (f"sum(history[{new}] * history[{old}])" for new in range(_HISTORY)[-2:] for old in range(_HISTORY))
-    value, *latest = (total or 0.0 for total in state.rows.selectExpr("sum(objective)", *products).first())
-    return value, np.reshape(latest, (2, _HISTORY))

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import functions as F
 
 from pregame.models.strength import fit_strengths
 from pregame.operators.live_ratings import live_ratings
@@ -77,3 +78,11 @@ def test_the_live_ratings_of_a_large_event_stay_on_the_executors(spark):
     with settings(spark, {TASK_ROWS_SETTING: 1000}), work_done(spark) as work:
         assert live_ratings(games).count() == 40_000
     assert 0 < work.result_bytes < 32 * 40_000, "less than one copy of the names"
+
+
+def test_the_passes_of_a_strength_fit_do_not_shuffle_the_players(spark):
+    names = {f"{side}_username": f"string(pmod(xxhash64(id, '{side}'), 2000))" for side in ("white", "black")}
+    with work_done(spark) as work:
+        fitted = fit_strengths(many_games(spark, 2000, **names))
+    assert fitted.agg(F.avg("fitted_rating")).first()[0] == pytest.approx(2500)
+    assert 0 < work.shuffled_rows < 16 * 2000
