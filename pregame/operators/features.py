@@ -65,7 +65,8 @@ def _history(games: DataFrame) -> DataFrame:
 
 
 def _head_to_head(games: DataFrame) -> DataFrame:
-    return games.join(head_to_head(games), "seq")
+    meetings = staged(head_to_head(games, with_event=True))
+    return games.join(meetings.hint("merge"), ["seq", "event"], "left").fillna(0, list(_MEETING_FEATURES))
 
 
 RATINGS = FeatureBlock("ratings", tuple(RATING_FEATURES), _ratings, across_events=False)

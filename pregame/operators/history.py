@@ -103,8 +103,11 @@ def _with_recent_points(totalled: DataFrame, recent_games: int) -> DataFrame:
     )
 
 
-def head_to_head(games: DataFrame) -> DataFrame:
-    """Per game: the two players' labelled meetings before the event, and how they ended for its White."""
+def head_to_head(games: DataFrame, with_event: bool = False) -> DataFrame:
+    """Per game: the two players' labelled meetings before the event, and how they ended for its White.
+
+    A game is named by its `seq`, and `with_event` by its `event` too. One without an event has no meetings.
+    """
     # A pair is kept in text order, and its meetings are scored from the view of the first player.
     pair = ["first", "second"]
     white_score, white_is_first = score(game_label()), F.expr("white_player < black_player")
@@ -129,7 +132,7 @@ def head_to_head(games: DataFrame) -> DataFrame:
         lookup(answers, early, [*pair, "event"])
         .withColumns(_MEETINGS.in_other_events())
         .selectExpr(
-            "seq",
+            *(("seq", "event") if with_event else ("seq",)),
             "n AS h2h_games",
             "if(white_is_first, wins, losses) AS h2h_wins",
             "n - wins - losses AS h2h_draws",

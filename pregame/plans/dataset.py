@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,9 @@ from pregame.operators import filters
 from pregame.operators.dedup import stored_distinct_games
 from pregame.operators.features import DEFAULT_BLOCKS, FeatureBlock, apply_blocks, declared_features
 from pregame.operators.filters import BLITZ_CHESS, KEPT, GameFormat, with_verdict
+from pregame.operators.skew import colocated
 from pregame.schemas import DATASET_IDS, NON_FEATURES
+from pregame.storage import staged
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,11 @@ class Dataset:
         """`seq` and `columns` of every kept game."""
         return self._featured.where(F.col("verdict") == KEPT).selectExpr("seq", *map(quoted, self.columns))
 
+    def stored_rows(self) -> DataFrame:
+        """`rows`, computed now. The games are dealt out by event once, instead of anew for each join of each block."""
+        with colocated(self.games, "event") as games:
+            return staged(replace(self, games=games).rows)
+
     @property
     def upcoming(self) -> DataFrame:
         """The pairings that have no result yet but would pass all other filters, with their features."""

@@ -27,7 +27,7 @@ from pregame.plans.mining import MiningOptions, mine_dataset
 from pregame.plans.tracking import Tracker
 from pregame.schemas import ELO_FEATURE, LABELS, PREDICTIONS, PROBABILITIES
 from pregame.sources.tables import DATASET_TABLE, read_dataset, read_games, read_table, table_path
-from pregame.storage import staged, work_folder
+from pregame.storage import work_folder
 
 
 def _holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Split]:
@@ -123,7 +123,7 @@ def upcoming_game_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_feature_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether player history and head-to-head records improve the logistic model of the delivered games."""
     blocks = [HISTORY, HEAD_TO_HEAD]
-    rows = complete_rows(with_row_ids(staged(_season(spark, data_dir, *blocks).rows)))
+    rows = complete_rows(with_row_ids(_season(spark, data_dir, *blocks).stored_rows()))
     return studies.block_trial(rows, temporal_split(rows), blocks)
 
 
