@@ -23,7 +23,7 @@ from pregame.functions.identity import game_key
 from pregame.operators.appearances import appearances
 from pregame.operators.documents import GAME_FIELDS
 from pregame.operators.filters import BLITZ_CHESS, GameFormat, account_of, distinct_accounts
-from pregame.operators.skew import lookup
+from pregame.operators.skew import colocated, lookup
 from pregame.plans.dataset import Dataset
 from pregame.schemas import COLOURS, DATASET, ddl
 from pregame.session import side_by_side
@@ -35,6 +35,9 @@ _PLACE = {"seq": "bigint", "event": "string", "round_number": "bigint", "group_n
 _OPTIONAL = {**GAME_FIELDS, "game_key": "string", "end_time": "timestamp_ntz"}
 # That an account has games in an event, as one version of the ledger showed.
 _ENTRY = {"username": "string", "event": "string", "version": "int"}
+_GAME = ["seq", "event"]
+# A game's uuid only tells its copies apart, and the ledger holds it as the identity.
+_DATASET_FIELDS = tuple(name for name in GAME_FIELDS if name != "uuid")
 
 
 def _identified(games: DataFrame) -> DataFrame:
@@ -115,14 +118,14 @@ class EventView(GameView):
         super()._catch_up()
 
     def _copy_games(self) -> None:
-        self.games_by_event.commit(net(self.ledger.changes(self.games_by_event.version)), self.ledger.version)
+        self.games_by_event.commit(self.ledger.as_one_change_set(self.games_by_event.version), self.ledger.version)
 
 
 class IncrementalDataset(EventView):
     """The training dataset. Only changed games, and their players' later rounds in that event, are recomputed."""
 
     def __init__(self, spark: SparkSession, folder: str, game_format: GameFormat = BLITZ_CHESS, **layout: int) -> None:
-        super().__init__(spark, folder, tuple(GAME_FIELDS), f"seq bigint, {ddl(DATASET)}", ["seq"], **layout)
+        super().__init__(spark, folder, _DATASET_FIELDS, f"seq bigint, {ddl(DATASET)}", ["seq"], **layout)
         self.entries = ChangeLog(spark, f"{folder}/entries", ddl(_ENTRY), list(_ENTRY), "username", **layout)
         self.accounts = ChangeLog(spark, f"{folder}/removed_accounts", "username string", ["username"])
         self.game_format = game_format
@@ -144,7 +147,7 @@ class IncrementalDataset(EventView):
 
     def changes_since(self, version: int) -> DataFrame:
         if not version:
-            return added(self._rows_of(self.ledger.read()))
+            return added(self._dataset(self.ledger.read().drop("identity")).stored_rows())
         changes = self.ledger.changes(version)
         touched = changes.select("event", "seq")
         if self.accounts.version > version:
@@ -152,20 +155,26 @@ class IncrementalDataset(EventView):
             in_their_events = self.games_by_event.sharing(self.entries.sharing(removed))
             their_games = lookup(_accounts_in(in_their_events), removed, ["username"], "left_semi")
             touched = staged(touched.union(their_games.select("event", "seq")))
-        games, entrant = self.games_by_event.sharing(touched), ["event", "player"]
-        sides = appearances(games).select(*entrant, "round_number", "seq")
+        with colocated(self.games_by_event.sharing(touched).drop("identity"), "event") as games:
+            return staged(self._corrections(games, changes, touched))
 
+    def _corrections(self, games: DataFrame, changes: DataFrame, touched: DataFrame) -> DataFrame:
+        """The change set for the `touched` games and for the rounds after `changes`, among their events' `games`."""
+        entrant = ["event", "player"]
+        sides = appearances(games).select(*entrant, "round_number", "seq")
         changed_from = appearances(changes).groupBy(*entrant).agg(F.min("round_number").alias("changed_round"))
         later = lookup(sides, changed_from, entrant, "inner").where("round_number > changed_round")
-        stale = staged(touched.select("seq").union(later.select("seq")).distinct())
+        # Lists of games pack so well that Spark would broadcast millions of them for each join.
+        stale = staged(touched.select(*_GAME).union(later.select(*_GAME)).distinct())
+        is_stale = stale.hint("merge")
         # The form in a stale row needs the other games of both of its players.
-        players = sides.join(stale, "seq", "left_semi").select(*entrant).distinct()
-        needed = stale.union(lookup(sides, players, entrant, "left_semi").select("seq"))
-        old, new = self.table.sharing(touched), self._rows_of(staged(games.join(needed, "seq", "left_semi")))
-        return net(replaced(old, new).join(stale, "seq", "left_semi"))
+        players = sides.join(is_stale, _GAME, "left_semi").select(*entrant).distinct()
+        needed = staged(stale.union(lookup(sides, players, entrant, "left_semi").select(*_GAME).distinct()))
+        new = self._dataset(games.join(needed.hint("merge"), _GAME, "left_semi")).rows
+        return net(replaced(self.table.sharing(touched), new).join(is_stale, _GAME, "left_semi"))
 
-    def _rows_of(self, games: DataFrame) -> DataFrame:
-        return Dataset(games, self.accounts.read(), game_format=self.game_format).rows
+    def _dataset(self, games: DataFrame) -> Dataset:
+        return Dataset(games, self.accounts.read(), game_format=self.game_format)
 
     def row_changes(self, since: int) -> DataFrame:
         """The current rows and those deleted after table version `since`, each with its `row_change`.

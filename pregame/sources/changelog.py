@@ -126,12 +126,11 @@ class ChangeLog:
 
     def changes(self, after: int) -> DataFrame:
         """All change sets numbered above `after`, together."""
-        writes = self._epoch()
-        if after < self._start:
-            starts = self._epoch_starts()
-            first = max(start for start in starts if start <= after and self._is_begun(start))
-            writes = [write for start in starts if start >= first for write in self._finished(start, _CHANGES)]
-        return self._scan([part for write in writes if write.version > after for part in write.parts]).drop(_VERSION)
+        return self._scan([part for write in self._writes_after(after) for part in write.parts]).drop(_VERSION)
+
+    def as_one_change_set(self, after: int) -> DataFrame:
+        """`changes` in a form that another table can commit. A single change set has that form without a shuffle."""
+        return net(self.changes(after)) if len(self._writes_after(after)) > 1 else self.changes(after)
 
     def commit(self, changes: DataFrame, version: int | None = None, tag: str = "") -> None:
         """Write a change set as the next version, or as `version` to keep step with another table.
@@ -189,6 +188,14 @@ class ChangeLog:
         losers = lookup(current.where(F.col(_VERSION).isin(losing_versions)), displacing, self.key, "left_semi")
         return replaced(losers.selectExpr(*self.columns), winners.selectExpr(*self.columns))
 
+    def _writes_after(self, after: int) -> list[_Write]:
+        writes = self._epoch()
+        if after < self._start:
+            starts = self._epoch_starts()
+            first = max(start for start in starts if start <= after and self._is_begun(start))
+            writes = [write for start in starts if start >= first for write in self._finished(start, _CHANGES)]
+        return [write for write in writes if write.version > after]
+
     def _n_buckets(self) -> int:
         return next((part.n_buckets for part in self._parts()), self._new_buckets if self.bucket_by else 1)
 
