@@ -212,8 +212,12 @@ class ChangeLog:
         named = dict(values.distinct().take(_MAX_NAMED_VALUES + 1))
         if len(named) <= _MAX_NAMED_VALUES:
             return self._current(set(named.values())).where(F.col(self.bucket_by).isin(list(named)))
-        current = self._current(set(values.agg(F.collect_set(_BUCKET)).first()[0]))
-        return lookup(current, values.drop(_BUCKET).distinct(), [self.bucket_by], "left_semi") if exactly else current
+        values = values.distinct()
+        buckets, n_values = values.agg(F.collect_set(_BUCKET), F.count("*")).first()
+        # Unless it is told, Spark shuffles the whole buckets before it learns that the values are few.
+        values = F.broadcast(values) if n_values <= task_rows(self.spark) else values
+        current = self._current(set(buckets))
+        return lookup(current, values.drop(_BUCKET), [self.bucket_by], "left_semi") if exactly else current
 
     def _current(self, buckets: Collection[int] | None = None) -> DataFrame:
         # Leaving rows are scanned by themselves, so that Spark knows their size. While they are few, the

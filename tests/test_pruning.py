@@ -17,6 +17,7 @@ from pregame.sources.changelog import ChangeLog, added, replaced
 from pregame.streaming.feeds import replay
 from pregame.streaming.games import PlayerForm
 from tests.support import accounts, assert_same_rows, make_games, tuples
+from tests.work_done import work_done
 
 SCHEMA = "key string, value bigint"
 
@@ -116,3 +117,11 @@ def test_a_stream_writes_one_file_per_bucket(spark, tmp_path):
     stream = replay(history(spark, 40), "seq", str(tmp_path / "inbox"), batches=1)
     ledger.follow(stream, str(tmp_path / "offsets")).awaitTermination()
     assert (ledger.read().count(), len(ledger.read().inputFiles())) == (400, 4)
+
+
+def test_a_search_for_some_hundred_values_does_not_shuffle_the_table(spark, tmp_path):
+    table = ChangeLog(spark, str(tmp_path), SCHEMA, ["key"], "key", n_buckets=2)
+    table.commit(added(numbered(spark, 0, 20_000)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), work_done(spark) as work:
+        assert table.sharing(numbered(spark, 0, 300)).count() == 300
+    assert work.shuffled_rows < 2000
