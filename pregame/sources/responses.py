@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from pregame.functions.json_values import is_valid_body
 from pregame.functions.urls import url_key
-from pregame.session import shuffle_partitions
+from pregame.session import own_session
 from pregame.sources.changelog import ChangeLog, added
 from pregame.storage import breadth, exists, names_in, qualified, staged, work_folder
 
 _ENDING = ".json"
 _OTHER_NAMES = "other-names-in-hex"
+# By default Spark counts a file as 4 MB at least, so a task gets only a few dozen, however small they are.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "32k"}
 
 # Of several answers for one URL, the first in this order counts.
 FETCH_ORDER = ("fetched_at", "attempt_id")
@@ -39,6 +41,8 @@ def read_response_files(spark: SparkSession, folder: str, max_listed: int = 1_00
     Any file system that Spark can reach will do, and no Python runs on the executors. Spark lists subfolders in
     parallel, but a flat folder in one piece. It keeps what it has listed in memory, so subfolders that together hold
     more than about `max_listed` files are packed into a table in the shared folder, a few at a time.
+
+    The files are read in a session of their own, which deals them out to the tasks by their size.
     """
     if not exists(spark, folder):
         raise FileNotFoundError(f"There is no folder of responses at {folder}.")
@@ -54,11 +58,11 @@ def read_response_files(spark: SparkSession, folder: str, max_listed: int = 1_00
 
 def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     literal = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths]
-    files = spark.read.format("binaryFile").load(literal, pathGlobFilter=f"*{_ENDING}", recursiveFileLookup=True)
+    reader = own_session(spark, _SMALL_FILES).read.format("binaryFile")
+    files = reader.load(literal, pathGlobFilter=f"*{_ENDING}", recursiveFileLookup=True)
     spelled_out = F.nullif(F.regexp_extract("path", rf"/{_OTHER_NAMES}/([0-9a-f]+)\{_ENDING}$", 1), F.lit(""))
     name = F.coalesce(F.unhex(spelled_out).cast("string"), F.substring_index("path", "/", -1))
-    # Spark gives a task only a few dozen files, however small, and would write as many small parts again.
-    return files.select(name.alias("file_name"), F.expr("string(content) AS body")).coalesce(shuffle_partitions(spark))
+    return files.select(name.alias("file_name"), F.expr("string(content) AS body"))
 
 
 def place_of(name: str, prefix_digits: int = 2) -> str:

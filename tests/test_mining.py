@@ -20,6 +20,7 @@ from pregame.plans.mining import (
     resume_mining,
 )
 from pregame.schemas import DATASET
+from pregame.session import settings
 from pregame.sources import responses
 from pregame.sources.datasets import UnknownFormatError, load_dataset
 from pregame.sources.responses import ResponseStore, read_response_files, write_response_files
@@ -248,3 +249,13 @@ def test_a_valid_round_that_lacks_a_game_shows_players_who_skipped_it(spark):
         (0, 1, "event-cup", 2, False, 4, 2, 1, 0, 1, 1),
         (0, 2, "event-cup", 3, False, 0, 4, 0, 0, 4, 0),
     ]
+
+
+def test_the_largest_files_do_not_meet_in_one_task(spark, tmp_path):
+    for number in range(200):
+        (tmp_path / f"{number}.json").write_text("1" * (400_000 if number < 20 else 10))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000_000}):
+        files = read_response_files(spark, str(tmp_path))
+        tasks = files.selectExpr("spark_partition_id() AS task", "length(body) AS size").groupBy("task").sum("size")
+        sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 20 * 400_000 + 1800 and max(sizes) <= 1_000_000 and len(sizes) < 20
