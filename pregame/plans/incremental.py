@@ -170,9 +170,12 @@ class IncrementalDataset(EventView):
         # The form in a stale row needs the other games of both of its players.
         players = sides.join(is_stale, _GAME, "left_semi").select(*entrant).distinct()
         needed = staged(stale.union(lookup(sides, players, entrant, "left_semi").select(*_GAME).distinct()))
-        new = self._dataset(games.join(needed.hint("merge"), _GAME, "left_semi")).rows
+        new = self._rows_of(games.join(needed.hint("merge"), _GAME, "left_semi"))
         return net(replaced(self.table.sharing(touched), new).join(is_stale, _GAME, "left_semi"))
 
+    def _rows_of(self, games: DataFrame) -> DataFrame:
+        return self._dataset(games).rows
+
     def _dataset(self, games: DataFrame) -> Dataset:
         return Dataset(games, self.accounts.read(), game_format=self.game_format)
 
