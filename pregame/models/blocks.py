@@ -29,7 +29,7 @@ _FAN_IN = 16
 # Fewer rows than this do not pay for a task of their own.
 _MIN_TASK_ROWS = 10_000
 _MAX_TASK_ROWS = 4_000_000
-_UPDATES_PER_CHECKPOINT = 25
+_UPDATES_PER_CHECKPOINT = 8
 # Blocks are bytes already. At a serialized level Spark would compress them, and unpack them in every pass.
 _LEVEL = StorageLevel.MEMORY_AND_DISK_DESER
 
@@ -117,12 +117,14 @@ class Blocks:
         self._spark = rows.sparkSession
         self._blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(_LEVEL)
         self._n_partitions = self._blocks.getNumPartitions()
+        self._derived = None
         self._superseded = []
         self._updates = 0
 
     def sum(self, measure: Callable[[Any], list[np.ndarray]]) -> list[np.ndarray]:
         """The sums over all blocks of the arrays that `measure` returns for one."""
-        parts, partitions = self._blocks.mapPartitions(partial(_measured, measure)), self._n_partitions
+        blocks = self._derived or self._blocks
+        parts, partitions = blocks.mapPartitions(partial(_measured, measure)), self._n_partitions
         if partitions <= _FAN_IN:
             totals = parts.reduce(_add_packed)
         else:
@@ -132,8 +134,19 @@ class Blocks:
             self._superseded.pop().unpersist()
         return _unpacked(totals)
 
+    def derive(self, extract: Callable[[Any], Any]) -> None:
+        """Let passes measure every block's `extract` instead, which is cached until the next one or an update."""
+        self._drop_derived()
+        self._derived = self._blocks.map(extract).persist(_LEVEL)
+
+    def _drop_derived(self) -> None:
+        if self._derived:
+            self._superseded.append(self._derived)
+        self._derived = None
+
     def update(self, change: Callable[[Any], Any]) -> None:
         """Replace every block by its `change`, in the course of the next pass."""
+        self._drop_derived()
         self._superseded.append(self._blocks)
         self._blocks = self._blocks.map(change).persist(_LEVEL)
         # Every task carries the lineage, which at first holds the whole query that read the rows.
@@ -146,5 +159,6 @@ class Blocks:
         return self
 
     def __exit__(self, *_: object) -> None:
+        self._drop_derived()
         for blocks in (*self._superseded, self._blocks):
             blocks.unpersist()

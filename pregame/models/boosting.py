@@ -5,14 +5,16 @@ the second-order method of Chen and Guestrin (2016) instead. Tasks add up gradie
 and bin; the splits are read off those sums, whose size does not depend on the number of rows.
 
 Every level of a round is grown on that round's own gradients, in a pass of its own. A pass adds up only the
-lighter child of each node, because its sibling's sums are the rest of their parent's. The cached rows are rewritten in
-every round, so they hold only bundled bins, labels, hashes and margins. Gradients and node numbers are found again
-in each pass, and models that train on the same rows share all but their margins.
+lighter child of each node, because its sibling's sums are the rest of their parent's.
+
+Moving cached rows to and from Python costs as much as adding them up. So rows that no tree can tell apart are kept as
+one group, margins are rewritten only every few rounds, and the passes of a round read only the bundled bins and packed
+gradients of its sample. Models that train on the same rows share all but their margins and gradients.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from types import SimpleNamespace
@@ -23,18 +25,15 @@ from pyspark.sql import DataFrame
 from pregame.functions import quoted
 from pregame.models.base import FitJob, Learner, Model
 from pregame.models.blocks import Blocks
-from pregame.models.bundles import bundled, unbundled
-from pregame.models.examples import ROW_HASH, Examples, log_softmax, shared_columns
-from pregame.models.trees import NO_SPLIT, BoostedModel, add_rounds, descend, level_nodes, start_margins, to_bins
-
-# Cached margins are brought up to date this often, which is once a round at the default depth.
-# A pass that finds them behind catches up by itself.
-_PASSES_PER_UPDATE = 4
-_BLOCK_ROWS = 120_000
+from pregame.models.bundles import bundled, node_finders, only_rows, slices
+from pregame.models.examples import ROW_HASH, Examples, shared_columns
+from pregame.models.gradients import GRAIN, MAX_GROUP_ROWS, group_sizes, to_moments, to_words
+from pregame.models.trees import NO_SPLIT, BoostedModel, level_nodes, reachable, start_margins, to_bins
 
-# Gradients are rounded to multiples of this, so that their sums are exact in any order, and rounding
-# cannot break a tie between two splits differently from one run to the next.
-_GRAIN = 2.0**-20
+# Cached margins are brought up to date after this many passes, which is every sixth round at the default depth.
+# A round that finds them behind catches up by itself.
+_PASSES_PER_UPDATE = 24
+_BLOCK_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -67,70 +66,120 @@ def _label_shares(job: FitJob) -> np.ndarray:
     return start
 
 
+def _grouped(bins: np.ndarray, margins: np.ndarray, codes: np.ndarray, hashes: np.ndarray) -> dict:
+    """Rows in groups of equal bins and margins, which every tree will treat alike.
+
+    The `bundles`, the `margins` and the `counts` of each label are by group. The rows are still sampled one by one, so
+    all their `hashes` are kept, in the order of those counts.
+    """
+    order = np.lexsort([*margins, *bins])
+    is_first = np.arange(len(order)) % MAX_GROUP_ROWS == 0
+    for values in (bins.take(order, axis=1), margins.take(order, axis=1)):
+        is_first[1:] |= (values[:, 1:] != values[:, :-1]).any(axis=0)
+    firsts = order[is_first]
+    slot = codes[order].astype(np.intp) * len(firsts) + is_first.cumsum() - 1
+    counts = np.bincount(slot, minlength=len(margins) * len(firsts))
+    return {
+        "bundles": bundled(bins.take(firsts, axis=1)),
+        "margins": margins.take(firsts, axis=1),
+        "counts": counts.astype(np.uint8).reshape(len(margins), -1),
+        "hashes": hashes[order[slot.argsort()]],
+    }
+
+
 def _binned(setups: list[tuple[Examples, list, np.ndarray]], columns: dict[str, np.ndarray]) -> list[dict]:
-    """A block: for each model, the bundled bins, label codes, hashes and starting margins of its training rows."""
-    block, views = [], [(examples, edges) for examples, edges, _ in setups]
-    for examples, edges, start in setups:
-        x, codes = examples.take(columns)
-        if (first_alike := views.index((examples, edges))) < len(block):
-            rows = block[first_alike]
+    """A block: for each model, its training rows in groups, with their starting margins."""
+    block, views = [], [(examples, edges, start.tolist()) for examples, edges, start in setups]
+    for view, (examples, edges, start) in zip(views, setups):
+        if (first_alike := views.index(view)) < len(block):
+            block.append(block[first_alike])
         else:
+            x, codes = examples.take(columns)
             hashes = columns[ROW_HASH][examples.chosen(columns)].view(np.uint64)
-            rows = {"bundles": bundled(to_bins(x, edges)), "codes": codes.astype(np.uint8), "hashes": hashes}
-        block.append({**rows, "margins": start_margins(start, x)})
+            block.append(_grouped(to_bins(x, edges), start_margins(start, x), codes, hashes))
     return block
 
 
-def _margins(rows: dict, request: SimpleNamespace) -> np.ndarray:
-    """The margins of `rows` at the start of the requested round."""
-    feature, cut, value = request.newer_rounds
-    if not len(feature):
-        return rows["margins"]
-    return add_rounds(rows["margins"], unbundled(rows["bundles"], feature), feature, cut, value)
+def _margins(rows: dict, request: SimpleNamespace) -> Iterator[tuple[slice, np.ndarray]]:
+    """Successive slices of the groups, with their margins at the start of the requested round."""
+    bundles, finders = rows["bundles"], []
+    for feature, cut, value in zip(*request.newer_rounds):
+        finders += node_finders(bundles, reachable(feature, cut, request.depth, *request.grid), value)
+    for part, combinations in slices(bundles):
+        margins = rows["margins"][:, part].copy()
+        for finder in finders:
+            for margin, leaves, bits in zip(margins, finder.value_of_bit, finder.bits(combinations)):
+                margin += leaves.take(bits, mode="wrap")
+        yield part, margins
 
 
-def _advanced(requests: Sequence, block: list[dict]) -> list[dict | None]:
-    """The block in the requested rounds. A finished model needs no rows."""
-    return [request and {**rows, "margins": _margins(rows, request)} for rows, request in zip(block, requests)]
+def _advanced(rows: dict, request: SimpleNamespace) -> dict:
+    """`rows` with their margins brought up to the requested round."""
+    advanced = np.empty_like(rows["margins"])
+    for part, margins in _margins(rows, request):
+        advanced[:, part] = margins
+    return {**rows, "margins": advanced}
 
 
-def _moments(log_p: np.ndarray, is_true: np.ndarray) -> np.ndarray:
-    """Gradient and curvature, in whole grains, as the two parts of one number, so that one addition sums both."""
-    p, moments = np.exp(log_p), np.empty(len(log_p), complex)
-    moments.real = np.rint((p - is_true) * (1 / _GRAIN))
-    # All classes step at once, so each takes twice its own curvature, which bounds the joint one.
-    moments.imag = np.rint(p * (1 - p) * (2 / _GRAIN))
-    return moments
-
-
-def _histogram(rows: dict, request: SimpleNamespace) -> np.ndarray:
-    """Sums of gradient and curvature, in grains, by class, sampled column, wanted node and bin."""
-    bundles, n_nodes, n_bins = rows["bundles"], max(1, 2**request.level // 2), request.n_bins
-    bins = unbundled(bundles, request.feature[:, : 2**request.level - 1])
-    places, log_p = descend(bins, request.feature, request.cut, request.level), log_softmax(_margins(rows, request))
+def _sampled(rows: dict, request: SimpleNamespace) -> dict:
+    """All that the passes of the requested round read: the `bundles` and gradient `words` of its sample."""
     # A row's hash times the round's odd salt is uniform again, and the same in any retry.
-    is_sampled = rows["hashes"] * request.row_salt <= request.row_sample * 2.0**64
-    left_out = None if request.level else np.flatnonzero(~is_sampled)
-    sums, first_bin = np.zeros((len(places), len(bins), n_nodes * n_bins), complex), n_bins * np.arange(n_nodes)
-    for label, (wanted, place) in enumerate(zip(request.wanted, places)):
-        if request.level:
-            is_wanted = (place == np.flatnonzero(wanted).astype(np.uint8)[:, None]).any(axis=0)
-            chosen = partial(np.take, indices=np.flatnonzero(is_sampled & is_wanted), mode="clip")
-        else:
-            # Nearly all rows reach the root, so blanking the others is cheaper than picking these.
-            chosen = np.asarray
-        moments = _moments(chosen(log_p[label]), chosen(rows["codes"]) == label)
+    is_sampled = rows["hashes"] * request.row_salt <= int(request.row_sample * 2**64)
+    # The running count wraps around, but its rise within a group fits a byte.
+    running = np.zeros(len(is_sampled) + 1, np.uint8)
+    np.cumsum(is_sampled.view(np.uint8), dtype=np.uint8, out=running[1:])
+    at_ends = running.take(rows["counts"].astype(np.intp).cumsum(), mode="wrap")
+    counts = np.diff(at_ends, prepend=np.uint8(0)).reshape(rows["counts"].shape)
+    words = np.empty(counts.shape, np.int32)
+    for part, margins in _margins(rows, request):
+        words[:, part] = to_words(margins, counts[:, part])
+    kept = np.flatnonzero(counts.any(axis=0))
+    return {"bundles": only_rows(rows["bundles"], kept), "words": words.take(kept, axis=1, mode="wrap")}
+
+
+def _for_each_model(step: Callable, requests: Sequence, block: list[dict]) -> list[dict | None]:
+    """The block after a `step` on the rows of every model. A finished model needs no rows."""
+    return [request and step(rows, request) for rows, request in zip(block, requests)]
+
+
+def _wanted_groups(sample: dict, request: SimpleNamespace) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+    """Slice by slice: a class, the moments of the groups in its wanted nodes, and their cells in each bundle."""
+    bundles, finders, (n_classes, n_nodes) = sample["bundles"], [], request.wanted.shape
+    if request.level:
+        allowed = reachable(request.feature, request.cut, request.level, *request.grid)
+        finders = node_finders(bundles, allowed[np.arange(n_classes)[:, None], request.wanted], request.wanted // 2)
+    for part, combinations in slices(bundles):
+        words = sample["words"][:, part]
+        sizes = group_sizes(words)
         if not request.level:
-            moments[left_out] = 0
-        node = (chosen(place) >> 1).astype(np.intp) if n_nodes > 1 else np.intp(0)
-        for bundle in bundles:
-            size = bundle.bins.shape[1]
-            cells = np.zeros(n_nodes * size, complex)
-            np.add.at(cells, node * size + chosen(bundle.combination), moments)
-            for feature, own in zip(bundle.features, bundle.bins):
-                np.add.at(sums[label, feature], (first_bin[:, None] + own).ravel(), cells)
-    sums = sums[np.arange(len(sums))[:, None], request.columns]
-    return np.stack([sums.real, sums.imag]).astype(np.int64).reshape(2, *request.columns.shape, -1, n_bins)
+            yield from ((label, to_moments(own, sizes), combinations) for label, own in enumerate(words))
+        for finder in finders:
+            for label, bits in enumerate(finder.bits(combinations)):
+                chosen = partial(np.ndarray.take, indices=np.flatnonzero(bits != 0), mode="wrap")
+                cells = list(map(chosen, combinations))
+                if n_nodes > 1:
+                    node = finder.value_of_bit[label].take(chosen(bits), mode="wrap")
+                    for bundle, cell in zip(bundles, cells):
+                        cell += node * bundle.bins.shape[1]
+                yield label, to_moments(chosen(words[label]), chosen(sizes)), cells
+
+
+def _histogram(sample: dict, request: SimpleNamespace) -> np.ndarray:
+    """Sums of gradient and curvature, in grains, by class, sampled column, wanted node and bin."""
+    (n_classes, n_nodes), (n_features, n_bins) = request.wanted.shape, request.grid
+    by_cell = [np.zeros((n_classes, n_nodes * bundle.bins.shape[1]), complex) for bundle in sample["bundles"]]
+    for label, moments, cells in _wanted_groups(sample, request):
+        for totals, cell in zip(by_cell, cells):
+            np.add.at(totals[label], cell, moments)
+    sums = np.zeros((n_features, n_classes * n_nodes * n_bins), complex)
+    for bundle, totals in zip(sample["bundles"], by_cell):
+        used = np.flatnonzero(totals != 0)
+        node = used // bundle.bins.shape[1]
+        first_bin, combination, moments = node * n_bins, used - node * bundle.bins.shape[1], totals.take(used)
+        for feature, own in zip(bundle.features, bundle.bins):
+            np.add.at(sums[feature], first_bin + own.take(combination, mode="wrap"), moments)
+    sums = sums.reshape(n_features, n_classes, n_nodes, n_bins)[request.columns, np.arange(n_classes)[:, None]]
+    return np.stack([sums.real, sums.imag]).astype(np.int64)
 
 
 def _histograms(requests: Sequence, block: list[dict]) -> list[np.ndarray]:
@@ -158,48 +207,49 @@ class _Forest:
         n_columns = max(1, int(n_features * settings.column_sample))
         self._columns = np.sort(for_columns.random((*shape, n_features)).argsort()[..., :n_columns])
         self._row_salts = for_rows.integers(2**64, size=settings.rounds, dtype=np.uint64) | np.uint64(1)
-        self._passes = self._rounds_cached = 0
+        self._grid = (n_features, settings.bins)
         self._parents = self._right_is_lighter = None
 
-    @property
-    def is_growing(self) -> bool:
-        return self._passes < self.settings.rounds * self.settings.depth
+    def levels(self, number: int) -> int:
+        """How many passes the model needs in round `number`."""
+        return self.settings.depth if number < self.settings.rounds else 0
 
-    def hand_over(self) -> SimpleNamespace | None:
-        """The `request` to whose round the caller must advance the cached rows."""
-        request, self._rounds_cached = self.request(), self._passes // self.settings.depth
-        return request
+    def round_request(self, number: int, rounds_cached: int) -> SimpleNamespace | None:
+        """What starting a round takes: its row sample, and the trees that the cached margins lack."""
+        if not self.levels(number):
+            return None
+        model, newer = self.model, slice(rounds_cached, number)
+        return SimpleNamespace(
+            newer_rounds=(model.feature[newer], model.cut[newer], model.value[newer]),
+            depth=self.settings.depth,
+            row_salt=self._row_salts[number],
+            row_sample=self.settings.row_sample,
+            grid=self._grid,
+        )
 
-    def request(self) -> SimpleNamespace | None:
-        """What the next pass must know: the round's splits so far, its samples and the nodes that are `wanted`."""
-        if not self.is_growing:
+    def level_request(self, number: int, level: int) -> SimpleNamespace | None:
+        """What a pass must know: the round's splits so far, its columns and the places of the `wanted` nodes."""
+        if level >= self.levels(number):
             return None
-        (number, level), model = divmod(self._passes, self.settings.depth), self.model
-        wanted = np.ones((len(model.labels), 1), bool)
+        wanted = np.zeros((len(self.model.labels), 1), np.intp)
         if level:
-            wanted = np.stack([~self._right_is_lighter, self._right_is_lighter], axis=-1).reshape(len(wanted), -1)
-        newer = slice(self._rounds_cached, number)
+            wanted = np.arange(0, 2**level, 2) + self._right_is_lighter
         return SimpleNamespace(
-            round=number,
-            newer_rounds=(model.feature[newer], model.cut[newer], model.value[newer]),
             level=level,
             wanted=wanted,
-            feature=model.feature[number],
-            cut=model.cut[number],
+            feature=self.model.feature[number],
+            cut=self.model.cut[number],
             columns=self._columns[number],
-            row_salt=self._row_salts[number],
-            row_sample=self.settings.row_sample,
-            n_bins=self.settings.bins,
+            grid=self._grid,
         )
 
-    def grow(self, histogram: np.ndarray) -> None:
-        """Add a level to the current round, from the sums that `request` asked for."""
-        number, level = divmod(self._passes, self.settings.depth)
+    def grow(self, number: int, level: int, histogram: np.ndarray) -> None:
+        """Add a level to a round, from the sums that `level_request` asked for."""
         if level:
             left = np.where(self._right_is_lighter[:, None, :, None], self._parents - histogram, histogram)
             histogram = np.stack([left, self._parents - left], axis=-2).reshape(*left.shape[:3], 2**level, -1)
         self._split_level(number, level, histogram)
-        self._parents, self._passes = histogram, self._passes + 1
+        self._parents = histogram
 
     def _split_level(self, number: int, level: int, histogram: np.ndarray) -> None:
         settings, model, nodes = self.settings, self.model, level_nodes(level)
@@ -243,14 +293,20 @@ def boost(rows: DataFrame, jobs: Sequence[FitJob], starts: Sequence[np.ndarray])
     edges = _bin_edges(rows, jobs)
     forests = list(map(_Forest, jobs, edges, starts))
     setups = list(zip(views, edges, starts))
-    n_passes = max(job.learner.rounds * job.learner.depth for job in jobs)
     n_rows = max(job.training.size for job in jobs)
+    rounds_cached = passes_behind = 0
     with Blocks(columns, n_rows, partial(_binned, setups), _BLOCK_ROWS) as blocks:
-        for done in range(1, n_passes + 1):
-            requests = [forest.request() for forest in forests]
-            growing = [forest for forest in forests if forest.is_growing]
-            for forest, histogram in zip(growing, blocks.sum(partial(_histograms, requests)), strict=True):
-                forest.grow(_GRAIN * histogram)
-            if done % _PASSES_PER_UPDATE == 0:
-                blocks.update(partial(_advanced, [forest.hand_over() for forest in forests]))
+        for number in range(max(job.learner.rounds for job in jobs)):
+            if passes_behind >= _PASSES_PER_UPDATE:
+                requests = [forest.round_request(number, rounds_cached) for forest in forests]
+                blocks.update(partial(_for_each_model, _advanced, requests))
+                rounds_cached, passes_behind = number, 0
+            requests = [forest.round_request(number, rounds_cached) for forest in forests]
+            blocks.derive(partial(_for_each_model, _sampled, requests))
+            for level in range(max(forest.levels(number) for forest in forests)):
+                requests = [forest.level_request(number, level) for forest in forests]
+                growing = [forest for forest, request in zip(forests, requests) if request]
+                for forest, histogram in zip(growing, blocks.sum(partial(_histograms, requests)), strict=True):
+                    forest.grow(number, level, GRAIN * histogram)
+                passes_behind += 1
     return [forest.model for forest in forests]

@@ -1,17 +1,24 @@
 """Binned features, stored a few at a time as the number of their combination.
 
 Related features take few combinations of bins. Adding a row to its combination once, and each combination to its
-bins afterwards, gives every feature's histogram with a fraction of the additions.
+bins afterwards, gives every feature's histogram with a fraction of the additions. Likewise, rows find their nodes by
+one lookup per bundle instead of one comparison per split.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
 from types import SimpleNamespace
 
 import numpy as np
 
 # A bundle grows while its combinations have this many rows on average.
 _ROWS_PER_COMBINATION = 48
+# Rows are worked on this many at a time, so that what is computed for them stays in the processor's cache.
+_SLICE_ROWS = 65_536
+# The trees of all three labels share a 64-bit mask.
+_NODES_PER_MASK = 16
 
 
 def bundled(bins: np.ndarray) -> list[SimpleNamespace]:
@@ -49,3 +56,43 @@ def unbundled(bundles: list[SimpleNamespace], wanted: np.ndarray) -> np.ndarray:
             for feature, own in chosen:
                 bins[feature] = own.take(combination)
     return bins
+
+
+def only_rows(bundles: list[SimpleNamespace], places: np.ndarray) -> list[SimpleNamespace]:
+    """The bundles of the rows at `places`."""
+    return [SimpleNamespace(**vars(bundle) | {"combination": bundle.combination.take(places)}) for bundle in bundles]
+
+
+def slices(bundles: list[SimpleNamespace]) -> Iterator[tuple[slice, list[np.ndarray]]]:
+    """Successive slices of the rows, with their combinations in every bundle."""
+    for first in range(0, len(bundles[0].combination), _SLICE_ROWS):
+        part = slice(first, first + _SLICE_ROWS)
+        yield part, [bundle.combination[part].astype(np.intp) for bundle in bundles]
+
+
+class NodeFinder:
+    """Finds the node that a row reaches, among a few of each tree, as one bit. A row that reaches none of them gets 0.
+
+    `allowed` is by tree, node, feature and bin, and `values` by tree and node. A combination's mask has the bits of all
+    nodes that its bins allow, so only the bit of a row's own node is in the masks of all its combinations.
+    """
+
+    def __init__(self, bundles: list[SimpleNamespace], allowed: np.ndarray, values: np.ndarray) -> None:
+        self._n_nodes = values.shape[1]
+        bits = (1 << np.arange(values.size)).astype(np.min_scalar_type(-(2**values.size)))
+        by_bin = (allowed * bits.reshape(*values.shape, 1, 1)).sum(axis=(0, 1), dtype=bits.dtype)
+        self._masks = [reduce(np.bitwise_and, map(np.take, by_bin[each.features], each.bins)) for each in bundles]
+        self.value_of_bit = np.zeros((len(values), 2 ** (self._n_nodes - 1) + 1), values.dtype)
+        self.value_of_bit[:, bits[: self._n_nodes]] = values
+
+    def bits(self, combinations: list[np.ndarray]) -> Iterator[np.ndarray]:
+        """For one tree after another, the bit of each row's node."""
+        found = reduce(np.bitwise_and, (masks.take(own, mode="wrap") for masks, own in zip(self._masks, combinations)))
+        for tree in range(len(self.value_of_bit)):
+            yield (found >> tree * self._n_nodes) & (2**self._n_nodes - 1)
+
+
+def node_finders(bundles: list[SimpleNamespace], allowed: np.ndarray, values: np.ndarray) -> list[NodeFinder]:
+    """As many finders as it takes to cover all nodes."""
+    parts = (slice(first, first + _NODES_PER_MASK) for first in range(0, values.shape[1], _NODES_PER_MASK))
+    return [NodeFinder(bundles, allowed[:, part], values[:, part]) for part in parts]

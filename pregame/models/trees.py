@@ -45,6 +45,17 @@ def descend(bins: np.ndarray, feature: np.ndarray, cut: np.ndarray, levels: int)
     return place
 
 
+def reachable(feature: np.ndarray, cut: np.ndarray, levels: int, n_features: int, n_bins: int) -> np.ndarray:
+    """By tree, place after `levels` splits, feature and bin: whether that bin lets a row get to that place."""
+    allowed, tree = np.ones((len(feature), 1, n_features, n_bins), bool), np.arange(len(feature))[:, None]
+    for level in range(levels):
+        nodes, left = level_nodes(level), 2 * np.arange(2**level)
+        allowed, goes_right = allowed.repeat(2, axis=1), np.arange(n_bins) > cut[:, nodes, None]
+        allowed[tree, left, feature[:, nodes]] &= ~goes_right
+        allowed[tree, left + 1, feature[:, nodes]] &= goes_right
+    return allowed
+
+
 def add_rounds(
     margins: np.ndarray, bins: np.ndarray, feature: np.ndarray, cut: np.ndarray, value: np.ndarray
 ) -> np.ndarray:
