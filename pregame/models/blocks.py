@@ -97,20 +97,25 @@ class Blocks:
     """About `n_rows` rows as blocks, which `convert` makes from batches of `{column: array}`.
 
     With `block_rows`, the rows are dealt out evenly and gathered in batches of about that size. That costs a shuffle,
-    and pays where very many passes each wait for their slowest task.
+    and pays where very many passes each wait for their slowest task. `deal` does it, given the number of tasks.
 
     Use it in a `with` statement, which releases the cache.
     """
 
     def __init__(
-        self, rows: DataFrame, n_rows: int, convert: Callable[[dict[str, np.ndarray]], Any], block_rows: int = 0
+        self,
+        rows: DataFrame,
+        n_rows: int,
+        convert: Callable[[dict[str, np.ndarray]], Any],
+        block_rows: int = 0,
+        deal: Callable[[DataFrame, int], DataFrame] = DataFrame.repartition,
     ) -> None:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for columns in _merged(batches, block_rows):
                 yield pa.record_batch({"block": [pickle.dumps(convert(columns))]})
 
         if block_rows:
-            rows = rows.repartition(even_tasks(rows.sparkSession, n_rows))
+            rows = deal(rows, even_tasks(rows.sparkSession, n_rows))
         else:
             rows = spread(rows, math.ceil(n_rows / _MIN_TASK_ROWS))
         packed = rows.mapInArrow(pack, "block binary")

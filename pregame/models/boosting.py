@@ -26,6 +26,7 @@ from pregame.functions import quoted
 from pregame.models.base import FitJob, Learner, Model
 from pregame.models.blocks import Blocks
 from pregame.models.bundles import bundled, node_finders, only_rows, slices
+from pregame.models.dealing import alike_together
 from pregame.models.examples import ROW_HASH, Examples, shared_columns
 from pregame.models.gradients import GRAIN, MAX_GROUP_ROWS, group_sizes, to_moments, to_words
 from pregame.models.trees import NO_SPLIT, BoostedModel, level_nodes, reachable, start_margins, to_bins
@@ -295,7 +296,8 @@ def boost(rows: DataFrame, jobs: Sequence[FitJob], starts: Sequence[np.ndarray])
     setups = list(zip(views, edges, starts))
     n_rows = max(job.training.size for job in jobs)
     rounds_cached = passes_behind = 0
-    with Blocks(columns, n_rows, partial(_binned, setups), _BLOCK_ROWS) as blocks:
+    deal = partial(alike_together, setups, n_rows)
+    with Blocks(columns, n_rows, partial(_binned, setups), _BLOCK_ROWS, deal) as blocks:
         for number in range(max(job.learner.rounds for job in jobs)):
             if passes_behind >= _PASSES_PER_UPDATE:
                 requests = [forest.round_request(number, rounds_cached) for forest in forests]
