@@ -20,6 +20,9 @@ from pregame.operators.matrix import feature_columns
 from pregame.operators.splits import Split
 from pregame.sources.tables import small_table
 
+# Every tree is walked for a whole block, which should stay in the processor's cache meanwhile.
+_BLOCK_ROWS = 10_000
+
 
 def odds_factors(spark: SparkSession, model: LinearModel) -> DataFrame:
     """Per label and feature: the feature's scaling, and what one deviation of it multiplies the odds by."""
@@ -100,7 +103,8 @@ def tree_importance(rows: DataFrame, split: Split, model: BoostedModel) -> DataF
     held_out = TrainingSet(split.is_test, dict.fromkeys(model.labels, 0), {}, {})
     columns, (examples,) = shared_columns(rows, [FitJob(BoostedTrees(), model.features, held_out)])
     forest = (model.feature, model.cut, model.value)
-    with Blocks(columns, columns.count(), dict) as blocks:
+    # A held-out event lies in a few files, whose tasks would do all the work.
+    with Blocks(columns, columns.count(), dict, _BLOCK_ROWS) as blocks:
         sums = blocks.sum(partial(_leaf_residuals, examples, model.edges, model.start, forest))
     lift, total_gain = _lift_by_node(model.value, *sums), model.gain.sum()
 
